@@ -15,26 +15,33 @@ VERSION_KEY = ("trade_id", "version")
 ARRIVAL_ORDER = ("_loaded_at", "_source_file", "_source_row_number")
 
 
+def typed_values() -> dict[str, Column]:
+    """The typed value of each raw trade column, by the raw column's name."""
+    return {
+        "trade_id": F.trim("trade_id"),
+        "version": parse_long(F.trim("version")),
+        "status": F.upper(F.trim("status")),
+        "book": F.trim("book"),
+        "trader": F.trim("trader"),
+        "instrument": F.upper(F.trim("instrument")),
+        "side": F.upper(F.trim("side")),
+        "quantity": parse_decimal(F.trim("quantity"), DecimalType(18, 0)),
+        "price": parse_decimal(F.trim("price"), DecimalType(18, 6)),
+        "currency": F.upper(F.trim("currency")),
+        "trade_date": parse_date(F.trim("trade_date")),
+        "booked_at": parse_utc_time(F.trim("booked_at")),
+    }
+
+
 def typed_trades(raw_trades: DataFrame) -> DataFrame:
     """Give the raw text its types. A malformed value becomes null, for the checks to find."""
     return raw_trades.select(
-        F.trim("trade_id").alias("trade_id"),
-        parse_long(F.trim("version")).alias("version"),
-        F.upper(F.trim("status")).alias("status"),
-        F.trim("book").alias("book"),
-        F.trim("trader").alias("trader"),
-        F.upper(F.trim("instrument")).alias("instrument"),
-        F.upper(F.trim("side")).alias("side"),
-        parse_decimal(F.trim("quantity"), DecimalType(18, 0)).alias("quantity"),
-        parse_decimal(F.trim("price"), DecimalType(18, 6)).alias("price"),
-        F.upper(F.trim("currency")).alias("currency"),
-        parse_date(F.trim("trade_date")).alias("trade_date"),
-        parse_utc_time(F.trim("booked_at")).alias("booked_at_utc"),
+        *(value.alias(name) for name, value in typed_values().items()),
         "_source_file",
         "_source_row_number",
         "_load_run_id",
         "_loaded_at",
-    )
+    ).withColumnRenamed("booked_at", "booked_at_utc")
 
 
 def trade_versions(typed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -17,6 +18,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     exact = [place for place, kind in enumerate(table.schema.types) if kind != pa.float64()]
@@ -33,8 +38,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """The same column names and types, and the same rows in any order."""
     actual = actual.toArrow()
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types, f"{actual.schema}\n\n{expected.schema}"
+    assert _columns(actual) == _columns(expected), f"\n{_columns(actual)}\n{_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_same_value, got, wanted)), f"\n{got}\n{wanted}"
