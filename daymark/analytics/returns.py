@@ -125,12 +125,13 @@ def security_clusters(closes: DataFrame, count: int = 8, seed: int = 0) -> DataF
             "ticker", direction.alias("direction")
         )
     ).withColumn("features", array_to_vector("direction"))
-    if directions.isEmpty():
-        return small_frame(closes.sparkSession, [], "ticker string, cluster int, distance double")
-    kmeans = KMeans(
-        k=count, seed=seed, tol=0.0, maxIter=_MAX_KMEANS_ITERATIONS, predictionCol="cluster"
-    )
-    model = kmeans.fit(directions)
-    empty = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if not size]
-    members = _fill_empty_clusters(model.transform(directions), empty)
+    count = directions.select("direction").distinct().limit(count).count()
+    if count > 1:
+        # As many seeding steps as clusters find enough centres even among few distinct directions.
+        kmeans = KMeans(k=count, initSteps=count, seed=seed, tol=0.0, maxIter=_MAX_KMEANS_ITERATIONS)
+        model = kmeans.setPredictionCol("cluster").fit(directions)
+        empty = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if not size]
+        members = _fill_empty_clusters(model.transform(directions), empty)
+    else:
+        members = directions.withColumn("cluster", F.lit(0))
     return _with_distances(members).select("ticker", "cluster", "distance")

@@ -3,8 +3,8 @@
 Spark computes the product or quotient of two 38-digit decimals exactly and then rounds it to six
 places. Rounding that again, say to cents, is off by one now and then, and more than six places
 cannot be had at all. The functions here move the decimal point before the operation and back
-after it, so that Spark's one rounding falls on the wanted place. A result that is too large for
-its type is null.
+after it, so that Spark's one rounding falls on the wanted place. Values too large for that give
+null, never a wrong digit.
 """
 
 from decimal import Decimal
@@ -37,10 +37,13 @@ def or_zero(value: Column | str) -> Column:
 
 
 def convert(amount: Column, rate: Column, places: int) -> Column:
-    """An AMOUNT times a RATE, rounded once to `places`."""
+    """An AMOUNT times a RATE, rounded once to `places`, at most sixteen."""
+    dtype = DecimalType(_MAX_DIGITS, places)
+    # Any real price and rate fit types whose product needs no rounding, which is also quickest.
+    exact = amount.try_cast(DecimalType(20, 6)) * rate.try_cast(DecimalType(17, 10))
     shift = places - _SPARK_PLACES
-    product = F.try_multiply(amount.cast(AMOUNT), _move_point(rate, RATE.scale, shift))
-    return _move_point(product, _SPARK_PLACES, -shift).cast(DecimalType(_MAX_DIGITS, places))
+    shifted = F.try_multiply(amount.cast(AMOUNT), _move_point(rate, RATE.scale, shift))
+    return F.coalesce(exact.cast(dtype), _move_point(shifted, _SPARK_PLACES, -shift).cast(dtype))
 
 
 def divide(amount: Column, divisor: Column, divisor_type: DecimalType, places: int) -> Column:

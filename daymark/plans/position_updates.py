@@ -5,6 +5,7 @@ period is safe. Instead the positions that the new rows touch get their whole hi
 all others are only carried into the new trading days.
 """
 
+from dataclasses import asdict, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from daymark.models.positions import POSITION, daily_positions, net_trades_daily
 from daymark.models.trades import trades_current, typed_trades
 from daymark.operators.days import Days
 from daymark.operators.diff import differing_rows
-from daymark.operators.frames import join_null_safe, union_all
+from daymark.operators.frames import join_null_safe, union_all, upsert
 from daymark.sources.storage import materialize
 from daymark.sources.tables import DELETED, Table, Version
 from daymark.sources.warehouse import Warehouse
@@ -26,48 +27,56 @@ def update_positions(warehouse: Warehouse, raw_trades: DataFrame, trading_days:
     Both tables are written in full the first time, and whenever the inputs' past has changed in a
     way that new rows don't show: by a purge, or a trading day that was added late or withdrawn.
 
-    The trades are published last and carry the note of how far the update came. After a stop
-    before that, the next update finds the same changes and writes the same positions again.
+    Both tables are staged before either is published. The positions go first and name the staged
+    trades that belong to them, so after a stop in between the next update only has to finish.
     """
     trades_table = warehouse.table("trades_current")
     positions_table = warehouse.table("daily_positions")
-    applied, rows_covered = _progress(raw_trades, F.unix_micros("_loaded_at"), trades_table)
-    carried, days_covered = _progress(trading_days.numbered, F.unix_date("day"), positions_table)
-
-    if applied is None or carried is None:
-        staged = trades_table.stage(trades_current(typed_trades(raw_trades)), covered=rows_covered)
-        positions = _positions(net_trades_daily(trades_table.read(staged)), trading_days)
-        positions_table.replace(positions, covered=days_covered)
-        trades_table.publish(staged)
-        return
-
-    stored = trades_table.read()
-    changes = materialize(_changed_trades(stored, raw_trades, applied))
-    added = changes.where(F.col("only_in") == "new").drop("only_in")
-    removed = changes.where(F.col("only_in") == "old").drop("only_in")
-    trades = join_null_safe(stored, removed, ["trade_id"], "anti").unionByName(added)
-    positions_table.publish(
-        _stage_positions(positions_table, trades, changes, trading_days, covered=days_covered)
+    applied, rows_note = _progress(
+        raw_trades, F.unix_micros("_loaded_at"), positions_table.note("rows", {})
     )
-    cancelled = join_null_safe(removed, added.select("trade_id"), ["trade_id"], "anti")
-    trades_table.upsert(
-        added.withColumn(DELETED, F.lit(False)).union(cancelled.withColumn(DELETED, F.lit(True))),
-        covered=rows_covered,
+    carried, days_note = _progress(
+        trading_days.numbered, F.unix_date("day"), positions_table.note("days", {})
     )
 
+    if _bring_in_step(trades_table, positions_table) and None not in (applied, carried):
+        changes = materialize(_changed_trades(trades_table.read(), raw_trades, applied))
+        trades = trades_table.stage_upsert(_as_upsert(changes))
+        positions = _stage_positions(
+            positions_table, trades_table.read(trades), changes, trading_days
+        )
+    else:
+        trades = trades_table.stage(trades_current(typed_trades(raw_trades)))
+        net_trades = net_trades_daily(trades_table.read(trades))
+        positions = positions_table.stage(_positions(net_trades, trading_days))
 
-def _progress(rows: DataFrame, mark: Column, table: Table) -> tuple[int | None, dict]:
-    """The mark up to which `table` still covers the rows, if any, and the note for all of them.
+    notes = {"rows": rows_note, "days": days_note, "trades": asdict(trades)}
+    positions_table.publish(replace(positions, notes=notes))
+    trades_table.publish(trades)
 
-    The note holds the greatest mark and a checksum of the marks, which shows a changed past.
+
+def _bring_in_step(trades_table: Table, positions_table: Table) -> bool:
+    """Finish an interrupted update. Tells whether the positions come from the stored trades."""
+    noted = positions_table.note("trades")
+    if noted is None:
+        return False
+    if noted["number"] not in trades_table.history():
+        trades_table.publish(Version(**noted))
+    return trades_table.version() == Version(**noted)
+
+
+def _progress(rows: DataFrame, mark: Column, note: dict) -> tuple[int | None, dict]:
+    """The mark up to which the last update's note still holds, if it does, and the new note.
+
+    A note has the greatest mark and a checksum of all marks, which reveals a changed past.
     """
-    before = table.note("covered", {})
+    through = note.get("through")
     checksum = F.hash(mark).cast("decimal(10,0)")
     greatest, of_all, of_past = rows.agg(
-        F.max(mark), F.sum(checksum), F.sum(F.when(mark <= before.get("through"), checksum))
+        F.max(mark), F.sum(checksum), F.sum(F.when(mark <= through, checksum))
     ).first()
-    is_intact = before.get("checksum") == str(of_past)
-    return before["through"] if is_intact else None, {"through": greatest, "checksum": str(of_all)}
+    still_holds = note.get("checksum") == str(of_past)
+    return through if still_holds else None, {"through": greatest, "checksum": str(of_all)}
 
 
 def _positions(net_trades: DataFrame, trading_days: Days, on: Days | None = None) -> DataFrame:
@@ -90,8 +99,15 @@ def _changed_trades(stored: DataFrame, raw_trades: DataFrame, applied_micros: in
     )
 
 
+def _as_upsert(changes: DataFrame) -> DataFrame:
+    """The new rows, and a deletion for each trade that has only an old one."""
+    is_old = F.col("only_in") == "old"
+    new = changes.where(~is_old)
+    return upsert(changes, new, ["trade_id"]).withColumn(DELETED, is_old).drop("only_in")
+
+
 def _stage_positions(
-    table: Table, trades: DataFrame, changes: DataFrame, trading_days: Days, **notes
+    table: Table, trades: DataFrame, changes: DataFrame, trading_days: Days
 ) -> Version:
     """Rewrite the months from the earliest changed trade on; older months cannot have changed."""
     position = list(POSITION)
@@ -120,5 +136,4 @@ def _stage_positions(
     return table.stage_rewrite(
         table.folders_since(since),
         lambda stored: union_all([stored.join(touched, position, "anti"), repaired, carried]),
-        **notes,
     )

@@ -21,7 +21,9 @@ _CONFIG = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for each column expression doubles the time to build a plan.
+    # A build has many more stages than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording a Python call site for each column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -216,18 +216,19 @@ class KeyedTable(Table):
         patched = upsert(self._read_folders(columns, base), changes, self.keys)
         return patched.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _PATCH_NUMBER)
 
-    def upsert(self, changes: DataFrame, **notes) -> None:
+    def stage_upsert(self, changes: DataFrame, **notes) -> Version:
         """Insert or replace one row per key, or delete the key where a column DELETED is true."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not self.exists():
-            self.replace(changes.where(~F.col(DELETED)).drop(DELETED), **notes)
-            return
+            return self.stage(changes.where(~F.col(DELETED)).drop(DELETED), **notes)
         self.require_columns(changes.drop(DELETED))
         current = self.version()
         patch = self._write(changes.withColumn(_PATCH_NUMBER, F.lit(len(current.folders))))
         patched = Version(current.number + 1, current.columns, [*current.folders, *patch], notes)
         if len(current.folders) > self.max_patches:
-            self.replace(self.read(patched), **notes)
-        else:
-            self.publish(patched)
+            return self.stage(self.read(patched), **notes)
+        return patched
+
+    def upsert(self, changes: DataFrame, **notes) -> None:
+        self.publish(self.stage_upsert(changes, **notes))

@@ -13,6 +13,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_sql_definition(name: str) -> bool:
+    return name in _FILES
+
+
 def sql_definition(name: str) -> str:
     """A complete statement over the input tables that gives the rows of the query `name`."""
     uses, pending = {}, [name]
