@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from daymark.functions.decimals import AMOUNT, SHARES, ratio
+from daymark.functions.decimals import AMOUNT, SHARES, fixed_point, ratio
 from daymark.models.positions import POSITION
+from daymark.operators.days import Days
 from daymark.operators.ordered import OrderedGroups
 
 
@@ -51,8 +52,8 @@ def fifo_lot_matches(trades: DataFrame, sized_like: DataFrame | None = None) ->
     )
 
 
-def average_cost_basis(trades: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Each position's holding, cash and moving average cost after every trade.
+def _with_average_cost(trades: DataFrame, sized_like: DataFrame | None) -> DataFrame:
+    """Add the position's `shares_held`, `cumulative_cash` and `average_cost` after each trade.
 
     A trade that opens or reverses the position sets the cost to its price, one that reduces it
     leaves the cost alone, and one that adds to it counts by its share of the new holding.
@@ -64,16 +65,55 @@ def average_cost_basis(trades: DataFrame, sized_like: DataFrame | None = None) -
         .when(F.abs(held) < F.abs(held_before), 0.0)
         .otherwise(ratio(traded, held))
     )
-    costed = (
+    return (
         _in_trading_order(trades, sized_like)
         .running_sums(shares_held=traded, cumulative_cash=F.col("cash_flow"))
         .moving_average("average_cost", F.col("price"), weight)
+        .rows
     )
-    return costed.rows.select(
+
+
+def average_cost_basis(trades: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Each position's holding, cash and moving average cost after every trade."""
+    return _with_average_cost(trades, sized_like).select(
         "trade_id",
         *POSITION,
         "trade_date",
-        held.cast(SHARES),
+        F.col("shares_held").cast(SHARES),
         F.col("cumulative_cash").cast(AMOUNT),
-        F.when(held != 0, F.col("average_cost")).alias("average_cost"),
+        F.when(F.col("shares_held") != 0, F.col("average_cost")).alias("average_cost"),
+    )
+
+
+def realized_pnl_split(
+    latest_pnl: DataFrame,
+    trades: DataFrame,
+    trading_days: Days,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """Split each position's latest PnL into what is locked in and what still rides on the price.
+
+    Unrealized is the market value less the average cost of the shares held, and realized is the
+    rest, so the two add up to the published PnL. Both are null if trades that cannot be costed,
+    such as those without a price, have changed the holding.
+    """
+    counted = trading_days.flag(trades, "trade_date", "on_calendar").where("on_calendar")
+    booked_at = F.col("booked_at_utc")
+    order = F.struct("trade_date", booked_at.isNull(), booked_at, "trade_id")
+    final = (
+        _with_average_cost(counted, sized_like)
+        .groupBy(*POSITION)
+        .agg(F.max_by(F.struct("shares_held", "average_cost"), order).alias("last"))
+        .select(*POSITION, "last.*")
+    )
+    cost = fixed_point(F.col("shares_held") * F.col("average_cost"), AMOUNT)
+    unrealized = F.col("market_value") - cost
+    return latest_pnl.join(final, [*POSITION, "shares_held"], "left").select(
+        *POSITION,
+        "position_date",
+        "shares_held",
+        cost.alias("cost"),
+        "market_value",
+        (F.col("pnl") - unrealized).alias("realized_pnl"),
+        unrealized.alias("unrealized_pnl"),
     )

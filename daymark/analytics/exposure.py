@@ -5,32 +5,38 @@ from pyspark.sql import functions as F
 
 from daymark.functions.decimals import AMOUNT, CENTS, ratio
 from daymark.models.positions import open_positions
+from daymark.models.reports import with_share_of_book
+from daymark.operators.days import Days
 
 _CONFIDENCE_PERCENT = 95
 
 
-def top_exposures(risk: DataFrame, count: int = 5) -> DataFrame:
-    """The largest open positions, long or short, of every book on every day.
+def top_exposures(pnl: DataFrame, count: int = 5) -> DataFrame:
+    """The largest open positions, long or short, of every book on every day, as risk shows them.
 
-    Spark keeps only each task's own top rows before the shuffle, so a large book is no burden.
+    Spark keeps only each task's own top rows before the shuffle, so a large book is no burden,
+    and shares are worked out for those rows alone.
     """
     book_day = ("book", "currency", "position_date")
+    shown_value = F.col("market_value").cast(CENTS)
     largest_first = Window.partitionBy(*book_day).orderBy(
-        F.abs("market_value").desc(), "trader", "instrument"
+        F.abs(shown_value).desc(), "trader", "instrument"
     )
-    return (
-        risk.dropna(subset="market_value")
-        .select(
-            *book_day,
-            F.row_number().over(largest_first).alias("exposure_rank"),
-            "trader",
-            "instrument",
-            "shares_held",
-            "market_value",
-            "share_of_book",
-        )
+    largest = (
+        open_positions(pnl)
+        .dropna(subset="market_value")
+        .withColumn("exposure_rank", F.row_number().over(largest_first))
         .where(F.col("exposure_rank") <= count)
     )
+    return with_share_of_book(largest, pnl).select(
+        *book_day,
+        "exposure_rank",
+        "trader",
+        "instrument",
+        "shares_held",
+        shown_value,
+        "share_of_book",
+    )
 
 
 def instrument_exposure(positions: DataFrame, marks: DataFrame, daily: DataFrame) -> DataFrame:
@@ -68,12 +74,12 @@ def stale_valuations(pnl: DataFrame, max_age_days: int = 5) -> DataFrame:
     )
 
 
-def historical_var(latest_pnl: DataFrame, marks: DataFrame, scenario_days: DataFrame) -> DataFrame:
+def historical_var(latest_pnl: DataFrame, marks: DataFrame, trading_days: Days) -> DataFrame:
     """Each book's one-day value at risk and expected shortfall, by historical simulation.
 
-    `latest_pnl` is the PnL fact on the last trading day, and `scenario_days` has a column `day`
-    with the days whose price moves are replayed on those holdings. A book's holdings are netted
-    per instrument before they meet the returns, and it then has one loss per day to rank.
+    `latest_pnl` is the PnL fact on the last trading day. The price moves of every trading day but
+    the first are replayed on those holdings. They are netted per book and instrument before they
+    meet the returns, and a book then has no more than one loss per day to rank.
     """
     book = ["book", "currency"]
     holdings = (
@@ -89,30 +95,26 @@ def historical_var(latest_pnl: DataFrame, marks: DataFrame, scenario_days: DataF
         F.col("calendar_date").alias("day"),
         F.when((close > 0) & (previous > 0), ratio(close, previous) - 1).alias("price_return"),
     )
-    moved = (
-        holdings.join(returns.dropna(), "instrument")
+    losses = (
+        holdings.join(returns, "instrument", "left")
         .groupBy(*book, "day")
         .agg(F.sum(-F.col("value") * F.col("price_return")).alias("loss"))
+        .groupBy(*book)
+        .agg(F.collect_list("loss").alias("losses"))
     )
+    scenarios, tail = F.col("scenarios"), F.col("tail")
     # A day on which none of a book's instruments had a return is still a scenario, without loss.
-    all_days = scenario_days.agg(F.collect_list("day")).scalar()
-    losses = (
-        holdings.select(*book)
-        .distinct()
-        .withColumn("days", all_days)
-        .select(*book, F.explode_outer("days").alias("day"))
-        .join(moved, [*book, "day"], "left")
-        .withColumn("loss", F.when(F.col("day").isNotNull(), F.coalesce("loss", F.lit(0.0))))
-    )
-    of_book = Window.partitionBy(*book)
-    rank, count = F.row_number().over(of_book.orderBy("loss")), F.count("day").over(of_book)
-    in_tail = rank * 100 >= count * _CONFIDENCE_PERCENT
+    calm_days = F.array_repeat(F.lit(0.0), (scenarios - F.size("losses")).cast("int"))
+    first_in_tail = F.ceil(scenarios * _CONFIDENCE_PERCENT / 100).cast("int")
+    ranked = F.sort_array(F.concat("losses", calm_days))
+    tail_total = F.aggregate(tail, F.lit(0.0), lambda total, loss: total + loss)
     return (
-        losses.withColumn("tail_loss", F.when(in_tail, F.col("loss")))
-        .groupBy(*book)
-        .agg(
-            F.count("day").alias("scenarios"),
-            F.min("tail_loss").alias("var_95"),
-            F.avg("tail_loss").alias("shortfall_95"),
+        losses.withColumn("scenarios", trading_days.numbered.agg(F.count("*") - 1).scalar())
+        .withColumn("tail", F.when(scenarios > 0, F.slice(ranked, first_in_tail, F.size(ranked))))
+        .select(
+            *book,
+            scenarios,
+            F.array_min(tail).alias("var_95"),
+            (tail_total / F.array_size(tail)).alias("shortfall_95"),
         )
     )

@@ -21,6 +21,7 @@ def pnl_attribution(pnl: DataFrame) -> DataFrame:
     """
     day_by_day = Window.partitionBy(*POSITION).orderBy("position_date")
     close, rate, before = F.col("close_price_usd"), F.col("usd_fx_rate"), F.col("before")
+    state = F.struct("shares_held", close, rate, "pnl")
     change = F.when(before.isNull(), F.col("pnl")).otherwise(F.col("pnl") - before.pnl)
 
     def effect(usd_amount: Column, at_rate: Column) -> Column:
@@ -32,7 +33,7 @@ def pnl_attribution(pnl: DataFrame) -> DataFrame:
     rate_change = rate.try_cast("decimal(37,10)") - before.usd_fx_rate.try_cast("decimal(37,10)")
     trading_effect = F.col("pnl_change") - F.col("price_effect") - F.col("fx_effect")
     return (
-        pnl.withColumn("before", F.lag(F.struct("shares_held", close, rate, "pnl")).over(day_by_day))
+        pnl.withColumn("before", F.lag(state).over(day_by_day))
         .groupBy("book", "currency", "position_date")
         .agg(
             or_zero(F.sum(change)).cast(CENTS).alias("pnl_change"),

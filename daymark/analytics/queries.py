@@ -25,7 +25,7 @@ DEFAULT_TRAINING_END = datetime(2025, 5, 1, tzinfo=UTC)
 def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each trade version was in force and which fields it changed."""
     models = Models(spark, data_dir)
-    return trade_history.trade_version_history(models.trade_versions, models.typed_trades)
+    return trade_history.trade_version_history(models.first_arrivals, models.typed_trades)
 
 
 def trades_as_known(
@@ -40,14 +40,14 @@ def trades_as_known(
 
 def booking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book and month, how many trades were booked late, amended or cancelled."""
-    return trade_history.booking_quality(Models(spark, data_dir).trade_versions)
+    return trade_history.booking_quality(Models(spark, data_dir).first_arrivals)
 
 
 def correction_risk_model(
     spark: SparkSession, data_dir: str, training_end: datetime = DEFAULT_TRAINING_END
 ) -> DataFrame:
     """For each booking since the end of training, the probability that it will be corrected."""
-    return correction_risk.score_bookings(Models(spark, data_dir).trade_versions, training_end)
+    return correction_risk.score_bookings(Models(spark, data_dir).first_arrivals, training_end)
 
 
 def trade_cash_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,15 @@ def average_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_basis.average_cost_basis(models.trades_current, models.typed_trades)
 
 
+def realized_pnl_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position's latest PnL, split into realized and unrealized at average cost."""
+    models = Models(spark, data_dir)
+    latest = models.using(report_days=models.trading_days.only_last())
+    return cost_basis.realized_pnl_split(
+        latest.position_pnl, models.trades_current, models.trading_days, models.typed_trades
+    )
+
+
 def pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's daily PnL change, split into price moves, FX moves and trading."""
     return pnl_explain.pnl_attribution(Models(spark, data_dir).position_pnl)
@@ -98,7 +107,9 @@ def monthly_pnl_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return pnl_explain.monthly_pnl_rollup(at_month_ends.position_pnl, models.books)
 
 
-def pnl_revisions(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def pnl_revisions(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """How trades loaded after the cut-off changed book PnL for the days before it."""
     models = Models(spark, data_dir)
     reported = models.trading_days.where(F.col("day") < cutoff.astimezone(UTC).date())
@@ -123,7 +134,7 @@ def top_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
 def instrument_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total holdings of each instrument, in USD and against the day's market volume."""
     models = Models(spark, data_dir)
-    return exposure.instrument_exposure(models.daily_positions, models.marks, models.prices_daily)
+    return exposure.instrument_exposure(models.daily_positions, models.marks, models.daily_measures)
 
 
 def stale_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +147,7 @@ def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Models(spark, data_dir)
     days = models.trading_days
     latest = models.using(report_days=days.only_last())
-    scenarios = days.where(F.col("day_number") > 0)
-    return exposure.historical_var(latest.position_pnl, models.marks, scenarios.dates)
+    return exposure.historical_var(latest.position_pnl, models.marks, days)
 
 
 def fx_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from daymark.sources.storage import materialize
 _VOLATILITY_RETURNS = 20
 # A factor that explains less is rounding noise in a matrix of lower rank.
 _MIN_EXPLAINED_SHARE = 1e-13
-_MAX_KMEANS_ITERATIONS = 100
+_MAX_ITERATIONS = 100
 
 
 def rolling_volatility(closes: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def security_clusters(closes: DataFrame, count: int = 8, seed: int = 0) -> DataF
     count = directions.select("direction").distinct().limit(count).count()
     if count > 1:
         # As many seeding steps as clusters find enough centres even among few distinct directions.
-        kmeans = KMeans(k=count, initSteps=count, seed=seed, tol=0.0, maxIter=_MAX_KMEANS_ITERATIONS)
+        kmeans = KMeans(k=count, initSteps=count, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS)
         model = kmeans.setPredictionCol("cluster").fit(directions)
         empty = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if not size]
         members = _fill_empty_clusters(model.transform(directions), empty)

@@ -4,8 +4,8 @@ WITH lots AS (
         ORDER BY trade_date, booked_at_utc NULLS LAST, trade_id
     ) AS last_share, last_share - quantity AS shares_before
     FROM trades_current
-    WHERE COLUMNS(['trade_id', 'book', 'trader', 'instrument', 'currency', 'trade_date']) IS NOT NULL
-        AND quantity > 0 AND price > 0
+    WHERE COLUMNS(['book', 'trader', 'instrument', 'currency', 'trade_date']) IS NOT NULL
+        AND trade_id IS NOT NULL AND quantity > 0 AND price > 0
 )
 SELECT
     book, trader, instrument, currency,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.functions.rows import all_known
 from daymark.models.trades import VERSION_KEY
 from daymark.operators.frames import join_null_safe
 from daymark.operators.ordered import OrderedGroups
@@ -21,9 +22,10 @@ _AUDITED_FIELDS = (
 
 def trade_version_history(versions: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """When each version of a trade was in force, and which fields it changed."""
-    in_order = OrderedGroups.of(
-        versions.dropna(subset=list(VERSION_KEY)), ["trade_id"], ["version"], sized_like
+    audited = versions.where(all_known(*VERSION_KEY)).select(
+        *VERSION_KEY, "status", "booked_at_utc", *_AUDITED_FIELDS
     )
+    in_order = OrderedGroups.of(audited, ["trade_id"], ["version"], sized_like)
     linked = in_order.previous_row("previous", *_AUDITED_FIELDS).next_row("next", "booked_at_utc")
     previous = F.col("previous")
     changed = [

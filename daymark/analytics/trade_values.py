@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.decimals import AMOUNT, RATE, divide, ratio
 from daymark.models.fx import usd_rate, with_rate_in_force
-from daymark.operators.asof import asof_lookup
+from daymark.operators.asof import asof_join
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Ranks are off by at most 1 / _QUANTILE_ACCURACY of a group's size.
@@ -27,29 +27,27 @@ def trade_cash_in_usd(trades: DataFrame, staged_rates: DataFrame) -> DataFrame:
     )
 
 
-def trade_price_vs_close(trades: DataFrame, closes: DataFrame, staged_rates: DataFrame) -> DataFrame:
+def trade_price_vs_close(
+    trades: DataFrame, closes: DataFrame, staged_rates: DataFrame
+) -> DataFrame:
     """Each live trade's price over the latest close in its currency; far from 1 means a typo."""
     history = closes.select(
         F.col("ticker").alias("instrument"),
         F.col("trade_date").alias("price_date"),
         F.col("close_price").alias("close_price_usd"),
     )
-    latest_closes = asof_lookup(trades, history, ["instrument"], "trade_date", "price_date")
+    priced = asof_join(trades, history, ["instrument"], "trade_date", "price_date")
     local_close = F.col("close_price_usd").cast("double") * usd_rate().cast("double")
-    return (
-        with_rate_in_force(trades, staged_rates)
-        .join(latest_closes, ["instrument", "trade_date"], "left")
-        .select(
-            "trade_id",
-            "instrument",
-            "currency",
-            "trade_date",
-            "price",
-            "price_date",
-            "close_price_usd",
-            usd_rate().alias("usd_fx_rate"),
-            ratio(F.col("price"), local_close).alias("price_ratio"),
-        )
+    return with_rate_in_force(priced, staged_rates).select(
+        "trade_id",
+        "instrument",
+        "currency",
+        "trade_date",
+        "price",
+        "price_date",
+        "close_price_usd",
+        usd_rate().alias("usd_fx_rate"),
+        ratio(F.col("price"), local_close).alias("price_ratio"),
     )
 
 

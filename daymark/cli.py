@@ -192,9 +192,9 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        return added
+        new = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+        new.set_defaults(run=run)
+        return new
 
     daily = command(_daily_run, warehouse, data, landing, settings, gated)
     daily.add_argument("--run-time", type=_utc_time, help="ISO time, UTC unless it says otherwise")
@@ -218,7 +218,9 @@ def _parser() -> argparse.ArgumentParser:
     restore = command(_restore, warehouse)
     restore.add_argument("table")
     restore.add_argument("--version", type=int, help="by default the one before the current")
-    command(_expired, warehouse).add_argument("--keep", type=int, default=7, help="versions to keep")
+
+    expired = command(_expired, warehouse)
+    expired.add_argument("--keep", type=int, default=7, help="versions to keep")
 
     stream = command(_stream, warehouse, data, settings)
     stream.add_argument("name", choices=["files", "prices", "alerts", *_TRADE_STREAMS])

@@ -56,15 +56,17 @@ def divide(amount: Column, divisor: Column, divisor_type: DecimalType, places: i
 def times_shares(shares: Column, unit_value: Column, places: int) -> Column:
     """Whole shares times a value per share that has `places` decimals, without any rounding.
 
-    The whole and the fractional part are multiplied apart, because no single split of 38 digits
-    between the two factors suits both a huge holding and a huge price.
+    No single split of 38 digits between the two factors suits both a huge holding and a huge
+    value. Where the usual one doesn't do, the value's whole and fractional parts are taken apart.
     """
     whole_digits = _MAX_DIGITS - places
+    usual = shares.try_cast(DecimalType(13, 0)) * unit_value.try_cast(DecimalType(24, places))
     unit_value = unit_value.try_cast(DecimalType(_MAX_DIGITS - 2, places))
     whole = F.floor(unit_value)
     fraction = (unit_value - whole).cast(DecimalType(places, places))
     of_whole = F.try_multiply(shares, whole).try_cast(DecimalType(whole_digits - 1, 0))
-    return of_whole + shares.try_cast(DecimalType(whole_digits - 2, 0)) * fraction
+    of_fraction = shares.try_cast(DecimalType(whole_digits - 2, 0)) * fraction
+    return F.coalesce(usual, of_whole + of_fraction)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -12,7 +12,7 @@ from daymark.models import dimensions, fx, positions, prices, reports, trades
 from daymark.operators.days import Days
 from daymark.session import JobPool
 from daymark.settings import Settings
-from daymark.sources.inputs import read_input
+from daymark.sources.inputs import read_books, read_input
 from daymark.sources.storage import materialize
 
 # The published models and those that each is defined from, in an order they can be built in.
@@ -50,7 +50,7 @@ def with_dependents(model: str) -> tuple[str, ...]:
 
 
 class Models:
-    """The inputs in `data_dir` and every model derived from them, as lazy DataFrames.
+    """The inputs in `data_dir` and every model derived from them, as DataFrames.
 
     Any input or model can be given by name instead, such as a stored table or another day's feed.
     Everything downstream is then derived from what was given.
@@ -63,8 +63,8 @@ class Models:
         settings: Settings | None = None,
         **given: DataFrame | Days,
     ):
-        unknown = [name for name in given if not isinstance(vars(Models).get(name), cached_property)]
-        if unknown:
+        known = {name for name, value in vars(Models).items() if isinstance(value, cached_property)}
+        if unknown := sorted(given.keys() - known):
             raise ValueError(f"unknown inputs or models: {unknown}")
         self.spark = spark
         self.data_dir = data_dir
@@ -115,7 +115,7 @@ class Models:
 
     @cached_property
     def books(self) -> DataFrame:
-        return read_input(self.spark, self.data_dir, "books")
+        return read_books(self.spark, self.data_dir)
 
     @cached_property
     def book_dimension(self) -> DataFrame:
@@ -125,6 +125,10 @@ class Models:
     def typed_trades(self) -> DataFrame:
         return trades.typed_trades(self.raw_trades)
 
+    @cached_property
+    def first_arrivals(self) -> DataFrame:
+        return trades.first_arrivals(self.typed_trades)
+
     @cached_property
     def trade_versions(self) -> DataFrame:
         return trades.trade_versions(self.typed_trades)
@@ -142,10 +146,19 @@ class Models:
     def prices_daily(self) -> DataFrame:
         return prices.prices_daily(self.price_feed, self.settings.start_date)
 
+    @cached_property
+    def feed_measures(self) -> DataFrame:
+        """What the provider says today, whatever is stored."""
+        return prices.daily_measures(self.price_feed, self.settings.start_date)
+
+    @cached_property
+    def daily_measures(self) -> DataFrame:
+        return self.prices_daily if "prices_daily" in self._given else self.feed_measures
+
     @cached_property
     def maintained_prices(self) -> DataFrame:
         """The daily prices that are watched for restatements which the merges have missed."""
-        return self.prices_daily
+        return self.daily_measures
 
     @cached_property
     def closes(self) -> DataFrame:
@@ -175,7 +188,7 @@ class Models:
 
     @cached_property
     def market_data_monitor(self) -> DataFrame:
-        return reports.market_data_monitor(self.prices_daily)
+        return reports.market_data_monitor(self.daily_measures)
 
     @cached_property
     def staged_fx_rates(self) -> DataFrame:
@@ -215,7 +228,8 @@ class Models:
 
     @cached_property
     def daily_positions(self) -> DataFrame:
-        return positions.daily_positions(self.position_balances)
+        stored = "position_pnl" in self._given
+        return positions.daily_positions(self.position_pnl if stored else self.position_balances)
 
     @cached_property
     def position_pnl(self) -> DataFrame:

@@ -8,18 +8,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.decimals import AMOUNT, SHARES, convert, or_zero, times_shares
+from daymark.functions.rows import all_known
 from daymark.models.fx import usd_rate
 from daymark.operators.days import Days, broadcast_daily
 
 POSITION = ("book", "trader", "instrument", "currency")
 
+_DAILY_POSITION = (
+    *POSITION,
+    "position_date",
+    "action",
+    "traded_quantity",
+    "cash_flow",
+    "shares_held",
+)
 _LOCAL_PRICE_PLACES = 12
 
 
 def net_trades_daily(trades: DataFrame) -> DataFrame:
     """The net quantity and cash of each position's live trades on each date."""
     return (
-        trades.dropna(subset=[*POSITION, "trade_date"])
+        trades.where(all_known(*POSITION, "trade_date"))
         .groupBy(*POSITION, "trade_date")
         .agg(
             F.sum("signed_quantity").cast(SHARES).alias("traded_quantity"),
@@ -71,7 +80,7 @@ def position_balances(
 
 def daily_positions(balances: DataFrame) -> DataFrame:
     """Each position on each trading day, with the day's action and the shares held."""
-    return balances.drop("cumulative_cash")
+    return balances.select(*_DAILY_POSITION)
 
 
 def position_pnl(balances: DataFrame, marks: DataFrame, day_rates: DataFrame) -> DataFrame:
@@ -91,12 +100,7 @@ def position_pnl(balances: DataFrame, marks: DataFrame, day_rates: DataFrame) ->
         .withColumn("local_price", local_price)
         .withColumn("exact_value", exact_value)
         .select(
-            *POSITION,
-            "position_date",
-            "action",
-            "traded_quantity",
-            "cash_flow",
-            "shares_held",
+            *_DAILY_POSITION,
             "close_price_usd",
             "usd_fx_rate",
             F.col("local_price").cast(AMOUNT).alias("close_price"),

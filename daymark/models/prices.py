@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.decimals import AMOUNT, SHARES, fixed_point, representable
 from daymark.operators.days import Days
+from daymark.operators.labels import greatest_labels
 
 PRICE_KEY = ("ticker", "trade_date")
 
@@ -48,16 +49,19 @@ def prices_daily(price_feed: DataFrame, start: date) -> DataFrame:
     Rows without a close stay, so that the monitor can count them. Adjusted prices are left out:
     a split rewrites their whole history, which no lookback can follow.
     """
-    return (
-        feed_since(price_feed, start)
-        .groupBy(*PRICE_KEY)
-        .agg(
-            F.max("asset_class").alias("asset_class"),
-            F.max("primary_exchange_name").alias("primary_exchange_name"),
-            *(greatest_value(variable).alias(name) for name, variable in PRICE_VARIABLES.items()),
-            greatest_value(VOLUME_VARIABLE).cast(SHARES).alias("volume"),
-        )
-    )
+    feed = feed_since(price_feed, start)
+    descriptions = greatest_labels(feed, ["asset_class", "primary_exchange_name"])
+    return feed.groupBy(*PRICE_KEY).agg(*descriptions, *_measures())
+
+
+def daily_measures(price_feed: DataFrame, start: date) -> DataFrame:
+    """`prices_daily` without the descriptive columns, which need a look at the feed first."""
+    return feed_since(price_feed, start).groupBy(*PRICE_KEY).agg(*_measures())
+
+
+def _measures() -> list[Column]:
+    prices = [greatest_value(variable).alias(name) for name, variable in PRICE_VARIABLES.items()]
+    return [*prices, greatest_value(VOLUME_VARIABLE).cast(SHARES).alias("volume")]
 
 
 def closes(daily: DataFrame) -> DataFrame:
@@ -69,7 +73,8 @@ def closes_from_feed(price_feed: DataFrame, start: date) -> DataFrame:
     """The same rows as `closes`, with the other variables already dropped by the scan."""
     is_close = F.col("variable") == CLOSE_VARIABLE
     usable = price_feed.where(is_close & representable(F.col("value"), AMOUNT).isNotNull())
-    return prices_daily(usable, start).select(*PRICE_KEY, "close_price")
+    close = greatest_value(CLOSE_VARIABLE).alias("close_price")
+    return feed_since(usable, start).groupBy(*PRICE_KEY).agg(close)
 
 
 def carried_closes(daily_closes: DataFrame, days: Days) -> DataFrame:

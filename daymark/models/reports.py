@@ -29,21 +29,26 @@ def finance_book_pnl(pnl: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-def risk_exposure(pnl: DataFrame, securities: DataFrame) -> DataFrame:
-    """Each open position's value, its share of the book and the age of its price.
+def with_share_of_book(rows: DataFrame, pnl: DataFrame) -> DataFrame:
+    """Add to some rows of the PnL fact their share of the value of the book's open positions.
 
     Book totals are aggregated and joined back. A window would sort all positions of the largest
     book in one task, whereas Spark can broadcast the totals or split a skewed join.
     """
-    held = open_positions(pnl)
-    totals = held.groupBy("book", "position_date").agg(F.sum("market_value").alias("book_value"))
+    book_day = ["book", "position_date"]
+    totals = open_positions(pnl).groupBy(book_day).agg(F.sum("market_value").alias("book_value"))
     value, book_value = F.col("market_value"), F.col("book_value")
     share = F.when(value.isNotNull() & (book_value == 0), 0).otherwise(
         divide(value, book_value, AMOUNT, _SHARE_PLACES)
     )
+    return rows.join(totals, book_day, "left").withColumn("share_of_book", share).drop("book_value")
+
+
+def risk_exposure(pnl: DataFrame, securities: DataFrame) -> DataFrame:
+    """Each open position's value, its share of the book and the age of its price."""
     asset_classes = securities.select(F.col("ticker").alias("instrument"), "asset_class")
     return (
-        held.join(totals, ["book", "position_date"], "left")
+        with_share_of_book(open_positions(pnl), pnl)
         .join(asset_classes, "instrument", "left")
         .select(
             "book",
@@ -53,8 +58,8 @@ def risk_exposure(pnl: DataFrame, securities: DataFrame) -> DataFrame:
             "currency",
             "position_date",
             "shares_held",
-            value.cast(CENTS),
-            share.alias("share_of_book"),
+            F.col("market_value").cast(CENTS),
+            "share_of_book",
             "price_age_days",
         )
     )

@@ -4,6 +4,8 @@ A trade is a series of versions: NEW, then any number of AMENDs, and perhaps a C
 holds every version as text, as often as it was sent.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -44,6 +46,17 @@ def typed_trades(raw_trades: DataFrame) -> DataFrame:
     ).withColumnRenamed("booked_at", "booked_at_utc")
 
 
+def _first_per(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row. Tasks drop their other rows before the shuffle, so no key is hot."""
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+
+
+def first_arrivals(typed: DataFrame) -> DataFrame:
+    """`trade_versions` without the count, in a form that reads only the columns a caller uses."""
+    return _first_per(typed, VERSION_KEY, ARRIVAL_ORDER)
+
+
 def trade_versions(typed: DataFrame) -> DataFrame:
     """One row per trade version, from its first arrival, with the number of times it was loaded.
 
@@ -99,9 +112,7 @@ def live_trade_columns() -> list[Column | str]:
 def trades_current(versions: DataFrame) -> DataFrame:
     """The live trades: amendments applied, cancelled trades removed.
 
-    `versions` may still hold replays, so passing the typed rows saves a shuffle. Spark applies the
-    top-one filter in each task before it shuffles, so a hot trade id sends one row per task.
+    `versions` may still hold replays, so passing the typed rows saves a shuffle.
     """
-    rank = F.row_number().over(Window.partitionBy("trade_id").orderBy(*precedence()))
-    deciding = versions.withColumn("rank", rank).where(F.col("rank") == 1)
+    deciding = _first_per(versions, ["trade_id"], precedence())
     return deciding.where(is_live()).select(*live_trade_columns())

@@ -1,0 +1,31 @@
+"""Aggregate text columns that hold a few labels, such as an asset class, without sorting."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MAX_COMBINATIONS = 256
+
+
+def greatest_labels(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """For each column, an aggregate over `rows` that equals `max(column)`.
+
+    Spark aggregates in a hash table only if all state has a fixed width, so a single maximum of
+    text makes it sort the whole input. Where a quick look finds few enough labels, their ranks are
+    aggregated instead. Otherwise, and on a stream, this is the plain maximum.
+    """
+    plain = [F.max(column).alias(column) for column in columns]
+    if rows.isStreaming:
+        return plain
+    combinations = rows.select(*columns).distinct().take(_MAX_COMBINATIONS + 1)
+    if len(combinations) > _MAX_COMBINATIONS:
+        return plain
+
+    def by_rank(column: str) -> Column:
+        in_order = sorted({combination[column] for combination in combinations} - {None})
+        labels = F.lit(in_order).cast("array<string>")
+        rank = F.array_position(labels, F.col(column)).cast("int")
+        return F.get(labels, F.max(rank) - 1).alias(column)
+
+    return [by_rank(column) for column in columns]

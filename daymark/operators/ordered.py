@@ -3,7 +3,7 @@
 A window sorts each group in one task, which stalls as soon as one key holds a large share of the
 rows. Here such hot groups are cut into blocks of consecutive rows. Each block is computed on its
 own, and a table of one row per block passes on what the blocks before it contribute. All other
-groups are a single block, so without hot keys the plan is a plain window.
+groups go through a plain window.
 """
 
 from __future__ import annotations
@@ -57,12 +57,16 @@ class OrderedGroups:
     """Rows grouped by `keys`, nulls included, and put in an `order` that has no ties.
 
     Each method adds columns and returns new groups; `rows` is the result.
+
+    Attributes:
+        whole: The rows of the groups that are computed in one piece.
+        blocks: The rows of the hot groups, if there are any, each with its block and place.
     """
 
-    blocks: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
-    hot_keys: DataFrame | None
+    whole: DataFrame
+    blocks: DataFrame | None = None
 
     @classmethod
     def of(
@@ -74,31 +78,33 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Find the hot keys, in `sized_like` if that has groups as large and is cheaper to read."""
         hot_keys = find_hot_keys(rows if sized_like is None else sized_like, keys)
-        return cls(rows, keys, (), hot_keys).reordered(order)
+        if hot_keys is None:
+            return cls(keys, order, rows)
+        rows = materialize(rows)
+        whole = join_null_safe(rows, F.broadcast(hot_keys), keys, "anti")
+        hot = join_null_safe(rows, F.broadcast(hot_keys), keys, "semi")
+        return cls(keys, order, whole, hot).reordered(order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.blocks.drop(_BLOCK, _PLACE)
+        if self.blocks is None:
+            return self.whole
+        return self.whole.unionByName(self.blocks.drop(_BLOCK, _PLACE))
 
     def reordered(self, order: Sequence[Column | str]) -> OrderedGroups:
         """The same groups in another order."""
-        if self.hot_keys is None:
-            return dataclasses.replace(self, order=order)
-        rows, hot_keys = self.rows, F.broadcast(self.hot_keys)
-        # Range bounds come from a sample, so the blocks are written down to keep them fixed.
-        hot = materialize(
-            join_null_safe(rows, hot_keys, self.keys, "semi")
-            .repartitionByRange(_task_count(rows), *self.keys, *order)
-            .sortWithinPartitions(*self.keys, *order)
-            .withColumns({_BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-        )
-        others = join_null_safe(rows, hot_keys, self.keys, "anti")
-        blocks = hot.unionByName(others, allowMissingColumns=True)
-        return dataclasses.replace(self, blocks=blocks, order=order)
+
+        def cut(hot: DataFrame) -> DataFrame:
+            numbers = {_BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+            ranges = hot.repartitionByRange(_task_count(hot), *self.keys, *order)
+            # The ranges come from a sample, so the blocks are written down to keep them fixed.
+            return materialize(ranges.sortWithinPartitions(*self.keys, *order).withColumns(numbers))
+
+        return dataclasses.replace(self._derive(self.whole, cut), order=order)
 
     def with_columns(self, **values: Column) -> OrderedGroups:
         """Add columns that depend on their own row only."""
-        return self._with_blocks(self.blocks.withColumns(values))
+        return self._derive(self.whole.withColumns(values), lambda hot: hot.withColumns(values))
 
     def running_sums(self, **values: Column) -> OrderedGroups:
         """The sum of each value, which must not be null, up to and including the row."""
@@ -133,41 +139,42 @@ class OrderedGroups:
 
         A weight of 1 forgets the past, and a group's first row must have it. Neither may be null.
         """
-        steps = self.blocks.withColumns(
-            {"_target": value.cast("double"), "_pull": weight.cast("double")}
-        )
-        blended = _compose_pulls(steps, self._partition, self.order)
-        average = F.col("_target")
-        if self.hot_keys is not None:
-            blended = materialize(blended)
-            last_steps = self._per_hot_block(
-                blended, {step: F.max_by(step, _PLACE) for step in ("_target", "_pull")}
+        step = {"_target": value.cast("double"), "_pull": weight.cast("double")}
+        target = F.col("_target")
+
+        def in_blocks(hot: DataFrame) -> DataFrame:
+            composed = materialize(_compose_pulls(hot.withColumns(step), self._block, self.order))
+            last_steps = composed.groupBy(self._block).agg(
+                *(F.max_by(part, _PLACE).alias(part) for part in step)
             )
             openings = _compose_pulls(last_steps, self.keys, [_BLOCK]).select(
-                *self._partition, F.lag("_target").over(self._block_order).alias("_opening")
+                *self._block, F.lag(target).over(self._block_order).alias("_opening")
+            )
+            remembered = (1 - F.col("_pull")) * (F.col("_opening") - target)
+            return (
+                self._hand_over(composed, openings)
+                .withColumn(name, target + F.coalesce(remembered, F.lit(0.0)))
+                .drop(*step, "_opening")
             )
-            blended = join_null_safe(blended, F.broadcast(openings), self._partition, "left")
-            remembered = (1 - F.col("_pull")) * (F.col("_opening") - average)
-            average += F.coalesce(remembered, F.lit(0.0))
-        return self._with_blocks(
-            blended.withColumn(name, average).drop("_target", "_pull", "_opening")
-        )
+
+        whole = _compose_pulls(self.whole.withColumns(step), self.keys, self.order)
+        return self._derive(whole.withColumn(name, target).drop(*step), in_blocks)
 
     @property
-    def _partition(self) -> list[str]:
-        return [*self.keys] if self.hot_keys is None else [*self.keys, _BLOCK]
+    def _block(self) -> list[str]:
+        return [*self.keys, _BLOCK]
 
     @property
     def _block_order(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_BLOCK)
 
-    def _with_blocks(self, blocks: DataFrame) -> OrderedGroups:
-        return dataclasses.replace(self, blocks=blocks)
+    def _derive(self, whole: DataFrame, on_hot: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        blocks = None if self.blocks is None else on_hot(self.blocks)
+        return dataclasses.replace(self, whole=whole, blocks=blocks)
 
-    def _per_hot_block(self, blocks: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
-        """Fewer than two rows per task: one per range, and one more where a range changes key."""
-        hot = blocks.where(F.col(_BLOCK).isNotNull()).groupBy(*self._partition)
-        return hot.agg(*(value.alias(name) for name, value in aggregates.items()))
+    def _hand_over(self, hot: DataFrame, per_block: DataFrame) -> DataFrame:
+        """Join one row per block. That is one per range and one per hot key: under two per task."""
+        return join_null_safe(hot, F.broadcast(per_block), self._block, "left")
 
     def _neighbour(
         self, name: str, columns: Sequence[str], shift: Callable, at_edge: Callable
@@ -189,22 +196,22 @@ class OrderedGroups:
         combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
         """Combine a window within each block with a window over the blocks' summaries."""
-        rows = Window.partitionBy(*self._partition).orderBy(*self.order)
-        result = self.blocks.withColumns(
-            {name: in_block(value, rows) for name, value in values.items()}
-        )
-        if self.hot_keys is None:
-            return self._with_blocks(result)
-        summaries = self._per_hot_block(
-            self.blocks, {name: of_block(value) for name, value in values.items()}
-        )
-        passed = [passed_on(F.col(name), self._block_order).alias(name) for name in values]
-        handovers = summaries.select(*self._partition, F.struct(*passed).alias("_passed"))
-        return self._with_blocks(
-            join_null_safe(result, F.broadcast(handovers), self._partition, "left")
-            .withColumns({name: combine(F.col(name), F.col("_passed")[name]) for name in values})
-            .drop("_passed")
-        )
+
+        def windowed(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+            window = Window.partitionBy(*partition).orderBy(*self.order)
+            return rows.withColumns({name: in_block(values[name], window) for name in values})
+
+        def in_blocks(hot: DataFrame) -> DataFrame:
+            summaries = hot.groupBy(self._block).agg(
+                *(of_block(value).alias(name) for name, value in values.items())
+            )
+            passed = [passed_on(F.col(name), self._block_order).alias(name) for name in values]
+            handovers = summaries.select(*self._block, F.struct(*passed).alias("_passed"))
+            combined = {name: combine(F.col(name), F.col("_passed")[name]) for name in values}
+            own = windowed(hot, self._block)
+            return self._hand_over(own, handovers).withColumns(combined).drop("_passed")
+
+        return self._derive(windowed(self.whole, self.keys), in_blocks)
 
 
 def _compose_pulls(

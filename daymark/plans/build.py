@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from daymark.models.graph import MODEL_NAMES, Models, ancestors
+from daymark.models.graph import MODEL_NAMES, Models, ancestors, with_dependents
 from daymark.plans.merges import MERGES
 from daymark.quality.summary import CheckResult, blocks, needed_by_checks, run_checks, summary_frame
 from daymark.session import JobPool
@@ -64,17 +64,17 @@ def build(
     Args:
         models: The inputs and settings to build from.
         warehouse: Where to publish.
-        only: The models to build. The others are read as stored, or else derived on the fly.
+        only: The models to build. Others are read as stored, unless this build outdates them.
         incremental: Merge recent days into the stored market tables instead of replacing them.
         gated: Check each model before publishing it. One that fails a blocking check keeps its
             last published version, and everything downstream is skipped.
     """
-    models = as_stored(models, warehouse, [name for name in MODEL_NAMES if name not in only])
+    outdated = {dependent for name in only for dependent in with_dependents(name)}
+    models = as_stored(models, warehouse, set(MODEL_NAMES) - outdated)
     started: dict[str, Future[Outcome]] = {}
 
     def build_model(name: str) -> Outcome:
-        needed = ancestors(name) | (needed_by_checks(name) if gated else set())
-        earlier = {other: started[other].result() for other in needed if other in only}
+        earlier = {other: started[other].result() for other in _awaited(name, gated) & set(only)}
         if any(earlier[other].status != PUBLISHED for other in ancestors(name) & earlier.keys()):
             return Outcome(SKIPPED)
         upstream = _with_written(models, earlier)
@@ -117,5 +117,13 @@ def record_checks(warehouse: Warehouse, checks: list[CheckResult]) -> None:
     logger.info("data checks %s", "failed" if blocks(checks) else "passed")
 
 
+def _awaited(name: str, gated: bool) -> set[str]:
+    """The models that must be finished before `name` is built."""
+    if gated:
+        return ancestors(name) | needed_by_checks(name)
+    # The PnL fact carries trades and closes over the calendar itself, so it needn't wait for these.
+    return ancestors(name) - {"daily_positions", "prices_filled"}
+
+
 def _with_written(models: Models, outcomes: dict[str, Outcome]) -> Models:
     return models.using(**{name: o.rows for name, o in outcomes.items() if o.rows is not None})

@@ -85,7 +85,7 @@ def _record_restatement_depth(models: Models, warehouse: Warehouse, now: datetim
     try:
         restated = price_restatements(
             warehouse.read("prices_daily"),
-            models.prices_daily,
+            models.feed_measures,
             models.settings.restatement_check_days,
         )
         # A rerun would measure the same stored prices again and count their changes twice.

@@ -103,13 +103,19 @@ def stock_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stock history and undo that; total each day as readers saw it in each state."""
-    table = _merged(Models(spark, data_dir), MARKET_TABLES).table("stock_history")
+    models, warehouse = Models(spark, data_dir), Warehouse(spark)
+    table = warehouse.table("stock_history")
+    build(models.on_prior_feed(), warehouse, only=MARKET_TABLES)
+    states = {"before": table.read()}
+    build(models, warehouse, only=MARKET_TABLES, incremental=True)
+    states["merged"] = table.read()
     table.restore()
+    states["restored"] = table.read()
     return union_all(
-        table.read(table.version(number))
-        .groupBy(F.lit(state).alias("state"), "trade_date")
-        .agg(F.count("*").alias("row_count"), F.sum("close_price_usd").alias("close_total"))
-        for state, number in zip(("before", "merged", "restored"), table.history(), strict=True)
+        rows.groupBy(F.lit(state).alias("state"), "trade_date").agg(
+            F.count("*").alias("row_count"), F.sum("close_price_usd").alias("close_total")
+        )
+        for state, rows in states.items()
     )
 
 

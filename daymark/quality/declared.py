@@ -4,6 +4,7 @@ Each kind of check reads a model once, however many columns or rules it covers.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from daymark.functions.decimals import or_zero
 from daymark.models.graph import MODEL_NAMES, Models
 from daymark.operators.frames import union_all
 from daymark.quality.expectations import ERROR, Expectations, expectations
+from daymark.session import JobPool
+from daymark.sources.storage import materialize
 
 DeclaredCheck = Callable[[DataFrame, Expectations], Iterator[DataFrame]]
 
@@ -57,13 +60,18 @@ DECLARED_CHECKS: tuple[DeclaredCheck, ...] = (
 
 
 def on_every_model(check: DeclaredCheck, models: Models) -> DataFrame:
-    """The results of one kind of check for all models that declare it."""
+    """The results of one kind of check for all models that declare it.
+
+    Each model is its own job. In one plan, Spark would optimize all of them again after each stage.
+    """
     expected = expectations(models.settings)
-    return union_all(
-        result.select(F.lit(name).alias("model"), "*")
-        for name in MODEL_NAMES
-        for result in check(models[name], expected[name])
-    )
+
+    def results_of(name: str) -> list[DataFrame]:
+        results = check(models[name], expected[name])
+        return [materialize(result.select(F.lit(name).alias("model"), "*")) for result in results]
+
+    with JobPool(models.spark) as pool:
+        return union_all(chain.from_iterable(pool.map(results_of, MODEL_NAMES)))
 
 
 def _count_failures(rows: DataFrame, label: str, tests: list[tuple[str, str, Column]]) -> DataFrame:

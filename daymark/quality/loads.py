@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from daymark.functions.decimals import or_zero
+from daymark.functions.rows import row_hash
 from daymark.sources.inputs import TRADE_COLUMNS
+from daymark.sources.storage import materialize
 
 
 def recent_load_runs(load_runs: DataFrame, count: int = 10) -> DataFrame:
@@ -69,30 +71,29 @@ def resent_files(raw_trades: DataFrame) -> DataFrame:
     A sum of row hashes fingerprints a file without gathering its rows. Files are then compared
     row by row, but only with the earliest file of the same fingerprint, never pair by pair.
     """
-    rows = raw_trades.select(
-        F.col("_source_file").alias("file"),
-        "_source_row_number",
-        "_loaded_at",
-        F.struct(*TRADE_COLUMNS).alias("content"),
-    )
-    # The hash skips nulls, so where they are has to be hashed as well.
-    nulls = [F.col("content")[column].isNull() for column in TRADE_COLUMNS]
-    row_hash = F.xxhash64("_source_row_number", "content", *nulls).cast(DecimalType(19, 0))
-    files = rows.groupBy("file").agg(
-        F.count("*").alias("row_count"),
-        F.sum(row_hash).alias("fingerprint"),
-        F.min("_loaded_at").alias("loaded_at"),
+    rows = raw_trades.withColumnRenamed("_source_file", "file")
+    hashed = row_hash("_source_row_number", *TRADE_COLUMNS).cast(DecimalType(19, 0))
+    files = materialize(
+        rows.groupBy("file").agg(
+            F.count("*").alias("row_count"),
+            F.sum(hashed).alias("fingerprint"),
+            F.min("_loaded_at").alias("loaded_at"),
+        )
     )
     originals = files.groupBy("row_count", "fingerprint").agg(
         F.min_by("file", F.struct("loaded_at", "file")).alias("original_file")
     )
-    suspects = files.join(originals, ["row_count", "fingerprint"]).where(
-        F.col("file") != F.col("original_file")
+    suspects = materialize(
+        files.join(originals, ["row_count", "fingerprint"]).where("file != original_file")
+    )
+
+    records = rows.select("file", "_source_row_number", F.struct(*TRADE_COLUMNS).alias("content"))
+    original_records = records.withColumnRenamed("file", "original_file").join(
+        suspects.select("original_file").distinct(), "original_file", "semi"
     )
-    original_rows = rows.withColumnRenamed("file", "original_file")
     return (
-        rows.join(suspects, "file")
-        .join(original_rows, ["original_file", "_source_row_number", "content"], "semi")
+        records.join(suspects, "file")
+        .join(original_records, original_records.columns, "semi")
         .groupBy("file", "original_file", "row_count")
         .count()
         .where(F.col("count") == F.col("row_count"))

@@ -13,11 +13,13 @@ from daymark.quality import (
     freshness,
     loads,
     market,
+    positions,
     reconciliations,
     restatements,
     summary,
     trades,
 )
+from daymark.session import JobPool
 from daymark.sources.warehouse import Warehouse
 
 DEFAULT_CHECK_TIMES = (
@@ -66,7 +68,7 @@ def replay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_sequence_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade versions whose status doesn't fit their place in the trade's life."""
     models = Models(spark, data_dir)
-    return trades.version_sequence_breaks(models.trade_versions, sized_like=models.typed_trades)
+    return trades.version_sequence_breaks(models.first_arrivals, sized_like=models.typed_trades)
 
 
 def invalid_trade_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def invalid_trade_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live trades in an unknown book or instrument."""
     models = Models(spark, data_dir)
-    return trades.orphan_trades(models.trades_current, models.books, models.prices_daily)
+    return trades.orphan_trades(models.trades_current, models.books, models.daily_measures)
 
 
 def currency_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +119,12 @@ def risk_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliations.risk_share_totals(Models(spark, data_dir).risk_exposure)
 
 
+def short_position_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of trading days on which a position had sold more than it had bought."""
+    models = Models(spark, data_dir)
+    return positions.short_position_spells(models.daily_positions, models.trading_days)
+
+
 def duplicate_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticker, day and variable combinations that the feed repeats."""
     return market.duplicate_price_keys(Models(spark, data_dir).staged_prices)
@@ -143,8 +151,8 @@ def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker-days that the provider has changed since the previous build."""
     models = Models(spark, data_dir)
     return restatements.price_restatements(
-        models.on_prior_feed().prices_daily,
-        models.prices_daily,
+        models.on_prior_feed().feed_measures,
+        models.feed_measures,
         models.settings.restatement_check_days,
     )
 
@@ -154,17 +162,21 @@ def restatement_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.restatement_depth(price_restatements(spark, data_dir))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the provider's changes that a lookback of each length would have reached."""
+    return restatements.lookback_coverage(price_restatements(spark, data_dir))
+
+
 def restatements_outside_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's changes that merging today's feed into the previous build leaves wrong."""
     models = Models(spark, data_dir)
     return restatements.restatements_outside_lookback(
-        prices_incremental_merge(spark, data_dir), models.prices_daily, models.settings
+        prices_incremental_merge(spark, data_dir), models.feed_measures, models.settings
     )
 
 
 def _with_shared_work_done(spark: SparkSession, data_dir: str) -> Models:
-    models = Models(spark, data_dir).materialized("trades_current", "prices_daily")
-    return models.materialized("position_pnl")
+    return Models(spark, data_dir).materialized("position_pnl", "prices_daily")
 
 
 def null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,8 +203,9 @@ def rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run every check and write the summary of which pass, warn or block."""
     warehouse = Warehouse(spark, target)
-    built = build(Models(spark, data_dir), Warehouse(spark)).models
-    merged_prices = prices_incremental_merge(spark, data_dir)
-    results = summary.run_checks(built.using(maintained_prices=merged_prices))
+    with JobPool(spark) as pool:
+        merged_prices = pool.submit(prices_incremental_merge, spark, data_dir)
+        built = build(Models(spark, data_dir), Warehouse(spark)).models
+    results = summary.run_checks(built.using(maintained_prices=merged_prices.result()))
     record_checks(warehouse, results)
     return warehouse.read("check_summary")

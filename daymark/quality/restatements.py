@@ -1,6 +1,6 @@
 """Find where the provider has changed prices that were already stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.models.prices import MEASURES, PRICE_KEY
@@ -59,6 +59,25 @@ def restatement_depth(restatements: DataFrame) -> DataFrame:
     )
 
 
+def lookback_coverage(restatements: DataFrame) -> DataFrame:
+    """What a lookback of each length would have reached, per kind of difference.
+
+    There is a row for each length at which more is reached, so at most one per compared day.
+    """
+    of_kind = Window.partitionBy("difference")
+    reached = F.sum("count").over(of_kind.orderBy("age_days"))
+    return (
+        restatements.groupBy("difference", "age_days")
+        .count()
+        .select(
+            "difference",
+            F.col("age_days").alias("lookback_days"),
+            reached.alias("ticker_days_reached"),
+            (reached / F.sum("count").over(of_kind)).alias("share_reached"),
+        )
+    )
+
+
 def restatements_outside_lookback(
     merged: DataFrame, source: DataFrame, settings: Settings
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.models.graph import MODEL_NAMES, Models
-from daymark.models.prices import prices_daily
 from daymark.operators.frames import small_frame
 from daymark.quality import market, reconciliations, restatements, trades
 from daymark.quality.declared import DECLARED_CHECKS
@@ -103,7 +102,7 @@ ASSERTIONS = (
         "prices_daily",
         WARN,
         lambda m: restatements.restatements_outside_lookback(
-            m.maintained_prices, prices_daily(m.price_feed, m.settings.start_date), m.settings
+            m.maintained_prices, m.feed_measures, m.settings
         ),
     ),
 )

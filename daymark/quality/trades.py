@@ -3,11 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.models.trades import ARRIVAL_ORDER, VERSION_KEY, trade_versions, typed_values
+from daymark.functions.rows import row_hash
+from daymark.models.trades import (
+    ARRIVAL_ORDER,
+    VERSION_KEY,
+    first_arrivals,
+    typed_trades,
+    typed_values,
+)
 from daymark.operators.days import Days
 from daymark.operators.frames import join_null_safe
 from daymark.operators.ordered import OrderedGroups
 from daymark.sources.inputs import TRADE_COLUMNS
+from daymark.sources.storage import materialize
 
 STATUSES = ("NEW", "AMEND", "CANCEL")
 SIDES = ("BUY", "SELL")
@@ -16,13 +24,19 @@ SIDES = ("BUY", "SELL")
 def replay_conflicts(raw_trades: DataFrame) -> DataFrame:
     """Trade versions that arrived more than once and didn't say the same thing every time.
 
-    This looks at the raw text, since typing could hide a difference. Most versions arrive once,
-    so the repeated keys are found first and only their rows are compared.
+    This looks at the raw text, since typing could hide a difference. Only a hash of each row is
+    shuffled to find the conflicts, and only their rows are then compared in full.
     """
-    content = F.struct(*(column for column in TRADE_COLUMNS if column not in VERSION_KEY))
-    repeated = raw_trades.groupBy(*VERSION_KEY).count().where(F.col("count") > 1)
+    columns = [column for column in TRADE_COLUMNS if column not in VERSION_KEY]
+    content = F.struct(*columns)
+    conflicts = materialize(
+        raw_trades.withColumn("hash", row_hash(*columns))
+        .groupBy(*VERSION_KEY)
+        .agg((F.min("hash") != F.max("hash")).alias("differs"))
+        .where("differs")
+    )
     return (
-        join_null_safe(raw_trades, repeated, VERSION_KEY, "semi")
+        join_null_safe(raw_trades, conflicts, VERSION_KEY, "semi")
         .groupBy(*VERSION_KEY)
         .agg(
             F.count_distinct(content).alias("distinct_contents"),
@@ -53,36 +67,42 @@ def version_sequence_breaks(versions: DataFrame, sized_like: DataFrame | None =
 
 
 def invalid_trade_values(raw_trades: DataFrame) -> DataFrame:
-    """Trace each unusable value of a trade version to its file, row and original text."""
+    """Trace each unusable value of a trade version to its file, row and original text.
+
+    Replays are dropped only after the scan has found the few rows with a problem.
+    """
     typed = typed_values()
-    findings = [_finding(column, value) for column, value in typed.items()]
-    examined = raw_trades.select(
-        *(typed[column].alias(column) for column in VERSION_KEY),
-        *ARRIVAL_ORDER,
-        F.concat(*findings).alias("findings"),
-    )
-    return (
-        trade_versions(examined)
-        .select("_source_file", "_source_row_number", "trade_id", F.inline("findings"))
+    findings = []
+    for column in typed:
+        finding = F.struct(F.col(column).alias("raw_value"), _problem(column).alias("problem"))
+        findings += [F.lit(column), finding]
+    flawed = materialize(
+        raw_trades.withColumns({f"typed_{column}": value for column, value in typed.items()})
         .select(
-            "_source_file", "_source_row_number", "column_name", "trade_id", "raw_value", "problem"
+            *(F.col(f"typed_{column}").alias(column) for column in VERSION_KEY),
+            *ARRIVAL_ORDER,
+            F.stack(F.lit(len(typed)), *findings).alias("column_name", "finding"),
         )
+        .where(F.col("finding.problem").isNotNull())
     )
+    rivals = join_null_safe(
+        typed_trades(raw_trades), flawed.select(*VERSION_KEY).distinct(), VERSION_KEY, "semi"
+    )
+    place = ["_source_file", "_source_row_number"]
+    kept = flawed.join(first_arrivals(rivals), place, "semi")
+    return kept.select(*place, "column_name", "trade_id", "finding.*")
 
 
-def _finding(column: str, typed: Column) -> Column:
-    """An array that holds the first problem of a raw value, and is empty if it has none."""
-    raw = F.col(column)
+def _problem(column: str) -> Column:
+    """The first problem of a raw column's value, whose typed form is in `typed_<column>`."""
+    raw, typed = F.col(column), F.col(f"typed_{column}")
     problem = F.when(raw.isNull(), None if column == "side" else "missing")
     problem = problem.when(typed.isNull(), "malformed")
     if column in ("version", "quantity", "price"):
         problem = problem.when(typed <= 0, "out_of_range")
     if accepted := {"status": STATUSES, "side": SIDES}.get(column):
         problem = problem.when(~typed.isin(*accepted), "not_accepted")
-    finding = F.struct(
-        F.lit(column).alias("column_name"), raw.alias("raw_value"), problem.alias("problem")
-    )
-    return F.when(problem.isNotNull(), F.array(finding)).otherwise(F.array())
+    return problem
 
 
 def is_malformed() -> Column:

@@ -12,6 +12,8 @@ _CONFIG = {
     # A sum of money that overflows must stop the job, not turn into null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
+    # Checked against measured sizes: a few million closes are cheaper to send than the positions.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Split a hot join partition even where an aggregation after the join then needs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has the statistics that prune scans by load time.

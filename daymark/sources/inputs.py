@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymark.sources.storage import Folder
+
 # The columns of a trade file, in the order that its header must have them.
 TRADE_COLUMNS = (
     "trade_id",
@@ -57,3 +59,11 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+
+
+def read_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list of books. People edit it, so it may also be kept as `books.csv`, with a header."""
+    if "books.csv" in Folder(spark, data_dir).names():
+        strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
+        return spark.read.csv(f"{data_dir}/books.csv", BOOKS, **strict)
+    return read_input(spark, data_dir, "books")

@@ -23,7 +23,7 @@ from daymark.sources.storage import materialize
 
 TRADE_FILE_PATTERN = "trades_*.csv"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def file_name() -> Column:

@@ -49,12 +49,19 @@ def _columns_of(schema: StructType) -> str:
 
 
 class Table:
-    """A table under `path`, stored by the month of the column `dated_by` if one is given."""
+    """A table under `path`, stored by the month of the column `dated_by` if one is given.
 
-    def __init__(self, spark: SparkSession, path: str, dated_by: str | None = None):
+    `gather_days` spends a shuffle on bringing each day's rows together before they are written.
+    It is for rows that would otherwise leave a sliver of every month from every task.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, dated_by: str | None = None, gather_days: bool = False
+    ):
         self.spark = spark
         self.path = Folder(spark, path).path
         self.dated_by = dated_by
+        self._gather_days = gather_days
         self._versions = Folder(spark, f"{self.path}/versions")
 
     def history(self) -> list[int]:
@@ -176,9 +183,9 @@ class Table:
             rows.write.parquet(path)
             return [path]
         month = F.coalesce(F.year(self.dated_by) * 100 + F.month(self.dated_by), F.lit(0))
-        # Rebalancing gives files of even size: it splits a large month among many tasks.
-        by_month = rows.withColumn(_MONTH, month).hint("rebalance", _MONTH)
-        by_month.write.partitionBy(_MONTH).parquet(path)
+        if self._gather_days:
+            rows = rows.hint("rebalance", self.dated_by)
+        rows.withColumn(_MONTH, month).write.partitionBy(_MONTH).parquet(path)
         names = Folder(self.spark, path).names()
         return [f"{path}/{name}" for name in names if name.startswith(_MONTH)]
 

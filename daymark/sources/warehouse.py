@@ -39,7 +39,8 @@ class Warehouse:
         path = f"{self.path}/{name}"
         if name in _KEYED_BY:
             return KeyedTable(self.spark, path, _KEYED_BY[name])
-        return Table(self.spark, path, _DATED_BY.get(name))
+        # The pivot scatters each day over all tasks. The stock history inherits its layout.
+        return Table(self.spark, path, _DATED_BY.get(name), gather_days=name == "prices_daily")
 
     def publish_view(self, name: str, rows: DataFrame) -> None:
         self._views[name] = rows

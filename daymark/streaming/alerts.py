@@ -12,34 +12,33 @@ from daymark.quality.trades import (
     with_calendar_finding,
     with_instrument_finding,
 )
+from daymark.sources.storage import materialize
 from daymark.streaming.runtime import Sink, append_once
 
 ALERTS = ("unknown_book", "wrong_currency", "unknown_instrument", "off_calendar")
 
 
 def trade_alerts(
-    typed: DataFrame, books: DataFrame, securities: DataFrame, trading_days: Days
+    typed: DataFrame, books: DataFrame, tickers: DataFrame, trading_days: Days
 ) -> DataFrame:
     """One row per booking or amendment and alert that applies to it."""
     examined = typed.where(F.col("status").isin("NEW", "AMEND"))
     flagged = with_calendar_finding(
-        with_instrument_finding(with_book_findings(examined, books), securities), trading_days
+        with_instrument_finding(with_book_findings(examined, books), tickers), trading_days
     )
     raised = F.array(*(F.when(F.col(alert), alert) for alert in ALERTS))
-    return flagged.select(
-        "_source_file", "_source_row_number", F.explode(raised).alias("alert"), "trade_id", "version"
-    ).dropna(subset="alert")
+    alerts = flagged.withColumn("alert", F.explode(raised)).dropna(subset="alert")
+    return alerts.select("_source_file", "_source_row_number", "alert", "trade_id", "version")
 
 
 def stream_trade_alerts(raw_trades: DataFrame, sink: Sink, models: Models) -> StreamingQuery:
     """Append to `trade_alerts`, judging by the books and market data as they are at the start."""
-    known = models.materialized("book_dimension", "security_dimension", "trading_calendar")
+    books = materialize(models.books)
+    tickers = materialize(models.daily_measures.select("ticker").distinct())
+    trading_days = models.materialized("trading_calendar").trading_days
     table = sink.warehouse.table("trade_alerts")
 
     def write_batch(typed: DataFrame, batch_id: int) -> None:
-        alerts = trade_alerts(
-            typed, known.book_dimension, known.security_dimension, known.trading_days
-        )
-        append_once(table, alerts, batch_id)
+        append_once(table, trade_alerts(typed, books, tickers, trading_days), batch_id)
 
     return sink.start("trade_alerts", typed_trades(raw_trades), write_batch)

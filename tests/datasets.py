@@ -122,7 +122,7 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, _ARROW_SCHEMAS[name]), SCHEMAS[name])
 
 
-def models_of(spark: SparkSession, settings: Settings | None = None, **tables: list[dict]) -> Models:
+def models_of(spark: SparkSession, settings: Settings | None = None, **tables: list) -> Models:
     """The models over rows held in memory."""
     given = {name: frame(spark, name, rows) for name, rows in tables.items()}
     return Models(spark, "unused", settings, **given)
@@ -195,7 +195,7 @@ def _awkward_trades(chance: random.Random) -> list[dict]:
                 mostly(number if is_hot else version, "01", "1.0", "v2", "0", "-1", "1.5", "1e30"),
                 mostly(status, " new ", "VOID", "CANCEL"),
                 day=loaded,
-                book=mostly(name, "alpha", " Beta", "Beta ", "Nowhere"),
+                book=mostly(name, "alpha", " Beta", "Beta\xa0", "Nowhere"),
                 trader=mostly(chance.choice(["Ada", "Ada", "Ada", "Ørn, B."]), 'a "note"\nmore'),
                 instrument=mostly(chance.choice(["ACME"] * 4 + ["BOLT", "THIN"]), "acme", "GONE"),
                 side=mostly(chance.choice(["BUY", "SELL"]), "sell", "SHORT"),

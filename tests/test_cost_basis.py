@@ -6,10 +6,10 @@ from fractions import Fraction
 
 import pytest
 
-from daymark.analytics.cost_basis import average_cost_basis, fifo_lot_matches
+from daymark.analytics.cost_basis import average_cost_basis, fifo_lot_matches, realized_pnl_split
 from daymark.models.graph import Models
 from daymark.models.positions import POSITION
-from tests.datasets import models_of, trade, values
+from tests.datasets import models_of, price, trade, values
 
 
 @pytest.fixture(scope="module")
@@ -52,13 +52,13 @@ def test_average_cost_follows_the_trades(trades, positions, any_grouping):
     for position in positions:
         held, cash, cost, prices = 0, 0, None, []
         for row in position:
-            before, price = held, Fraction(row.price)
+            before, paid = held, Fraction(row.price)
             held, cash = held + int(row.signed_quantity), cash + row.cash_flow
-            prices.append(float(price))
+            prices.append(float(paid))
             if before * held <= 0:
-                cost = price
+                cost = paid
             elif abs(held) > abs(before):
-                cost = (cost * abs(before) + price * int(row.quantity)) / abs(held)
+                cost = (cost * abs(before) + paid * int(row.quantity)) / abs(held)
             got = found[row.trade_id]
             assert (got.shares_held, got.cumulative_cash) == (held, cash)
             assert got.average_cost == (pytest.approx(float(cost), rel=1e-12) if held else None)
@@ -68,8 +68,8 @@ def test_average_cost_follows_the_trades(trades, positions, any_grouping):
 def test_a_reversal_starts_a_new_cost(spark):
     steps = [("BUY", 10, 10), ("BUY", 30, 20), ("SELL", 20, 99), ("SELL", 50, 30), ("BUY", 30, 1)]
     raw_trades = [
-        trade(f"T{number}", side=side, quantity=quantity, price=price)
-        for number, (side, quantity, price) in enumerate(steps)
+        trade(f"T{number}", side=side, quantity=quantity, price=paid)
+        for number, (side, quantity, paid) in enumerate(steps)
     ]
     costs = average_cost_basis(models_of(spark, raw_trades=raw_trades).trades_current)
     assert [row[1:] for row in values(costs, "trade_id", "shares_held", "average_cost")] == [
@@ -79,3 +79,28 @@ def test_a_reversal_starts_a_new_cost(spark):
         (-30, 30),
         (0, None),
     ]
+
+
+def test_realized_and_unrealized_add_up_to_the_published_pnl(spark):
+    raw_trades = [
+        trade("T1", quantity=10, price=10),
+        trade("T2", quantity=30, price=20),
+        trade("T3", day=3, side="SELL", quantity=20, price=25),
+        trade("on a weekend", day=4, price=1),
+        trade("T4", trader="Closed", price=10),
+        trade("T5", trader="Closed", price=12, side="SELL"),
+        trade("T6", trader="Short", price=40, side="SELL"),
+        trade("T7", trader="Unpriced"),
+        trade("T8", trader="Unpriced", price=None),
+    ]
+    in_usd = [row | {"currency": "USD"} for row in raw_trades]
+    feed = [price(2, 1), price(3, 1), price(6, 30)]
+    models = models_of(spark, raw_trades=in_usd, price_feed=feed, fx_feed=[])
+    latest = models.using(report_days=models.trading_days.only_last()).position_pnl
+    split = realized_pnl_split(latest, models.trades_current, models.trading_days)
+    assert values(split, "trader", "cost", "realized_pnl", "unrealized_pnl") == [
+        ("Ada", 350, 150, 250),
+        ("Closed", 0, 20, 0),
+        ("Short", -400, 0, 100),
+        ("Unpriced", None, None, None),
+    ]

@@ -27,7 +27,7 @@ def land_and_load(spark, warehouse, tmp_path):
 
 def log_of(warehouse) -> list[tuple]:
     runs = warehouse.read("load_runs").orderBy("started_at")
-    return [tuple(run) for run in runs["status", "files_found", "files_loaded", "rows_loaded"].collect()]
+    return runs.select("status", "files_found", "files_loaded", "rows_loaded").collect()
 
 
 def fail(run):

@@ -54,3 +54,9 @@ def test_a_new_report_currency_is_refused_and_changes_nothing(warehouse, merge):
     with pytest.raises(ColumnsChangedError, match="full refresh"):
         merge(price(2, 12), settings=Settings(report_currencies=("EUR", "GBP", "CHF")))
     assert warehouse.table("stock_history").history() == [1]
+
+
+def test_new_days_get_rates_although_the_stored_calendar_is_older(spark, warehouse, merge):
+    build(models_of(spark, price_feed=[price(2, 10)]), warehouse, only=["trading_calendar"])
+    merge(price(2, 10), price(3, 20))
+    assert values(warehouse.read("stock_history"), "close_price_eur") == [(5,), (10,)]

@@ -51,7 +51,10 @@ def test_the_pivot_ignores_adjusted_prices_and_keeps_days_without_a_close(spark)
         price(0, 98),
     ]
     daily = models_of(spark, price_feed=feed).prices_daily
-    assert values(daily, "ticker", "close_price", "volume") == [("ACME", 100, 5000), ("THIN", None, 10)]
+    assert values(daily, "ticker", "close_price", "volume") == [
+        ("ACME", 100, 5000),
+        ("THIN", None, 10),
+    ]
 
 
 def test_the_calendar_ends_on_the_last_day_with_a_close(spark):
@@ -199,6 +202,15 @@ def test_stored_models_give_the_same_results_as_the_shortcuts(spark, awkward_dir
     assert_same_rows(stored.position_pnl, models.position_pnl)
 
 
+def test_the_books_may_be_kept_as_csv(spark, tmp_path):
+    lines = ["book,desk_name,base_currency", 'Alpha,"Blocks, ""specials""",EUR', "Beta,,GBP"]
+    (tmp_path / "books.csv").write_text("\n".join(lines))
+    assert values(Models(spark, str(tmp_path)).book_dimension) == [
+        ("Alpha", 'Blocks, "specials"', "EUR"),
+        ("Beta", None, "GBP"),
+    ]
+
+
 def test_models_are_listed_after_those_they_need():
     for place, name in enumerate(MODEL_NAMES):
         assert set(UPSTREAM[name]) <= set(MODEL_NAMES[:place])

@@ -10,6 +10,7 @@ from daymark.operators.asof import asof_join
 from daymark.operators.days import Days
 from daymark.operators.diff import change_counts, differing_rows
 from daymark.operators.frames import join_null_safe, small_frame, upsert
+from daymark.operators.labels import greatest_labels
 from daymark.operators.ordered import OrderedGroups, find_hot_keys
 from tests.datasets import jan, values
 
@@ -82,6 +83,16 @@ def test_tables_are_compared_as_sets_of_rows(spark):
     assert values(change_counts(left, right)) == [(5, 2, 2, 1)]
 
 
+@pytest.mark.parametrize("label_count", [0, 5, 400])
+def test_greatest_labels_equal_the_plain_maximum(spark, label_count):
+    chance = random.Random(4)
+    labels = [None, *["", "a", "B", "ﬁ", "😀", *map(str, range(400))][:label_count]]
+    rows = [(chance.randint(1, 300), *chance.choices(labels, k=2)) for _ in range(600)]
+    table = small_frame(spark, rows, "key int, a string, b string")
+    ranked = table.groupBy("key").agg(*greatest_labels(table, ["a", "b"]))
+    assert values(ranked) == values(table.groupBy("key").agg(F.max("a"), F.max("b")))
+
+
 def test_ordered_groups_agree_with_a_loop(spark, any_grouping):
     chance = random.Random(5)
     rows = [
@@ -93,7 +104,7 @@ def test_ordered_groups_agree_with_a_loop(spark, any_grouping):
     schema = "key string, place int, amount int, rare int, weight double"
     shuffled = small_frame(spark, chance.sample(rows, len(rows)), schema)
     groups = OrderedGroups.of(shuffled, ["key"], ["place"])
-    assert (groups.hot_keys is not None) == any_grouping
+    assert (groups.blocks is not None) == any_grouping
     computed = (
         groups.running_sums(total=F.col("amount"))
         .last_known(seen=F.col("rare"))
@@ -110,8 +121,9 @@ def test_ordered_groups_agree_with_a_loop(spark, any_grouping):
         averages = accumulate(
             zip(amounts, weights, strict=True), lambda a, s: a + s[1] * (s[0] - a), initial=0.0
         )
+        seen = accumulate(rares, lambda last, new: last if new is None else new)
         assert [row.total for row in got] == list(accumulate(amounts))
-        assert [row.seen for row in got] == list(accumulate(rares, lambda a, b: a if b is None else b))
+        assert [row.seen for row in got] == list(seen)
         assert [row.previous and row.previous.amount for row in got] == [None, *amounts[:-1]]
         assert [row.next and row.next.amount for row in got] == [*amounts[1:], None]
         assert [row.average for row in got] == pytest.approx(list(averages)[1:])

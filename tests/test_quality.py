@@ -47,7 +47,8 @@ def test_version_order_holds_across_the_blocks_of_a_hot_trade(spark, awkward_dir
 def test_a_move_of_exactly_forty_percent_is_no_jump(spark):
     closes = [0.15, 0.21, 0.126, 0.176401, 0, 0]
     feed = [price(day, close) for day, close in enumerate(closes, start=1)]
-    jumps = market.price_jumps(models_of(spark, raw_trades=[trade("T1")], price_feed=feed).prices_filled)
+    models = models_of(spark, raw_trades=[trade("T1")], price_feed=feed)
+    jumps = market.price_jumps(models.prices_filled)
     assert values(jumps, "calendar_date") == [(jan(4),), (jan(5),), (jan(6),)]
 
 
@@ -91,7 +92,7 @@ def test_finance_may_differ_from_treasury_by_two_cents(spark):
     reconciled = reconciliations.finance_reconciliation(
         report("cumulative_cash", "5.02", "5.03", "1"), report("cash_balance", "5", "5")
     )
-    assert [row[1] for row in values(reconciled, "position_date", "is_break")] == [False, True, True]
+    assert values(reconciled.where("is_break"), "position_date") == [(jan(2),), (jan(3),)]
 
 
 def test_freshness_limits_must_be_exceeded_and_failed_loads_do_not_count(spark):
@@ -108,13 +109,15 @@ def test_freshness_limits_must_be_exceeded_and_failed_loads_do_not_count(spark):
         (74, "warn"),
         (74.5, "error"),
     ]
-    assert set(values(judged.where("source = 'fx_feed'"), "age_hours", "status")) == {(None, "error")}
+    never_delivered = judged.where("source = 'fx_feed'")
+    assert set(values(never_delivered, "age_hours", "status")) == {(None, "error")}
 
 
 def test_cross_rates_take_the_shortest_then_the_first_route(spark):
     quotes = [("USD", "GBP", 2), ("USD", "EUR", 4), ("EUR", "USD", 9), ("GBP", "SEK", 3)]
     quotes += [("SEK", "EUR", 0.5), ("SEK", "ISK", 10), ("XAU", "XAG", 80)]
-    feed = [rate(2, value, quote, base) for base, quote, value in quotes] + [rate(3, 1, "ISK", "SEK")]
+    feed = [rate(2, value, quote, base) for base, quote, value in quotes]
+    feed.append(rate(3, 1, "ISK", "SEK"))
     assert values(fx_cross_rates(frame(spark, "fx_feed", feed)), "route", "usd_rate") == [
         (["USD", "EUR"], 4),
         (["USD", "EUR", "SEK"], 8),

@@ -73,7 +73,8 @@ def replay(spark, warehouse, tmp_path, crash_and_restart):
 @pytest.fixture
 def arrived(spark, tmp_path):
     """The batch models over everything that the stream was fed."""
-    return lambda name: Models(spark, "unused", **{name: spark.read.parquet(f"{tmp_path}/arrivals")})
+    folder = str(tmp_path / "arrivals")
+    return lambda name: Models(spark, "unused", **{name: spark.read.parquet(folder)})
 
 
 def test_trade_versions(warehouse, replay, arrived):

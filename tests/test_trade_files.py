@@ -12,17 +12,18 @@ from daymark.sources.trade_files import layout_verdicts, trade_records
 from tests.csv_oracle import expected_records, expected_verdict
 from tests.datasets import HEADER, trade, trade_file, values
 
+MARK = "\N{BYTE ORDER MARK}"
 ROW = trade_file(trade("T1")).splitlines()[1]
 
 SPECIAL_FILES = {
     "": ("empty", None, None),
     HEADER: ("ok", None, None),
-    f"{HEADER.upper().replace(',', ' ,\t')}\r\n{ROW}": ("ok", None, None),
+    HEADER.upper().replace(",", " ,\t") + f"\r\n{ROW}": ("ok", None, None),
     f'"trade_id"{HEADER[8:]}\r{ROW}\r': ("ok", None, None),
     trade_file(trade("T1", trader='"Ørn, B."')): ("ok", None, None),
     f'{HEADER}\n{"," * 11}"never closed\n\nstill': ("ok", None, None),
-    f"﻿{HEADER}\n{ROW}\n": ("bad_header", None, None),
-    f"﻿{HEADER}": ("bad_header", None, None),
+    f"{MARK}{HEADER}\n{ROW}\n": ("bad_header", None, None),
+    f"{MARK}{HEADER}": ("bad_header", None, None),
     HEADER.replace("quantity,price", "price,quantity"): ("bad_header", None, None),
     HEADER.replace("book,", ","): ("bad_header", None, None),
     f"\n{HEADER}\n": ("bad_header", None, None),
