@@ -128,7 +128,7 @@ def restatement_pnl_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest open positions of every book on every day."""
-    return exposure.top_exposures(Models(spark, data_dir).risk_exposure)
+    return exposure.top_exposures(Models(spark, data_dir).position_pnl)
 
 
 def instrument_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

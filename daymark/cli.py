@@ -128,6 +128,11 @@ def _restore(warehouse: Warehouse, args: argparse.Namespace) -> None:
     warehouse.table(args.table).restore(args.version)
 
 
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite a table that many small appends have scattered."""
+    warehouse.table(args.table).compact()
+
+
 def _expired(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """List the folders that only old table versions use, for a retention job to remove."""
     for name in warehouse.names():
@@ -219,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("table")
     restore.add_argument("--version", type=int, help="by default the one before the current")
 
+    command(_compact, warehouse).add_argument("table")
     expired = command(_expired, warehouse)
     expired.add_argument("--keep", type=int, default=7, help="versions to keep")
 

@@ -90,7 +90,7 @@ def _record_restatement_depth(models: Models, warehouse: Warehouse, now: datetim
         )
         # A rerun would measure the same stored prices again and count their changes twice.
         table = warehouse.table("restatement_depth")
-        stored_version = warehouse.table("prices_daily").version().number
+        stored_version = warehouse.table("prices_daily").current_number()
         if table.note("prices_version") != stored_version:
             depth = restatement_depth(restated).withColumn("measured_at", F.lit(now))
             table.append(depth, prices_version=stored_version)

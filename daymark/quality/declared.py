@@ -1,62 +1,66 @@
 """Measure the models against their expectations.
 
-Each kind of check reads a model once, however many columns or rules it covers.
+The null and the rule checks each read a model once, however many columns or rules they cover.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.decimals import or_zero
-from daymark.models.graph import MODEL_NAMES, Models
+from daymark.models.graph import Models
 from daymark.operators.frames import union_all
-from daymark.quality.expectations import ERROR, Expectations, expectations
+from daymark.quality.expectations import ERROR, Accepted, Expectations, Rule, expectations
 from daymark.session import JobPool
 from daymark.sources.storage import materialize
 
-DeclaredCheck = Callable[[DataFrame, Expectations], Iterator[DataFrame]]
+DeclaredCheck = Callable[[DataFrame, Sequence], DataFrame]
 
 
-def null_checks(rows: DataFrame, expected: Expectations) -> Iterator[DataFrame]:
+def null_checks(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """The number of nulls in each required column."""
-    if expected.required:
-        tests = [(column, ERROR, F.col(column).isNull()) for column in expected.required]
-        yield _count_failures(rows, "column_name", tests)
+    tests = [(column, ERROR, F.col(column).isNull()) for column in required]
+    return _count_failures(rows, "column_name", tests)
 
 
-def rule_checks(rows: DataFrame, expected: Expectations) -> Iterator[DataFrame]:
+def rule_checks(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The number of rows that break each rule."""
-    if expected.rules:
-        tests = [(rule.name, rule.severity, ~F.expr(rule.condition)) for rule in expected.rules]
-        yield _count_failures(rows, "rule", tests)
+    tests = [(rule.name, rule.severity, ~F.expr(rule.condition)) for rule in rules]
+    return _count_failures(rows, "rule", tests)
 
 
-def unique_key_checks(rows: DataFrame, expected: Expectations) -> Iterator[DataFrame]:
-    """The number of keys that several rows hold, and of those rows."""
-    repeated = rows.groupBy(*expected.key).count().where(F.col("count") > 1)
-    yield repeated.agg(F.lit(ERROR).alias("severity"), *_group_failures())
+def unique_key_checks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The number of key values that several rows hold, and of those rows."""
+    repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
+    return repeated.agg(F.lit(ERROR).alias("severity"), *_group_failures())
 
 
-def accepted_value_checks(rows: DataFrame, expected: Expectations) -> Iterator[DataFrame]:
+def accepted_value_checks(rows: DataFrame, accepted: Sequence[Accepted]) -> DataFrame:
     """The values outside each accepted list, and the number of rows that hold them."""
-    for column, values, severity in expected.accepted:
-        others = rows.where(~F.col(column).isin(*values)).groupBy(column).count()
-        yield others.agg(
+    return union_all(
+        rows.where(~F.col(column).isin(*values))
+        .groupBy(column)
+        .count()
+        .agg(
             F.lit(column).alias("column_name"),
             F.lit(severity).alias("severity"),
             *_group_failures(),
             F.sort_array(F.collect_list(column)).alias("bad_values"),
         )
+        for column, values, severity in accepted
+    )
 
 
-DECLARED_CHECKS: tuple[DeclaredCheck, ...] = (
-    null_checks,
-    unique_key_checks,
-    accepted_value_checks,
-    rule_checks,
-)
+def checks_for(expected: Expectations) -> dict[DeclaredCheck, Sequence]:
+    """The checks that a model's expectations call for, each with what it is to test."""
+    declared = {
+        null_checks: expected.required,
+        unique_key_checks: expected.key,
+        accepted_value_checks: expected.accepted,
+        rule_checks: expected.rules,
+    }
+    return {check: subject for check, subject in declared.items() if subject}
 
 
 def on_every_model(check: DeclaredCheck, models: Models) -> DataFrame:
@@ -64,14 +68,17 @@ def on_every_model(check: DeclaredCheck, models: Models) -> DataFrame:
 
     Each model is its own job. In one plan, Spark would optimize all of them again after each stage.
     """
-    expected = expectations(models.settings)
 
-    def results_of(name: str) -> list[DataFrame]:
-        results = check(models[name], expected[name])
-        return [materialize(result.select(F.lit(name).alias("model"), "*")) for result in results]
+    def run(name: str, subject: Sequence) -> DataFrame:
+        return materialize(check(models[name], subject).select(F.lit(name).alias("model"), "*"))
 
     with JobPool(models.spark) as pool:
-        return union_all(chain.from_iterable(pool.map(results_of, MODEL_NAMES)))
+        results = [
+            pool.submit(run, name, subject)
+            for name, expected in expectations(models.settings).items()
+            if (subject := checks_for(expected).get(check))
+        ]
+    return union_all(result.result() for result in results)
 
 
 def _count_failures(rows: DataFrame, label: str, tests: list[tuple[str, str, Column]]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Run all checks of a model or a build, and sum up which pass, warn or block."""
 
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daymark.models.graph import MODEL_NAMES, Models
 from daymark.operators.frames import small_frame
 from daymark.quality import market, reconciliations, restatements, trades
-from daymark.quality.declared import DECLARED_CHECKS
+from daymark.quality.declared import DeclaredCheck, checks_for
 from daymark.quality.expectations import ERROR, WARN, expectations
 from daymark.session import JobPool
 
@@ -122,8 +122,8 @@ def run_checks(
     """
     expected = expectations(models.settings)
 
-    def count_declared(result: DataFrame) -> list[tuple[str, int]]:
-        return result.select("severity", "failures").collect()
+    def count_declared(check: DeclaredCheck, name: str, subject: Sequence) -> list[tuple[str, int]]:
+        return check(models[name], subject).select("severity", "failures").collect()
 
     def count_violations(check: Assertion) -> list[tuple[str, int]]:
         return check.violations(models).agg(F.lit(check.severity), F.count("*")).collect()
@@ -135,10 +135,9 @@ def run_checks(
             if check.model in names and set(check.also_needs).isdisjoint(unavailable)
         ]
         running += [
-            (check.__name__, name, pool.submit(count_declared, result))
+            (check.__name__, name, pool.submit(count_declared, check, name, subject))
             for name in names
-            for check in DECLARED_CHECKS
-            for result in check(models[name], expected[name])
+            for check, subject in checks_for(expected[name]).items()
         ]
     failures = Counter()
     for check_name, model, counts in running:

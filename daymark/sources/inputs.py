@@ -63,7 +63,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of books. People edit it, so it may also be kept as `books.csv`, with a header."""
-    if "books.csv" in Folder(spark, data_dir).names():
+    if Folder(spark, data_dir).has("books.csv"):
         strict = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
         return spark.read.csv(f"{data_dir}/books.csv", BOOKS, **strict)
     return read_input(spark, data_dir, "books")

@@ -68,6 +68,7 @@ class LandingFolder:
         """The same listing narrowed to some files. The others won't be opened."""
         narrowed = copy.copy(self)
         narrowed.names = sorted(set(self.names).intersection(names))
+        narrowed._files = self._files.where(file_name().isin(narrowed.names))
         return narrowed
 
     def listing(self) -> DataFrame:
@@ -84,14 +85,14 @@ class LandingFolder:
             file_name().alias("file_name"),
             utc_clock(F.col("_metadata.file_modification_time")).alias("modified_at"),
         ]
-        is_listed, is_large = file_name().isin(self.names), size > self._whole_file_bytes
-        files = self._files.where(is_listed)
-        whole = whole_file_pieces(files.where(~is_large).select(*provenance, "content"))
-        if files.where(is_large).isEmpty():
+        is_large = size > self._whole_file_bytes
+        whole = whole_file_pieces(self._files.where(~is_large).select(*provenance, "content"))
+        large = [name for (name,) in self._files.where(is_large).select(file_name()).collect()]
+        if not large:
             return whole
         lines = (
             self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=TRADE_FILE_PATTERN)
-            .where(is_listed & is_large)
+            .where(file_name().isin(large))
             .select(*provenance, size, "_metadata.file_block_start", "value")
         )
         return whole.unionByName(_join_at_record_ends(_chunks(lines, self._piece_lines)))

@@ -1,9 +1,9 @@
 """Folders on whichever file system Spark is configured for, and shared scratch space."""
 
-from __future__ import annotations
-
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,6 @@ class Folder:
     """The few file operations that Spark's readers and writers don't offer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._new_path(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -25,6 +24,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._location, name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._location, name))
         try:
@@ -74,3 +76,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share rows within one batch of a stream, which may run too long to fill scratch space."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -12,6 +12,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from posixpath import dirname
@@ -44,6 +45,14 @@ class Version:
     notes: dict
 
 
+def _file_of(number: int) -> str:
+    return f"{number:010}.json"
+
+
+def _month_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _columns_of(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
@@ -64,21 +73,29 @@ class Table:
         self._gather_days = gather_days
         self._versions = Folder(spark, f"{self.path}/versions")
 
-    def history(self) -> list[int]:
-        """The numbers of the published versions, oldest first."""
-        names = self._versions.names()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def current_number(self) -> int:
+        """The number of the version that readers see; 0 if none was published.
+
+        Versions count up from 1 without gaps, so a search replaces listing years of them.
+        """
+
+        def is_unused(number: int) -> bool:
+            return not self._versions.has(_file_of(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_unused)
 
     def exists(self) -> bool:
-        return bool(self.history())
+        return self._versions.has(_file_of(1))
 
     def version(self, number: int | None = None) -> Version:
         """A published version; by default the one that readers see."""
-        history = self.history()
-        number = max(history, default=None) if number is None else number
-        if number not in history:
-            raise LookupError(f"{self.path} has no published version {number or ''}".strip())
-        return Version(**json.loads(self._versions.read_text(f"{number:010}.json")))
+        number = self.current_number() if number is None else number
+        if not self._versions.has(_file_of(number)):
+            raise LookupError(f"{self.path} has no published version {number or 'at all'}")
+        return Version(**json.loads(self._versions.read_text(_file_of(number))))
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.version()
@@ -113,7 +130,7 @@ class Table:
 
     def stage(self, rows: DataFrame, keep: Iterable[str] = (), **notes) -> Version:
         """Write the next version, `rows` and the folders to keep, without showing it to readers."""
-        number = max(self.history(), default=0) + 1
+        number = self.current_number() + 1
         return Version(number, _columns_of(rows.schema), [*keep, *self._write(rows)], notes)
 
     def stage_rewrite(
@@ -134,9 +151,8 @@ class Table:
 
     def publish(self, version: Version) -> None:
         """Show a staged version to readers. Fails if another was published since it was staged."""
-        self._versions.create_text(
-            f"{version.number:010}.json", json.dumps(dataclasses.asdict(version), indent=1)
-        )
+        text = json.dumps(dataclasses.asdict(version), indent=1)
+        self._versions.create_text(_file_of(version.number), text)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         self.publish(self.stage(rows, **notes))
@@ -149,9 +165,14 @@ class Table:
         columns = _columns_of(StructType.fromDDL(schema))
         self.publish(Version(1, columns, [Folder(self.spark, path).path], {}))
 
+    def compact(self) -> None:
+        """Write the table anew, to be rid of the many small folders that appends leave."""
+        version = self.version()
+        self.replace(self.read(version), **version.notes)
+
     def restore(self, number: int | None = None) -> None:
         """Publish an earlier version again; by default the one before the current."""
-        current = self.version().number
+        current = self.current_number()
         earlier = self.version(current - 1 if number is None else number)
         self.publish(dataclasses.replace(earlier, number=current + 1))
 
@@ -170,7 +191,7 @@ class Table:
         """The table's own folders that only versions older than the newest few still list."""
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        listed = [set(self.version(number).folders) for number in self.history()]
+        listed = [set(self.version(number + 1).folders) for number in range(self.current_number())]
         expired = set().union(*listed) - set().union(*listed[-keep_versions:])
         return sorted(folder for folder in expired if folder.startswith(f"{self.path}/"))
 
@@ -190,10 +211,6 @@ class Table:
         return [f"{path}/{name}" for name in names if name.startswith(_MONTH)]
 
 
-def _month_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
-
-
 class KeyedTable(Table):
     """A table with one row per key, for changes whose keys are scattered all over it.
 

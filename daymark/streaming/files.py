@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daymark.plans.load import check_files, load_checked_files, stored_or_empty
 from daymark.sources.landing import TRADE_FILE_PATTERN, LandingFolder, file_name
-from daymark.sources.storage import materialize
+from daymark.sources.storage import cached
 from daymark.sources.trade_files import OK
 from daymark.sources.warehouse import Warehouse
 from daymark.streaming.runtime import DEFAULT_FILES_PER_BATCH, Sink, append_once
@@ -54,11 +54,11 @@ def load_arrivals(
         empty = empty.join(outcomes.read(), "file_name", "anti")
     landing = folder.only([row.file_name for row in arrived.union(empty).collect()])
 
-    checked = materialize(check_files(landing, stored_or_empty(warehouse, "raw_trades")))
     outcome = (
         F.when(F.col("verdict") != OK, "refused")
         .when(F.col("already_loaded"), "skipped")
         .otherwise("loaded")
     )
-    append_once(outcomes, checked.withColumn("outcome", outcome), batch_id)
-    load_checked_files(landing, checked, warehouse)
+    with cached(check_files(landing, stored_or_empty(warehouse, "raw_trades"))) as checked:
+        append_once(outcomes, checked.withColumn("outcome", outcome), batch_id)
+        load_checked_files(landing, checked, warehouse)

@@ -49,8 +49,8 @@ def test_a_failed_model_keeps_its_last_good_version_and_stops_its_dependents(war
     oversold = gated(raw_trades=[trade("T9", day=7, side="SELL", quantity=1000)])
     assert oversold.failed and having(FAILED, oversold) == {"daily_positions"}
     assert having(SKIPPED, oversold) == set(with_dependents("position_pnl"))
-    assert warehouse.table("daily_positions").history() == [1]
-    assert warehouse.table("trades_current").history() == [1, 2]
+    assert warehouse.table("daily_positions").current_number() == 1
+    assert warehouse.table("trades_current").current_number() == 2
     assert values(warehouse.read("finance_book_pnl")) == report
     blocking = warehouse.read("check_summary").where("status = 'error'")
     assert values(blocking) == [("rule_checks", "daily_positions", "error", 2, "error")]

@@ -44,7 +44,7 @@ def test_from_a_blocked_run_to_a_repaired_one(daymark, warehouse, landing, capsy
 
     assert daymark("purge --warehouse --malformed") == 0
     assert daymark("build --warehouse --data --from trade_versions") == 0
-    assert warehouse.table("prices_daily").history() == [1]
+    assert warehouse.table("prices_daily").current_number() == 1
     assert daymark("check --warehouse --data") == 0
     statement = "SELECT min(cash_balance), (SELECT count(*) FROM staged_prices) FROM treasury_cash"
     assert daymark("sql --warehouse --data", statement) == 0

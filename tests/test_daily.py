@@ -52,7 +52,7 @@ def test_a_run_that_stopped_halfway_is_simply_run_again(spark, warehouse, folder
 def test_stale_sources_stop_the_run_before_anything_is_rebuilt(warehouse, folders):
     with pytest.raises(StaleSourcesError, match="fx_feed, price_feed"):
         run_daily(warehouse, *folders, RUN_TIME + timedelta(days=150))
-    assert warehouse.table("prices_daily").history() == [1]
+    assert warehouse.table("prices_daily").current_number() == 1
     assert warehouse.has("raw_trades") and not warehouse.has("finance_book_pnl")
 
 

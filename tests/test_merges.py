@@ -53,7 +53,7 @@ def test_a_new_report_currency_is_refused_and_changes_nothing(warehouse, merge):
     merge(price(2, 10))
     with pytest.raises(ColumnsChangedError, match="full refresh"):
         merge(price(2, 12), settings=Settings(report_currencies=("EUR", "GBP", "CHF")))
-    assert warehouse.table("stock_history").history() == [1]
+    assert warehouse.table("stock_history").current_number() == 1
 
 
 def test_new_days_get_rates_although_the_stored_calendar_is_older(spark, warehouse, merge):

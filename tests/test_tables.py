@@ -36,7 +36,7 @@ def test_the_slower_of_two_writers_fails(dated):
 def test_a_write_that_fails_changes_nothing(dated):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         dated.replace(dated.read().withColumn("value", 1 / (F.col("value") - 4)))
-    assert (dated.history(), dated.read().count()) == ([1], 5)
+    assert (dated.current_number(), dated.read().count()) == (1, 5)
 
 
 def test_a_rewrite_leaves_other_months_alone_and_can_empty_its_own(dated):
@@ -71,11 +71,21 @@ def test_an_earlier_version_can_be_restored(dated):
     dated.replace(dated.read().limit(0))
     assert dated.newest_day() is None
     dated.restore()
-    assert (values(dated.read()), dated.history()) == (before, [1, 2, 3])
+    assert (values(dated.read()), dated.current_number()) == (before, 3)
     with pytest.raises(LookupError):
         dated.restore(9)
 
 
+def test_compaction_keeps_rows_and_notes(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for number in range(1, 10):
+        table.append(spark.range(number, number + 1), batch=number)
+        assert table.current_number() == number
+    table.compact()
+    assert len(table.version().folders) == 1 and table.note("batch") == 9
+    assert values(table.read()) == values(spark.range(1, 10))
+
+
 def test_a_keyed_table_follows_a_dictionary_through_patches_and_compaction(spark, tmp_path):
     table, expected = KeyedTable(spark, tmp_path, ["key"], max_patches=2), {}
     for batch in (
