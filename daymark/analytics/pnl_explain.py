@@ -111,7 +111,7 @@ def restatement_pnl_impact(pnl_before: DataFrame, pnl_after: DataFrame) -> DataF
     before, after = F.col("pnl_before"), F.col("pnl_after")
     return (
         side(pnl_before, "before")
-        .join(side(pnl_after, "after").hint("merge"), key)
+        .join(side(pnl_after, "after"), key)
         .where(~before.eqNullSafe(after))
         .select(
             *key, "close_before", "close_after", before, after, (after - before).alias("pnl_change")

@@ -128,7 +128,8 @@ def restatement_pnl_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest open positions of every book on every day."""
-    return exposure.top_exposures(Models(spark, data_dir).position_pnl)
+    models = Models(spark, data_dir)
+    return exposure.top_exposures(models.position_pnl, models.book_values)
 
 
 def instrument_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

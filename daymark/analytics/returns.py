@@ -1,6 +1,6 @@
 """Daily returns of the securities, their volatility, and the patterns that they share."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -11,12 +11,14 @@ from daymark.functions.decimals import ratio
 from daymark.operators.days import broadcast_daily, in_day_order
 from daymark.operators.frames import small_frame
 from daymark.quality.market import MAX_PLAUSIBLE_MOVE
+from daymark.session import JobPool
 from daymark.sources.storage import materialize
 
 _VOLATILITY_RETURNS = 20
 # A factor that explains less is rounding noise in a matrix of lower rank.
 _MIN_EXPLAINED_SHARE = 1e-13
 _MAX_ITERATIONS = 100
+_STARTS = 8
 
 
 def rolling_volatility(closes: DataFrame) -> DataFrame:
@@ -116,22 +118,31 @@ def _fill_empty_clusters(members: DataFrame, empty: list[int]) -> DataFrame:
     return members
 
 
-def security_clusters(closes: DataFrame, count: int = 8, seed: int = 0) -> DataFrame:
+def _best_kmeans(directions: DataFrame, count: int) -> DataFrame:
+    """Add a `cluster` from the best of several starts, as one often ends in a poor optimum."""
+    points = directions.withColumn("features", array_to_vector("direction"))
+
+    def fit(seed: int) -> KMeansModel:
+        # As many seeding steps as clusters find enough centres even among few distinct directions.
+        kmeans = KMeans(k=count, initSteps=count, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS)
+        return kmeans.setPredictionCol("cluster").fit(points)
+
+    with JobPool(points.sparkSession) as pool:
+        model = min(pool.map(fit, range(_STARTS)), key=lambda fitted: fitted.summary.trainingCost)
+    empty = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if not size]
+    return _fill_empty_clusters(model.transform(points).drop("features"), empty)
+
+
+def security_clusters(closes: DataFrame, count: int = 8) -> DataFrame:
     """Groups of securities that move together: k-means on the directions of their returns."""
     matrix, _ = _return_matrix(closes)
-    direction = F.transform("returns", lambda value: value / F.col("length"))
+    direction = F.transform("returns", lambda value: value / F.col("length")).alias("direction")
     directions = materialize(
-        matrix.withColumn("length", _length(F.col("returns"))).select(
-            "ticker", direction.alias("direction")
-        )
-    ).withColumn("features", array_to_vector("direction"))
+        matrix.withColumn("length", _length(F.col("returns"))).select("ticker", direction)
+    )
     count = directions.select("direction").distinct().limit(count).count()
     if count > 1:
-        # As many seeding steps as clusters find enough centres even among few distinct directions.
-        kmeans = KMeans(k=count, initSteps=count, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS)
-        model = kmeans.setPredictionCol("cluster").fit(directions)
-        empty = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if not size]
-        members = _fill_empty_clusters(model.transform(directions), empty)
+        members = _best_kmeans(directions, count)
     else:
         members = directions.withColumn("cluster", F.lit(0))
     return _with_distances(members).select("ticker", "cluster", "distance")

@@ -239,11 +239,20 @@ class Models:
     def finance_book_pnl(self) -> DataFrame:
         return reports.finance_book_pnl(self.position_pnl, self.book_dimension)
 
+    @cached_property
+    def book_values(self) -> DataFrame:
+        """Knowing their size, Spark can join these to a stored fact without shuffling it."""
+        totals = reports.book_values(self.position_pnl)
+        return materialize(totals) if "position_pnl" in self._given else totals
+
     @cached_property
     def risk_exposure(self) -> DataFrame:
-        return reports.risk_exposure(self.position_pnl, self.security_dimension)
+        return reports.risk_exposure(self.position_pnl, self.book_values, self.security_dimension)
 
     @cached_property
     def treasury_cash(self) -> DataFrame:
-        stored = "position_pnl" in self._given
-        return reports.treasury_cash(self.position_pnl if stored else self.daily_positions)
+        """Cash needs no prices, so without a stored fact each currency is carried as a whole."""
+        if "position_pnl" in self._given:
+            return reports.treasury_cash(self.position_pnl)
+        by_currency = positions.net_trades_daily(self.trades_current, by=["currency"])
+        return reports.treasury_cash(positions.position_balances(by_currency, self.trading_days))

@@ -4,6 +4,8 @@ Positions times days is the largest table of the build. It is never shuffled to
 totals are taken over the days with trades and only then carried over the calendar.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +27,14 @@ _DAILY_POSITION = (
 _LOCAL_PRICE_PLACES = 12
 
 
-def net_trades_daily(trades: DataFrame) -> DataFrame:
-    """The net quantity and cash of each position's live trades on each date."""
+def net_trades_daily(trades: DataFrame, by: Sequence[str] = POSITION) -> DataFrame:
+    """The net quantity and cash of each position's live trades on each date.
+
+    With fewer columns in `by`, positions are netted together.
+    """
     return (
         trades.where(all_known(*POSITION, "trade_date"))
-        .groupBy(*POSITION, "trade_date")
+        .groupBy(*by, "trade_date")
         .agg(
             F.sum("signed_quantity").cast(SHARES).alias("traded_quantity"),
             F.sum("cash_flow").alias("cash_flow"),
@@ -45,8 +50,9 @@ def position_balances(
     A position has a row on each trading day from its first trade on, or only on those among
     `report_days`. A trade dated off the calendar opens the position but moves no shares or cash.
     """
+    keys = [column for column in POSITION if column in net_trades.columns]
     so_far = (
-        Window.partitionBy(*POSITION)
+        Window.partitionBy(*keys)
         .orderBy("trade_date")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -57,7 +63,7 @@ def position_balances(
             "cumulative_cash": or_zero(F.sum(F.when(counts, F.col("cash_flow"))).over(so_far)),
         }
     )
-    carried = (report_days or trading_days).carry(running, POSITION, "trade_date", "position_date")
+    carried = (report_days or trading_days).carry(running, keys, "trade_date", "position_date")
 
     traded_today = F.col("trade_date") == F.col("position_date")
     quantity = F.when(traded_today, F.col("traded_quantity"))
@@ -68,7 +74,7 @@ def position_balances(
         .otherwise("MIXED")
     )
     return carried.select(
-        *POSITION,
+        *keys,
         "position_date",
         action.alias("action"),
         or_zero(quantity).cast(SHARES).alias("traded_quantity"),

@@ -7,6 +7,7 @@ from daymark.functions.decimals import AMOUNT, CENTS, divide
 from daymark.models.positions import open_positions
 from daymark.operators.days import in_day_order
 
+_BOOK_DAY = ["book", "position_date"]
 _SHARE_PLACES = 4
 
 
@@ -29,26 +30,29 @@ def finance_book_pnl(pnl: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-def with_share_of_book(rows: DataFrame, pnl: DataFrame) -> DataFrame:
-    """Add to some rows of the PnL fact their share of the value of the book's open positions.
+def book_values(pnl: DataFrame) -> DataFrame:
+    """The total value of each book's open positions on each day."""
+    return open_positions(pnl).groupBy(_BOOK_DAY).agg(F.sum("market_value").alias("book_value"))
 
-    Book totals are aggregated and joined back. A window would sort all positions of the largest
-    book in one task, whereas Spark can broadcast the totals or split a skewed join.
+
+def with_share_of_book(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add to rows of the PnL fact their share of `book_values`.
+
+    A window would sort all positions of the largest book in one task, whereas Spark can broadcast
+    the totals or split a skewed join.
     """
-    book_day = ["book", "position_date"]
-    totals = open_positions(pnl).groupBy(book_day).agg(F.sum("market_value").alias("book_value"))
     value, book_value = F.col("market_value"), F.col("book_value")
     share = F.when(value.isNotNull() & (book_value == 0), 0).otherwise(
         divide(value, book_value, AMOUNT, _SHARE_PLACES)
     )
-    return rows.join(totals, book_day, "left").withColumn("share_of_book", share).drop("book_value")
+    return rows.join(totals, _BOOK_DAY, "left").withColumn("share_of_book", share)
 
 
-def risk_exposure(pnl: DataFrame, securities: DataFrame) -> DataFrame:
+def risk_exposure(pnl: DataFrame, totals: DataFrame, securities: DataFrame) -> DataFrame:
     """Each open position's value, its share of the book and the age of its price."""
     asset_classes = securities.select(F.col("ticker").alias("instrument"), "asset_class")
     return (
-        with_share_of_book(open_positions(pnl), pnl)
+        with_share_of_book(open_positions(pnl), totals)
         .join(asset_classes, "instrument", "left")
         .select(
             "book",
@@ -66,7 +70,7 @@ def risk_exposure(pnl: DataFrame, securities: DataFrame) -> DataFrame:
 
 
 def treasury_cash(positions: DataFrame) -> DataFrame:
-    """Daily cash movement and running balance per currency. Cash needs no prices or rates."""
+    """Daily cash movement and running balance per currency."""
     so_far = (
         Window.partitionBy("currency")
         .orderBy("position_date")
