@@ -60,9 +60,9 @@ def _bring_in_step(trades_table: Table, positions_table: Table) -> bool:
     noted = positions_table.note("trades")
     if noted is None:
         return False
-    if noted["number"] not in trades_table.history():
+    if noted["number"] == trades_table.current_number() + 1:
         trades_table.publish(Version(**noted))
-    return trades_table.version() == Version(**noted)
+    return trades_table.exists() and trades_table.version() == Version(**noted)
 
 
 def _progress(rows: DataFrame, mark: Column, note: dict) -> tuple[int | None, dict]:

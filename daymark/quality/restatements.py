@@ -52,10 +52,14 @@ def restatement_depth(restatements: DataFrame) -> DataFrame:
         .when(age <= 30, "11-30 days")
         .otherwise("over 30 days")
     )
-    return restatements.groupBy("difference", age_bucket.alias("age_bucket")).agg(
-        F.count("*").alias("ticker_days"),
-        F.count_distinct("trade_date").alias("trade_dates"),
-        F.max(age).alias("oldest_age_days"),
+    return (
+        restatements.groupBy("difference", age_bucket.alias("age_bucket"))
+        .agg(
+            F.count("*").alias("ticker_days"),
+            F.count_distinct("trade_date").alias("trade_dates"),
+            F.max(age).alias("oldest_age_days"),
+        )
+        .orderBy("difference", "oldest_age_days")
     )
 
 

@@ -13,7 +13,7 @@ import dataclasses
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from posixpath import dirname
 from urllib.parse import unquote
@@ -44,6 +44,9 @@ class Version:
     folders: Sequence[str]
     notes: dict
 
+    def followed_by(self, folders: Sequence[str], notes: dict) -> Version:
+        return Version(self.number + 1, self.columns, folders, notes)
+
 
 def _file_of(number: int) -> str:
     return f"{number:010}.json"
@@ -128,10 +131,10 @@ class Table:
         # An adopted "folder" may be a single file.
         return [folder for folder in version.folders if {folder, dirname(folder)} & parents]
 
-    def stage(self, rows: DataFrame, keep: Iterable[str] = (), **notes) -> Version:
-        """Write the next version, `rows` and the folders to keep, without showing it to readers."""
+    def stage(self, rows: DataFrame, **notes) -> Version:
+        """Write `rows` as the next version, without showing it to readers yet."""
         number = self.current_number() + 1
-        return Version(number, _columns_of(rows.schema), [*keep, *self._write(rows)], notes)
+        return Version(number, _columns_of(rows.schema), self._write(rows), notes)
 
     def stage_rewrite(
         self, folders: Sequence[str], change: Callable[[DataFrame], DataFrame], **notes
@@ -140,14 +143,15 @@ class Table:
         current = self.version()
         rows = change(self._read_folders(current.columns, folders))
         self.require_columns(rows)
-        keep = [folder for folder in current.folders if folder not in folders]
-        return self.stage(rows, keep, **notes)
+        kept = [folder for folder in current.folders if folder not in folders]
+        return current.followed_by([*kept, *self._write(rows)], notes)
 
     def stage_append(self, rows: DataFrame, **notes) -> Version:
         if not self.exists():
             return self.stage(rows, **notes)
         self.require_columns(rows)
-        return self.stage(rows, self.version().folders, **notes)
+        current = self.version()
+        return current.followed_by([*current.folders, *self._write(rows)], notes)
 
     def publish(self, version: Version) -> None:
         """Show a staged version to readers. Fails if another was published since it was staged."""
@@ -249,9 +253,9 @@ class KeyedTable(Table):
         self.require_columns(changes.drop(DELETED))
         current = self.version()
         patch = self._write(changes.withColumn(_PATCH_NUMBER, F.lit(len(current.folders))))
-        patched = Version(current.number + 1, current.columns, [*current.folders, *patch], notes)
+        patched = current.followed_by([*current.folders, *patch], notes)
         if len(current.folders) > self.max_patches:
-            return self.stage(self.read(patched), **notes)
+            return current.followed_by(self._write(self.read(patched)), notes)
         return patched
 
     def upsert(self, changes: DataFrame, **notes) -> None:
