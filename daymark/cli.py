@@ -29,7 +29,7 @@ from daymark.session import get_session
 from daymark.settings import Settings
 from daymark.sources.landing import LandingFolder
 from daymark.sources.storage import materialize
-from daymark.sources.tables import ColumnsChangedError
+from daymark.sources.tables import ColumnsChangedError, NoSuchVersionError
 from daymark.sources.warehouse import Warehouse
 from daymark.streaming import aggregates, alerts, files, holdings
 from daymark.streaming.runtime import Sink, read_stream
@@ -56,6 +56,15 @@ class ChecksFailedError(Exception):
     """A blocking data check found failures."""
 
 
+_REFUSALS = (
+    FilesRefusedError,
+    StaleSourcesError,
+    ColumnsChangedError,
+    NoSuchVersionError,
+    ChecksFailedError,
+)
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(args.start_date, tuple(args.currencies), args.lookback_days, args.check_days)
 
@@ -167,7 +176,9 @@ def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a SQL statement on the published tables and views."""
-    build(_models(warehouse, args), warehouse, only=VIEWS)
+    models = _models(warehouse, args)
+    for name in VIEWS:
+        warehouse.publish_view(name, models[name])
     warehouse.register_for_sql()
     warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
 
@@ -230,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command(_stream, warehouse, data, settings)
     stream.add_argument("name", choices=["files", "prices", "alerts", *_TRADE_STREAMS])
-    stream.add_argument("--source", required=True, help="folder to watch")
+    stream.add_argument("--source", required=True, help="folder of trade files, or else of Parquet")
     stream.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
 
     query = command(_query, data, shown)
@@ -246,7 +257,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("daymark").setLevel(logging.INFO)
     try:
         args.run(Warehouse(get_session(), args.warehouse), args)
-    except (FilesRefusedError, StaleSourcesError, ColumnsChangedError, ChecksFailedError) as error:
+    except _REFUSALS as error:
         logger.error("%s: %s", type(error).__name__, error)
         return 1
     return 0

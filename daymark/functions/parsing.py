@@ -51,7 +51,7 @@ def parse_utc_time(text: Column) -> Column:
     utc_time = F.when(
         sign.isin("+", "-"),
         local_time - F.make_dt_interval(hours=offset_hours, mins=offset_minutes),
-    ).otherwise(F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
+    ).otherwise(F.replace(text, F.lit("Z")).try_cast("timestamp_ntz"))
     return F.when(_has_form(text, _TIMESTAMP), utc_time)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Collection
+from functools import cache, partial
 from posixpath import basename
 from urllib.parse import unquote
 
@@ -57,18 +58,19 @@ class LandingFolder:
         piece_lines: int = 10_007,
     ):
         self.spark = spark
-        self.path = str(path)
-        self._whole_file_bytes = whole_file_bytes
-        self._piece_lines = piece_lines
-        self._files = spark.read.load(self.path, "binaryFile", pathGlobFilter=TRADE_FILE_PATTERN)
+        files = spark.read.load(str(path), "binaryFile", pathGlobFilter=TRADE_FILE_PATTERN)
         # The listing, unlike any scan, includes empty files.
-        self.names = sorted(unquote(basename(uri)) for uri in self._files.inputFiles())
+        self.names = sorted(unquote(basename(uri)) for uri in files.inputFiles())
+        self._files = files
+        self._is_large = F.col("_metadata.file_size") > whole_file_bytes
+        self._cut_large_files = cache(partial(_cut_large_files, spark, str(path), piece_lines))
 
     def only(self, names: Collection[str]) -> LandingFolder:
         """The same listing narrowed to some files. The others won't be opened."""
         narrowed = copy.copy(self)
         narrowed.names = sorted(set(self.names).intersection(names))
-        narrowed._files = self._files.where(file_name().isin(narrowed.names))
+        if narrowed.names != self.names:
+            narrowed._files = self._files.where(file_name().isin(narrowed.names))
         return narrowed
 
     def listing(self) -> DataFrame:
@@ -80,22 +82,27 @@ class LandingFolder:
 
     def pieces(self) -> DataFrame:
         """The text of all files; an empty file has no piece."""
-        size = F.col("_metadata.file_size")
-        provenance = [
-            file_name().alias("file_name"),
-            utc_clock(F.col("_metadata.file_modification_time")).alias("modified_at"),
-        ]
-        is_large = size > self._whole_file_bytes
-        whole = whole_file_pieces(self._files.where(~is_large).select(*provenance, "content"))
-        large = [name for (name,) in self._files.where(is_large).select(file_name()).collect()]
+        whole = whole_file_pieces(self._files.where(~self._is_large).select(*_origin(), "content"))
+        large = self._files.where(self._is_large).select(file_name()).collect()
         if not large:
             return whole
-        lines = (
-            self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=TRADE_FILE_PATTERN)
-            .where(file_name().isin(large))
-            .select(*provenance, size, "_metadata.file_block_start", "value")
-        )
-        return whole.unionByName(_join_at_record_ends(_chunks(lines, self._piece_lines)))
+        return whole.unionByName(self._cut_large_files(frozenset(name for (name,) in large)))
+
+
+def _origin() -> list[Column]:
+    modified_at = utc_clock(F.col("_metadata.file_modification_time"))
+    return [file_name().alias("file_name"), modified_at.alias("modified_at")]
+
+
+def _cut_large_files(
+    spark: SparkSession, folder: str, piece_lines: int, names: frozenset[str]
+) -> DataFrame:
+    lines = (
+        spark.read.text(folder, lineSep="\n", pathGlobFilter=TRADE_FILE_PATTERN)
+        .where(file_name().isin(*names))
+        .select(*_origin(), "_metadata.file_size", "_metadata.file_block_start", "value")
+    )
+    return _join_at_record_ends(_chunks(lines, piece_lines))
 
 
 def _chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
@@ -165,7 +172,7 @@ def _join_at_record_ends(chunks: DataFrame) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("chunk", as_in_file.alias("text"))))["text"]
     return (
-        chunks.join(_place_chunks(chunks), ["file_name", "chunk"])
+        chunks.join(materialize(_place_chunks(chunks)), ["file_name", "chunk"])
         .groupBy("file_name", "modified_at", "piece")
         .agg(
             F.array_join(in_order, "").alias("text"),

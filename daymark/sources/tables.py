@@ -35,6 +35,10 @@ class ColumnsChangedError(Exception):
     """New rows don't have the stored table's columns; only replacing the table can change them."""
 
 
+class NoSuchVersionError(LookupError):
+    """The table, or the version of it that was asked for, has never been published."""
+
+
 @dataclasses.dataclass(frozen=True)
 class Version:
     """One state of a table. `notes` is for jobs to save their progress together with the rows."""
@@ -97,7 +101,7 @@ class Table:
         """A published version; by default the one that readers see."""
         number = self.current_number() if number is None else number
         if not self._versions.has(_file_of(number)):
-            raise LookupError(f"{self.path} has no published version {number or 'at all'}")
+            raise NoSuchVersionError(f"{self.path} has {self.current_number()} version(s)")
         return Version(**json.loads(self._versions.read_text(_file_of(number))))
 
     def read(self, version: Version | None = None) -> DataFrame:

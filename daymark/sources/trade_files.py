@@ -68,7 +68,7 @@ def layout_verdicts(listing: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def trade_records(pieces: DataFrame) -> DataFrame:
     """The data records of files whose layout is ok, as text, with their file and row number."""
-    fields = F.col("fields")
+    values = F.transform(split_fields(F.col("record")), field_value)
     return (
         pieces.select(
             "file_name",
@@ -78,9 +78,9 @@ def trade_records(pieces: DataFrame) -> DataFrame:
         )
         .withColumn("row_number", F.col("records_before") + F.col("place"))
         .where(F.col("row_number") > 0)
-        .withColumn("fields", split_fields(F.col("record")))
+        .withColumn("values", values)
         .select(
-            *(field_value(fields[place]).alias(name) for place, name in enumerate(TRADE_COLUMNS)),
+            *(F.col("values")[place].alias(name) for place, name in enumerate(TRADE_COLUMNS)),
             F.col("file_name").alias("_source_file"),
             F.col("row_number").alias("_source_row_number"),
             F.col("modified_at").alias("_source_file_modified_at"),
