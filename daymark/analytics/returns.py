@@ -101,8 +101,10 @@ def _with_distances(members: DataFrame) -> DataFrame:
     """Add each member's `distance` to the mean of its cluster."""
     mean = vector_to_array(Summarizer.mean(array_to_vector("direction")))
     means = members.groupBy("cluster").agg(mean.alias("mean"))
+    mean_of = means.agg(F.map_from_entries(F.collect_list(F.struct("cluster", "mean")))).scalar()
     offset = F.zip_with("direction", "mean", lambda value, centre: value - centre)
-    return members.join(means, "cluster").withColumn("distance", _length(offset)).drop("mean")
+    centred = members.withColumn("mean", mean_of[F.col("cluster")])
+    return centred.withColumn("distance", _length(offset)).drop("mean")
 
 
 def _fill_empty_clusters(members: DataFrame, empty: list[int]) -> DataFrame:

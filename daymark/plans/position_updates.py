@@ -114,7 +114,7 @@ def _stage_positions(
     touched = changes.select(position).distinct()
     last_stored = table.newest_day() or trading_days.start - timedelta(1)
     earliest_change = changes.agg(F.min("trade_date")).first()[0] or last_stored
-    since = min(earliest_change, last_stored).replace(day=1)
+    since = max(min(earliest_change, last_stored), trading_days.start).replace(day=1)
 
     repaired = _positions(
         net_trades_daily(trades.join(touched, position, "semi")),

@@ -65,6 +65,12 @@ def test_a_trade_that_comes_and_goes_during_a_stop_leaves_nothing(spark, warehou
     update_and_compare(warehouse, models_on(spark, cancelled, 2, 34))
 
 
+def test_a_trade_dated_centuries_ago_reaches_back_to_the_first_day(spark, warehouse):
+    update_and_compare(warehouse, models_on(spark, FIRST_ROWS, 2, 34))
+    mistyped = trade("mistyped", day=40, trader="Typo", trade_date="0025-02-03")
+    update_and_compare(warehouse, models_on(spark, [*FIRST_ROWS, mistyped], 2, 34))
+
+
 def test_a_changed_past_leads_to_a_rebuild(spark, warehouse):
     update_and_compare(warehouse, models_on(spark, FIRST_ROWS, 2, 35))
     update_and_compare(warehouse, models_on(spark, FIRST_ROWS, 2, 34, 35))
