@@ -15,157 +15,157 @@ from daymark.analytics import (
     trade_history,
     trade_values,
 )
-from daymark.models.graph import Models
+from daymark.models.graph import Inputs, Models
 
 # The first run after the end of the first quarter.
 DEFAULT_CUTOFF = datetime(2025, 4, 1, 7, tzinfo=UTC)
 DEFAULT_TRAINING_END = datetime(2025, 5, 1, tzinfo=UTC)
 
 
-def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_version_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """When each trade version was in force and which fields it changed."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return trade_history.trade_version_history(models.first_arrivals, models.typed_trades)
 
 
 def trades_as_known(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, inputs: Inputs, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The live trades as they were known at the cut-off, and what became of each."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return trade_history.trades_as_known(
         models.as_loaded_by(cutoff).trades_current, models.trades_current
     )
 
 
-def booking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_quality(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per book and month, how many trades were booked late, amended or cancelled."""
-    return trade_history.booking_quality(Models(spark, data_dir).first_arrivals)
+    return trade_history.booking_quality(Models.of(spark, inputs).first_arrivals)
 
 
 def correction_risk_model(
-    spark: SparkSession, data_dir: str, training_end: datetime = DEFAULT_TRAINING_END
+    spark: SparkSession, inputs: Inputs, training_end: datetime = DEFAULT_TRAINING_END
 ) -> DataFrame:
     """For each booking since the end of training, the probability that it will be corrected."""
-    return correction_risk.score_bookings(Models(spark, data_dir).first_arrivals, training_end)
+    return correction_risk.score_bookings(Models.of(spark, inputs).first_arrivals, training_end)
 
 
-def trade_cash_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_cash_in_usd(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every live trade's cash in USD, at the rate in force on its trade date."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return trade_values.trade_cash_in_usd(models.trades_current, models.staged_fx_rates)
 
 
-def trade_price_vs_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_price_vs_close(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every live trade's price against the latest close, to spot mistyped prices."""
-    models = Models(spark, data_dir).materialized("trades_current")
+    models = Models.of(spark, inputs).materialized("trades_current")
     return trade_values.trade_price_vs_close(
         models.trades_current, models.closes, models.staged_fx_rates
     )
 
 
-def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_trade_size_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Typical and extreme trade sizes per instrument and currency, for setting limits."""
-    return trade_values.approx_trade_size_quantiles(Models(spark, data_dir).trades_current)
+    return trade_values.approx_trade_size_quantiles(Models.of(spark, inputs).trades_current)
 
 
-def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimated distinct trades and instruments per book, by month and overall."""
-    return trade_values.approx_distinct_activity(Models(spark, data_dir).typed_trades)
+    return trade_values.approx_distinct_activity(Models.of(spark, inputs).typed_trades)
 
 
-def fifo_lot_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def fifo_lot_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Realized PnL from matching sales with purchases, first in, first out."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return cost_basis.fifo_lot_matches(models.trades_current, models.typed_trades)
 
 
-def average_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_cost_basis(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each position's moving average cost, trade by trade."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return cost_basis.average_cost_basis(models.trades_current, models.typed_trades)
 
 
-def realized_pnl_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_pnl_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each position's latest PnL, split into realized and unrealized at average cost."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     latest = models.using(report_days=models.trading_days.only_last())
     return cost_basis.realized_pnl_split(
         latest.position_pnl, models.trades_current, models.trading_days, models.typed_trades
     )
 
 
-def pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def pnl_attribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each book's daily PnL change, split into price moves, FX moves and trading."""
-    return pnl_explain.pnl_attribution(Models(spark, data_dir).position_pnl)
+    return pnl_explain.pnl_attribution(Models.of(spark, inputs).position_pnl)
 
 
-def monthly_pnl_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_pnl_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Month-end PnL with subtotals by trader, book, desk and currency."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     at_month_ends = models.using(report_days=models.trading_days.month_ends())
     return pnl_explain.monthly_pnl_rollup(at_month_ends.position_pnl, models.books)
 
 
 def pnl_revisions(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, inputs: Inputs, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """How trades loaded after the cut-off changed book PnL for the days before it."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     reported = models.trading_days.where(F.col("day") < cutoff.astimezone(UTC).date())
     now = models.using(report_days=reported)
     then = now.as_loaded_by(cutoff)
     return pnl_explain.pnl_revisions(then.finance_book_pnl, now.finance_book_pnl, models.books)
 
 
-def restatement_pnl_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatement_pnl_impact(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The positions whose PnL the provider's price restatements have changed, and by how much."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return pnl_explain.restatement_pnl_impact(
         models.on_prior_feed().position_pnl, models.position_pnl
     )
 
 
-def top_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_exposures(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The five largest open positions of every book on every day."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return exposure.top_exposures(models.position_pnl, models.book_values)
 
 
-def instrument_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def instrument_exposure(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Total holdings of each instrument, in USD and against the day's market volume."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return exposure.instrument_exposure(models.daily_positions, models.marks, models.daily_measures)
 
 
-def stale_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_valuations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The open exposure that is valued on prices more than five days old."""
-    return exposure.stale_valuations(Models(spark, data_dir).position_pnl)
+    return exposure.stale_valuations(Models.of(spark, inputs).position_pnl)
 
 
-def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_var(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each book's one-day value at risk, from replaying every past day on today's holdings."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     days = models.trading_days
     latest = models.using(report_days=days.only_last())
     return exposure.historical_var(latest.position_pnl, models.marks, days)
 
 
-def fx_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_cross_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A daily USD rate for every currency that the feed links to USD in any number of steps."""
-    return cross_rates.fx_cross_rates(Models(spark, data_dir).fx_feed)
+    return cross_rates.fx_cross_rates(Models.of(spark, inputs).fx_feed)
 
 
-def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_volatility(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Daily returns and their 20-day volatility for every security."""
-    return returns.rolling_volatility(Models(spark, data_dir).closes)
+    return returns.rolling_volatility(Models.of(spark, inputs).closes)
 
 
-def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_factors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The three patterns that explain most of the daily price moves."""
-    return returns.return_factors(Models(spark, data_dir).closes)
+    return returns.return_factors(Models.of(spark, inputs).closes)
 
 
-def security_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def security_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Eight groups of securities that move together."""
-    return returns.security_clusters(Models(spark, data_dir).closes)
+    return returns.security_clusters(Models.of(spark, inputs).closes)

@@ -12,7 +12,7 @@ from daymark.models.graph import MODEL_NAMES, Models, with_dependents
 from daymark.operators.frames import small_frame
 from daymark.plans import queries as job_queries
 from daymark.plans.build import VIEWS, as_stored, build, record_checks
-from daymark.plans.daily import StaleSourcesError, run_daily
+from daymark.plans.daily import StaleSourcesError, require_fresh_sources, run_daily
 from daymark.plans.load import (
     FilesRefusedError,
     adopt_history,
@@ -20,11 +20,12 @@ from daymark.plans.load import (
     load_files,
     refuse_bad_files,
     stored_or_empty,
+    utc_now,
 )
 from daymark.plans.position_updates import update_positions
 from daymark.plans.purge import purge_deliveries, purge_malformed_deliveries
 from daymark.quality import queries as quality_queries
-from daymark.quality.summary import blocks, run_checks
+from daymark.quality.summary import ASSERTIONS, blocks, run_checks
 from daymark.session import get_session
 from daymark.settings import Settings
 from daymark.sources.landing import LandingFolder
@@ -108,6 +109,12 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
         raise ChecksFailedError("some models were not published; see check_summary")
 
 
+def _freshness(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Tell whether the feeds and the loader are recent enough to build on."""
+    require_fresh_sources(_models(warehouse, args), warehouse, args.at or utc_now())
+    warehouse.read("source_freshness").show(truncate=False)
+
+
 def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run every data check on the published models."""
     checks = run_checks(as_stored(_models(warehouse, args), warehouse))
@@ -116,6 +123,12 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
         raise ChecksFailedError("see check_summary")
 
 
+def _violations(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List the published rows that fail one check."""
+    check = next(check for check in ASSERTIONS if check.name == args.check)
+    check.violations(as_stored(_models(warehouse, args), warehouse)).show(args.rows, truncate=False)
+
+
 def _update_positions(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Apply newly loaded rows and new trading days to the stored trades and positions."""
     models = as_stored(_models(warehouse, args), warehouse, ["prices_daily"])
@@ -167,7 +180,7 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Compute one model, check or analysis straight from the input tables."""
-    result = QUERIES[args.name](warehouse.spark, args.data)
+    result = QUERIES[args.name](warehouse.spark, _models(warehouse, args))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -203,7 +216,6 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--rows", type=int, default=50, help="how many rows to print")
 
     parser = argparse.ArgumentParser(prog="daymark", description=__doc__)
-    parser.set_defaults(warehouse=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -224,9 +236,14 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--from", dest="rebuild_from", choices=MODEL_NAMES, metavar="MODEL")
     rebuild.add_argument("--incremental", action="store_true", help="merge the market tables")
 
-    command(_check, warehouse, data, settings)
     command(_update_positions, warehouse, data, settings)
 
+    freshness = command(_freshness, warehouse, data, settings)
+    freshness.add_argument("--at", type=_utc_time, help="ISO time; by default now")
+    command(_check, warehouse, data, settings)
+    violations = command(_violations, warehouse, data, settings, shown)
+    violations.add_argument("check", choices=[check.name for check in ASSERTIONS])
+
     purged = command(_purge, warehouse, shown).add_mutually_exclusive_group(required=True)
     purged.add_argument("--delivery", nargs=2, metavar=("RUN_ID", "FILE"))
     purged.add_argument("--malformed", action="store_true")
@@ -244,7 +261,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", required=True, help="folder of trade files, or else of Parquet")
     stream.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
 
-    query = command(_query, data, shown)
+    query = command(_query, data, settings, shown)
+    query.add_argument("--warehouse", help="read the raw table and the run log from here")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
     query.add_argument("--output", help="new folder to write Parquet to, instead of printing")
     command(_sql, warehouse, data, settings, shown).add_argument("statement")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
@@ -53,7 +54,8 @@ class Models:
     """The inputs in `data_dir` and every model derived from them, as DataFrames.
 
     Any input or model can be given by name instead, such as a stored table or another day's feed.
-    Everything downstream is then derived from what was given.
+    Everything downstream is then derived from what was given. What was given is itself final: it
+    doesn't follow when something upstream of it is replaced later.
     """
 
     def __init__(
@@ -72,6 +74,11 @@ class Models:
         self._given = given
         vars(self).update(given)
 
+    @classmethod
+    def of(cls, spark: SparkSession, inputs: Inputs) -> Models:
+        """The models on a data folder with the default settings, unless they are already set up."""
+        return inputs if isinstance(inputs, Models) else cls(spark, inputs)
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -79,6 +86,9 @@ class Models:
         """The models with some inputs or models replaced."""
         return Models(self.spark, self.data_dir, self.settings, **{**self._given, **given})
 
+    def with_settings(self, **changes) -> Models:
+        return Models(self.spark, self.data_dir, replace(self.settings, **changes), **self._given)
+
     def materialized(self, *names: str) -> Models:
         """The models with the named ones computed once, for work that reads them repeatedly."""
         with JobPool(self.spark) as pool:
@@ -256,3 +266,7 @@ class Models:
             return reports.treasury_cash(self.position_pnl)
         by_currency = positions.net_trades_daily(self.trades_current, by=["currency"])
         return reports.treasury_cash(positions.position_balances(by_currency, self.trading_days))
+
+
+# What a query runs on: a folder of input tables, or models with their own settings and inputs.
+Inputs = str | Models

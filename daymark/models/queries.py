@@ -6,106 +6,106 @@ are returned as a reader sees them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymark.models.graph import Models
+from daymark.models.graph import Inputs, Models
 from daymark.sources.warehouse import Warehouse
 
 
-def _published(spark: SparkSession, data_dir: str, name: str, target: str | None) -> DataFrame:
+def _published(spark: SparkSession, inputs: Inputs, name: str, target: str | None) -> DataFrame:
     table = Warehouse(spark, target).table(name)
-    table.replace(Models(spark, data_dir)[name])
+    table.replace(Models.of(spark, inputs)[name])
     return table.read()
 
 
-def typed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_trades(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The raw trade rows with their types; malformed values become null."""
-    return Models(spark, data_dir).typed_trades
+    return Models.of(spark, inputs).typed_trades
 
 
-def trade_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_versions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One row per trade version, kept from its first arrival."""
-    return Models(spark, data_dir).trade_versions
+    return Models.of(spark, inputs).trade_versions
 
 
-def trades_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def trades_current(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The live trades, with signed quantity and cash flow."""
-    return Models(spark, data_dir).trades_current
+    return Models.of(spark, inputs).trades_current
 
 
-def net_trades_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_trades_daily(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each day's live trades, netted per position."""
-    return Models(spark, data_dir).net_trades_daily
+    return Models.of(spark, inputs).net_trades_daily
 
 
-def staged_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_prices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The price feed from the start date on, with fixed-point values."""
-    return Models(spark, data_dir).staged_prices
+    return Models.of(spark, inputs).staged_prices
 
 
-def staged_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_fx_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The USD rates of the report currencies, with their publisher."""
-    return Models(spark, data_dir).staged_fx_rates
+    return Models.of(spark, inputs).staged_fx_rates
 
 
-def prices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def prices_daily(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Open, high, low, close and volume per ticker and day."""
-    return Models(spark, data_dir).prices_daily
+    return Models.of(spark, inputs).prices_daily
 
 
-def prices_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def prices_filled(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The last known close of every traded instrument on every trading day."""
-    return Models(spark, data_dir).prices_filled
+    return Models.of(spark, inputs).prices_filled
 
 
-def fx_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_rate_by_day(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rate in force for each report currency on each trading day."""
-    return Models(spark, data_dir).fx_rate_by_day
+    return Models.of(spark, inputs).fx_rate_by_day
 
 
-def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def trading_calendar(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The calendar that all models share, with trading days derived from the closes."""
-    return Models(spark, data_dir).trading_calendar
+    return Models.of(spark, inputs).trading_calendar
 
 
-def security_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def security_dimension(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each security's latest attributes and the span of its market data."""
-    return Models(spark, data_dir).security_dimension
+    return Models.of(spark, inputs).security_dimension
 
 
-def book_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def book_dimension(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Publish the list of trading books."""
-    return _published(spark, data_dir, "book_dimension", target)
+    return _published(spark, inputs, "book_dimension", target)
 
 
-def stock_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stock_history(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Publish every security's daily history, with its close in each report currency."""
-    return _published(spark, data_dir, "stock_history", target)
+    return _published(spark, inputs, "stock_history", target)
 
 
-def daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_positions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every position on every trading day since its first trade."""
-    return Models(spark, data_dir).daily_positions
+    return Models.of(spark, inputs).daily_positions
 
 
-def position_pnl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def position_pnl(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Publish the PnL fact: every daily position marked to market in its own currency."""
-    return _published(spark, data_dir, "position_pnl", target)
+    return _published(spark, inputs, "position_pnl", target)
 
 
-def finance_book_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+def finance_book_pnl(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Finance report: daily market value, cash and profit per book and currency."""
-    return Models(spark, data_dir).finance_book_pnl
+    return Models.of(spark, inputs).finance_book_pnl
 
 
-def risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_exposure(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Risk report: each open position's value, share of its book and price age."""
-    return Models(spark, data_dir).risk_exposure
+    return Models.of(spark, inputs).risk_exposure
 
 
-def treasury_cash(spark: SparkSession, data_dir: str) -> DataFrame:
+def treasury_cash(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Treasury report: daily cash movement and running balance per currency."""
-    return Models(spark, data_dir).treasury_cash
+    return Models.of(spark, inputs).treasury_cash
 
 
-def market_data_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_data_monitor(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How complete the market data is on each day."""
-    return Models(spark, data_dir).market_data_monitor
+    return Models.of(spark, inputs).market_data_monitor

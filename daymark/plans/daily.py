@@ -57,7 +57,7 @@ def run_daily(
     loaded = {name: stored_or_empty(warehouse, name) for name in ("raw_trades", "load_runs")}
     models = Models(warehouse.spark, data_dir, settings, **loaded)
 
-    _require_fresh_sources(models, warehouse, clock())
+    require_fresh_sources(models, warehouse, clock())
     _record_restatement_depth(models, warehouse, clock())
 
     built = build(models, warehouse, incremental=not full_refresh, gated=gated)
@@ -68,7 +68,8 @@ def run_daily(
     return DailyRun(load, built, checks)
 
 
-def _require_fresh_sources(models: Models, warehouse: Warehouse, now: datetime) -> None:
+def require_fresh_sources(models: Models, warehouse: Warehouse, now: datetime) -> None:
+    """Publish `source_freshness`, and raise StaleSourcesError if a source is too old."""
     table = warehouse.table("source_freshness")
     table.replace(source_freshness(models.price_feed, models.fx_feed, models.load_runs, [now]))
     behind = table.read().where(F.col("status") != "pass").collect()

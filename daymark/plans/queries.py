@@ -1,17 +1,16 @@
 """Try a job on a folder of input tables and see what it leaves behind.
 
-Each function works in a scratch warehouse, so nothing published is at stake. Where a job needs
-earlier tables to work on, they are first built from the price feed as the previous build read it.
+Unless given a target, each works in a scratch warehouse, so nothing published is at stake. Where a
+job needs earlier tables, they are first built from the price feed as the previous build read it.
 """
 
-import dataclasses
 import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.models.graph import MODEL_NAMES, Models, with_dependents
+from daymark.models.graph import MODEL_NAMES, Inputs, Models, with_dependents
 from daymark.operators.diff import change_counts, differing_rows, unchanged_counts
 from daymark.operators.frames import small_frame, union_all
 from daymark.plans.build import build
@@ -26,10 +25,10 @@ MARKET_TABLES = ("prices_daily", "stock_history")
 DEFAULT_INCREMENT_START = datetime(2025, 6, 16, tzinfo=UTC)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Rebuild every model, and count the rows and nulls that readers then see in each."""
     warehouse = Warehouse(spark, target)
-    build(Models(spark, data_dir), warehouse)
+    build(Models.of(spark, inputs), warehouse)
 
     def measure(name: str) -> DataFrame:
         rows = warehouse.read(name)
@@ -43,12 +42,12 @@ def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
     return union_all(map(measure, MODEL_NAMES))
 
 
-def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_build(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Build with blocking checks on the previous feed and then today's; tell what readers see."""
-    models, warehouse = Models(spark, data_dir), Warehouse(spark)
+    models, warehouse = Models.of(spark, inputs), Warehouse(spark)
     report = []
-    for run, inputs in enumerate((models.on_prior_feed(), models), start=1):
-        built = build(inputs, warehouse, gated=True)
+    for run, on_feed in enumerate((models.on_prior_feed(), models), start=1):
+        built = build(on_feed, warehouse, gated=True)
         logger.info("run %d %s", run, "failed" if built.failed else "succeeded")
         for name, outcome in built.outcomes.items():
             visible_rows = warehouse.read(name).count() if warehouse.has(name) else None
@@ -57,10 +56,10 @@ def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_market_dependents(
-    spark: SparkSession, data_dir: str, rebuild_from: str = "staged_prices"
+    spark: SparkSession, inputs: Inputs, rebuild_from: str = "staged_prices"
 ) -> DataFrame:
     """Rebuild one model and its dependents on today's feed, and count how each model changed."""
-    models, warehouse = Models(spark, data_dir), Warehouse(spark)
+    models, warehouse = Models.of(spark, inputs), Warehouse(spark)
     before = build(models.on_prior_feed(), warehouse).models
     rebuilt = build(models, warehouse, only=with_dependents(rebuild_from)).outcomes
 
@@ -83,27 +82,27 @@ def _merged(models: Models, tables: tuple[str, ...]) -> Warehouse:
     return warehouse
 
 
-def prices_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def prices_incremental_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stored daily prices after merging the lookback period of today's feed."""
-    return _merged(Models(spark, data_dir), ("prices_daily",)).read("prices_daily")
+    return _merged(Models.of(spark, inputs), ("prices_daily",)).read("prices_daily")
 
 
-def stock_history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_history_incremental(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stored stock history after merging recent days and deleting withdrawn closes."""
-    return _merged(Models(spark, data_dir), MARKET_TABLES).read("stock_history")
+    return _merged(Models.of(spark, inputs), MARKET_TABLES).read("stock_history")
 
 
-def stock_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_history_diff(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The rows in which the merged stock history differs from a full rebuild."""
-    incremental = stock_history_incremental(spark, data_dir)
-    full = Models(spark, data_dir).stock_history
+    incremental = stock_history_incremental(spark, inputs)
+    full = Models.of(spark, inputs).stock_history
     logger.info("stock history: %d rows merged, %d rebuilt", incremental.count(), full.count())
     return differing_rows(incremental, full, names=("incremental", "full"))
 
 
-def restore_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_stock_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Merge the stock history and undo that; total each day as readers saw it in each state."""
-    models, warehouse = Models(spark, data_dir), Warehouse(spark)
+    models, warehouse = Models.of(spark, inputs), Warehouse(spark)
     table = warehouse.table("stock_history")
     build(models.on_prior_feed(), warehouse, only=MARKET_TABLES)
     states = {"before": table.read()}
@@ -119,13 +118,12 @@ def restore_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def add_report_currency(spark: SparkSession, data_dir: str, currency: str = "CHF") -> DataFrame:
+def add_report_currency(spark: SparkSession, inputs: Inputs, currency: str = "CHF") -> DataFrame:
     """The stock history with one more report currency: the merge is refused, so it is rebuilt."""
-    models, warehouse = Models(spark, data_dir), Warehouse(spark)
+    models, warehouse = Models.of(spark, inputs), Warehouse(spark)
     build(models.on_prior_feed(), warehouse, only=["stock_history"])
     currencies = (*models.settings.report_currencies, currency)
-    settings = dataclasses.replace(models.settings, report_currencies=currencies)
-    widened = Models(spark, data_dir, settings)
+    widened = models.with_settings(report_currencies=currencies)
     try:
         build(widened, warehouse, only=["stock_history"], incremental=True)
     except ColumnsChangedError as refusal:
@@ -134,18 +132,18 @@ def add_report_currency(spark: SparkSession, data_dir: str, currency: str = "CHF
     return warehouse.read("stock_history")
 
 
-def purge_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_bad_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Purge a copy of the raw table of the deliveries with malformed rows, and count the rest."""
     raw_table = Warehouse(spark).table("raw_trades")
-    raw_table.replace(Models(spark, data_dir).raw_trades)
+    raw_table.replace(Models.of(spark, inputs).raw_trades)
     return purge_malformed_deliveries(raw_table)
 
 
 def positions_incremental(
-    spark: SparkSession, data_dir: str, increment_start: datetime = DEFAULT_INCREMENT_START
+    spark: SparkSession, inputs: Inputs, increment_start: datetime = DEFAULT_INCREMENT_START
 ) -> DataFrame:
     """The daily positions as they stood at one time, brought up to date in a single increment."""
-    models, warehouse = Models(spark, data_dir), Warehouse(spark)
+    models, warehouse = Models.of(spark, inputs), Warehouse(spark)
     update_positions(
         warehouse,
         models.raw_trades.where(F.col("_loaded_at") < increment_start),

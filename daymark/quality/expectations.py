@@ -36,7 +36,7 @@ class Expectations(NamedTuple):
     rules: tuple[Rule, ...] = ()
 
 
-_FEED_VARIABLES = (
+FEED_VARIABLES = (
     *PRICE_VARIABLES.values(),
     *(variable + ADJUSTED_SUFFIX for variable in PRICE_VARIABLES.values()),
     VOLUME_VARIABLE,
@@ -54,7 +54,7 @@ def expectations(settings: Settings) -> dict[str, Expectations]:
         "staged_prices": Expectations(
             key=("ticker", "trade_date", "variable"),
             required=("ticker", "variable", "trade_date"),
-            accepted=(Accepted("variable", _FEED_VARIABLES, WARN),),
+            accepted=(Accepted("variable", FEED_VARIABLES, WARN),),
         ),
         "staged_fx_rates": Expectations(key=("quote_currency", "rate_date"), required=("fx_rate",)),
         "trade_versions": Expectations(

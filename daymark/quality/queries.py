@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymark.models.graph import Models
+from daymark.models.graph import Inputs, Models
 from daymark.plans.build import build, record_checks
 from daymark.plans.queries import prices_incremental_merge
 from daymark.quality import (
@@ -30,126 +30,126 @@ DEFAULT_CHECK_TIMES = (
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, check_times: Sequence[datetime] = DEFAULT_CHECK_TIMES
+    spark: SparkSession, inputs: Inputs, check_times: Sequence[datetime] = DEFAULT_CHECK_TIMES
 ) -> DataFrame:
     """Whether the market feeds and the loader are recent enough at each check time."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return freshness.source_freshness(
         models.price_feed, models.fx_feed, models.load_runs, check_times
     )
 
 
-def recent_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_load_runs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What the loader did in its ten most recent runs."""
-    return loads.recent_load_runs(Models(spark, data_dir).load_runs)
+    return loads.recent_load_runs(Models.of(spark, inputs).load_runs)
 
 
-def load_file_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_file_results(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The result of each file in each load run."""
-    return loads.load_file_results(Models(spark, data_dir).load_runs)
+    return loads.load_file_results(Models.of(spark, inputs).load_runs)
 
 
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The raw table's row counts against the run log's, per run and file."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return loads.load_audit(models.raw_trades, models.load_runs)
 
 
-def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Files that were loaded again under a new name."""
-    return loads.resent_files(Models(spark, data_dir).raw_trades)
+    return loads.resent_files(Models.of(spark, inputs).raw_trades)
 
 
-def replay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Trade versions whose copies disagree."""
-    return trades.replay_conflicts(Models(spark, data_dir).raw_trades)
+    return trades.replay_conflicts(Models.of(spark, inputs).raw_trades)
 
 
-def version_sequence_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_sequence_breaks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Trade versions whose status doesn't fit their place in the trade's life."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return trades.version_sequence_breaks(models.first_arrivals, sized_like=models.typed_trades)
 
 
-def invalid_trade_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def invalid_trade_values(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Missing, malformed and out-of-range trade values, with their file, row and text."""
-    return trades.invalid_trade_values(Models(spark, data_dir).raw_trades)
+    return trades.invalid_trade_values(Models.of(spark, inputs).raw_trades)
 
 
-def orphan_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_trades(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Live trades in an unknown book or instrument."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return trades.orphan_trades(models.trades_current, models.books, models.daily_measures)
 
 
-def currency_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def currency_mismatches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Live trades that aren't in their book's currency."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return trades.currency_mismatches(models.trades_current, models.books)
 
 
-def trades_off_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def trades_off_calendar(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Live trades whose date isn't a trading day."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return trades.trades_off_calendar(models.trades_current, models.trading_days)
 
 
-def trades_beyond_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def trades_beyond_market(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Live trades that are newer than the market data."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return trades.trades_beyond_market(models.trades_current, models.trading_days)
 
 
-def treasury_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def treasury_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The final treasury balance against the cash of the trades."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return reconciliations.treasury_reconciliation(
         models.trades_current, models.treasury_cash, models.trading_days
     )
 
 
-def finance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def finance_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The finance report's cash against the treasury balance, on every day."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return reconciliations.finance_reconciliation(models.finance_book_pnl, models.treasury_cash)
 
 
-def risk_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_share_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether the shares of each book's open positions add up to one."""
-    return reconciliations.risk_share_totals(Models(spark, data_dir).risk_exposure)
+    return reconciliations.risk_share_totals(Models.of(spark, inputs).risk_exposure)
 
 
-def short_position_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_position_spells(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stretches of trading days on which a position had sold more than it had bought."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return positions.short_position_spells(models.daily_positions, models.trading_days)
 
 
-def duplicate_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_price_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Ticker, day and variable combinations that the feed repeats."""
-    return market.duplicate_price_keys(Models(spark, data_dir).staged_prices)
+    return market.duplicate_price_keys(Models.of(spark, inputs).staged_prices)
 
 
-def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_jumps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Overnight moves above 40% in traded instruments, which may be unadjusted splits."""
-    return market.price_jumps(Models(spark, data_dir).prices_filled)
+    return market.price_jumps(Models.of(spark, inputs).prices_filled)
 
 
-def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The runs of trading days on which a ticker has no close."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return market.price_gaps(models.closes, models.trading_days)
 
 
-def adjustment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjustment_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The days on which the provider's adjustment factor shows a split."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return market.adjustment_events(models.price_feed, models.settings.start_date)
 
 
-def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_restatements(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ticker-days that the provider has changed since the previous build."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return restatements.price_restatements(
         models.on_prior_feed().feed_measures,
         models.feed_measures,
@@ -157,55 +157,55 @@ def price_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def restatement_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatement_depth(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How old the days are that the provider has changed since the previous build."""
-    return restatements.restatement_depth(price_restatements(spark, data_dir))
+    return restatements.restatement_depth(price_restatements(spark, inputs))
 
 
-def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookback_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The share of the provider's changes that a lookback of each length would have reached."""
-    return restatements.lookback_coverage(price_restatements(spark, data_dir))
+    return restatements.lookback_coverage(price_restatements(spark, inputs))
 
 
-def restatements_outside_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatements_outside_lookback(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The provider's changes that merging today's feed into the previous build leaves wrong."""
-    models = Models(spark, data_dir)
+    models = Models.of(spark, inputs)
     return restatements.restatements_outside_lookback(
-        prices_incremental_merge(spark, data_dir), models.feed_measures, models.settings
+        prices_incremental_merge(spark, inputs), models.feed_measures, models.settings
     )
 
 
-def _with_shared_work_done(spark: SparkSession, data_dir: str) -> Models:
-    return Models(spark, data_dir).materialized("position_pnl", "prices_daily")
+def _with_shared_work_done(spark: SparkSession, inputs: Inputs) -> Models:
+    return Models.of(spark, inputs).materialized("position_pnl", "prices_daily")
 
 
-def null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_checks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The number of nulls in every required column of every model."""
-    return declared.on_every_model(declared.null_checks, _with_shared_work_done(spark, data_dir))
+    return declared.on_every_model(declared.null_checks, _with_shared_work_done(spark, inputs))
 
 
-def unique_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_key_checks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The number of repeated keys in every model."""
-    models = _with_shared_work_done(spark, data_dir)
+    models = _with_shared_work_done(spark, inputs)
     return declared.on_every_model(declared.unique_key_checks, models)
 
 
-def accepted_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def accepted_value_checks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Values outside the accepted lists, such as a new price variable or an unknown status."""
-    return declared.on_every_model(declared.accepted_value_checks, Models(spark, data_dir))
+    return declared.on_every_model(declared.accepted_value_checks, Models.of(spark, inputs))
 
 
-def rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_checks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The number of rows that break each row rule, such as short positions or stale prices."""
-    return declared.on_every_model(declared.rule_checks, _with_shared_work_done(spark, data_dir))
+    return declared.on_every_model(declared.rule_checks, _with_shared_work_done(spark, inputs))
 
 
-def quality_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def quality_summary(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Run every check and write the summary of which pass, warn or block."""
     warehouse = Warehouse(spark, target)
     with JobPool(spark) as pool:
-        merged_prices = pool.submit(prices_incremental_merge, spark, data_dir)
-        built = build(Models(spark, data_dir), Warehouse(spark)).models
+        merged_prices = pool.submit(prices_incremental_merge, spark, inputs)
+        built = build(Models.of(spark, inputs), Warehouse(spark)).models
     results = summary.run_checks(built.using(maintained_prices=merged_prices.result()))
     record_checks(warehouse, results)
     return warehouse.read("check_summary")
