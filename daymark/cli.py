@@ -164,7 +164,7 @@ def _expired(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Keep a table current from the files that appear in a folder."""
-    spark, sink = warehouse.spark, Sink(warehouse, args.interval)
+    spark, sink = warehouse.spark, Sink(warehouse, args.interval, args.partitions)
     if args.name == "files":
         query = files.stream_trade_files(args.source, sink)
     elif args.name == "prices":
@@ -260,6 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=["files", "prices", "alerts", *_TRADE_STREAMS])
     stream.add_argument("--source", required=True, help="folder of trade files, or else of Parquet")
     stream.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
+    stream.add_argument("--partitions", type=int, help="of the state; fixed by the first run")
 
     query = command(_query, data, settings, shown)
     query.add_argument("--warehouse", help="read the raw table and the run log from here")

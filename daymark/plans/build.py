@@ -121,8 +121,8 @@ def _awaited(name: str, gated: bool) -> set[str]:
     """The models that must be finished before `name` is built."""
     if gated:
         return ancestors(name) | needed_by_checks(name)
-    # The PnL fact carries trades and closes over the calendar itself, so it needn't wait for these.
-    return ancestors(name) - {"daily_positions", "prices_filled"}
+    # The PnL fact is carried from the trades just as the positions are, and never reads them.
+    return ancestors(name) - {"daily_positions"}
 
 
 def _with_written(models: Models, outcomes: dict[str, Outcome]) -> Models:

@@ -16,6 +16,8 @@ from daymark.sources.warehouse import Warehouse
 
 DEFAULT_FILES_PER_BATCH = 1_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
@@ -37,10 +39,15 @@ class Sink:
 
     With an `interval`, such as "1 minute", a stream runs until it is stopped. Without one it works
     off what has arrived and ends; starting it again resumes from there.
+
+    `partitions` replaces the session's number of shuffle partitions for the stream. Its state is
+    spread over that many for good, and each costs a commit per batch, so a number that suits the
+    daily build can be far too high here.
     """
 
     warehouse: Warehouse
     interval: str | None = None
+    partitions: int | None = None
 
     def start(
         self,
@@ -50,13 +57,20 @@ class Sink:
         output_mode: str = "append",
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.warehouse.path}/_progress/{name}")
             .foreachBatch(write_batch)
             .trigger(**trigger)
-            .start()
         )
+        # A stream takes a copy of the session's settings as it starts.
+        settings = rows.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     def keep_current(self, name: str, aggregate: DataFrame) -> StreamingQuery:
         """Upsert a streaming aggregate's changed rows into the keyed table `name`.

@@ -59,7 +59,8 @@ def replay(spark, warehouse, tmp_path, crash_and_restart):
         folder = tmp_path / "arrivals"
 
         def start():
-            return stream(read_stream(spark, folder, name, files_per_batch=1), Sink(warehouse))
+            arriving = read_stream(spark, folder, name, files_per_batch=1)
+            return stream(arriving, Sink(warehouse, partitions=3))
 
         write_table(folder / "0.parquet", name, rows[0::3])
         start().awaitTermination()
@@ -82,6 +83,13 @@ def test_trade_versions(warehouse, replay, arrived):
     assert_same_rows(warehouse.read("live_trade_versions"), arrived("raw_trades").trade_versions)
 
 
+def test_a_stream_has_its_own_number_of_partitions(spark, warehouse, replay):
+    replay(aggregates.stream_trade_versions, rows=[trade("T1"), trade("T2"), trade("T3")])
+    state = Path(warehouse.path, "_progress", "live_trade_versions", "state", "0")
+    assert len(list(state.glob("[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_live_trades(warehouse, replay, arrived):
     replay(aggregates.stream_trades_current)
     assert_same_rows(warehouse.read("live_trades"), arrived("raw_trades").trades_current)
