@@ -1,4 +1,7 @@
-"""What the shares of a position cost: first in, first out, and at the moving average."""
+"""What the shares of a position cost: first in, first out, and at the moving average.
+
+Where the live trades aren't stored, pass the typed rows as `drawn_from` to derive them only once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +13,16 @@ from daymark.operators.days import Days
 from daymark.operators.ordered import OrderedGroups
 
 
-def _in_trading_order(trades: DataFrame, sized_like: DataFrame | None) -> OrderedGroups:
+def _in_trading_order(trades: DataFrame, drawn_from: DataFrame | None) -> OrderedGroups:
     """Each position's trades that have all it takes to be costed."""
     usable = trades.dropna(subset=["trade_id", *POSITION, "trade_date"]).where(
         (F.col("quantity") > 0) & (F.col("price") > 0)
     )
     order = ["trade_date", F.asc_nulls_last("booked_at_utc"), "trade_id"]
-    return OrderedGroups.of(usable.drop("current_version", "side"), POSITION, order, sized_like)
+    return OrderedGroups.of(usable.drop("current_version", "side"), POSITION, order, drawn_from)
 
 
-def fifo_lot_matches(trades: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def fifo_lot_matches(trades: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
     """Realized PnL: each position's k-th share bought is matched with its k-th share sold.
 
     Numbering the shares gives each purchase and each sale a range. Walking through the trades by
@@ -30,7 +33,7 @@ def fifo_lot_matches(trades: DataFrame, sized_like: DataFrame | None = None) ->
     last_share = F.when(is_purchase, F.col("bought")).otherwise(F.col("sold"))
     lot = F.struct("trade_id", "price", "trade_date", last_share.alias("last_share"))
     open_lots = (
-        _in_trading_order(trades, sized_like)
+        _in_trading_order(trades, drawn_from)
         .running_sums(
             bought=F.when(is_purchase, quantity).otherwise(0),
             sold=F.when(is_purchase, 0).otherwise(quantity),
@@ -52,7 +55,7 @@ def fifo_lot_matches(trades: DataFrame, sized_like: DataFrame | None = None) ->
     )
 
 
-def _with_average_cost(trades: DataFrame, sized_like: DataFrame | None) -> DataFrame:
+def _with_average_cost(trades: DataFrame, drawn_from: DataFrame | None) -> DataFrame:
     """Add the position's `shares_held`, `cumulative_cash` and `average_cost` after each trade.
 
     A trade that opens or reverses the position sets the cost to its price, one that reduces it
@@ -66,16 +69,16 @@ def _with_average_cost(trades: DataFrame, sized_like: DataFrame | None) -> DataF
         .otherwise(ratio(traded, held))
     )
     return (
-        _in_trading_order(trades, sized_like)
+        _in_trading_order(trades, drawn_from)
         .running_sums(shares_held=traded, cumulative_cash=F.col("cash_flow"))
         .moving_average("average_cost", F.col("price"), weight)
         .rows
     )
 
 
-def average_cost_basis(trades: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def average_cost_basis(trades: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
     """Each position's holding, cash and moving average cost after every trade."""
-    return _with_average_cost(trades, sized_like).select(
+    return _with_average_cost(trades, drawn_from).select(
         "trade_id",
         *POSITION,
         "trade_date",
@@ -89,7 +92,7 @@ def realized_pnl_split(
     latest_pnl: DataFrame,
     trades: DataFrame,
     trading_days: Days,
-    sized_like: DataFrame | None = None,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Split each position's latest PnL into what is locked in and what still rides on the price.
 
@@ -101,7 +104,7 @@ def realized_pnl_split(
     booked_at = F.col("booked_at_utc")
     order = F.struct("trade_date", booked_at.isNull(), booked_at, "trade_id")
     final = (
-        _with_average_cost(counted, sized_like)
+        _with_average_cost(counted, drawn_from)
         .groupBy(*POSITION)
         .agg(F.max_by(F.struct("shares_held", "average_cost"), order).alias("last"))
         .select(*POSITION, "last.*")

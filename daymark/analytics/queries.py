@@ -53,14 +53,16 @@ def correction_risk_model(
 def trade_cash_in_usd(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every live trade's cash in USD, at the rate in force on its trade date."""
     models = Models.of(spark, inputs)
-    return trade_values.trade_cash_in_usd(models.trades_current, models.staged_fx_rates)
+    return trade_values.trade_cash_in_usd(
+        models.trades_current, models.staged_fx_rates, drawn_from=models.typed_trades
+    )
 
 
 def trade_price_vs_close(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every live trade's price against the latest close, to spot mistyped prices."""
-    models = Models.of(spark, inputs).materialized("trades_current")
+    models = Models.of(spark, inputs)
     return trade_values.trade_price_vs_close(
-        models.trades_current, models.closes, models.staged_fx_rates
+        models.trades_current, models.closes, models.staged_fx_rates, drawn_from=models.typed_trades
     )
 
 

@@ -20,12 +20,12 @@ _AUDITED_FIELDS = (
 )
 
 
-def trade_version_history(versions: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def trade_version_history(versions: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
     """When each version of a trade was in force, and which fields it changed."""
     audited = versions.where(all_known(*VERSION_KEY)).select(
         *VERSION_KEY, "status", "booked_at_utc", *_AUDITED_FIELDS
     )
-    in_order = OrderedGroups.of(audited, ["trade_id"], ["version"], sized_like)
+    in_order = OrderedGroups.of(audited, ["trade_id"], ["version"], drawn_from)
     linked = in_order.previous_row("previous", *_AUDITED_FIELDS).next_row("next", "booked_at_utc")
     previous = F.col("previous")
     changed = [

@@ -1,4 +1,7 @@
-"""Single trades against the market: their worth in USD, their prices and their usual sizes."""
+"""Single trades against the market: their worth in USD, their prices and their usual sizes.
+
+Where the live trades aren't stored, pass the typed rows as `drawn_from` to derive them only once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +17,11 @@ _QUANTILE_ACCURACY = 2_000
 _SKETCH_BITS = 14
 
 
-def trade_cash_in_usd(trades: DataFrame, staged_rates: DataFrame) -> DataFrame:
+def trade_cash_in_usd(
+    trades: DataFrame, staged_rates: DataFrame, drawn_from: DataFrame | None = None
+) -> DataFrame:
     """Each live trade's cash in USD, at the rate in force on its trade date."""
-    return with_rate_in_force(trades, staged_rates).select(
+    return with_rate_in_force(trades, staged_rates, drawn_from).select(
         "trade_id",
         "currency",
         "trade_date",
@@ -28,7 +33,10 @@ def trade_cash_in_usd(trades: DataFrame, staged_rates: DataFrame) -> DataFrame:
 
 
 def trade_price_vs_close(
-    trades: DataFrame, closes: DataFrame, staged_rates: DataFrame
+    trades: DataFrame,
+    closes: DataFrame,
+    staged_rates: DataFrame,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Each live trade's price over the latest close in its currency; far from 1 means a typo."""
     history = closes.select(
@@ -36,9 +44,9 @@ def trade_price_vs_close(
         F.col("trade_date").alias("price_date"),
         F.col("close_price").alias("close_price_usd"),
     )
-    priced = asof_join(trades, history, ["instrument"], "trade_date", "price_date")
+    priced = asof_join(trades, history, ["instrument"], "trade_date", "price_date", drawn_from)
     local_close = F.col("close_price_usd").cast("double") * usd_rate().cast("double")
-    return with_rate_in_force(priced, staged_rates).select(
+    return with_rate_in_force(priced, staged_rates, drawn_from).select(
         "trade_id",
         "instrument",
         "currency",

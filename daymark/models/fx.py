@@ -53,9 +53,15 @@ def fx_rate_by_day(staged_rates: DataFrame, days: Days, currencies: Sequence[str
     return with_rate_in_force(wanted, staged_rates)
 
 
-def with_rate_in_force(rows: DataFrame, staged_rates: DataFrame) -> DataFrame:
-    """Add the `rate_date` and `fx_rate` in force for each row's `currency` and `trade_date`."""
-    rates = asof_lookup(rows, rate_history(staged_rates), ["currency"], "trade_date", "rate_date")
+def with_rate_in_force(
+    rows: DataFrame, staged_rates: DataFrame, drawn_from: DataFrame | None = None
+) -> DataFrame:
+    """Add the `rate_date` and `fx_rate` in force for each row's `currency` and `trade_date`.
+
+    This is an `asof_join` whose lookup is known to be small, so the rows are not shuffled.
+    """
+    asked = rows if drawn_from is None else drawn_from
+    rates = asof_lookup(asked, rate_history(staged_rates), ["currency"], "trade_date", "rate_date")
     return rows.join(broadcast_daily(rates), ["currency", "trade_date"], "left")
 
 

@@ -35,7 +35,16 @@ def asof_lookup(
 
 
 def asof_join(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], on: str, since: str
+    rows: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    on: str,
+    since: str,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
-    """`rows` with the columns of the history entry in force; nulls where there is none."""
-    return rows.join(asof_lookup(rows, history, keys, on, since), [*keys, on], "left")
+    """`rows` with the columns of the history entry in force; nulls where there is none.
+
+    This reads `rows` twice, unless `drawn_from` is a cheaper table with all their keys and dates.
+    """
+    lookup = asof_lookup(rows if drawn_from is None else drawn_from, history, keys, on, since)
+    return rows.join(lookup, [*keys, on], "left")

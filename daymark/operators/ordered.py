@@ -74,10 +74,10 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[Column | str],
-        sized_like: DataFrame | None = None,
+        drawn_from: DataFrame | None = None,
     ) -> OrderedGroups:
-        """Find the hot keys, in `sized_like` if that has groups as large and is cheaper to read."""
-        hot_keys = find_hot_keys(rows if sized_like is None else sized_like, keys)
+        """Group the rows. Hot keys are sought in `drawn_from`, a cheaper superset, if given."""
+        hot_keys = find_hot_keys(rows if drawn_from is None else drawn_from, keys)
         if hot_keys is None:
             return cls(keys, order, rows)
         rows = materialize(rows)

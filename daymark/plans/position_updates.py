@@ -1,7 +1,7 @@
 """Bring stored live trades and daily positions up to date from newly loaded rows and new days.
 
 A back-dated trade, an amendment or a cancellation changes a position's past, so no lookback
-period is safe. Instead the positions that the new rows touch get their whole history again, and
+period is safe. Instead the positions whose stored days the new rows touch are computed again, and
 all others are only carried into the new trading days.
 """
 
@@ -111,10 +111,11 @@ def _stage_positions(
 ) -> Version:
     """Rewrite the months from the earliest changed trade on; older months cannot have changed."""
     position = list(POSITION)
-    touched = changes.select(position).distinct()
     last_stored = table.newest_day() or trading_days.start - timedelta(1)
-    earliest_change = changes.agg(F.min("trade_date")).first()[0] or last_stored
-    since = max(min(earliest_change, last_stored), trading_days.start).replace(day=1)
+    in_the_past = changes.where(F.col("trade_date") <= last_stored)
+    touched = in_the_past.select(position).distinct()
+    earliest_change = in_the_past.agg(F.min("trade_date")).first()[0] or last_stored
+    since = max(earliest_change, trading_days.start).replace(day=1)
 
     repaired = _positions(
         net_trades_daily(trades.join(touched, position, "semi")),

@@ -68,7 +68,7 @@ def replay_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def version_sequence_breaks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Trade versions whose status doesn't fit their place in the trade's life."""
     models = Models.of(spark, inputs)
-    return trades.version_sequence_breaks(models.first_arrivals, sized_like=models.typed_trades)
+    return trades.version_sequence_breaks(models.first_arrivals, drawn_from=models.typed_trades)
 
 
 def invalid_trade_values(spark: SparkSession, inputs: Inputs) -> DataFrame:

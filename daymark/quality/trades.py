@@ -46,13 +46,13 @@ def replay_conflicts(raw_trades: DataFrame) -> DataFrame:
     )
 
 
-def version_sequence_breaks(versions: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def version_sequence_breaks(versions: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
     """Versions that break the rule: NEW first, then AMEND or CANCEL, and nothing after CANCEL."""
     in_order = OrderedGroups.of(
         versions.select(*VERSION_KEY, "status"),
         ["trade_id"],
         [F.asc_nulls_last("version")],
-        sized_like,
+        drawn_from,
     )
     version, status = F.col("version"), F.col("status")
     return (
