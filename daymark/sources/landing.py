@@ -63,6 +63,7 @@ class LandingFolder:
         self.names = sorted(unquote(basename(uri)) for uri in files.inputFiles())
         self._files = files
         self._is_large = F.col("_metadata.file_size") > whole_file_bytes
+        # Shared with narrowed copies, so that the load reuses the pieces cut for the check.
         self._cut_large_files = cache(partial(_cut_large_files, spark, str(path), piece_lines))
 
     def only(self, names: Collection[str]) -> LandingFolder:
