@@ -19,7 +19,9 @@ def greatest_labels(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     if rows.isStreaming:
         return plain
     combinations = rows.select(*columns).distinct().take(_MAX_COMBINATIONS + 1)
-    if len(combinations) > _MAX_COMBINATIONS:
+    # Bytes that aren't UTF-8 arrive here changed, and would then match no rank.
+    is_garbled = any("\N{REPLACEMENT CHARACTER}" in str(row) for row in combinations)
+    if len(combinations) > _MAX_COMBINATIONS or is_garbled:
         return plain
 
     def by_rank(column: str) -> Column:

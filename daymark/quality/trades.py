@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.rows import row_hash
 from daymark.models.trades import (
     ARRIVAL_ORDER,
     VERSION_KEY,
@@ -24,19 +23,13 @@ SIDES = ("BUY", "SELL")
 def replay_conflicts(raw_trades: DataFrame) -> DataFrame:
     """Trade versions that arrived more than once and didn't say the same thing every time.
 
-    This looks at the raw text, since typing could hide a difference. Only a hash of each row is
-    shuffled to find the conflicts, and only their rows are then compared in full.
+    This looks at the raw text, since typing could hide a difference. Most versions arrive once,
+    so the repeated keys are found first and only their rows are compared.
     """
-    columns = [column for column in TRADE_COLUMNS if column not in VERSION_KEY]
-    content = F.struct(*columns)
-    conflicts = materialize(
-        raw_trades.withColumn("hash", row_hash(*columns))
-        .groupBy(*VERSION_KEY)
-        .agg((F.min("hash") != F.max("hash")).alias("differs"))
-        .where("differs")
-    )
+    content = F.struct(*(column for column in TRADE_COLUMNS if column not in VERSION_KEY))
+    repeated = materialize(raw_trades.groupBy(*VERSION_KEY).count().where(F.col("count") > 1))
     return (
-        join_null_safe(raw_trades, conflicts, VERSION_KEY, "semi")
+        join_null_safe(raw_trades, repeated, VERSION_KEY, "semi")
         .groupBy(*VERSION_KEY)
         .agg(
             F.count_distinct(content).alias("distinct_contents"),

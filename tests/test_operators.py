@@ -93,6 +93,13 @@ def test_greatest_labels_equal_the_plain_maximum(spark, label_count):
     assert values(ranked) == values(table.groupBy("key").agg(F.max("a"), F.max("b")))
 
 
+def test_a_label_that_is_not_valid_text_is_not_lost(spark):
+    # The second label is deliberately corrupted.
+    table = small_frame(spark, [(b"a",), (b"\xff",)], "a binary").select(F.col("a").cast("string"))
+    greatest = table.agg(*greatest_labels(table, ["a"]))
+    assert values(greatest.select(F.hex("a"))) == [("FF",)]
+
+
 def test_ordered_groups_agree_with_a_loop(spark, any_grouping):
     chance = random.Random(5)
     rows = [
