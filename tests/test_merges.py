@@ -60,3 +60,16 @@ def test_new_days_get_rates_although_the_stored_calendar_is_older(spark, warehou
     build(models_of(spark, price_feed=[price(2, 10)]), warehouse, only=["trading_calendar"])
     merge(price(2, 10), price(3, 20))
     assert values(warehouse.read("stock_history"), "close_price_eur") == [(5,), (10,)]
+
+
+def test_a_gated_merge_that_fails_its_checks_stays_invisible(spark, warehouse):
+    def merge_gated(feed: list[dict], rates: list[dict]):
+        models = models_of(spark, SHORT_LOOKBACK, price_feed=feed, fx_feed=rates)
+        return build(models, warehouse, only=MARKET_TABLES, incremental=True, gated=True)
+
+    rates, two_days = [rate(1, 0.5), rate(1, 0.4, "GBP")], [price(2, 10), price(3, 20)]
+    assert not merge_gated(two_days[:1], rates).failed
+    assert merge_gated(two_days, rates[:1]).failed
+    assert values(warehouse.read("stock_history"), "close_price_gbp") == [(4,)]
+    assert not merge_gated(two_days, rates).failed
+    assert values(warehouse.read("stock_history"), "close_price_gbp") == [(4,), (8,)]
