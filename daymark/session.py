@@ -1,11 +1,17 @@
 """Creating the Spark session, and running independent Spark jobs side by side."""
 
+import io
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from daymark.sources.storage import Folder, scratch_folder
+
+_ARCHIVE = "daymark.zip"
 _CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,6 +42,20 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package, unless it was already sent with --py-files."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(file.endswith(f"/{_ARCHIVE}") for file in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    folder = Folder(spark, scratch_folder(spark))
+    folder.create_file(_ARCHIVE, content.getvalue())
+    context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+
+
 class JobPool(ThreadPoolExecutor):
     """Threads whose Spark jobs keep the caller's job group and tags, so they cancel with it."""
 
