@@ -1,5 +1,6 @@
 """Gradient-boosted trees for a yes-or-no label, grown from histograms and kept as flat arrays."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,10 +12,13 @@ class BoostingSettings:
     depth: int = 4
     learning_rate: float = 0.2
     bins: int = 64
+    # Each tree sees a random share of the features, so that the model rests on more than one sign.
+    feature_share: float = 0.5
+    seed: int = 0
     # The L2 penalty on leaf values, and what a split needs, keep wrong labels from being learnt.
     penalty: float = 1.0
-    min_gain: float = 2.0
-    min_leaf_weight: float = 0.5
+    min_gain: float = 0.1
+    min_leaf_weight: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -47,12 +51,16 @@ class BoostedTrees:
         edges = np.array([_bin_edges(column, settings.bins) for column in rows.T])
         binned = np.array([np.searchsorted(own, column) for own, column in zip(edges, rows.T)])
         log_odds, everyone = np.full(len(rows), model.base_log_odds), np.arange(len(rows))
+        random = np.random.default_rng(settings.seed)
+        features_per_tree = math.ceil(settings.feature_share * len(edges))
         for tree in range(settings.trees):
-            chance = _sigmoid(log_odds)
+            offered = random.permutation(len(edges))[:features_per_tree]
+            seen, chance = binned[offered], _sigmoid(log_odds)
             gradient, weight = labels - chance, chance * (1 - chance)
             node = np.zeros(len(rows), np.intp)
             for width in 1 << np.arange(settings.depth):
-                feature, last_bin = _best_splits(binned, node, width, gradient, weight, settings)
+                best, last_bin = _best_splits(seen, node, width, gradient, weight, settings)
+                feature = offered[best]
                 model.features[tree, width - 1 : 2 * width - 1] = feature
                 model.thresholds[tree, width - 1 : 2 * width - 1] = edges[feature, last_bin]
                 node = 2 * node + (binned[feature[node], everyone] > last_bin[node])
