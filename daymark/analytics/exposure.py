@@ -11,7 +11,7 @@ from daymark.operators.days import Days
 _CONFIDENCE_PERCENT = 95
 
 
-def top_exposures(pnl: DataFrame, book_values: DataFrame, count: int = 5) -> DataFrame:
+def top_exposures(open_values: DataFrame, book_values: DataFrame, count: int = 5) -> DataFrame:
     """The largest open positions, long or short, of every book on every day, as risk shows them.
 
     Spark keeps only each task's own top rows before the shuffle, so a large book is no burden,
@@ -23,8 +23,7 @@ def top_exposures(pnl: DataFrame, book_values: DataFrame, count: int = 5) -> Dat
         F.abs(shown_value).desc(), "trader", "instrument"
     )
     largest = (
-        open_positions(pnl)
-        .dropna(subset="market_value")
+        open_values.dropna(subset="market_value")
         .withColumn("exposure_rank", F.row_number().over(largest_first))
         .where(F.col("exposure_rank") <= count)
     )

@@ -1,45 +1,72 @@
 """Where PnL came from, how it adds up, and why figures already reported have changed."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.decimals import CENTS, convert, or_zero, times_shares
-from daymark.models.positions import POSITION
+from daymark.functions.decimals import CENTS, SHARES, at_rate, or_zero, sum_in_cents, times_shares
+from daymark.functions.rows import all_known
+from daymark.models.fx import usd_rate
+from daymark.models.positions import POSITION, running_totals, valued, with_marks
+from daymark.models.trades import is_live, live_trade_columns
+from daymark.operators.days import Days, broadcast_daily
+from daymark.operators.frames import join_spread
 
-# Six decimals of a price and ten of a rate.
-_EFFECT_PLACES = 16
+_PROVENANCE = ("_source_file", "_source_row_number", "_load_run_id")
 
 # The levels of the rollup from the top, and the column that each adds.
 _LEVELS = {"currency": "currency", "desk": "desk_name", "book": "book", "trader": "trader"}
 
 
-def pnl_attribution(pnl: DataFrame) -> DataFrame:
+def pnl_attribution(
+    balances: DataFrame, marks: DataFrame, day_rates: DataFrame, trading_days: Days
+) -> DataFrame:
     """Split each book's daily PnL change into price moves, FX moves and the day's trading.
 
     The first two act on yesterday's holding; trading is the rest. A position that has no value
     today or had none yesterday is counted, not attributed.
-    """
-    day_by_day = Window.partitionBy(*POSITION).orderBy("position_date")
-    close, rate, before = F.col("close_price_usd"), F.col("usd_fx_rate"), F.col("before")
-    state = F.struct("shares_held", close, rate, "pnl")
-    change = F.when(before.isNull(), F.col("pnl")).otherwise(F.col("pnl") - before.pnl)
 
-    def effect(usd_amount: Column, at_rate: Column) -> Column:
-        per_share = convert(usd_amount, at_rate, _EFFECT_PLACES)
-        exact = times_shares(before.shares_held, per_share, _EFFECT_PLACES)
-        return or_zero(F.sum(F.when(change.isNotNull(), exact))).cast(CENTS)
+    The inputs must cover all trading days. No window runs over the positions: yesterday's shares
+    and cash follow from today's row, and yesterday's close and rate come with today's.
+    """
 
+    def yesterdays(column: str, key: str, day: str) -> Column:
+        return F.lag(column).over(Window.partitionBy(key).orderBy(day))
+
+    close_before = yesterdays("close_price_usd", "instrument", "calendar_date")
+    closes = marks.withColumn("close_before", close_before)
+    rates = day_rates.withColumn("rate_before", yesterdays("fx_rate", "currency", "trade_date"))
+    days = trading_days.numbered.selectExpr("day AS position_date", "previous.day AS yesterday")
+    yesterday = {
+        "was_open": F.coalesce(F.col("opened_on") <= F.col("yesterday"), F.lit(False)),
+        "shares_before": F.col("shares_held") - F.col("traded_quantity"),
+        "cash_before": F.col("cumulative_cash") - F.col("cash_flow"),
+        "rate_before": usd_rate("rate_before"),
+    }
+    rows = with_marks(balances, closes, rates).join(broadcast_daily(days), "position_date")
+    rows = valued(rows.withColumns(yesterday))
+    rows = valued(rows, "shares_before", "cash_before", "close_before", "rate_before", "_before")
+
+    close, rate_before = F.col("close_price_usd"), F.col("rate_before")
     # Subtracting two rates of 38 digits would cost the tenth decimal.
-    rate_change = rate.try_cast("decimal(37,10)") - before.usd_fx_rate.try_cast("decimal(37,10)")
+    rate_change = F.col("usd_fx_rate").cast("decimal(37,10)") - rate_before.cast("decimal(37,10)")
+    per_share = {
+        "price_effect": at_rate(close - F.col("close_before"), rate_before),
+        "fx_effect": at_rate(close, rate_change),
+    }
+    change = F.col("pnl") - F.when(F.col("was_open"), F.col("pnl_before")).otherwise(0)
+    exposed = F.when(F.col("was_open") & F.col("change").isNotNull(), F.col("shares_before"))
     trading_effect = F.col("pnl_change") - F.col("price_effect") - F.col("fx_effect")
     return (
-        pnl.withColumn("before", F.lag(state).over(day_by_day))
+        rows.withColumns({**per_share, "change": change})
+        .withColumn("exposed", exposed)
+        .withColumns({name: times_shares(F.col("exposed"), F.col(name)) for name in per_share})
         .groupBy("book", "currency", "position_date")
         .agg(
-            or_zero(F.sum(change)).cast(CENTS).alias("pnl_change"),
-            effect(close - before.close_price_usd, before.usd_fx_rate).alias("price_effect"),
-            effect(close, rate_change).alias("fx_effect"),
-            F.count_if(change.isNull()).alias("unvalued_positions"),
+            or_zero(F.sum("change")).cast(CENTS).alias("pnl_change"),
+            *(or_zero(sum_in_cents(F.col(name))).alias(name) for name in per_share),
+            F.count_if(F.isnull("change")).alias("unvalued_positions"),
         )
         .select(
             "book",
@@ -100,20 +127,69 @@ def pnl_revisions(finance_then: DataFrame, finance_now: DataFrame, books: DataFr
     )
 
 
-def restatement_pnl_impact(pnl_before: DataFrame, pnl_after: DataFrame) -> DataFrame:
-    """The position-days of both PnL facts whose PnL differs, with the closes behind it."""
-    key = [*POSITION, "position_date"]
+def restatement_pnl_impact(
+    net_trades: DataFrame,
+    closes_before: DataFrame,
+    closes_after: DataFrame,
+    day_rates: DataFrame,
+    start: date,
+) -> DataFrame:
+    """The position-days whose PnL differs between two editions of the closes, with both closes.
 
-    def side(pnl: DataFrame, name: str) -> DataFrame:
-        close = F.col("close_price_usd").alias(f"close_{name}")
-        return pnl.select(*key, close, F.col("pnl").alias(f"pnl_{name}"))
+    Each edition has its own calendar, which decides what trades count, and so its own running
+    totals. The positions are then unfolded once, over the days that both calendars have.
+    """
+    days_before = Days.of(closes_before, "trade_date", start)
+    days_after = Days.of(closes_after, "trade_date", start)
+    days = days_before.shared_with(days_after)
+    running = running_totals(net_trades, days_before, "_before")
+    running = running_totals(running, days_after, "_after")
+
+    so_far = Window.partitionBy("instrument").orderBy("trade_date")
+    names = ("close_before", "close_after")
+    before, after = (
+        closes.toDF("instrument", "trade_date", name)
+        for closes, name in zip((closes_before, closes_after), names)
+    )
+    both = before.join(after, ["instrument", "trade_date"], "full").withColumns(
+        {name: F.last(name, ignorenulls=True).over(so_far) for name in names}
+    )
+    marks = days.carry(both, ["instrument"], "trade_date", "calendar_date").drop("trade_date")
 
-    before, after = F.col("pnl_before"), F.col("pnl_after")
-    return (
-        side(pnl_before, "before")
-        .join(side(pnl_after, "after"), key)
-        .where(~before.eqNullSafe(after))
-        .select(
-            *key, "close_before", "close_after", before, after, (after - before).alias("pnl_change")
-        )
+    inputs_before, inputs_after = (
+        [name + edition for name in ("shares_held", "cumulative_cash", "close")]
+        for edition in ("_before", "_after")
+    )
+    balances = days.carry(running, POSITION, "trade_date", "position_date")
+    rows = with_marks(balances, marks, day_rates)
+    rows = rows.where(F.struct(*inputs_before) != F.struct(*inputs_after))
+    rows = valued(valued(rows, *inputs_before, suffix="_before"), *inputs_after, suffix="_after")
+    pnl_before, pnl_after = F.col("pnl_before"), F.col("pnl_after")
+    change = (pnl_after - pnl_before).alias("pnl_change")
+    return rows.where(~pnl_before.eqNullSafe(pnl_after)).select(
+        *POSITION, "position_date", *names, pnl_before, pnl_after, change
+    )
+
+
+def trade_pnl_trace(
+    deciding: DataFrame, closes: DataFrame, day_rates: DataFrame, trading_days: Days
+) -> DataFrame:
+    """What each live trade adds to its position's latest PnL, and the file row it came from.
+
+    `deciding` has each trade's deciding row. A trade contributes its shares at the last trading
+    day's local price, plus its cash. Without that price the contribution is null.
+    """
+    live = deciding.where(is_live()).select(*_PROVENANCE, *live_trade_columns())
+    counted = trading_days.flag(live.where(all_known(*POSITION)), "trade_date", "counts")
+    last_closes = closes.groupBy(F.col("ticker").alias("instrument")).agg(
+        F.max_by("close_price", "trade_date").alias("close_price_usd")
+    )
+    last_rates = day_rates.where(F.col("trade_date") == trading_days.last_day)
+    inputs = {"shares": or_zero("signed_quantity").cast(SHARES), "cash": or_zero("cash_flow")}
+    marked = (
+        join_spread(counted.where("counts"), last_closes, "instrument", over="trade_id")
+        .join(broadcast_daily(last_rates.select("currency", "fx_rate")), "currency", "left")
+        .withColumns({**inputs, "usd_fx_rate": usd_rate()})
     )
+    contribution = F.col("pnl").alias("pnl_contribution")
+    return valued(marked, "shares", "cash").select(*live.columns, contribution)

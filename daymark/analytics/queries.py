@@ -16,6 +16,7 @@ from daymark.analytics import (
     trade_values,
 )
 from daymark.models.graph import Inputs, Models
+from daymark.models.trades import deciding_rows
 
 # The first run after the end of the first quarter.
 DEFAULT_CUTOFF = datetime(2025, 4, 1, 7, tzinfo=UTC)
@@ -53,9 +54,7 @@ def correction_risk_model(
 def trade_cash_in_usd(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every live trade's cash in USD, at the rate in force on its trade date."""
     models = Models.of(spark, inputs)
-    return trade_values.trade_cash_in_usd(
-        models.trades_current, models.staged_fx_rates, drawn_from=models.typed_trades
-    )
+    return trade_values.trade_cash_in_usd(models.trades_current, models.staged_fx_rates)
 
 
 def trade_price_vs_close(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -99,7 +98,20 @@ def realized_pnl_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def pnl_attribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each book's daily PnL change, split into price moves, FX moves and trading."""
-    return pnl_explain.pnl_attribution(Models.of(spark, inputs).position_pnl)
+    models = Models.of(spark, inputs)
+    daily = models.using(report_days=models.trading_days)
+    return pnl_explain.pnl_attribution(
+        daily.position_balances, daily.marks, daily.fx_rate_by_day, daily.trading_days
+    )
+
+
+def trade_pnl_trace(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The latest PnL broken down to its trades, each with its file, row and load run."""
+    models = Models.of(spark, inputs)
+    deciding = deciding_rows(models.typed_trades)
+    return pnl_explain.trade_pnl_trace(
+        deciding, models.closes, models.fx_rate_by_day, models.trading_days
+    )
 
 
 def monthly_pnl_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -124,14 +136,18 @@ def restatement_pnl_impact(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The positions whose PnL the provider's price restatements have changed, and by how much."""
     models = Models.of(spark, inputs)
     return pnl_explain.restatement_pnl_impact(
-        models.on_prior_feed().position_pnl, models.position_pnl
+        models.net_trades_daily,
+        models.on_prior_feed().closes,
+        models.closes,
+        models.fx_rate_by_day,
+        models.settings.start_date,
     )
 
 
 def top_exposures(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The five largest open positions of every book on every day."""
     models = Models.of(spark, inputs)
-    return exposure.top_exposures(models.position_pnl, models.book_values)
+    return exposure.top_exposures(models.open_values, models.book_values)
 
 
 def instrument_exposure(spark: SparkSession, inputs: Inputs) -> DataFrame:

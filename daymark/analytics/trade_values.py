@@ -6,7 +6,7 @@ Where the live trades aren't stored, pass the typed rows as `drawn_from` to deri
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.decimals import AMOUNT, RATE, divide, ratio
+from daymark.functions.decimals import AMOUNT, divide, ratio
 from daymark.models.fx import usd_rate, with_rate_in_force
 from daymark.operators.asof import asof_join
 
@@ -17,18 +17,16 @@ _QUANTILE_ACCURACY = 2_000
 _SKETCH_BITS = 14
 
 
-def trade_cash_in_usd(
-    trades: DataFrame, staged_rates: DataFrame, drawn_from: DataFrame | None = None
-) -> DataFrame:
+def trade_cash_in_usd(trades: DataFrame, staged_rates: DataFrame) -> DataFrame:
     """Each live trade's cash in USD, at the rate in force on its trade date."""
-    return with_rate_in_force(trades, staged_rates, drawn_from).select(
+    return with_rate_in_force(trades, staged_rates).select(
         "trade_id",
         "currency",
         "trade_date",
         "cash_flow",
         "rate_date",
         usd_rate().alias("usd_fx_rate"),
-        divide(F.col("cash_flow"), usd_rate(), RATE, places=2).alias("cash_flow_usd"),
+        divide(F.col("cash_flow"), usd_rate(), places=2).alias("cash_flow_usd"),
     )
 
 
@@ -46,7 +44,7 @@ def trade_price_vs_close(
     )
     priced = asof_join(trades, history, ["instrument"], "trade_date", "price_date", drawn_from)
     local_close = F.col("close_price_usd").cast("double") * usd_rate().cast("double")
-    return with_rate_in_force(priced, staged_rates, drawn_from).select(
+    return with_rate_in_force(priced, staged_rates).select(
         "trade_id",
         "instrument",
         "currency",

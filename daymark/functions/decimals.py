@@ -1,10 +1,13 @@
 """Fixed-point types, and arithmetic that rounds exactly once, half away from zero.
 
-Spark computes the product or quotient of two 38-digit decimals exactly and then rounds it to six
-places. Rounding that again, say to cents, is off by one now and then, and more than six places
-cannot be had at all. The functions here move the decimal point before the operation and back
-after it, so that Spark's one rounding falls on the wanted place. Values too large for that give
-null, never a wrong digit.
+Spark computes the sum, product or quotient of two 38-digit decimals exactly and then rounds it to
+six places. Rounding that again, say to cents, is off by one now and then, and more than six places
+cannot be had at all. The functions here arrange for Spark's one rounding to be the wanted one.
+They give null only for a null operand or a zero divisor. A result that is too large raises.
+
+An *exact amount* holds a product without any rounding, which can take more than 38 digits. It is a
+struct of two parts that add up to it: `coarse`, an AMOUNT, and `fine`, which has few whole digits
+and so has room for all the decimals. For any real price and holding, `coarse` is zero.
 """
 
 from decimal import Decimal
@@ -20,64 +23,133 @@ RATE = DecimalType(38, 10)
 
 _MAX_DIGITS = 38
 _SPARK_PLACES = 6
+# The digits of each factor that go into `fine`. They are few enough for the product of all three
+# to fit, and so many that the higher digits give a product with at most six decimals.
+_LOW_AMOUNT, _LOW_RATE, _LOW_SHARES = DecimalType(12, 6), DecimalType(14, 10), DecimalType(10, 0)
+# From here on a double is a whole number, which Java may print with more digits than it needs.
+_WHOLE_DOUBLES = 2**53
 
 
 def representable(value: Column, dtype: DecimalType) -> Column:
     """The double itself if `dtype` can hold it; null if it is NaN, infinite or too large."""
-    return F.when(F.abs(value) < float(10 ** (dtype.precision - dtype.scale)), value)
+    return F.when(F.abs(value) < float(_limit(dtype)), value)
 
 
 def fixed_point(value: Column, dtype: DecimalType) -> Column:
-    """A double as the decimal that it prints as, or null if there is none of that type."""
-    return representable(value, dtype).cast(dtype)
+    """The shortest decimal that reads back as a double, or null if there is none of that type."""
+    shortest = F.transform(F.array(value), _shortest_whole_number)[0]
+    return F.when(F.abs(value) < _WHOLE_DOUBLES, value.cast(dtype)).when(
+        F.abs(value) < float(_limit(dtype)), shortest.cast(dtype)
+    )
 
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def ratio(numerator: Column, denominator: Column) -> Column:
+    """A quotient as a double; null if the denominator is zero."""
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
 def convert(amount: Column, rate: Column, places: int) -> Column:
-    """An AMOUNT times a RATE, rounded once to `places`, at most sixteen."""
-    dtype = DecimalType(_MAX_DIGITS, places)
+    """An AMOUNT times a RATE, rounded once to fewer than six `places`."""
     # Any real price and rate fit types whose product needs no rounding, which is also quickest.
-    exact = amount.try_cast(DecimalType(20, 6)) * rate.try_cast(DecimalType(17, 10))
-    shift = places - _SPARK_PLACES
-    shifted = F.try_multiply(amount.cast(AMOUNT), _move_point(rate, RATE.scale, shift))
-    return F.coalesce(exact.cast(dtype), _move_point(shifted, _SPARK_PLACES, -shift).cast(dtype))
+    usual = amount.try_cast(DecimalType(20, 6)) * rate.try_cast(DecimalType(17, 10))
+    any_size = _scaled_up(_scaled_down(amount, places) * rate, places)
+    return F.coalesce(usual.cast(DecimalType(_MAX_DIGITS, places)), any_size)
 
 
-def divide(amount: Column, divisor: Column, divisor_type: DecimalType, places: int) -> Column:
-    """An AMOUNT over a decimal, rounded once to `places`; null if the divisor is zero."""
-    shift = _SPARK_PLACES - places
-    quotient = F.try_divide(amount.cast(AMOUNT), _move_point(divisor, divisor_type.scale, shift))
-    return _move_point(quotient, _SPARK_PLACES, shift).cast(DecimalType(_MAX_DIGITS, places))
+def divide(amount: Column, divisor: Column, places: int) -> Column:
+    """An AMOUNT over an AMOUNT or a RATE, rounded once to fewer than six `places`."""
+    return _scaled_up(_scaled_down(amount, places) / F.when(divisor != 0, divisor), places)
+
+
+def at_rate(amount: Column, rate: Column, places: int = 16) -> Column:
+    """An AMOUNT times a RATE as an exact amount, or one rounded to between 6 and 16 `places`."""
+    low_amount, low_rate = _low_digits(amount, _LOW_AMOUNT), _low_digits(rate, _LOW_RATE)
+    is_usual = _fits(amount, _LOW_AMOUNT) & _fits(rate, _LOW_RATE)
+    of_high_digits = (amount - low_amount) * rate + low_amount * (rate - low_rate)
+    fine = (low_amount * low_rate).cast(DecimalType(11 + places, places))
+    return _exact(F.when(is_usual, 0).otherwise(of_high_digits), fine)
+
+
+def times_shares(shares: Column, unit_value: Column) -> Column:
+    """Whole shares times a result of `at_rate`, as an exact amount. Pass both as named columns."""
+    low_shares = _low_digits(shares, _LOW_SHARES)
+    is_usual = _fits(shares, _LOW_SHARES) & (unit_value.coarse == 0)
+    high_shares = (shares - low_shares).cast(SHARES)
+    of_high_digits = shares * unit_value.coarse + high_shares * unit_value.fine
+    return _exact(F.when(is_usual, 0).otherwise(of_high_digits), low_shares * unit_value.fine)
+
+
+def as_amount(exact: Column, plus: Column | None = None) -> Column:
+    """An exact amount, or its sum with an AMOUNT, rounded once to an AMOUNT."""
+    return (exact.coarse if plus is None else exact.coarse + plus) + exact.fine
+
+
+def sum_in_cents(exact: Column) -> Column:
+    """Aggregate: the sum of exact amounts, rounded once to cents; null if all are null."""
+    rounded_fine = exact.fine.cast(DecimalType(27, 6))
+    total = F.sum(exact.coarse + rounded_fine)
+    dust = F.sum(exact.fine.cast(DecimalType(37, 16)) - rounded_fine).cast(DecimalType(36, 16))
+    cents = (total + dust).cast(CENTS)
+    # That rounded twice. What it is off by is small enough to be computed with all decimals.
+    error = (total - cents).cast(DecimalType(26, 6)) + dust
+    cent = Decimal("0.01")
+    return cents + F.when(error > cent / 2, cent).when(error < -cent / 2, -cent).otherwise(0)
+
 
+def _exact(coarse: Column, fine: Column) -> Column:
+    return F.struct(coarse.alias("coarse"), fine.alias("fine"))
 
-def times_shares(shares: Column, unit_value: Column, places: int) -> Column:
-    """Whole shares times a value per share that has `places` decimals, without any rounding.
 
-    No single split of 38 digits between the two factors suits both a huge holding and a huge
-    value. Where the usual one doesn't do, the value's whole and fractional parts are taken apart.
+def _limit(dtype: DecimalType) -> int:
+    return 10 ** (dtype.precision - dtype.scale)
+
+
+def _fits(value: Column, dtype: DecimalType) -> Column:
+    return value.try_cast(dtype).isNotNull()
+
+
+def _low_digits(value: Column, dtype: DecimalType) -> Column:
+    """The digits that `dtype` has room for, with the value's sign."""
+    return F.coalesce(value.try_cast(dtype), (value % _limit(dtype)).cast(dtype))
+
+
+def _scaled_down(amount: Column, places: int) -> Column:
+    """An AMOUNT with its point moved left, so that decimal `places` becomes the sixth.
+
+    Next to a factor, the very largest amounts would lose digits. Their point is moved in text.
     """
-    whole_digits = _MAX_DIGITS - places
-    usual = shares.try_cast(DecimalType(13, 0)) * unit_value.try_cast(DecimalType(24, places))
-    unit_value = unit_value.try_cast(DecimalType(_MAX_DIGITS - 2, places))
-    whole = F.floor(unit_value)
-    fraction = (unit_value - whole).cast(DecimalType(places, places))
-    of_whole = F.try_multiply(shares, whole).try_cast(DecimalType(whole_digits - 1, 0))
-    of_fraction = shares.try_cast(DecimalType(whole_digits - 2, 0)) * fraction
-    return F.coalesce(usual, of_whole + of_fraction)
+    shift = _SPARK_PLACES - places
+    usual = amount.try_cast(DecimalType(_MAX_DIGITS - shift - 1, 6)) * Decimal(10) ** -shift
+    in_text = F.concat(amount.cast("string"), F.lit(f"E-{shift}"))
+    return F.coalesce(usual, in_text.cast(DecimalType(_MAX_DIGITS, _SPARK_PLACES + shift)))
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """A quotient as a double; null if the denominator is zero."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+def _scaled_up(scaled: Column, places: int) -> Column:
+    """Move the point back; in text, if the result has more whole digits than an AMOUNT."""
+    in_text = F.concat(scaled.cast("string"), F.lit(f"E{_SPARK_PLACES - places}"))
+    dtype = DecimalType(_MAX_DIGITS, places)
+    usual = F.try_multiply(scaled, F.lit(10 ** (_SPARK_PLACES - places)))
+    return F.coalesce(usual.cast(dtype), in_text.cast(dtype))
+
+
+def _shortest_whole_number(value: Column) -> Column:
+    """Of a large double's neighbours with 15, 16 and 17 digits, the first that reads back as it."""
+    high = F.floor(value / _WHOLE_DOUBLES)
+    low = (value - high * float(_WHOLE_DOUBLES)).cast("bigint")
+
+    def neighbours(exact: Column, digits: Column) -> Column:
+        zeros = F.length(F.abs(exact).cast("string")) - digits
+        step = F.concat(F.lit("1"), F.repeat(F.lit("0"), zeros)).cast(SHARES)
+        rest = F.pmod(exact, step)
+        both = F.array(exact - rest, exact - rest + step)
+        return F.when(rest + rest < step, both).otherwise(F.reverse(both))
 
+    def shortest(exact: Column) -> Column:
+        pairs = F.transform(F.lit([15, 16, 17]), lambda digits: neighbours(exact, digits))
+        return F.get(F.filter(F.flatten(pairs), lambda number: number.cast("double") == value), 0)
 
-def _move_point(value: Column, scale: int, places: int) -> Column:
-    """A decimal of the given scale times ten to the power `places`, without rounding."""
-    if places < 0 or scale > _SPARK_PLACES:
-        # Spark keeps more than six decimals only if the two factors' digits fit in the result.
-        factor_digits = -places if places < 0 else places + 1
-        value = value.try_cast(DecimalType(_MAX_DIGITS - factor_digits - 1, scale))
-    return F.try_multiply(value, F.lit(Decimal(10) ** places))
+    return F.transform(F.array(high.cast(SHARES) * _WHOLE_DOUBLES + low), shortest)[0]

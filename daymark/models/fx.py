@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.decimals import RATE, convert, fixed_point
@@ -50,25 +50,33 @@ def fx_rate_by_day(staged_rates: DataFrame, days: Days, currencies: Sequence[str
     wanted = days.numbered.select(
         F.explode(F.lit(list(currencies))).alias("currency"), F.col("day").alias("trade_date")
     )
-    return with_rate_in_force(wanted, staged_rates)
+    rates = asof_lookup(wanted, rate_history(staged_rates), ["currency"], "trade_date", "rate_date")
+    return wanted.join(broadcast_daily(rates), ["currency", "trade_date"], "left")
 
 
-def with_rate_in_force(
-    rows: DataFrame, staged_rates: DataFrame, drawn_from: DataFrame | None = None
-) -> DataFrame:
+def with_rate_in_force(rows: DataFrame, staged_rates: DataFrame) -> DataFrame:
     """Add the `rate_date` and `fx_rate` in force for each row's `currency` and `trade_date`.
 
-    This is an `asof_join` whose lookup is known to be small, so the rows are not shuffled.
+    The rates are unfolded over the days that the feed spans, and any later date asks for the last
+    of those. So the rows are read once and not shuffled, however wild their dates.
     """
-    asked = rows if drawn_from is None else drawn_from
-    rates = asof_lookup(asked, rate_history(staged_rates), ["currency"], "trade_date", "rate_date")
-    return rows.join(broadcast_daily(rates), ["currency", "trade_date"], "left")
+    history = rate_history(staged_rates)
+    newest = history.agg(F.max("rate_date")).scalar()
+    replaced_on = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    daily = (
+        history.withColumn("_until", F.coalesce(F.date_sub(replaced_on, 1), newest))
+        .withColumn("_day", F.explode(F.sequence("rate_date", "_until")))
+        .drop("_until")
+    )
+    day = F.when(F.col("trade_date").isNotNull(), F.least("trade_date", newest))
+    asked = rows.withColumn("_day", day)
+    return asked.join(broadcast_daily(daily), ["currency", "_day"], "left").drop("_day")
 
 
-def usd_rate() -> Column:
-    """The rate of a row's `currency`: 1 for USD itself, else the joined `fx_rate`."""
+def usd_rate(joined: str = "fx_rate") -> Column:
+    """The rate of a row's `currency`: 1 for USD itself, else the column `joined`."""
     is_usd = F.col("currency") == PRICE_CURRENCY
-    return F.when(is_usd, F.lit(1).cast(RATE)).otherwise(F.col("fx_rate"))
+    return F.when(is_usd, F.lit(1).cast(RATE)).otherwise(F.col(joined))
 
 
 def stock_history(daily: DataFrame, day_rates: DataFrame, currencies: Sequence[str]) -> DataFrame:

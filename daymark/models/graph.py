@@ -249,15 +249,22 @@ class Models:
     def finance_book_pnl(self) -> DataFrame:
         return reports.finance_book_pnl(self.position_pnl, self.book_dimension)
 
+    @cached_property
+    def open_values(self) -> DataFrame:
+        """The open positions with their values, written once for their rows and their totals."""
+        rows = positions.open_positions(self.position_pnl).select(
+            *positions.POSITION, "position_date", "shares_held", "market_value", "price_age_days"
+        )
+        return rows if "position_pnl" in self._given else materialize(rows)
+
     @cached_property
     def book_values(self) -> DataFrame:
-        """Knowing their size, Spark can join these to a stored fact without shuffling it."""
-        totals = reports.book_values(self.position_pnl)
-        return materialize(totals) if "position_pnl" in self._given else totals
+        """Knowing their size, Spark can join these to the open positions without a shuffle."""
+        return materialize(reports.book_values(self.open_values))
 
     @cached_property
     def risk_exposure(self) -> DataFrame:
-        return reports.risk_exposure(self.position_pnl, self.book_values, self.security_dimension)
+        return reports.risk_exposure(self.open_values, self.book_values, self.security_dimension)
 
     @cached_property
     def treasury_cash(self) -> DataFrame:

@@ -6,10 +6,10 @@ totals are taken over the days with trades and only then carried over the calend
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.decimals import AMOUNT, SHARES, convert, or_zero, times_shares
+from daymark.functions.decimals import AMOUNT, SHARES, as_amount, at_rate, or_zero, times_shares
 from daymark.functions.rows import all_known
 from daymark.models.fx import usd_rate
 from daymark.operators.days import Days, broadcast_daily
@@ -42,27 +42,42 @@ def net_trades_daily(trades: DataFrame, by: Sequence[str] = POSITION) -> DataFra
     )
 
 
-def position_balances(
-    net_trades: DataFrame, trading_days: Days, report_days: Days | None = None
-) -> DataFrame:
-    """The columns of `daily_positions` and the running `cumulative_cash`.
+def running_totals(net_trades: DataFrame, trading_days: Days, suffix: str = "") -> DataFrame:
+    """Add `shares_held` and `cumulative_cash`, named with `suffix`, and the date `opened_on`.
 
-    A position has a row on each trading day from its first trade on, or only on those among
-    `report_days`. A trade dated off the calendar opens the position but moves no shares or cash.
+    A trade dated off the calendar opens the position but moves no shares or cash.
     """
-    keys = [column for column in POSITION if column in net_trades.columns]
     so_far = (
-        Window.partitionBy(*keys)
+        Window.partitionBy(*_keys_of(net_trades))
         .orderBy("trade_date")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    counts = F.col("on_calendar")
-    running = trading_days.flag(net_trades, "trade_date", "on_calendar").withColumns(
-        {
-            "shares_held": or_zero(F.sum(F.when(counts, F.col("traded_quantity"))).over(so_far)),
-            "cumulative_cash": or_zero(F.sum(F.when(counts, F.col("cash_flow"))).over(so_far)),
-        }
-    )
+
+    def total(column: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("on_calendar"), F.col(column))).over(so_far))
+
+    totals = {
+        f"shares_held{suffix}": total("traded_quantity").cast(SHARES),
+        f"cumulative_cash{suffix}": total("cash_flow").cast(AMOUNT),
+        "opened_on": F.min("trade_date").over(so_far),
+    }
+    flagged = trading_days.flag(net_trades, "trade_date", "on_calendar")
+    return flagged.withColumns(totals).drop("on_calendar")
+
+
+def _keys_of(net_trades: DataFrame) -> list[str]:
+    return [column for column in POSITION if column in net_trades.columns]
+
+
+def position_balances(
+    net_trades: DataFrame, trading_days: Days, report_days: Days | None = None
+) -> DataFrame:
+    """The columns of `daily_positions`, `cumulative_cash` and `opened_on`.
+
+    A position has a row on each trading day from its first trade on, or only on those among
+    `report_days`.
+    """
+    keys, running = _keys_of(net_trades), running_totals(net_trades, trading_days)
     carried = (report_days or trading_days).carry(running, keys, "trade_date", "position_date")
 
     traded_today = F.col("trade_date") == F.col("position_date")
@@ -79,8 +94,9 @@ def position_balances(
         action.alias("action"),
         or_zero(quantity).cast(SHARES).alias("traded_quantity"),
         or_zero(F.when(traded_today, F.col("cash_flow"))).cast(AMOUNT).alias("cash_flow"),
-        F.col("shares_held").cast(SHARES),
-        F.col("cumulative_cash").cast(AMOUNT),
+        "shares_held",
+        "cumulative_cash",
+        "opened_on",
     )
 
 
@@ -89,33 +105,60 @@ def daily_positions(balances: DataFrame) -> DataFrame:
     return balances.select(*_DAILY_POSITION)
 
 
-def position_pnl(balances: DataFrame, marks: DataFrame, day_rates: DataFrame) -> DataFrame:
-    """Mark each daily position to market in its own currency: PnL is market value plus cash.
+def with_marks(balances: DataFrame, marks: DataFrame, day_rates: DataFrame) -> DataFrame:
+    """Add to each daily position the columns of its instrument's mark, and `usd_fx_rate`.
 
-    `marks` has the columns of `prices_filled`. It grows with the tickers, so Spark decides by
-    its size whether to broadcast it. Without a price or a rate the row stays, unvalued.
+    `marks` has one row per `instrument` and `calendar_date`. It grows with the tickers, so Spark
+    decides by its size whether to broadcast it. Without a mark or a rate the row stays.
     """
-    rates = day_rates.select("currency", F.col("trade_date").alias("position_date"), "fx_rate")
+    rates = day_rates.drop("rate_date").withColumnRenamed("trade_date", "position_date")
     marks = marks.withColumnRenamed("calendar_date", "position_date")
-    local_price = convert(F.col("close_price_usd"), F.col("usd_fx_rate"), _LOCAL_PRICE_PLACES)
-    exact_value = times_shares(F.col("shares_held"), F.col("local_price"), _LOCAL_PRICE_PLACES)
     return (
         balances.join(marks, ["instrument", "position_date"], "left")
         .join(broadcast_daily(rates), ["currency", "position_date"], "left")
         .withColumn("usd_fx_rate", usd_rate())
-        .withColumn("local_price", local_price)
-        .withColumn("exact_value", exact_value)
-        .select(
-            *_DAILY_POSITION,
-            "close_price_usd",
-            "usd_fx_rate",
-            F.col("local_price").cast(AMOUNT).alias("close_price"),
-            "last_price_date",
-            "price_age_days",
-            F.col("exact_value").cast(AMOUNT).alias("market_value"),
-            "cumulative_cash",
-            (F.col("exact_value") + F.col("cumulative_cash")).cast(AMOUNT).alias("pnl"),
-        )
+    )
+
+
+def valued(
+    rows: DataFrame,
+    shares: str = "shares_held",
+    cash: str = "cumulative_cash",
+    close: str = "close_price_usd",
+    rate: str = "usd_fx_rate",
+    suffix: str = "",
+) -> DataFrame:
+    """Mark holdings to market: add the local `close_price`, `market_value` and `pnl`, plus `suffix`.
+
+    The local price is kept to twelve decimals. PnL is market value plus cash, and each is rounded
+    last. All three are null without a close or a rate, and exact at any size that an AMOUNT holds.
+    """
+    price, value = F.col("_local_price"), F.col("_exact_value")
+    results = {
+        f"close_price{suffix}": as_amount(price),
+        f"market_value{suffix}": as_amount(value),
+        f"pnl{suffix}": as_amount(value, plus=F.col(cash)),
+    }
+    return (
+        rows.withColumn("_local_price", at_rate(F.col(close), F.col(rate), _LOCAL_PRICE_PLACES))
+        .withColumn("_exact_value", times_shares(F.col(shares), price))
+        .withColumns(results)
+        .drop("_local_price", "_exact_value")
+    )
+
+
+def position_pnl(balances: DataFrame, marks: DataFrame, day_rates: DataFrame) -> DataFrame:
+    """Each daily position marked to market in its own currency, with `marks` as `prices_filled`."""
+    return valued(with_marks(balances, marks, day_rates)).select(
+        *_DAILY_POSITION,
+        "close_price_usd",
+        "usd_fx_rate",
+        "close_price",
+        "last_price_date",
+        "price_age_days",
+        "market_value",
+        "cumulative_cash",
+        "pnl",
     )
 
 

@@ -1,5 +1,6 @@
 """From the provider's long price feed to daily prices, and closes for every trading day."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from daymark.functions.decimals import AMOUNT, SHARES, fixed_point, representable
 from daymark.operators.days import Days
-from daymark.operators.labels import greatest_labels
 
 PRICE_KEY = ("ticker", "trade_date")
 
@@ -24,18 +24,35 @@ ADJUSTED_SUFFIX = "_adjusted"
 CLOSE_VARIABLE = PRICE_VARIABLES["close_price"]
 MEASURES = (*PRICE_VARIABLES, "volume")
 
+_MEASURE_VARIABLES = {**PRICE_VARIABLES, "volume": VOLUME_VARIABLE}
+_DESCRIPTIONS = ("asset_class", "primary_exchange_name")
+
 
 def feed_since(price_feed: DataFrame, start: date) -> DataFrame:
     return price_feed.where(F.col("date") >= start).withColumnRenamed("date", "trade_date")
 
 
-def greatest_value(variable: str) -> Column:
-    """Aggregate: the greatest usable value that the feed gives for a variable, as an AMOUNT.
+def greatest_values(feed: DataFrame, **variables: str) -> DataFrame:
+    """Per ticker and day, a column for each variable with its greatest usable value.
 
-    Rounding keeps order, so the doubles are compared and only the winner is converted.
+    Rounding keeps order, so the doubles are compared and only the winners are converted.
     """
-    value = F.when(F.col("variable") == variable, representable(F.col("value"), AMOUNT))
-    return F.max(value).cast(AMOUNT)
+    return _as_amounts(feed.groupBy(*PRICE_KEY).agg(*_greatest_doubles(variables)), variables)
+
+
+def _greatest_doubles(variables: dict[str, str]) -> list[Column]:
+    usable = representable(F.col("value"), AMOUNT)
+    return [
+        F.max(F.when(F.col("variable") == variable, usable)).alias(name)
+        for name, variable in variables.items()
+    ]
+
+
+def _as_amounts(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    amounts = {name: fixed_point(F.col(name), AMOUNT) for name in names}
+    if "volume" in amounts:
+        amounts["volume"] = amounts["volume"].cast(SHARES)
+    return rows.withColumns(amounts)
 
 
 def staged_prices(price_feed: DataFrame, start: date) -> DataFrame:
@@ -48,20 +65,23 @@ def prices_daily(price_feed: DataFrame, start: date) -> DataFrame:
 
     Rows without a close stay, so that the monitor can count them. Adjusted prices are left out:
     a split rewrites their whole history, which no lookback can follow.
+
+    Spark sorts its input to take the maximum of a text. So the rows that share their descriptions,
+    normally all of a ticker's day, are first combined in a hash table. A stream can do only one
+    aggregation, and sorts each batch.
     """
     feed = feed_since(price_feed, start)
-    descriptions = greatest_labels(feed, ["asset_class", "primary_exchange_name"])
-    return feed.groupBy(*PRICE_KEY).agg(*descriptions, *_measures())
+    descriptions = [F.max(name).alias(name) for name in _DESCRIPTIONS]
+    measures = _greatest_doubles(_MEASURE_VARIABLES)
+    if not feed.isStreaming:
+        feed = feed.groupBy(*PRICE_KEY, *_DESCRIPTIONS).agg(*measures)
+        measures = [F.max(name).alias(name) for name in MEASURES]
+    return _as_amounts(feed.groupBy(*PRICE_KEY).agg(*descriptions, *measures), MEASURES)
 
 
 def daily_measures(price_feed: DataFrame, start: date) -> DataFrame:
-    """`prices_daily` without the descriptive columns, which need a look at the feed first."""
-    return feed_since(price_feed, start).groupBy(*PRICE_KEY).agg(*_measures())
-
-
-def _measures() -> list[Column]:
-    prices = [greatest_value(variable).alias(name) for name, variable in PRICE_VARIABLES.items()]
-    return [*prices, greatest_value(VOLUME_VARIABLE).cast(SHARES).alias("volume")]
+    """`prices_daily` without the descriptive columns, which cost a second aggregation."""
+    return greatest_values(feed_since(price_feed, start), **_MEASURE_VARIABLES)
 
 
 def closes(daily: DataFrame) -> DataFrame:
@@ -73,8 +93,7 @@ def closes_from_feed(price_feed: DataFrame, start: date) -> DataFrame:
     """The same rows as `closes`, with the other variables already dropped by the scan."""
     is_close = F.col("variable") == CLOSE_VARIABLE
     usable = price_feed.where(is_close & representable(F.col("value"), AMOUNT).isNotNull())
-    close = greatest_value(CLOSE_VARIABLE).alias("close_price")
-    return feed_since(usable, start).groupBy(*PRICE_KEY).agg(close)
+    return greatest_values(feed_since(usable, start), close_price=CLOSE_VARIABLE)
 
 
 def carried_closes(daily_closes: DataFrame, days: Days) -> DataFrame:

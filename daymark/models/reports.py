@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.decimals import AMOUNT, CENTS, divide
-from daymark.models.positions import open_positions
+from daymark.functions.decimals import CENTS, divide
 from daymark.operators.days import in_day_order
+from daymark.operators.frames import join_spread
 
 _BOOK_DAY = ["book", "position_date"]
 _SHARE_PLACES = 4
@@ -30,9 +30,9 @@ def finance_book_pnl(pnl: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
-def book_values(pnl: DataFrame) -> DataFrame:
+def book_values(open_values: DataFrame) -> DataFrame:
     """The total value of each book's open positions on each day."""
-    return open_positions(pnl).groupBy(_BOOK_DAY).agg(F.sum("market_value").alias("book_value"))
+    return open_values.groupBy(_BOOK_DAY).agg(F.sum("market_value").alias("book_value"))
 
 
 def with_share_of_book(rows: DataFrame, totals: DataFrame) -> DataFrame:
@@ -43,29 +43,26 @@ def with_share_of_book(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """
     value, book_value = F.col("market_value"), F.col("book_value")
     share = F.when(value.isNotNull() & (book_value == 0), 0).otherwise(
-        divide(value, book_value, AMOUNT, _SHARE_PLACES)
+        divide(value, book_value, _SHARE_PLACES)
     )
     return rows.join(totals, _BOOK_DAY, "left").withColumn("share_of_book", share)
 
 
-def risk_exposure(pnl: DataFrame, totals: DataFrame, securities: DataFrame) -> DataFrame:
+def risk_exposure(open_values: DataFrame, totals: DataFrame, securities: DataFrame) -> DataFrame:
     """Each open position's value, its share of the book and the age of its price."""
     asset_classes = securities.select(F.col("ticker").alias("instrument"), "asset_class")
-    return (
-        with_share_of_book(open_positions(pnl), totals)
-        .join(asset_classes, "instrument", "left")
-        .select(
-            "book",
-            "trader",
-            "instrument",
-            "asset_class",
-            "currency",
-            "position_date",
-            "shares_held",
-            F.col("market_value").cast(CENTS),
-            "share_of_book",
-            "price_age_days",
-        )
+    shares = with_share_of_book(open_values, totals)
+    return join_spread(shares, asset_classes, "instrument", over="position_date").select(
+        "book",
+        "trader",
+        "instrument",
+        "asset_class",
+        "currency",
+        "position_date",
+        "shares_held",
+        F.col("market_value").cast(CENTS),
+        "share_of_book",
+        "price_age_days",
     )
 
 

@@ -57,11 +57,11 @@ def first_arrivals(typed: DataFrame) -> DataFrame:
     return _first_per(typed, VERSION_KEY, ARRIVAL_ORDER)
 
 
-def trade_versions(typed: DataFrame) -> DataFrame:
+def trade_versions(typed: DataFrame, **further: Column) -> DataFrame:
     """One row per trade version, from its first arrival, with the number of times it was loaded.
 
     This is an aggregate and not a window, so replays collapse before the shuffle however many
-    there are, and it works on a stream as well.
+    there are, and it works on a stream as well. `further` aggregates become columns too.
     """
     values = F.struct(*(column for column in typed.columns if column not in VERSION_KEY))
     return (
@@ -69,8 +69,9 @@ def trade_versions(typed: DataFrame) -> DataFrame:
         .agg(
             F.min_by(values, F.struct(*ARRIVAL_ORDER)).alias("first_arrival"),
             F.count("*").alias("times_loaded"),
+            *(aggregate.alias(name) for name, aggregate in further.items()),
         )
-        .select(*VERSION_KEY, "first_arrival.*", "times_loaded")
+        .select(*VERSION_KEY, "first_arrival.*", "times_loaded", *further)
     )
 
 
@@ -109,10 +110,14 @@ def live_trade_columns() -> list[Column | str]:
     ]
 
 
-def trades_current(versions: DataFrame) -> DataFrame:
-    """The live trades: amendments applied, cancelled trades removed.
+def deciding_rows(versions: DataFrame) -> DataFrame:
+    """The row that decides each trade, a cancellation included.
 
     `versions` may still hold replays, so passing the typed rows saves a shuffle.
     """
-    deciding = _first_per(versions, ["trade_id"], precedence())
-    return deciding.where(is_live()).select(*live_trade_columns())
+    return _first_per(versions, ["trade_id"], precedence())
+
+
+def trades_current(versions: DataFrame) -> DataFrame:
+    """The live trades: amendments applied, cancelled trades removed."""
+    return deciding_rows(versions).where(is_live()).select(*live_trade_columns())

@@ -65,6 +65,9 @@ class Days:
         """The days whose row in `numbered` meets the condition."""
         return Days(self.numbered.where(condition).select("day"), self.start)
 
+    def shared_with(self, other: Days) -> Days:
+        return Days(self.dates.join(broadcast_daily(other.numbered), "day", "semi"), self.start)
+
     def only_last(self) -> Days:
         return self.where(F.col("day_number") == F.col("day_count") - 1)
 

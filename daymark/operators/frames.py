@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from daymark.sources.storage import materialize
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `left.join(right, keys, how)`, except that null keys match each other."""
@@ -22,6 +24,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*right_keys.values())
 
 
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, key: str, over: str, copies: int = 32
+) -> DataFrame:
+    """A left join in which the rows of a hot key are spread by the hash of the column `over`.
+
+    The copies of `lookup` are written first. Spark then knows their true size, and broadcasts them
+    instead of shuffling `rows` if they are small.
+    """
+    salts = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(over), F.lit(copies)))
+    copied = materialize(lookup.withColumn("_salt", salts))
+    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+
+
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`changes`, and the stored rows whose key they don't hold."""
     return join_null_safe(stored, changes.select(*keys), keys, "anti").unionByName(changes)

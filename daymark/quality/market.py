@@ -8,7 +8,6 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from daymark.functions.decimals import ratio
 from daymark.models.prices import (
@@ -16,7 +15,7 @@ from daymark.models.prices import (
     CLOSE_VARIABLE,
     PRICE_KEY,
     feed_since,
-    greatest_value,
+    greatest_values,
 )
 from daymark.operators.days import Days, broadcast_daily
 
@@ -59,14 +58,10 @@ def price_jumps(filled: DataFrame) -> DataFrame:
 def adjustment_events(price_feed: DataFrame, start: date) -> DataFrame:
     """Days on which the provider's adjustment factor jumps, which tells a split from a crash."""
     day_by_day = Window.partitionBy("ticker").orderBy("trade_date")
+    variables = {"close_price": CLOSE_VARIABLE, "adjusted": CLOSE_VARIABLE + ADJUSTED_SUFFIX}
+    feed = feed_since(price_feed, start).where(F.col("variable").isin(*variables.values()))
     paired = (
-        feed_since(price_feed, start)
-        .where(F.col("variable").isin(CLOSE_VARIABLE, CLOSE_VARIABLE + ADJUSTED_SUFFIX))
-        .groupBy(*PRICE_KEY)
-        .agg(
-            greatest_value(CLOSE_VARIABLE).alias("close_price"),
-            greatest_value(CLOSE_VARIABLE + ADJUSTED_SUFFIX).alias("adjusted"),
-        )
+        greatest_values(feed, **variables)
         .where(F.col("ticker").isNotNull() & (F.col("close_price") > 0) & (F.col("adjusted") > 0))
         .withColumns(
             {
@@ -76,16 +71,10 @@ def adjustment_events(price_feed: DataFrame, start: date) -> DataFrame:
             }
         )
     )
-
-    def factors(dtype: DecimalType | str) -> tuple[Column, Column]:
-        """Both days' factors, each multiplied by both closes to be rid of the division."""
-        return (
-            F.col("adjusted").try_cast(dtype) * F.col("previous_close").try_cast(dtype),
-            F.col("previous_adjusted").try_cast(dtype) * F.col("close_price").try_cast(dtype),
-        )
-
-    exact, approximate = factors(DecimalType(17, 6)), factors("double")
-    return paired.where(F.coalesce(_moved_too_far(*exact), _moved_too_far(*approximate))).select(
+    # Both days' factors, each multiplied by both closes to be rid of the division.
+    factors = ("adjusted", "previous_close"), ("previous_adjusted", "close_price")
+    approximate = [F.col(one).cast("double") * F.col(other).cast("double") for one, other in factors]
+    return paired.where(_moved_too_far(*_comparable_products(*factors))).select(
         *PRICE_KEY,
         "previous_date",
         "close_price",
@@ -94,6 +83,22 @@ def adjustment_events(price_feed: DataFrame, start: date) -> DataFrame:
     )
 
 
+def _comparable_products(*pairs: tuple[str, str]) -> list[Column]:
+    """Two products of positive prices as whole numbers whose ratio is the same, if within tenfold.
+
+    A price comes from a double, so however large it is, it has at most 17 significant digits. Those
+    are multiplied, and the places of the decimal points are settled separately.
+    """
+    products, lengths = [], []
+    for pair in pairs:
+        digits = [F.regexp_replace(F.col(name).cast("string"), r"^[0.]+|\.", "") for name in pair]
+        one, other = (F.rpad(own, 17, "0").cast("decimal(17,0)") for own in digits)
+        products.append(one * other)
+        lengths.append(F.length(digits[0]) + F.length(digits[1]))
+    zeros = [F.least(length - F.least(*lengths), F.lit(3)) for length in lengths]
+    return [product * F.pow(10, own).cast("int") for product, own in zip(products, zeros)]
+
+
 def price_gaps(closes: DataFrame, trading_days: Days) -> DataFrame:
     """Halts, delistings and feed gaps: the runs of trading days without a close for a ticker.
 

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.models.graph import Inputs, Models
+from daymark.models.reports import with_share_of_book
 from daymark.plans.build import build, record_checks
 from daymark.plans.queries import prices_incremental_merge
 from daymark.quality import (
@@ -116,7 +117,9 @@ def finance_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def risk_share_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether the shares of each book's open positions add up to one."""
-    return reconciliations.risk_share_totals(Models.of(spark, inputs).risk_exposure)
+    models = Models.of(spark, inputs)
+    shares = with_share_of_book(models.open_values, models.book_values)
+    return reconciliations.risk_share_totals(shares)
 
 
 def short_position_spells(spark: SparkSession, inputs: Inputs) -> DataFrame:

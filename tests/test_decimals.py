@@ -2,13 +2,23 @@
 
 import math
 import random
+from collections import Counter
 from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from daymark.functions.decimals import AMOUNT, RATE, convert, divide, fixed_point, times_shares
+from daymark.functions.decimals import (
+    AMOUNT,
+    at_rate,
+    convert,
+    divide,
+    fixed_point,
+    sum_in_cents,
+    times_shares,
+)
+from daymark.models.positions import valued
 from daymark.operators.frames import small_frame
 
 A, B = "a", "b"
@@ -27,7 +37,7 @@ def random_pairs(*shapes: tuple[int, int]) -> list[tuple[Decimal, ...]]:
         limit = 10 ** chance.randint(1, digits) - 1
         return Decimal(f"{chance.randint(-limit, limit) or 1}e-{scale}")
 
-    return [tuple(number(*shape) for shape in shapes) for _ in range(2000)]
+    return [tuple(number(*shape) for shape in shapes) for _ in range(6000)]
 
 
 def results(spark, pairs, scales, expression):
@@ -36,31 +46,79 @@ def results(spark, pairs, scales, expression):
     return [tuple(map(Fraction, row)) for row in rows.collect()]
 
 
-@pytest.mark.parametrize("places, amount_digits", [(4, 30), (12, 20), (16, 20)])
-def test_conversion_rounds_once(spark, places, amount_digits):
+def fits(value: Fraction, places: int = 6) -> bool:
+    return abs(rounded(value, places)) < 10 ** (38 - places)
+
+
+def test_conversion_rounds_once_at_every_size_that_fits(spark):
     near_ties = [("1", "0.0000499999"), ("1", "0.00005"), ("-0.000005", "0.0000001")]
-    pairs = random_pairs((amount_digits, 6), (14, 10)) + [tuple(map(Decimal, p)) for p in near_ties]
-    for amount, rate, got in results(spark, pairs, (6, 10), lambda a, b: convert(a, b, places)):
-        assert got == rounded(amount * rate, places)
+    pairs = random_pairs((38, 6), (38, 10)) + [tuple(map(Decimal, pair)) for pair in near_ties]
+    pairs = [(a, b) for a, b in pairs if fits(Fraction(a) * Fraction(b), 4)]
+    for amount, rate, got in results(spark, pairs, (6, 10), lambda a, b: convert(a, b, 4)):
+        assert got == rounded(amount * rate, 4)
 
 
-@pytest.mark.parametrize("divisor_type, places", [(RATE, 2), (AMOUNT, 4)])
-def test_division_rounds_once(spark, divisor_type, places):
+@pytest.mark.parametrize("scale, places", [(10, 2), (6, 4)])
+def test_division_rounds_once_at_every_size_that_fits(spark, scale, places):
     near_ties = [("0.499999", "10000"), ("0.5", "10000"), ("-0.5", "100"), ("0.499999", "100")]
-    pairs = random_pairs((24, 6), (20, divisor_type.scale))
-    pairs += [tuple(map(Decimal, pair)) for pair in near_ties]
-    quotients = results(
-        spark, pairs, (6, divisor_type.scale), lambda a, b: divide(a, b, divisor_type, places)
+    pairs = random_pairs((38, 6), (38, scale)) + [tuple(map(Decimal, pair)) for pair in near_ties]
+    pairs = [(a, b) for a, b in pairs if fits(Fraction(a) / Fraction(b), places)]
+    for amount, by, got in results(spark, pairs, (6, scale), lambda a, b: divide(a, b, places)):
+        assert got == rounded(amount / by, places)
+
+
+HOLDINGS = """shares_held decimal(38,0), close_price_usd decimal(38,6), usd_fx_rate decimal(38,10),
+    cumulative_cash decimal(38,6)"""
+
+
+def test_holdings_are_valued_exactly_at_every_size_that_fits(spark):
+    def exact(row) -> list[Fraction]:
+        shares, close, rate, cash = map(Fraction, row)
+        price = rounded(close * rate, 12)
+        return [price, shares * price, shares * price + cash]
+
+    # In the first, cash turns the sign of a tie, and so the direction in which it is rounded.
+    special = [("1", "0.000001", "0.5", "-1"), ("0", "9e31", "1", "0"), ("9e37", "1e-6", "1", "0")]
+    rows = random_pairs((38, 0), (38, 6), (38, 10), (38, 6))
+    rows = [row for row in rows if all(map(fits, exact(row)))]
+    rows += [tuple(map(Decimal, row)) for row in special]
+    for row in valued(small_frame(spark, rows, HOLDINGS)).collect():
+        assert list(map(Fraction, row[4:])) == [rounded(value, 6) for value in exact(row[:4])]
+
+
+def test_a_value_that_does_not_fit_raises(spark):
+    rows = small_frame(spark, [tuple(map(Decimal, ["1e18", "1e14", "1", "0"]))], HOLDINGS)
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        valued(rows).collect()
+
+
+def test_products_are_summed_exactly_and_rounded_once(spark):
+    rows = [(n % 300, *row) for n, row in enumerate(random_pairs((16, 0), (15, 6), (15, 10)))]
+    near_ties = ["0.0049999999", "0.005", "-0.0049999999", "-0.005"]
+    rows += [(-n, Decimal(1), Decimal(1), Decimal(rate)) for n, rate in enumerate(near_ties, 1)]
+    expected = Counter()
+    for group, *factors in rows:
+        expected[group] += math.prod(map(Fraction, factors))
+    sums = (
+        small_frame(spark, rows, "key int, shares decimal(38,0), a decimal(38,6), b decimal(38,10)")
+        .withColumn("each", at_rate(F.col(A), F.col(B)))
+        .withColumn("value", times_shares(F.col("shares"), F.col("each")))
+        .groupBy("key")
+        .agg(sum_in_cents(F.col("value")))
     )
-    for amount, divisor, got in quotients:
-        assert got == rounded(amount / divisor, places)
-
-
-@pytest.mark.parametrize("share_digits, value_digits", [(20, 16), (4, 32)])
-def test_shares_times_a_value_lose_no_digit(spark, share_digits, value_digits):
-    pairs = random_pairs((share_digits, 0), (value_digits, 12))
-    for shares, value, got in results(spark, pairs, (0, 12), lambda a, b: times_shares(a, b, 12)):
-        assert got == shares * value
+    assert {key: Fraction(total) for key, total in sums.collect()} == {
+        key: rounded(total, 2) for key, total in expected.items()
+    }
+
+
+def test_large_doubles_convert_as_python_prints_them(spark):
+    chance = random.Random(2)
+    doubles = [2e23, -2e23, 1e23, 2.82879384806159e17, math.nextafter(1e32, 0)]
+    doubles += [sign * 2.0**power for power in range(50, 107) for sign in (1, -1)]
+    doubles += [float(f"{10 ** chance.uniform(11, 31):.{n % 18}e}") for n in range(3000)]
+    rows = small_frame(spark, [(value,) for value in doubles], "a double")
+    converted = [row[0] for row in rows.select(fixed_point(F.col(A), AMOUNT)).collect()]
+    assert converted == [Decimal(repr(value)) for value in doubles]
 
 
 def test_doubles_convert_by_their_shortest_form(spark):

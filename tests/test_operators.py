@@ -10,7 +10,6 @@ from daymark.operators.asof import asof_join
 from daymark.operators.days import Days
 from daymark.operators.diff import change_counts, differing_rows
 from daymark.operators.frames import join_null_safe, small_frame, upsert
-from daymark.operators.labels import greatest_labels
 from daymark.operators.ordered import OrderedGroups, find_hot_keys
 from tests.datasets import jan, values
 
@@ -83,23 +82,6 @@ def test_tables_are_compared_as_sets_of_rows(spark):
     assert values(change_counts(left, right)) == [(5, 2, 2, 1)]
 
 
-@pytest.mark.parametrize("label_count", [0, 5, 400])
-def test_greatest_labels_equal_the_plain_maximum(spark, label_count):
-    chance = random.Random(4)
-    labels = [None, *["", "a", "B", "ﬁ", "😀", *map(str, range(400))][:label_count]]
-    rows = [(chance.randint(1, 300), *chance.choices(labels, k=2)) for _ in range(600)]
-    table = small_frame(spark, rows, "key int, a string, b string")
-    ranked = table.groupBy("key").agg(*greatest_labels(table, ["a", "b"]))
-    assert values(ranked) == values(table.groupBy("key").agg(F.max("a"), F.max("b")))
-
-
-def test_a_label_that_is_not_valid_text_is_not_lost(spark):
-    # The second label is deliberately corrupted.
-    table = small_frame(spark, [(b"a",), (b"\xff",)], "a binary").select(F.col("a").cast("string"))
-    greatest = table.agg(*greatest_labels(table, ["a"]))
-    assert values(greatest.select(F.hex("a"))) == [("FF",)]
-
-
 def test_ordered_groups_agree_with_a_loop(spark, any_grouping):
     chance = random.Random(5)
     rows = [

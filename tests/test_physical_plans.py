@@ -42,10 +42,27 @@ def test_live_trades_take_one_shuffle_that_a_hot_trade_cannot_swell(models, plan
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_the_pivot_takes_one_shuffle_and_no_sort(models, plan_of):
+def test_the_pivot_reads_the_feed_once_and_sorts_only_combined_rows(spark, models, plan_of):
+    spark.sparkContext.setJobGroup("planning", "building the pivot must start no job")
     plan = plan_of(models.prices_daily)
-    assert shuffle_keys(plan) == ["ticker, trade_date"]
-    assert "Sort" not in plan and "GreaterThanOrEqual(date,2025-01-01)" in plan
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
+    assert plan.count("FileScan") == 1 and "GreaterThanOrEqual(date,2025-01-01)" in plan
+    assert "Sort" not in plan[plan.index("HashAggregate") :]
+    assert shuffle_keys(plan_of(models.daily_measures)) == ["ticker, trade_date"]
+
+
+@pytest.mark.parametrize("name", ["pnl_attribution", "restatement_pnl_impact"])
+def test_positions_are_unfolded_once_and_meet_no_window_after(spark, sample_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    (unfolding,) = re.finditer(r"Generate explode.*book#.*shares_held", plan)
+    assert "Window" not in plan[: unfolding.start()] and plan.count("raw_trades.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["risk_exposure", "risk_share_totals", "top_exposures"])
+def test_risk_queries_value_the_positions_once(spark, models, plan_of, name):
+    assert plan_of(models.position_pnl).count("raw_trades.parquet") == 1
+    plan = plan_of(QUERIES[name](spark, models))
+    assert "raw_trades" not in plan and "instrument" not in shuffle_keys(plan)
 
 
 def test_positions_are_shuffled_only_before_they_are_carried_over_the_days(models, plan_of):
@@ -69,7 +86,7 @@ def test_the_finance_report_reads_only_what_it_needs(models, plan_of):
 
 def test_converting_trades_does_not_shuffle_them_by_currency(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["trade_cash_in_usd"](spark, sample_dir))
-    assert "SortMergeJoin" not in plan
+    assert "SortMergeJoin" not in plan and plan.count("raw_trades.parquet") == 1
 
 
 def test_top_exposures_are_cut_down_before_their_shuffle(spark, sample_dir, plan_of):
