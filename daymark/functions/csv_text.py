@@ -28,6 +28,10 @@ def count_lines(text: Column) -> Column:
     return F.regexp_count(text, F.lit(rf"(?!\z)[^\r\n]*+{_LINE_END}?"))
 
 
+def count_line_ends(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(_LINE_END))
+
+
 def ends_inside_quotes(text: Column) -> Column:
     return text.rlike(rf'\A(?:{_FIELD}[,\r\n])*+"{_INSIDE_QUOTES}\z')
 

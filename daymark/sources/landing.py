@@ -1,30 +1,36 @@
-"""The folder in which trade files land, read as pieces of text that hold whole records.
-
-A piece has `file_name`, `modified_at`, `text`, and the file's `records_before` and `lines_before`
-it. A file of ordinary size is one piece. A large one is read by many tasks, which is not trivial
-for CSV: a task that starts in the middle cannot know whether it is inside a quoted field.
+"""The folder in which trade files land, read as pieces of text of a bounded size.
+
+A file of ordinary size is one piece. A large one is read by many tasks, which is not trivial for
+CSV: a task that starts in the middle cannot know whether it is inside a quoted field. A piece has
+- `file_name`, `modified_at`, `text`, and its number in the file as `piece`;
+- `records_before` and `lines_before`: how many have ended before it;
+- `continues` if it begins within a record, and `in_quotes` if even within a quoted field;
+- `is_cut` if its last record goes on in the next piece.
 """
 
 from __future__ import annotations
 
 import copy
-from collections.abc import Collection
-from functools import cache, partial
+import re
+from collections.abc import Collection, Iterable
 from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.csv_text import count_lines, count_records, ends_inside_quotes
+from daymark.functions.csv_text import count_line_ends, count_records, ends_inside_quotes
 from daymark.functions.decimals import or_zero
 from daymark.functions.times import utc_clock
-from daymark.operators.frames import small_frame
-from daymark.sources.storage import materialize
+from daymark.operators.frames import small_frame, union_all
+from daymark.sources.storage import Scratch
 
 TRADE_FILE_PATTERN = "trades_*.csv"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_GLOB_CHARACTER = re.compile(r"[{}\[\]*?\\]")
+# The text reader passes over any longer line without holding it in memory.
+_LINE_LIMIT = "mapreduce.input.linerecordreader.line.maxlength"
 
 
 def file_name() -> Column:
@@ -38,16 +44,18 @@ def whole_file_pieces(files: DataFrame) -> DataFrame:
         "file_name",
         "modified_at",
         F.col("content").cast("string").alias("text"),
-        F.lit(0).cast("bigint").alias("records_before"),
-        F.lit(0).cast("bigint").alias("lines_before"),
+        F.lit(1).alias("piece"),
+        *(F.lit(0).cast("bigint").alias(name) for name in ("records_before", "lines_before")),
+        *(F.lit(False).alias(name) for name in ("continues", "in_quotes", "is_cut")),
     )
 
 
 class LandingFolder:
     """The trade files that are in `path` now; files that land later are left for the next run.
 
-    Files above `whole_file_bytes` are cut every `piece_lines` lines. That number is prime so that
-    the cuts cannot keep falling inside records that all span the same number of lines.
+    Files above `whole_file_bytes` are cut after every `piece_lines` line feeds. One that goes on
+    for more than `longest_line` bytes without any is cut at carriage returns instead, or failing
+    that at commas. The pieces lie in scratch space until `release` is called.
     """
 
     def __init__(
@@ -55,27 +63,29 @@ class LandingFolder:
         spark: SparkSession,
         path: str,
         whole_file_bytes: int = 16 * 2**20,
-        piece_lines: int = 10_007,
+        piece_lines: int = 10_000,
+        longest_line: int = 2**20,
     ):
         self.spark = spark
-        files = spark.read.load(str(path), "binaryFile", pathGlobFilter=TRADE_FILE_PATTERN)
+        self._files = spark.read.load(str(path), "binaryFile", pathGlobFilter=TRADE_FILE_PATTERN)
         # The listing, unlike any scan, includes empty files.
-        self.names = sorted(unquote(basename(uri)) for uri in files.inputFiles())
-        self._files = files
+        self._paths = {basename(file): file for file in map(unquote, self._files.inputFiles())}
+        self.names = sorted(self._paths)
         self._is_large = F.col("_metadata.file_size") > whole_file_bytes
+        self._piece_lines, self._longest_line = piece_lines, longest_line
         # Shared with narrowed copies, so that the load reuses the pieces cut for the check.
-        self._cut_large_files = cache(partial(_cut_large_files, spark, str(path), piece_lines))
+        self._scratch, self._pieces_of = Scratch(spark), {}
 
     def only(self, names: Collection[str]) -> LandingFolder:
         """The same listing narrowed to some files. The others won't be opened."""
         narrowed = copy.copy(self)
         narrowed.names = sorted(set(self.names).intersection(names))
         if narrowed.names != self.names:
-            narrowed._files = self._files.where(file_name().isin(narrowed.names))
+            narrowed._files = self.spark.read.load(self._patterns(narrowed.names), "binaryFile")
         return narrowed
 
     def listing(self) -> DataFrame:
-        return small_frame(self.spark, ((name,) for name in self.names), "file_name string")
+        return self._named(self.names)
 
     def empty_files(self) -> DataFrame:
         scanned = self._files.select(file_name().alias("file_name"))
@@ -87,7 +97,36 @@ class LandingFolder:
         large = self._files.where(self._is_large).select(file_name()).collect()
         if not large:
             return whole
-        return whole.unionByName(self._cut_large_files(frozenset(name for (name,) in large)))
+        names = frozenset(name for (name,) in large)
+        if names not in self._pieces_of:
+            chunks = self._chunks(names)
+            self._pieces_of[names] = _as_pieces(chunks, self._scratch.materialize(_places(chunks)))
+        return whole.unionByName(self._pieces_of[names])
+
+    def release(self) -> None:
+        """Remove the stored pieces. Frames from `pieces` must not be used afterwards."""
+        self._pieces_of.clear()
+        self._scratch.release()
+
+    def _named(self, names: Iterable[str]) -> DataFrame:
+        return small_frame(self.spark, ((name,) for name in names), "file_name string")
+
+    def _patterns(self, names: Iterable[str]) -> list[str]:
+        return [_GLOB_CHARACTER.sub(r"\\\g<0>", self._paths[name]) for name in sorted(names)]
+
+    def _chunks(self, names: frozenset[str]) -> DataFrame:
+        """Each file's chunks by the first separator with which none of its bytes is passed over."""
+        found, limited = [], {_LINE_LIMIT: self._longest_line}
+        for separator, options in (("\n", limited), ("\r", limited), (",", {})):
+            lines = self.spark.read.options(**options).text(self._patterns(names), lineSep=separator)
+            chunks = self._scratch.materialize(_in_runs(lines, separator, self._piece_lines))
+            unread = chunks.groupBy("file_name").agg(F.max("file_size") - F.sum("bytes")).collect()
+            complete = {name for name, count in unread if count <= len(_BYTE_ORDER_MARK.encode())}
+            found.append(chunks.join(self._named(complete), "file_name", "semi"))
+            names -= complete
+            if not names:
+                break
+        return union_all(found)
 
 
 def _origin() -> list[Column]:
@@ -95,30 +134,21 @@ def _origin() -> list[Column]:
     return [file_name().alias("file_name"), modified_at.alias("modified_at")]
 
 
-def _cut_large_files(
-    spark: SparkSession, folder: str, piece_lines: int, names: frozenset[str]
-) -> DataFrame:
-    lines = (
-        spark.read.text(folder, lineSep="\n", pathGlobFilter=TRADE_FILE_PATTERN)
-        .where(file_name().isin(*names))
-        .select(*_origin(), "_metadata.file_size", "_metadata.file_block_start", "value")
-    )
-    return _join_at_record_ends(_chunks(lines, piece_lines))
-
-
-def _chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Runs of consecutive lines, as one `text` each; `chunk` orders them within a file."""
-    chunk = F.struct("file_block_start", F.expr(f"line div {chunk_lines}").alias("number"))
+def _in_runs(lines: DataFrame, separator: str, run_lines: int) -> DataFrame:
+    """Chunks: runs of consecutive lines as one `text` each. `chunk` orders them within a file."""
+    chunk = F.struct("file_block_start", F.expr(f"line div {run_lines}").alias("number"))
     in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-    return materialize(
-        lines.withColumn("line", F.monotonically_increasing_id())
+    return (
+        lines.select(*_origin(), "_metadata.file_size", "_metadata.file_block_start", "value")
+        .withColumn("line", F.monotonically_increasing_id())
         .groupBy("file_name", "modified_at", "file_size", chunk.alias("chunk"))
-        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
+        .agg(F.concat(F.array_join(in_order, separator), F.lit(separator)).alias("text"))
+        .withColumn("bytes", F.octet_length("text"))
     )
 
 
-def _place_chunks(chunks: DataFrame) -> DataFrame:
-    """Where each chunk stands in its file, and the `piece` that it belongs to.
+def _places(chunks: DataFrame) -> DataFrame:
+    """Where each chunk stands in its file.
 
     Each chunk is measured twice, as if it began outside and inside quotes. Going through those
     few figures in order then settles which reading is the right one, without touching the text.
@@ -129,10 +159,12 @@ def _place_chunks(chunks: DataFrame) -> DataFrame:
         "file_name",
         "file_size",
         "chunk",
-        F.octet_length(text).alias("bytes"),
-        count_lines(text).alias("lines"),
+        "bytes",
+        text.startswith("\n").alias("starts_with_line_feed"),
+        F.right(text, F.lit(1)).alias("separator"),
+        count_line_ends(text).alias("lines"),
         count_records(text).alias("records_if_outside"),
-        (count_records(as_if_quoted) - 1).alias("records_if_inside"),
+        count_records(as_if_quoted).alias("records_if_inside"),
         ends_inside_quotes(text).alias("opens"),
         ends_inside_quotes(as_if_quoted).alias("stays_open"),
     )
@@ -143,42 +175,47 @@ def _place_chunks(chunks: DataFrame) -> DataFrame:
     # A chunk ends the same way in both readings, or keeps the state, or flips it.
     opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips_before")
     settled = F.when(opens == stays_open, opens.cast("int") - flips)
-    starts_inside = (or_zero(F.last(settled, True).over(before)) + flips).bitwiseAND(1) == 1
+    in_quotes = (or_zero(F.last(settled, True).over(before)) + flips).bitwiseAND(1) == 1
 
-    inside = F.col("starts_inside")
-    records = F.when(inside, F.col("records_if_inside")).otherwise(F.col("records_if_outside"))
-    # The line reader drops a byte-order mark (3 bytes), and _chunks ends even the last line.
+    cut_at = F.lag("separator", default="\n").over(in_order)
+    splits_line_end = (cut_at == "\r") & F.col("starts_with_line_feed")
+    continues = F.col("in_quotes") | F.col("splits_line_end") | (cut_at == ",")
+    records = F.when(F.col("in_quotes"), F.col("records_if_inside")).otherwise(
+        F.col("records_if_outside")
+    )
+
+    def ended_before(counted: Column | str, counted_twice: str) -> Column:
+        return or_zero(F.sum(counted).over(before)) - F.count_if(counted_twice).over(in_order)
+
+    # The line reader drops a byte-order mark (3 bytes), and even the last line got a separator.
     unread_bytes = F.col("file_size") - F.sum("bytes").over(whole_file)
     return (
         measured.withColumn("flips_before", F.count_if(opens & ~stays_open).over(before))
-        .withColumn("starts_inside", starts_inside)
+        .withColumns({"in_quotes": in_quotes, "splits_line_end": splits_line_end})
+        .withColumn("continues", continues)
         .select(
             "file_name",
             "chunk",
-            F.count_if(~inside).over(in_order).alias("piece"),
-            or_zero(F.sum(records).over(before)).alias("records_before"),
-            or_zero(F.sum("lines").over(before)).alias("lines_before"),
+            F.row_number().over(in_order).alias("piece"),
+            ended_before(records, "continues").alias("records_before"),
+            ended_before("lines", "splits_line_end").alias("lines_before"),
+            "continues",
+            "in_quotes",
+            F.lead("continues", default=False).over(in_order).alias("is_cut"),
             (F.lag("chunk").over(in_order).isNull() & (unread_bytes >= 2)).alias("lost_mark"),
             (F.lead("chunk").over(in_order).isNull() & unread_bytes.isin(-1, 2)).alias("extra_end"),
         )
     )
 
 
-def _join_at_record_ends(chunks: DataFrame) -> DataFrame:
-    """Pieces: a chunk that begins inside quotes is put back together with the one before it."""
+def _as_pieces(chunks: DataFrame, places: DataFrame) -> DataFrame:
     text = F.col("text")
     as_in_file = F.concat(
         F.when(F.col("lost_mark"), _BYTE_ORDER_MARK).otherwise(""),
         F.when(F.col("extra_end"), F.left(text, F.length(text) - 1)).otherwise(text),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("chunk", as_in_file.alias("text"))))["text"]
     return (
-        chunks.join(materialize(_place_chunks(chunks)), ["file_name", "chunk"])
-        .groupBy("file_name", "modified_at", "piece")
-        .agg(
-            F.array_join(in_order, "").alias("text"),
-            F.min("records_before").alias("records_before"),
-            F.min("lines_before").alias("lines_before"),
-        )
-        .drop("piece")
+        chunks.join(places, ["file_name", "chunk"])
+        .withColumn("text", as_in_file)
+        .drop("chunk", "file_size", "bytes", "lost_mark", "extra_end")
     )

@@ -69,21 +69,45 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared).new_temporary_folder()
 
 
+class Scratch:
+    """Intermediate tables of one step of a long-running job, which `release` removes again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        self._made.append(scratch_folder(self._spark))
+        path = f"{self._made[-1]}/rows"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        while self._made:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._made.pop())
+            files = folder.getFileSystem(self._spark._jsc.hadoopConfiguration())
+            files.delete(folder, True)
+            files.cancelDeleteOnExit(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, in a table that outlives any executor.
 
     Unlike a cache or a checkpoint, Parquet lets each reader prune columns and tells the optimizer
     the true size, on which it bases its choice between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).materialize(rows)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share rows within one batch of a stream, which may run too long to fill scratch space."""
+    """Share a few rows within one step. Spark computes them again if their executor is lost."""
     try:
         yield rows.persist()
     finally:

@@ -14,14 +14,70 @@ from daymark.sources.inputs import TRADE_COLUMNS
 
 OK = "ok"
 
-_SURROUNDING_WHITE_SPACE = r"(?U)\A[\s\x1c-\x1f]++|[\s\x1c-\x1f]++\z"
+_WHITE_SPACE = r"(?U)[\s\x1c-\x1f]++"
+# With its runs of white space squeezed, no valid header comes near this many characters.
+_LONGEST_HEADER = 1_000
 
 
-def _is_trade_header(record: Column) -> Column:
-    def column_name(field: Column) -> Column:
-        return F.lower(F.regexp_replace(field_value(field), _SURROUNDING_WHITE_SPACE, ""))
+def _records() -> Column:
+    """A piece's records. If it begins inside quotes, the first gets an opening quote to say so."""
+    return split_records(F.concat(F.when(F.col("in_quotes"), '"').otherwise(""), "text"))
 
-    return F.transform(split_fields(record), column_name) == F.lit(list(TRADE_COLUMNS))
+
+def _as_in_file(record: Column, place: Column) -> Column:
+    return F.when(F.col("in_quotes") & (place == 0), F.substr(record, F.lit(2))).otherwise(record)
+
+
+def _joined(parts: str) -> Column:
+    """Aggregate: the parts of a record, from all pieces that hold one."""
+    in_order = F.sort_array(F.collect_list(F.struct("piece", F.col(parts).alias("part"))))
+    return F.array_join(in_order["part"], "")
+
+
+def _is_trade_header(squeezed: Column) -> Column:
+    names = F.transform(split_fields(squeezed), lambda field: F.lower(F.trim(field_value(field))))
+    return names == F.lit(list(TRADE_COLUMNS))
+
+
+def _telling_records(pieces: DataFrame) -> DataFrame:
+    """Figures on the records that decide a verdict: each piece's first, last and first bad one.
+
+    A record that spans pieces is judged by adding up the figures of its parts. Its text is never
+    put together, so a quote that is never closed cannot gather the rest of a file in one task.
+    """
+    records, place, record = F.col("records"), F.col("place"), F.col("record")
+    last = F.size(records) - 1
+    is_bad = F.transform(records, lambda own, at: (at > 0) & ~has_fields(own, len(TRADE_COLUMNS)))
+    first_bad = F.greatest(F.array_position(is_bad, True).cast("int") - 1, F.lit(0))
+    goes_on = F.col("continues") & (place == 0)
+    own_fields = F.size(split_fields(record))
+    number = F.col("records_before") + place
+    lines_through = count_lines(F.array_join(F.slice(records, 1, place + 1), ""))
+    may_be_bad = goes_on | (F.col("fields") != len(TRADE_COLUMNS))
+    squeezed = F.regexp_replace(_as_in_file(record, place), _WHITE_SPACE, " ")
+    return (
+        pieces.where(F.col("text") != "")
+        .withColumns({"records": _records(), "is_text": F.is_valid_utf8("text")})
+        .withColumn("place", F.explode_outer(F.array_distinct(F.array(F.lit(0), first_bad, last))))
+        .withColumn("record", records[place])
+        .withColumn("fields", F.greatest(own_fields - goes_on.cast("int"), F.lit(0)))
+        .select(
+            "file_name",
+            "piece",
+            "is_text",
+            "fields",
+            number.alias("number"),
+            F.when(may_be_bad, F.col("lines_before") + lines_through).alias("line_number"),
+            F.when(number == 0, F.left(squeezed, F.lit(_LONGEST_HEADER))).alias("header"),
+        )
+        .groupBy("file_name", "number")
+        .agg(
+            F.bool_and("is_text").alias("is_text"),
+            F.max("line_number").alias("line_number"),
+            F.sum("fields").cast("int").alias("field_count"),
+            _joined("header").alias("header"),
+        )
+    )
 
 
 def layout_verdicts(listing: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -31,24 +87,16 @@ def layout_verdicts(listing: DataFrame, pieces: DataFrame) -> DataFrame:
     wrong columns unnoticed. For bad_row, `line_number` tells where the first bad record ends and
     `field_count` how many fields it has. `data_records` counts the records after the header.
     """
-    records, first_bad = F.col("records"), F.col("first_bad")
-    well_formed = F.transform(records, lambda record: has_fields(record, len(TRADE_COLUMNS)))
-    lines_through_bad = count_lines(F.array_join(F.slice(records, 1, first_bad), ""))
-    bad_row = F.struct(
-        (F.col("lines_before") + lines_through_bad).alias("line_number"),
-        F.size(split_fields(F.element_at(records, first_bad))).alias("field_count"),
-    )
-    has_header = F.when(F.col("records_before") == 0, _is_trade_header(F.get(records, 0)))
+    is_header = F.col("number") == 0
+    is_bad_row = ~is_header & (F.col("field_count") != len(TRADE_COLUMNS))
     findings = (
-        pieces.where(F.col("text") != "")
-        .withColumn("records", split_records(F.col("text")))
-        .withColumn("first_bad", F.array_position(well_formed, False).cast("int"))
+        _telling_records(pieces)
         .groupBy("file_name")
         .agg(
-            F.bool_and(F.is_valid_utf8("text")).alias("is_text"),
-            F.bool_and(has_header).alias("has_header"),
-            F.min(F.when(first_bad > 0, bad_row)).alias("bad_row"),
-            (F.sum(F.size(records)) - 1).alias("data_records"),
+            F.bool_and("is_text").alias("is_text"),
+            F.bool_and(F.when(is_header, _is_trade_header(F.col("header")))).alias("has_header"),
+            F.min(F.when(is_bad_row, F.struct("line_number", "field_count"))).alias("bad_row"),
+            F.max("number").alias("data_records"),
         )
     )
     verdict = (
@@ -67,16 +115,34 @@ def layout_verdicts(listing: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def trade_records(pieces: DataFrame) -> DataFrame:
-    """The data records of files whose layout is ok, as text, with their file and row number."""
-    values = F.transform(split_fields(F.col("record")), field_value)
-    return (
-        pieces.select(
-            "file_name",
-            "modified_at",
-            "records_before",
-            F.posexplode(split_records(F.col("text"))).alias("place", "record"),
+    """The data records of files whose layout is ok, as text, with their file and row number.
+
+    Only the records that span pieces are shuffled, to be put together.
+    """
+    place, record = F.col("place"), F.col("record")
+    key = ["file_name", "modified_at", (F.col("records_before") + place).alias("row_number")]
+    is_part = F.col("continues") & (place == 0) | F.col("is_cut") & (place == F.col("last"))
+
+    def one_by_one(some_pieces: DataFrame) -> DataFrame:
+        return (
+            some_pieces.withColumn("records", _records())
+            .withColumn("last", F.size("records") - 1)
+            .select("*", F.posexplode_outer("records").alias("place", "record"))
         )
-        .withColumn("row_number", F.col("records_before") + F.col("place"))
+
+    spanning = (
+        one_by_one(pieces.where(F.col("continues") | F.col("is_cut")))
+        .where(is_part)
+        .withColumn("record", _as_in_file(record, place))
+        .groupBy(*key)
+        .agg(_joined("record").alias("record"))
+    )
+    values = F.transform(split_fields(record), field_value)
+    return (
+        one_by_one(pieces)
+        .where(~is_part)
+        .select(*key, record)
+        .unionByName(spanning)
         .where(F.col("row_number") > 0)
         .withColumn("values", values)
         .select(

@@ -22,6 +22,8 @@ SPECIAL_FILES = {
     f'"trade_id"{HEADER[8:]}\r{ROW}\r': ("ok", None, None),
     trade_file(trade("T1", trader='"Ørn, B."')): ("ok", None, None),
     f'{HEADER}\n{"," * 11}"never closed\n\nstill': ("ok", None, None),
+    f'"trade_id\n\n"{HEADER[8:]}\n{ROW}\n': ("ok", None, None),
+    f"{HEADER}\r{ROW}\r\n{ROW}\r\na\r\n": ("bad_row", 4, 1),
     f"{MARK}{HEADER}\n{ROW}\n": ("bad_header", None, None),
     f"{MARK}{HEADER}": ("bad_header", None, None),
     HEADER.replace("quantity,price", "price,quantity"): ("bad_header", None, None),
@@ -63,14 +65,17 @@ def test_the_special_files_get_the_verdicts_that_the_csv_module_gives():
     assert {text: expected_verdict(text) for text in SPECIAL_FILES} == SPECIAL_FILES
 
 
-@pytest.mark.parametrize("whole_file_bytes, piece_lines", [(2**20, 1), (50, 1), (50, 3)])
+@pytest.mark.parametrize(
+    "whole_file_bytes, piece_lines, longest_line",
+    [(2**20, 1, 999), (50, 1, 999), (50, 3, 999), (50, 1, 120), (50, 5, 20)],
+)
 def test_files_read_the_same_whole_and_in_pieces(
-    spark, set_conf, landed, whole_file_bytes, piece_lines
+    spark, set_conf, landed, whole_file_bytes, piece_lines, longest_line
 ):
     set_conf("spark.sql.files.maxPartitionBytes", "400")
     set_conf("spark.sql.files.openCostInBytes", "1")
     folder, texts = landed
-    landing = LandingFolder(spark, folder, whole_file_bytes, piece_lines)
+    landing = LandingFolder(spark, folder, whole_file_bytes, piece_lines, longest_line)
     pieces = landing.pieces()
 
     verdicts = layout_verdicts(landing.listing(), pieces).collect()
@@ -97,6 +102,26 @@ def test_only_trade_files_are_found_and_they_keep_their_names_and_times(spark, t
     assert landing.names == [odd_name]
     provenance = values(trade_records(landing.pieces()), "_source_file", "_source_file_modified_at")
     assert provenance == [(odd_name, datetime(1970, 1, 2))]
+    narrowed = LandingFolder(spark, tmp_path, whole_file_bytes=10).only([odd_name])
+    assert values(trade_records(narrowed.pieces()), "_source_file") == [(odd_name,)]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        pytest.param(f"{HEADER}\r" + f"{ROW}\r" * 1000, id="carriage returns"),
+        pytest.param(f"{HEADER}\n" + f"{ROW}\r" * 500 + f"{ROW}\n" * 500, id="both line ends"),
+        pytest.param(f'{HEADER}\na,"b' + f"{ROW}\n" * 1000, id="unclosed quote"),
+        pytest.param(f'"{HEADER}\n' + f"{ROW}\n" * 1000, id="unclosed quote in the header"),
+    ],
+)
+def test_pieces_stay_small_and_hold_the_whole_text(spark, tmp_path, text):
+    (tmp_path / "trades_1.csv").write_bytes(text.encode())
+    landing = LandingFolder(spark, tmp_path, whole_file_bytes=999, piece_lines=20, longest_line=999)
+    texts = [own for _, own in values(landing.pieces(), "piece", "text")]
+    assert "".join(texts) == text and max(map(len, texts)) < 2000
+    verdicts = layout_verdicts(landing.listing(), landing.pieces())
+    assert verdicts.first()[1:4] == expected_verdict(text)
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
