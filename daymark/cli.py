@@ -11,19 +11,21 @@ from daymark.models import queries as model_queries
 from daymark.models.graph import MODEL_NAMES, Models, with_dependents
 from daymark.operators.frames import small_frame
 from daymark.plans import queries as job_queries
-from daymark.plans.build import VIEWS, as_stored, build, record_checks
+from daymark.plans.build import as_stored, build, record_checks
 from daymark.plans.daily import StaleSourcesError, require_fresh_sources, run_daily
+from daymark.plans.file_history import file_history
 from daymark.plans.load import (
     FilesRefusedError,
     adopt_history,
     check_files,
     load_files,
     refuse_bad_files,
-    stored_or_empty,
     utc_now,
 )
 from daymark.plans.position_updates import update_positions
 from daymark.plans.purge import purge_deliveries, purge_malformed_deliveries
+from daymark.plans.recovery import recover_bad_deliveries
+from daymark.plans.status import control_totals
 from daymark.quality import queries as quality_queries
 from daymark.quality.summary import ASSERTIONS, blocks, run_checks
 from daymark.session import get_session
@@ -83,7 +85,7 @@ def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _check_files(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Check the layout of the landed files without loading or logging anything."""
     landing = LandingFolder(warehouse.spark, args.landing)
-    checked = materialize(check_files(landing, stored_or_empty(warehouse, "raw_trades")))
+    checked = materialize(check_files(landing, file_history(warehouse)))
     checked.orderBy("verdict", "already_loaded", "file_name").show(args.rows, truncate=False)
     refuse_bad_files(checked)
 
@@ -132,17 +134,30 @@ def _violations(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _update_positions(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Apply newly loaded rows and new trading days to the stored trades and positions."""
     models = as_stored(_models(warehouse, args), warehouse, ["prices_daily"])
-    update_positions(warehouse, models.raw_trades, models.trading_days)
+    update_positions(warehouse, models.trading_days)
 
 
 def _purge(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Remove one delivery from the raw table, or all that brought malformed values."""
-    raw_table = warehouse.table("raw_trades")
     if args.malformed:
-        purge_malformed_deliveries(raw_table).where("bad_rows > 0").show(args.rows, truncate=False)
+        purged = purge_malformed_deliveries(warehouse, args.keep_out).where("bad_rows > 0")
+        purged.show(args.rows, truncate=False)
     else:
         schema = "_load_run_id string, _source_file string"
-        purge_deliveries(raw_table, small_frame(warehouse.spark, [args.delivery], schema))
+        delivery = small_frame(warehouse.spark, [args.delivery], schema)
+        purge_deliveries(warehouse, delivery, args.keep_out)
+
+
+def _recover(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Purge the files with malformed values for good, and load their corrected resends."""
+    counts = recover_bad_deliveries(warehouse, args.landing)
+    changed = counts.where("rows_before <> rows_after OR versions_before <> versions_after")
+    changed.orderBy("_source_file").show(args.rows, truncate=False)
+
+
+def _status(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show the rows and a control total of each published model."""
+    control_totals(warehouse, args.currencies[0]).show(len(MODEL_NAMES), truncate=False)
 
 
 def _restore(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -188,10 +203,7 @@ def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run a SQL statement on the published tables and views."""
-    models = _models(warehouse, args)
-    for name in VIEWS:
-        warehouse.publish_view(name, models[name])
+    """Run a SQL statement on the published tables."""
     warehouse.register_for_sql()
     warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
 
@@ -244,9 +256,13 @@ def _parser() -> argparse.ArgumentParser:
     violations = command(_violations, warehouse, data, settings, shown)
     violations.add_argument("check", choices=[check.name for check in ASSERTIONS])
 
-    purged = command(_purge, warehouse, shown).add_mutually_exclusive_group(required=True)
+    purge = command(_purge, warehouse, shown)
+    purge.add_argument("--keep-out", action="store_true", help="never load these names again")
+    purged = purge.add_mutually_exclusive_group(required=True)
     purged.add_argument("--delivery", nargs=2, metavar=("RUN_ID", "FILE"))
     purged.add_argument("--malformed", action="store_true")
+    command(_recover, warehouse, landing, shown)
+    command(_status, warehouse, settings)
 
     restore = command(_restore, warehouse)
     restore.add_argument("table")
@@ -266,7 +282,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--warehouse", help="read the raw table and the run log from here")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
     query.add_argument("--output", help="new folder to write Parquet to, instead of printing")
-    command(_sql, warehouse, data, settings, shown).add_argument("statement")
+    command(_sql, warehouse, shown).add_argument("statement")
     return parser
 
 

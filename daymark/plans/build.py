@@ -4,7 +4,6 @@ import logging
 from collections.abc import Collection
 from concurrent.futures import Future
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +17,6 @@ logger = logging.getLogger(__name__)
 
 PUBLISHED, FAILED, SKIPPED = "published", "failed", "skipped"
 
-# These only rename and cast a feed. Storing them would copy all of it on every run.
-VIEWS = ("staged_prices", "staged_fx_rates")
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -79,20 +75,16 @@ def build(
             return Outcome(SKIPPED)
         upstream = _with_written(models, earlier)
 
-        if name in VIEWS:
-            rows = upstream[name]
-            publish = partial(warehouse.publish_view, name, rows)
-        else:
-            table = warehouse.table(name)
-            merge = MERGES.get(name) if incremental and table.exists() else None
-            staged = merge(table, upstream) if merge else table.stage(upstream[name])
-            rows, publish = table.read(staged), partial(table.publish, staged)
+        table = warehouse.table(name)
+        merge = MERGES.get(name) if incremental and table.exists() else None
+        staged = merge(table, upstream) if merge else table.stage(upstream[name])
+        rows = table.read(staged)
 
         skipped = [other for other, outcome in earlier.items() if outcome.status == SKIPPED]
         checks = run_checks(upstream.using(**{name: rows}), [name], skipped) if gated else []
         if blocks(checks):
             return Outcome(FAILED, rows, checks)
-        publish()
+        table.publish(staged)
         return Outcome(PUBLISHED, rows, checks)
 
     with JobPool(models.spark, len(MODEL_NAMES)) as pool:
@@ -121,8 +113,8 @@ def _awaited(name: str, gated: bool) -> set[str]:
     """The models that must be finished before `name` is built."""
     if gated:
         return ancestors(name) | needed_by_checks(name)
-    # The PnL fact is carried from the trades just as the positions are, and never reads them.
-    return ancestors(name) - {"daily_positions"}
+    # Nothing reads these two: the pivot reads the feed, and the PnL fact the trades.
+    return ancestors(name) - {"staged_prices", "daily_positions"}
 
 
 def _with_written(models: Models, outcomes: dict[str, Outcome]) -> Models:

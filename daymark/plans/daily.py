@@ -1,14 +1,15 @@
 """The daily production run, from landed files and market feeds to the published reports."""
 
 import logging
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
-from daymark.models.graph import Models
+from daymark.models.graph import Inputs, Models
 from daymark.plans.build import Build, build, record_checks
-from daymark.plans.load import LoadRun, load_files, stored_or_empty, utc_now
+from daymark.plans.file_history import stored_or_empty
+from daymark.plans.load import LoadRun, load_files, utc_now
 from daymark.quality.freshness import source_freshness
 from daymark.quality.restatements import price_restatements, restatement_depth
 from daymark.quality.summary import CheckResult, run_checks
@@ -32,7 +33,7 @@ class DailyRun:
 
 def run_daily(
     warehouse: Warehouse,
-    data_dir: str,
+    inputs: Inputs,
     landing_dir: str,
     run_time: datetime | None = None,
     settings: Settings | None = None,
@@ -45,7 +46,7 @@ def run_daily(
 
     Args:
         warehouse: Holds the raw table, the run log and everything published.
-        data_dir: Holds the price feed, the FX feed and the books.
+        inputs: The folder with the price feed, the FX feed and the books, or models on them.
         landing_dir: Where trade files land.
         run_time: The time to log and to judge freshness at; by default the real clock's.
         settings: Start date, report currencies and lookback.
@@ -55,7 +56,9 @@ def run_daily(
     clock = (lambda: run_time) if run_time else utc_now
     load = load_files(LandingFolder(warehouse.spark, landing_dir), warehouse, clock)
     loaded = {name: stored_or_empty(warehouse, name) for name in ("raw_trades", "load_runs")}
-    models = Models(warehouse.spark, data_dir, settings, **loaded)
+    models = Models.of(warehouse.spark, inputs).using(**loaded)
+    if settings:
+        models = models.with_settings(**asdict(settings))
 
     require_fresh_sources(models, warehouse, clock())
     _record_restatement_depth(models, warehouse, clock())
@@ -80,20 +83,21 @@ def require_fresh_sources(models: Models, warehouse: Warehouse, now: datetime) -
 
 
 def _record_restatement_depth(models: Models, warehouse: Warehouse, now: datetime) -> None:
-    """Add to the evidence on how far back prices change, before the merge destroys it."""
-    if not warehouse.has("prices_daily"):
-        return
+    """Add to the evidence on how far back prices change, before the merge destroys it.
+
+    Only a day's first measurement is kept. A rerun would find the changes that no merge reaches
+    once more, and would no longer find the others.
+    """
+    table, today = warehouse.table("restatement_depth"), now.astimezone(UTC).date().isoformat()
     try:
+        if not warehouse.has("prices_daily") or table.note("measured_on", "") >= today:
+            return
         restated = price_restatements(
             warehouse.read("prices_daily"),
             models.feed_measures,
             models.settings.restatement_check_days,
         )
-        # A rerun would measure the same stored prices again and count their changes twice.
-        table = warehouse.table("restatement_depth")
-        stored_version = warehouse.table("prices_daily").current_number()
-        if table.note("prices_version") != stored_version:
-            depth = restatement_depth(restated).withColumn("measured_at", F.lit(now))
-            table.append(depth, prices_version=stored_version)
+        depth = restatement_depth(restated).withColumn("measured_at", F.lit(now))
+        table.append(depth, measured_on=today)
     except Exception:
         logger.exception("restatement depth could not be measured; the run goes on")

@@ -1,7 +1,7 @@
 """The loader: append each new trade file to the raw table exactly once, and log every run.
 
-The raw table itself tells which files it holds, so there is no bookkeeping that a crash could
-leave out of step. A file resent under a new name does load again; the models count it once.
+The history of loaded files is published together with the rows, so a crash cannot leave the two out
+of step. A file resent under a new name does load again; the models count it once.
 """
 
 import logging
@@ -13,11 +13,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.operators.frames import small_frame
-from daymark.quality.loads import logged_loads
+from daymark.operators.frames import small_frame, upsert
+from daymark.plans.file_history import (
+    HEADER_ONLY,
+    STORED,
+    file_history,
+    has_file_history,
+    with_file_history,
+)
 from daymark.sources.inputs import LOAD_RUNS, SCHEMAS, input_path
 from daymark.sources.landing import LandingFolder
-from daymark.sources.storage import materialize
+from daymark.sources.storage import cached
+from daymark.sources.tables import Version
 from daymark.sources.trade_files import OK, layout_verdicts, trade_records
 from daymark.sources.warehouse import Warehouse
 
@@ -56,20 +63,17 @@ def adopt_history(warehouse: Warehouse, data_dir: str, *names: str) -> None:
         warehouse.table(name).adopt(input_path(data_dir, name), SCHEMAS[name])
 
 
-def stored_or_empty(warehouse: Warehouse, name: str) -> DataFrame:
-    """The raw table or the run log; both are empty before the first load."""
-    if warehouse.has(name):
-        return warehouse.read(name)
-    return small_frame(warehouse.spark, [], SCHEMAS[name])
+def check_files(landing: LandingFolder, history: DataFrame) -> DataFrame:
+    """The dry run: each trade file's layout verdict, and what the file history says of it.
 
-
-def check_files(landing: LandingFolder, raw_trades: DataFrame) -> DataFrame:
-    """The dry run: each trade file's layout verdict, and whether it is `already_loaded`."""
-    loaded = raw_trades.groupBy(F.col("_source_file").alias("file_name")).agg(
-        F.lit(True).alias("already_loaded")
-    )
+    A file is `already_loaded` if the raw table has rows from it. It `is_new` unless it is that, or
+    was purged to be kept out, or was loaded with only a header and still has no more.
+    """
+    state = F.col("state")
+    has_grown = (state == HEADER_ONLY) & (F.col("data_records") > 0)
+    flags = {"already_loaded": state.eqNullSafe(STORED), "is_new": state.isNull() | has_grown}
     verdicts = layout_verdicts(landing.listing(), landing.pieces())
-    return verdicts.join(loaded, "file_name", "left").fillna({"already_loaded": False})
+    return verdicts.join(history, "file_name", "left").withColumns(flags).drop("state")
 
 
 def refuse_bad_files(checked: DataFrame) -> None:
@@ -94,9 +98,12 @@ def load_files(
     `approve` is called once the rows are written but before they are visible. If it raises, the
     run fails like any other: nothing is loaded, the error is logged and passed on.
     """
-    checked = materialize(check_files(landing, stored_or_empty(warehouse, "raw_trades")))
-    refuse_bad_files(checked)
-    return load_checked_files(landing, checked, warehouse, clock, approve)
+    try:
+        with cached(check_files(landing, file_history(warehouse))) as checked:
+            refuse_bad_files(checked)
+            return load_checked_files(landing, checked, warehouse, clock, approve)
+    finally:
+        landing.release()
 
 
 def load_checked_files(
@@ -107,18 +114,16 @@ def load_checked_files(
     approve: Callable[[LoadRun], None] | None = None,
 ) -> LoadRun:
     """Load, all or nothing, the files that `check_files` found ok and new, and log the run."""
-    run = LoadRun(str(uuid.uuid4()), clock(), len(landing.names), _new_files(checked, warehouse))
-    raw_table = warehouse.table("raw_trades")
+    new = checked.where((F.col("verdict") == OK) & F.col("is_new"))
+    # One entry per new file: no more than Spark's own listing of the folder holds.
+    new_files = dict(sorted(new.select("file_name", "data_records").collect()))
+    run = LoadRun(str(uuid.uuid4()), clock(), len(landing.names), new_files)
     try:
-        staged = None
-        if run.rows:
-            records = trade_records(landing.only(run.new_files).pieces())
-            provenance = {"_load_run_id": F.lit(run.run_id), "_loaded_at": F.lit(run.started_at)}
-            staged = raw_table.stage_append(records.withColumns(provenance))
+        staged = _stage_run(run, landing, warehouse)
         if approve:
             approve(run)
         if staged:
-            raw_table.publish(staged)
+            warehouse.table("raw_trades").publish(staged)
     except Exception as error:
         try:
             _log_run(warehouse, run, clock(), error)
@@ -129,16 +134,22 @@ def load_checked_files(
     return run
 
 
-def _new_files(checked: DataFrame, warehouse: Warehouse) -> dict[str, int]:
-    """The row count of each file to load: no more entries than the folder listing has."""
-    # A file without records leaves no trace in the raw table, so only the log remembers it.
-    logged = logged_loads(stored_or_empty(warehouse, "load_runs"))
-    header_only = logged.where(F.col("logged_rows") == 0).select(
-        F.col("file").alias("file_name"), F.col("logged_rows").alias("data_records")
-    )
-    new = checked.where((F.col("verdict") == OK) & ~F.col("already_loaded"))
-    unseen = new.join(header_only, header_only.columns, "anti")
-    return dict(sorted(unseen.select("file_name", "data_records").collect()))
+def _stage_run(run: LoadRun, landing: LandingFolder, warehouse: Warehouse) -> Version | None:
+    """The raw table and its file history with the run's files; None if neither would change."""
+    raw_table = warehouse.table("raw_trades")
+    if not run.new_files and (has_file_history(warehouse) or not raw_table.exists()):
+        return None
+    if run.rows or not raw_table.exists():
+        records = trade_records(landing.only(run.new_files).pieces())
+        provenance = {"_load_run_id": F.lit(run.run_id), "_loaded_at": F.lit(run.started_at)}
+        staged = raw_table.stage_append(records.withColumns(provenance))
+    else:
+        current = raw_table.version()
+        staged = current.followed_by(current.folders, {})
+    states = [(name, STORED if rows else HEADER_ONLY) for name, rows in run.new_files.items()]
+    added = small_frame(warehouse.spark, states, "file_name string, state string")
+    history = upsert(file_history(warehouse), added, ["file_name"])
+    return with_file_history(warehouse, staged, history)
 
 
 def _log_run(

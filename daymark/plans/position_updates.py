@@ -3,130 +3,186 @@
 A back-dated trade, an amendment or a cancellation changes a position's past, so no lookback
 period is safe. Instead the positions whose stored days the new rows touch are computed again, and
 all others are only carried into the new trading days.
+
+Of the raw table, only the folders appended since the last update are read. Whether a new row
+counts is settled by `trade_precedence`, which ranks the deciding row of every trade, cancelled
+ones included. Trades are stored by the day on which they were first seen, and positions by month
+and bucket, so that an update rewrites only the partitions it changes.
 """
 
 from dataclasses import asdict, replace
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.functions.times import utc_clock
 from daymark.models.positions import POSITION, daily_positions, net_trades_daily, position_balances
-from daymark.models.trades import trades_current, typed_trades
+from daymark.models.trades import (
+    deciding_rows,
+    is_live,
+    live_trade_columns,
+    precedence,
+    typed_trades,
+)
 from daymark.operators.days import Days
 from daymark.operators.diff import differing_rows
-from daymark.operators.frames import join_null_safe, union_all, upsert
+from daymark.operators.frames import join_null_safe, union_all
+from daymark.sources.partitions import REMOVED, day_partition, stage_merge, stored_rows
 from daymark.sources.storage import materialize
-from daymark.sources.tables import DELETED, Table, Version
+from daymark.sources.tables import PARTITION, Table, Version, partition_of
 from daymark.sources.warehouse import Warehouse
 
+POSITION_BUCKETS = 16
+
+_TRADE = ["trade_id"]
+
 
-def update_positions(warehouse: Warehouse, raw_trades: DataFrame, trading_days: Days) -> None:
-    """Apply the rows loaded since the last update, and the trading days added since.
+def update_positions(warehouse: Warehouse, trading_days: Days) -> None:
+    """Apply the rows appended to the raw table since the last update, and the new trading days.
 
-    Both tables are written in full the first time, and whenever the inputs' past has changed in a
+    The tables are written in full the first time, and whenever the inputs' past has changed in a
     way that new rows don't show: by a purge, or a trading day that was added late or withdrawn.
 
-    Both tables are staged before either is published. The positions go first and name the staged
-    trades that belong to them, so after a stop in between the next update only has to finish.
+    Publishing the positions is the step that counts. They name the versions of the other tables
+    that belong to them, so after a stop at any point the next update only has to line those up.
     """
-    trades_table = warehouse.table("trades_current")
-    positions_table = warehouse.table("daily_positions")
-    applied, rows_note = _progress(
-        raw_trades, F.unix_micros("_loaded_at"), positions_table.note("rows", {})
+    raw_table, ranks_table, trades_table, positions_table = map(
+        warehouse.table, ("raw_trades", "trade_precedence", "trades_current", "daily_positions")
     )
-    carried, days_note = _progress(
-        trading_days.numbered, F.unix_date("day"), positions_table.note("days", {})
-    )
-
-    if _bring_in_step(trades_table, positions_table) and None not in (applied, carried):
-        changes = materialize(_changed_trades(trades_table.read(), raw_trades, applied))
-        trades = trades_table.stage_upsert(_as_upsert(changes))
+    raw, applied = raw_table.version(), positions_table.note("raw")
+    applied = set(raw_table.version(applied).folders) if applied else set()
+    last_day, days_note = _carried_through(trading_days, positions_table.note("days", {}))
+    is_in_step = _bring_in_step(ranks_table, trades_table, positions_table)
+
+    if is_in_step and last_day is not None and applied <= set(raw.folders):
+        new_rows = raw_table.read_folders([own for own in raw.folders if own not in applied])
+        winners = materialize(_outranking(_decided(new_rows), ranks_table.read()))
+        ranks = stage_merge(ranks_table, _ranks(winners), _TRADE)
+        changes = _trade_changes(winners)
+        trades = stage_merge(trades_table, changes, _TRADE)
+        moved = differing_rows(
+            stored_rows(trades_table, changes, _TRADE), _live(changes), names=("old", "new")
+        )
         positions = _stage_positions(
-            positions_table, trades_table.read(trades), changes, trading_days
+            positions_table, trades_table.read(trades), moved, trading_days, last_day
         )
     else:
-        trades = trades_table.stage(trades_current(typed_trades(raw_trades)))
-        net_trades = net_trades_daily(trades_table.read(trades))
-        positions = positions_table.stage(_positions(net_trades, trading_days))
-
-    notes = {"rows": rows_note, "days": days_note, "trades": asdict(trades)}
+        decided = _decided(raw_table.read(raw))
+        ranks = ranks_table.stage(_ranks(decided))
+        trades = trades_table.stage(_live(_trade_changes(decided)))
+        net_trades = net_trades_daily(_live(_trade_changes(decided)))
+        positions = positions_table.stage(_partitioned(_positions(net_trades, trading_days)))
+
+    notes = {"raw": raw.number, "days": days_note, "ranks": ranks.number, "trades": asdict(trades)}
+    ranks_table.publish(ranks)
     positions_table.publish(replace(positions, notes=notes))
     trades_table.publish(trades)
 
 
-def _bring_in_step(trades_table: Table, positions_table: Table) -> bool:
-    """Finish an interrupted update. Tells whether the positions come from the stored trades."""
-    noted = positions_table.note("trades")
-    if noted is None:
+def _bring_in_step(ranks_table: Table, trades_table: Table, positions_table: Table) -> bool:
+    """Undo or finish an interrupted update. Tells if the positions come from the stored trades."""
+    noted, ranks = positions_table.note("trades"), positions_table.note("ranks")
+    if noted is None or ranks is None:
         return False
+    if ranks_table.version().folders != ranks_table.version(ranks).folders:
+        ranks_table.restore(ranks)
     if noted["number"] == trades_table.current_number() + 1:
         trades_table.publish(Version(**noted))
     return trades_table.exists() and trades_table.version() == Version(**noted)
 
 
-def _progress(rows: DataFrame, mark: Column, note: dict) -> tuple[int | None, dict]:
-    """The mark up to which the last update's note still holds, if it does, and the new note.
+def _carried_through(trading_days: Days, note: dict) -> tuple[int | None, dict]:
+    """The last update's last day, counted from 1970, if the days up to it are still the same.
 
-    A note has the greatest mark and a checksum of all marks, which reveals a changed past.
+    Also returns the new note: the last day and a checksum of all, which reveals a changed past.
     """
-    through = note.get("through")
-    checksum = F.hash(mark).cast("decimal(10,0)")
-    greatest, of_all, of_past = rows.agg(
-        F.max(mark), F.sum(checksum), F.sum(F.when(mark <= through, checksum))
+    through, day = note.get("through"), F.unix_date("day")
+    checksum = F.hash(day).cast("bigint")
+    greatest, of_all, of_past = trading_days.numbered.agg(
+        F.max(day), F.sum(checksum), F.sum(F.when(day <= through, checksum))
     ).first()
-    still_holds = note.get("checksum") == str(of_past)
-    return through if still_holds else None, {"through": greatest, "checksum": str(of_all)}
+    still_holds = note.get("checksum") == of_past
+    return through if still_holds else None, {"through": greatest, "checksum": of_all}
+
+
+def _decided(raw_trades: DataFrame) -> DataFrame:
+    """Each trade's deciding row among these, with its `rank` and the day it was loaded."""
+    load_day = day_partition(utc_clock(F.col("_loaded_at")).cast("date"))
+    rows = deciding_rows(typed_trades(raw_trades))
+    ranked = rows.withColumns({"rank": F.struct(*precedence()), "first_seen": load_day})
+    return materialize(ranked.hint("rebalance", "first_seen"))
+
+
+def _outranking(arrived: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The arrived rows that now decide their trade: no replays, and no late lower versions."""
+    mentioned = join_null_safe(ranks, arrived.select(_TRADE), _TRADE, "semi")
+    known = mentioned.toDF("trade_id", "known_rank", "known_since")
+    return (
+        join_null_safe(arrived, known, _TRADE, "left")
+        .where(F.isnull("known_rank") | (F.col("rank") < F.col("known_rank")))
+        .withColumn("first_seen", F.coalesce("known_since", "first_seen"))
+        .select(arrived.columns)
+    )
+
+
+def _ranks(decided: DataFrame) -> DataFrame:
+    return decided.select("trade_id", "rank", "first_seen", F.col("first_seen").alias(PARTITION))
+
+
+def _trade_changes(decided: DataFrame) -> DataFrame:
+    partition = F.col("first_seen").alias(PARTITION)
+    return decided.select(*live_trade_columns(), partition, (~is_live()).alias(REMOVED))
+
+
+def _live(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(REMOVED)).drop(REMOVED)
 
 
 def _positions(net_trades: DataFrame, trading_days: Days, on: Days | None = None) -> DataFrame:
     return daily_positions(position_balances(net_trades, trading_days, on))
 
 
-def _changed_trades(stored: DataFrame, raw_trades: DataFrame, applied_micros: int) -> DataFrame:
-    """The old and the new rows of the live trades that the newly loaded rows change.
+def _bucket() -> Column:
+    return F.pmod(F.hash(*POSITION), F.lit(POSITION_BUCKETS))
 
-    Each trade they mention is decided again from all of its rows. So a replay changes nothing,
-    and neither does an old version that arrives after its trade was cancelled.
-    """
-    typed = typed_trades(raw_trades)
-    is_new = F.col("_loaded_at") > F.timestamp_micros(F.lit(applied_micros))
-    mentioned = materialize(typed.where(is_new).select("trade_id").distinct())
-    return differing_rows(
-        join_null_safe(stored, mentioned, ["trade_id"], "semi"),
-        trades_current(join_null_safe(typed, mentioned, ["trade_id"], "semi")),
-        names=("old", "new"),
-    )
 
+def _partition_on(day: Column | str) -> Column:
+    """Within one bucket of positions, later months have greater numbers."""
+    return (F.year(day) * 100 + F.month(day)) * POSITION_BUCKETS + _bucket()
 
-def _as_upsert(changes: DataFrame) -> DataFrame:
-    """The new rows, and a deletion for each trade that has only an old one."""
-    is_old = F.col("only_in") == "old"
-    new = changes.where(~is_old)
-    return upsert(changes, new, ["trade_id"]).withColumn(DELETED, is_old).drop("only_in")
+
+def _partitioned(positions: DataFrame) -> DataFrame:
+    return positions.withColumn(PARTITION, _partition_on("position_date"))
 
 
 def _stage_positions(
-    table: Table, trades: DataFrame, changes: DataFrame, trading_days: Days
+    table: Table, trades: DataFrame, moved: DataFrame, trading_days: Days, last_day: int
 ) -> Version:
-    """Rewrite the months from the earliest changed trade on; older months cannot have changed."""
-    position = list(POSITION)
-    last_stored = table.newest_day() or trading_days.start - timedelta(1)
-    in_the_past = changes.where(F.col("trade_date") <= last_stored)
-    touched = in_the_past.select(position).distinct()
-    earliest_change = in_the_past.agg(F.min("trade_date")).first()[0] or last_stored
-    since = max(earliest_change, trading_days.start).replace(day=1)
-
-    repaired = _positions(
-        net_trades_daily(trades.join(touched, position, "semi")),
-        trading_days,
-        on=trading_days.where(F.col("day") >= since),
+    """Rewrite each bucket from the month of its earliest moved trade on, and add the new days."""
+    position, last_stored = list(POSITION), F.date_from_unix_date(F.lit(last_day))
+    touched = materialize(
+        moved.where(F.col("trade_date") <= last_stored)
+        .groupBy(position)
+        .agg(F.min(_partition_on("trade_date")).alias("since"))
     )
+    since = dict(touched.groupBy(_bucket()).agg(F.min("since")).collect())
+    numbers = {folder: partition_of(folder) for folder in table.version().folders}
+    outdated = [own for own, n in numbers.items() if n >= since.get(n % POSITION_BUCKETS, n + 1)]
+    last_month = max(numbers.values(), default=0) // POSITION_BUCKETS
+    latest = [own for own, n in numbers.items() if n // POSITION_BUCKETS == last_month]
+
+    def against_touched(rows: DataFrame, how: str) -> DataFrame:
+        """Keep, or with "anti" drop, the rows of touched positions from their first month on."""
+        same = [F.col(f"own.{name}") == F.col(f"touched.{name}") for name in position]
+        reached = F.col(PARTITION) >= F.col("since")
+        return _partitioned(rows).alias("own").join(touched.alias("touched"), [*same, reached], how)
+
+    recomputed = _positions(net_trades_daily(trades.join(touched, position, "semi")), trading_days)
     # For the others, the last stored holding stands in for all trades up to that day.
-    opening = table.read_since(last_stored).select(
-        *position,
-        F.col("position_date").alias("trade_date"),
-        F.col("shares_held").alias("traded_quantity"),
+    opening = (
+        table.read_folders(latest)
+        .where(F.col("position_date") == last_stored)
+        .selectExpr(*position, "position_date AS trade_date", "shares_held AS traded_quantity")
     )
     later_trades = net_trades_daily(trades.where(F.col("trade_date") > last_stored))
     carried = _positions(
@@ -134,7 +190,7 @@ def _stage_positions(
         trading_days,
         on=trading_days.where(F.col("day") > last_stored),
     )
+    added = [against_touched(recomputed, "semi"), _partitioned(carried)]
     return table.stage_rewrite(
-        table.folders_since(since),
-        lambda stored: union_all([stored.join(touched, position, "anti"), repaired, carried]),
+        outdated, lambda stored: union_all([against_touched(stored, "anti"), *added])
     )

@@ -1,36 +1,46 @@
 """Take file deliveries back out of the raw table, so that corrected files can be resent.
 
-A delivery is what one load run took from one file.
+A delivery is what one load run took from one file. By default the loader then forgets the file, so
+a corrected one can land under the same name. With `keep_out` that name never loads again, and the
+bad file may stay in the landing folder.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.operators.frames import join_null_safe
+from daymark.plans.file_history import KEPT_OUT, file_history, files_in, with_file_history
 from daymark.quality.trades import is_malformed
 from daymark.sources.storage import materialize
-from daymark.sources.tables import Table
+from daymark.sources.warehouse import Warehouse
 
 DELIVERY = ["_load_run_id", "_source_file"]
 
 
-def purge_deliveries(raw_table: Table, deliveries: DataFrame) -> None:
+def purge_deliveries(warehouse: Warehouse, deliveries: DataFrame, keep_out: bool = False) -> None:
     """Remove all rows of the deliveries. Only the folders that hold some are rewritten."""
-    deliveries = deliveries.select(DELIVERY)
-    if folders := raw_table.folders_holding(deliveries):
-        staged = raw_table.stage_rewrite(
-            folders, lambda rows: join_null_safe(rows, deliveries, DELIVERY, "anti")
-        )
-        raw_table.publish(staged)
+    raw_table, deliveries = warehouse.table("raw_trades"), deliveries.select(DELIVERY)
+    folders = raw_table.folders_holding(deliveries)
+    if not folders:
+        return
+    staged = raw_table.stage_rewrite(
+        folders, lambda rows: join_null_safe(rows, deliveries, DELIVERY, "anti")
+    )
+    purged = files_in(join_null_safe(raw_table.read_folders(folders), deliveries, DELIVERY, "semi"))
+    emptied = purged.join(files_in(raw_table.read(staged)), "file_name", "anti")
+    history = file_history(warehouse).join(emptied, "file_name", "anti")
+    if keep_out:
+        history = history.unionByName(emptied.withColumn("state", F.lit(KEPT_OUT)))
+    raw_table.publish(with_file_history(warehouse, staged, history))
 
 
-def purge_malformed_deliveries(raw_table: Table) -> DataFrame:
+def purge_malformed_deliveries(warehouse: Warehouse, keep_out: bool = False) -> DataFrame:
     """Purge every delivery with a malformed value, and count each one's rows before and after."""
     before = materialize(
-        raw_table.read()
+        warehouse.read("raw_trades")
         .groupBy(DELIVERY)
         .agg(F.count("*").alias("rows_before"), F.count_if(is_malformed()).alias("bad_rows"))
     )
-    purge_deliveries(raw_table, before.where(F.col("bad_rows") > 0))
-    after = raw_table.read().groupBy(DELIVERY).agg(F.count("*").alias("rows_after"))
+    purge_deliveries(warehouse, before.where(F.col("bad_rows") > 0), keep_out)
+    after = warehouse.read("raw_trades").groupBy(DELIVERY).agg(F.count("*").alias("rows_after"))
     return before.join(after, DELIVERY, "left").fillna({"rows_after": 0})

@@ -134,9 +134,9 @@ def add_report_currency(spark: SparkSession, inputs: Inputs, currency: str = "CH
 
 def purge_bad_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Purge a copy of the raw table of the deliveries with malformed rows, and count the rest."""
-    raw_table = Warehouse(spark).table("raw_trades")
-    raw_table.replace(Models.of(spark, inputs).raw_trades)
-    return purge_malformed_deliveries(raw_table)
+    warehouse = Warehouse(spark)
+    warehouse.table("raw_trades").replace(Models.of(spark, inputs).raw_trades)
+    return purge_malformed_deliveries(warehouse)
 
 
 def positions_incremental(
@@ -144,10 +144,10 @@ def positions_incremental(
 ) -> DataFrame:
     """The daily positions as they stood at one time, brought up to date in a single increment."""
     models, warehouse = Models.of(spark, inputs), Warehouse(spark)
-    update_positions(
-        warehouse,
-        models.raw_trades.where(F.col("_loaded_at") < increment_start),
-        models.trading_days.where(F.col("day") < increment_start.astimezone(UTC).date()),
-    )
-    update_positions(warehouse, models.raw_trades, models.trading_days)
+    raw_table, is_earlier = warehouse.table("raw_trades"), F.col("_loaded_at") < increment_start
+    first_day = increment_start.astimezone(UTC).date()
+    raw_table.replace(models.raw_trades.where(is_earlier))
+    update_positions(warehouse, models.trading_days.where(F.col("day") < first_day))
+    raw_table.append(models.raw_trades.where(~is_earlier))
+    update_positions(warehouse, models.trading_days)
     return warehouse.read("daily_positions")

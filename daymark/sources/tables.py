@@ -18,17 +18,17 @@ from datetime import date
 from posixpath import dirname
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daymark.operators.frames import join_null_safe, upsert
+from daymark.operators.frames import join_null_safe
 from daymark.sources.storage import Folder
 
-DELETED = "_deleted"
+# Rows that have this whole-number column are stored in a folder per value. Readers don't see it.
+PARTITION = "_partition"
 
-_MONTH = "stored_month"
-_PATCH_NUMBER = "_patch"
+_FOLDER_KEY = "part"
 
 
 class ColumnsChangedError(Exception):
@@ -56,12 +56,13 @@ def _file_of(number: int) -> str:
     return f"{number:010}.json"
 
 
-def _month_of(folder: str) -> int:
+def partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
 def _columns_of(schema: StructType) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    visible = (field for field in schema if field.name != PARTITION)
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in visible)
 
 
 class Table:
@@ -108,22 +109,21 @@ class Table:
         version = version or self.version()
         return self._read_folders(version.columns, version.folders)
 
-    def read_since(self, day: date) -> DataFrame:
-        """The rows dated on or after `day`; earlier months aren't even listed."""
-        recent = self._read_folders(self.version().columns, self.folders_since(day))
-        return recent.where(F.col(self.dated_by) >= day)
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders; the others aren't even listed."""
+        return self._read_folders(self.version().columns, folders)
 
     def newest_day(self) -> date | None:
         """The greatest date in the table, read from its newest month alone."""
         version = self.version()
-        newest = max(map(_month_of, version.folders), default=None)
-        folders = [folder for folder in version.folders if _month_of(folder) == newest]
+        newest = max(map(partition_of, version.folders), default=None)
+        folders = [folder for folder in version.folders if partition_of(folder) == newest]
         return self._read_folders(version.columns, folders).agg(F.max(self.dated_by)).first()[0]
 
     def folders_since(self, day: date) -> list[str]:
         """The folders that can hold rows dated on or after `day`."""
         month = day.year * 100 + day.month
-        return [folder for folder in self.version().folders if _month_of(folder) >= month]
+        return [folder for folder in self.version().folders if partition_of(folder) >= month]
 
     def folders_holding(self, keys: DataFrame) -> list[str]:
         """The folders with a row that equals one of `keys` in its columns."""
@@ -208,59 +208,15 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         path = f"{self.path}/data/{uuid.uuid4().hex}"
-        if not self.dated_by:
+        if self.dated_by:
+            part = F.coalesce(F.year(self.dated_by) * 100 + F.month(self.dated_by), F.lit(0))
+        elif PARTITION in rows.columns:
+            part = F.col(PARTITION)
+        else:
             rows.write.parquet(path)
             return [path]
-        month = F.coalesce(F.year(self.dated_by) * 100 + F.month(self.dated_by), F.lit(0))
         if self._gather_days:
             rows = rows.hint("rebalance", self.dated_by)
-        rows.withColumn(_MONTH, month).write.partitionBy(_MONTH).parquet(path)
+        rows.withColumn(_FOLDER_KEY, part).write.partitionBy(_FOLDER_KEY).parquet(path)
         names = Folder(self.spark, path).names()
-        return [f"{path}/{name}" for name in names if name.startswith(_MONTH)]
-
-
-class KeyedTable(Table):
-    """A table with one row per key, for changes whose keys are scattered all over it.
-
-    Rewriting the files that such a change touches would rewrite everything. So an upsert writes
-    only the changed rows, as a patch that readers lay over the first folder. After `max_patches`
-    of them the table is written anew.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_patches: int = 30):
-        super().__init__(spark, path)
-        self.keys = keys
-        self.max_patches = max_patches
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        version = version or self.version()
-        base, patches = version.folders[:1], version.folders[1:]
-        if not patches:
-            return super().read(version)
-        columns = f"{version.columns}, {DELETED} boolean, {_PATCH_NUMBER} int"
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_PATCH_NUMBER))
-        changes = (
-            self._read_folders(columns, patches)
-            .withColumn("_rank", F.row_number().over(newest_first))
-            .where(F.col("_rank") == 1)
-            .drop("_rank")
-        )
-        patched = upsert(self._read_folders(columns, base), changes, self.keys)
-        return patched.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _PATCH_NUMBER)
-
-    def stage_upsert(self, changes: DataFrame, **notes) -> Version:
-        """Insert or replace one row per key, or delete the key where a column DELETED is true."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        if not self.exists():
-            return self.stage(changes.where(~F.col(DELETED)).drop(DELETED), **notes)
-        self.require_columns(changes.drop(DELETED))
-        current = self.version()
-        patch = self._write(changes.withColumn(_PATCH_NUMBER, F.lit(len(current.folders))))
-        patched = current.followed_by([*current.folders, *patch], notes)
-        if len(current.folders) > self.max_patches:
-            return current.followed_by(self._write(self.read(patched)), notes)
-        return patched
-
-    def upsert(self, changes: DataFrame, **notes) -> None:
-        self.publish(self.stage_upsert(changes, **notes))
+        return [f"{path}/{name}" for name in names if name.startswith(f"{_FOLDER_KEY}=")]

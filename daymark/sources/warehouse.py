@@ -3,58 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.sources.storage import Folder, scratch_folder
-from daymark.sources.tables import KeyedTable, Table
+from daymark.sources.tables import Table
 
 # Tables that jobs update by period, and the date by whose month they are stored.
-_DATED_BY = {
-    "prices_daily": "trade_date",
-    "stock_history": "trade_date",
-    "daily_positions": "position_date",
-}
-
-# Tables that jobs update row by row, and their keys.
-_KEYED_BY = {
-    "trades_current": ("trade_id",),
-    "live_trade_versions": ("trade_id", "version"),
-    "live_trades": ("trade_id",),
-    "live_holdings": ("book", "trader", "instrument", "currency"),
-    "live_holdings_trades": ("trade_id",),
-    "live_prices_daily": ("ticker", "trade_date"),
-    "live_booking_activity": ("book", "hour_start"),
-}
+_DATED_BY = {"prices_daily": "trade_date", "stock_history": "trade_date"}
 
 
 class Warehouse:
     """The tables under `path`; without a path, under scratch space that ends with the application.
 
-    Views hold no data of their own and last as long as this object.
+    It keeps nothing in memory, so any session that opens the same path sees the same tables.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path or scratch_folder(spark))
-        self._views: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> Table:
-        path = f"{self.path}/{name}"
-        if name in _KEYED_BY:
-            return KeyedTable(self.spark, path, _KEYED_BY[name])
         # The pivot scatters each day over all tasks. The stock history inherits its layout.
-        return Table(self.spark, path, _DATED_BY.get(name), gather_days=name == "prices_daily")
-
-    def publish_view(self, name: str, rows: DataFrame) -> None:
-        self._views[name] = rows
+        gather_days = name == "prices_daily"
+        return Table(self.spark, f"{self.path}/{name}", _DATED_BY.get(name), gather_days)
 
     def has(self, name: str) -> bool:
-        return name in self._views or self.table(name).exists()
+        return self.table(name).exists()
 
     def read(self, name: str) -> DataFrame:
-        """What a reader of the table or view sees now."""
-        return self._views[name] if name in self._views else self.table(name).read()
+        """What a reader of the table sees now."""
+        return self.table(name).read()
 
     def names(self) -> list[str]:
-        candidates = {*Folder(self.spark, self.path).names(), *self._views}
-        return sorted(filter(self.has, candidates))
+        return list(filter(self.has, Folder(self.spark, self.path).names()))
 
     def register_for_sql(self) -> None:
         """Make everything published so far readable by name in `spark.sql`."""

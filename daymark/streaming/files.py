@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daymark.plans.load import check_files, load_checked_files, stored_or_empty
+from daymark.plans.file_history import file_history
+from daymark.plans.load import check_files, load_checked_files
 from daymark.sources.landing import TRADE_FILE_PATTERN, LandingFolder, file_name
 from daymark.sources.storage import cached
 from daymark.sources.trade_files import OK
@@ -38,7 +39,11 @@ def stream_trade_files(
     )
 
     def write_batch(arrived: DataFrame, batch_id: int) -> None:
-        load_arrivals(LandingFolder(spark, landing_dir), arrived, sink.warehouse, batch_id)
+        folder = LandingFolder(spark, landing_dir)
+        try:
+            load_arrivals(folder, arrived, sink.warehouse, batch_id)
+        finally:
+            folder.release()
 
     return sink.start("trade_file_outcomes", arrivals, write_batch)
 
@@ -56,9 +61,9 @@ def load_arrivals(
 
     outcome = (
         F.when(F.col("verdict") != OK, "refused")
-        .when(F.col("already_loaded"), "skipped")
-        .otherwise("loaded")
+        .when(F.col("is_new"), "loaded")
+        .otherwise("skipped")
     )
-    with cached(check_files(landing, stored_or_empty(warehouse, "raw_trades"))) as checked:
+    with cached(check_files(landing, file_history(warehouse))) as checked:
         append_once(outcomes, checked.withColumn("outcome", outcome), batch_id)
         load_checked_files(landing, checked, warehouse)

@@ -1,16 +1,18 @@
-"""What all streams share: reading a folder, saving progress and writing to a keyed table.
+"""What all streams share: reading a folder, saving progress and merging into a table.
 
 No stream sets a watermark. A replay, a correction or a back-filled price counts however late it
 comes, so the state keeps one entry per key, spread over the executors and saved with the progress.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from daymark.sources.inputs import SCHEMAS
+from daymark.sources.partitions import stage_merge
+from daymark.sources.storage import Scratch
 from daymark.sources.tables import Table
 from daymark.sources.warehouse import Warehouse
 
@@ -72,10 +74,15 @@ class Sink:
         finally:
             settings.set(_SHUFFLE_PARTITIONS, usual)
 
-    def keep_current(self, name: str, aggregate: DataFrame) -> StreamingQuery:
-        """Upsert a streaming aggregate's changed rows into the keyed table `name`.
+    def keep_current(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
+        """Merge a streaming aggregate's changed rows into their partitions of the table `name`.
 
         Each row carries its key's whole new value, so writing a batch twice does no harm.
         """
         table = self.warehouse.table(name)
-        return self.start(name, aggregate, lambda changes, _: table.upsert(changes), "update")
+
+        def write_batch(changes: DataFrame, batch_id: int) -> None:
+            with Scratch(table.spark) as scratch:
+                table.publish(stage_merge(table, scratch.materialize(changes), keys))
+
+        return self.start(name, aggregate, write_batch, "update")

@@ -1,11 +1,13 @@
 import pytest
 
+from daymark.cli import main
 from daymark.models.graph import MODEL_NAMES, Models, with_dependents
 from daymark.plans import queries
 from daymark.plans.build import FAILED, PUBLISHED, SKIPPED, build
 from daymark.quality.expectations import expectations
 from daymark.quality.summary import needed_by_checks
 from daymark.settings import Settings
+from daymark.sources.warehouse import Warehouse
 from daymark.sql_definitions import sql_definition
 from tests.comparison import assert_same_rows, run_sql
 from tests.datasets import clean_inputs, price, trade, values, write_inputs
@@ -56,6 +58,21 @@ def test_a_failed_model_keeps_its_last_good_version_and_stops_its_dependents(war
     assert values(blocking) == [("rule_checks", "daily_positions", "error", 2, "error")]
 
 
+def test_staging_models_outlast_their_build_and_a_feed_spoiled_in_place(
+    spark, warehouse, tmp_path, capsys
+):
+    tables = clean_inputs()
+    build(Models(spark, write_inputs(tmp_path, **tables)), warehouse, gated=True)
+    tables["price_feed"] = [*tables["price_feed"], price(2, 1)]
+    assert build(Models(spark, write_inputs(tmp_path, **tables)), warehouse, gated=True).failed
+
+    reopened = Warehouse(spark, warehouse.path)
+    assert all(reopened.read(name).count() for name in MODEL_NAMES)
+    assert reopened.read("staged_prices").count() == 10
+    assert main(["sql", "--warehouse", warehouse.path, "SELECT count(*) FROM staged_prices"]) == 0
+    assert "|10|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_check_that_needs_a_skipped_model_does_not_run(warehouse, gated):
     built = gated(price_feed=[price(2, 1)], raw_trades=[trade("T9", day=4, book="Nowhere")])
     assert having(FAILED, built) == {"staged_prices"}

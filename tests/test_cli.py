@@ -46,15 +46,19 @@ def test_from_a_blocked_run_to_a_repaired_one(daymark, warehouse, landing, capsy
     assert daymark("query invalid_trade_values --warehouse --data") == 0
     assert "|trades_2.csv|1|quantity|T9|lots|malformed|" in capsys.readouterr().out.replace(" ", "")
 
-    assert daymark("purge --warehouse --malformed") == 0
+    assert daymark("purge --warehouse --malformed --keep-out") == 0
+    assert daymark("recover --warehouse --landing") == 0
     assert daymark("build --warehouse --data --from trade_versions") == 0
     assert warehouse.table("prices_daily").current_number() == 1
     assert daymark("check --warehouse --data") == 0
     assert daymark("violations orphan_trades --warehouse --data") == 0
     statement = "SELECT min(cash_balance), (SELECT count(*) FROM staged_prices) FROM treasury_cash"
-    assert daymark("sql --warehouse --data", statement) == 0
+    assert daymark("sql --warehouse", statement) == 0
     assert "|-9000.00|10|" in capsys.readouterr().out.replace(" ", "")
 
+    assert daymark("status --warehouse") == 0
+    assert "|trades_current|3|110.000000|" in capsys.readouterr().out.replace(" ", "")
+
     assert daymark("update-positions --warehouse --data") == 0
     assert daymark("restore --warehouse daily_positions") == 0
     assert daymark("restore --warehouse no_such_table") == 1

@@ -1,4 +1,5 @@
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -6,10 +7,12 @@ from daymark.models.graph import Models
 from daymark.plans import daily
 from daymark.plans.build import build
 from daymark.plans.daily import StaleSourcesError, run_daily
+from daymark.plans.purge import purge_malformed_deliveries
 from daymark.plans.queries import MARKET_TABLES
+from daymark.plans.status import control_totals
 from daymark.sources.tables import Table
 from tests.comparison import assert_same_rows
-from tests.datasets import clean_inputs, evening, price, trade_file, values, write_inputs
+from tests.datasets import clean_inputs, evening, price, trade, trade_file, values, write_inputs
 
 RUN_TIME = evening(9)
 
@@ -61,3 +64,37 @@ def test_a_failed_measurement_does_not_fail_the_run(warehouse, folders, monkeypa
     run = run_daily(warehouse, *folders, RUN_TIME, full_refresh=True, gated=True)
     assert not run.build.failed
     assert warehouse.has("finance_book_pnl") and not warehouse.has("restatement_depth")
+
+
+def test_a_second_run_does_not_record_an_old_restatement_again(spark, warehouse, tmp_path):
+    feeds = {"price_feed_prior": [price(2, 10), price(58, 1)], "price_feed": [price(2, 11)]}
+    feeds["price_feed"].append(price(58, 2))
+    data_dir = write_inputs(tmp_path / "inputs", **(clean_inputs() | feeds))
+    build(Models(spark, data_dir).on_prior_feed(), warehouse, only=MARKET_TABLES)
+    for minutes in (0, 30):
+        run_daily(warehouse, data_dir, data_dir, evening(59) + timedelta(minutes=minutes))
+        assert values(warehouse.read("restatement_depth").drop("measured_at")) == [
+            ("value_changed", "0-5 days", 1, 1, 0),
+            ("value_changed", "over 30 days", 1, 1, 56),
+        ]
+
+
+def test_a_good_day_a_blocked_day_and_a_repaired_day(warehouse, folders):
+    def run(day: int) -> bool:
+        return not run_daily(warehouse, *folders, evening(day), gated=True).build.failed
+
+    def shares() -> list[tuple]:
+        return values(control_totals(warehouse, "EUR").where("model = 'trades_current'"))
+
+    assert run(9) and shares() == [("trades_current", 3, 110)]
+    report = values(warehouse.read("finance_book_pnl"))
+
+    bad_file, bad_text = Path(folders[1], "trades_2.csv"), trade_file(trade("T9", quantity="5x"))
+    bad_file.write_text(bad_text)
+    assert not run(10) and shares() == [("trades_current", 3, 110)]
+    assert values(warehouse.read("finance_book_pnl")) == report
+
+    purge_malformed_deliveries(warehouse, keep_out=True)
+    Path(folders[1], "trades_2_fixed.csv").write_text(trade_file(trade("T9", quantity=5)))
+    assert run(11) and shares() == [("trades_current", 4, 115)]
+    assert bad_file.read_text() == bad_text

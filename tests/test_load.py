@@ -5,10 +5,12 @@ import pytest
 from daymark.operators.frames import small_frame
 from daymark.plans.load import FilesRefusedError, adopt_history, load_files
 from daymark.plans.purge import purge_deliveries, purge_malformed_deliveries
+from daymark.plans.recovery import recover_bad_deliveries
 from daymark.quality.loads import load_audit, resent_files
 from daymark.sources.landing import LandingFolder
 from daymark.sources.tables import Table
 from tests.datasets import trade, trade_file, values, write_inputs
+from tests.storage import unreadable
 
 
 @pytest.fixture
@@ -93,11 +95,11 @@ def test_a_purged_file_can_be_delivered_again(spark, warehouse, land_and_load):
     land_and_load(b=trade_file(trade("T2"), trade("T3", quantity="lots")))
 
     raw_table = warehouse.table("raw_trades")
-    report = purge_malformed_deliveries(raw_table).drop("_load_run_id")
+    report = purge_malformed_deliveries(warehouse).drop("_load_run_id")
     assert values(report) == [("trades_a.csv", 1, 0, 1), ("trades_b.csv", 2, 1, 0)]
     assert raw_table.version().folders[:1] == untouched
     purged_version = raw_table.version()
-    purge_malformed_deliveries(raw_table)
+    purge_malformed_deliveries(warehouse)
     assert raw_table.version() == purged_version
 
     land_and_load(b=trade_file(trade("T2"), trade("T3")))
@@ -113,7 +115,40 @@ def test_an_adopted_raw_table_is_continued_but_never_changed(
     land_and_load(a=trade_file(trade("ignored")), b=trade_file(trade("T3")))
     delivery = [("run-2", "trades_z.csv")]
     schema = "_load_run_id string, _source_file string"
-    purge_deliveries(warehouse.table("raw_trades"), small_frame(spark, delivery, schema))
+    purge_deliveries(warehouse, small_frame(spark, delivery, schema))
 
     assert values(warehouse.read("raw_trades"), "trade_id") == [("T1",), ("T3",)]
     assert spark.read.parquet(f"{data_dir}/raw_trades.parquet").count() == 2
+
+
+def test_a_load_does_not_read_the_rows_loaded_before(warehouse, land_and_load):
+    land_and_load(a=trade_file(trade("T1")))
+    with unreadable(warehouse.table("raw_trades").version().folders):
+        assert land_and_load().new_files == {}
+        assert land_and_load(b=trade_file(trade("T2"))).new_files == {"trades_b.csv": 1}
+
+
+def test_restoring_the_raw_table_restores_its_file_history(warehouse, land_and_load):
+    land_and_load(a=trade_file(trade("T1")))
+    land_and_load(b=trade_file(trade("T2")))
+    warehouse.table("raw_trades").restore()
+    assert land_and_load().new_files == {"trades_b.csv": 1}
+
+
+def test_recovery_keeps_the_bad_file_out_and_lets_its_resend_take_over(
+    warehouse, land_and_load, tmp_path
+):
+    bad, fixed = (trade_file(trade("T2"), trade("T3", quantity=own)) for own in ("lots", 5))
+    land_and_load(a=trade_file(trade("T1")), b=bad)
+    (tmp_path / "landing" / "trades_b_fixed.csv").write_text(fixed)
+
+    assert values(recover_bad_deliveries(warehouse, tmp_path / "landing")) == [
+        ("trades_a.csv", 1, 0, 1, 1, 1),
+        ("trades_b.csv", 2, 2, 0, 2, 0),
+        ("trades_b_fixed.csv", 0, 0, 2, 0, 2),
+    ]
+    assert (tmp_path / "landing" / "trades_b.csv").read_text() == bad
+    assert log_of(warehouse)[1:] == [("SUCCEEDED", 3, 1, 2), ("SUCCEEDED", 3, 0, 0)]
+    checks = warehouse.table("check_summary")
+    assert ("error",) in values(checks.read(checks.version(1)), "status")
+    assert set(values(checks.read(), "status")) == {("pass",)}

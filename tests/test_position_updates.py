@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark.models.graph import Models
-from daymark.plans.position_updates import update_positions
-from daymark.sources.tables import KeyedTable
+from daymark.plans.position_updates import POSITION_BUCKETS, update_positions
+from daymark.sources.tables import Table, partition_of
 from tests.comparison import assert_same_rows
 from tests.datasets import evening, jan, models_of, price, trade
+from tests.storage import unreadable
 
 FIRST_ROWS = [
     trade("steady", trader="Steady"),
@@ -32,23 +33,42 @@ def models_on(spark, raw_trades: list[dict], *days: int) -> Models:
     return models_of(spark, raw_trades=raw_trades, price_feed=[price(day, 1) for day in days])
 
 
+def load(warehouse, models: Models) -> None:
+    """Give the raw table these models' rows: by an append, unless some rows have gone."""
+    table = warehouse.table("raw_trades")
+    if table.exists() and table.read().exceptAll(models.raw_trades).isEmpty():
+        table.append(models.raw_trades.exceptAll(table.read()))
+    else:
+        table.replace(models.raw_trades)
+
+
 def update_and_compare(warehouse, models: Models) -> None:
-    update_positions(warehouse, models.raw_trades, models.trading_days)
+    load(warehouse, models)
+    update_positions(warehouse, models.trading_days)
     for name in ("trades_current", "daily_positions"):
         assert_same_rows(warehouse.read(name), models[name])
 
 
-def test_an_increment_repairs_history_and_survives_a_stop(spark, warehouse, monkeypatch):
-    def stop(table, version):
-        raise ConnectionError("the cluster went away")
+def update_and_stop(warehouse, models: Models, monkeypatch, before: str) -> None:
+    publish = Table.publish
+
+    def publish_or_stop(table, version):
+        if table.path.endswith(before):
+            raise ConnectionError("the cluster went away")
+        publish(table, version)
+
+    load(warehouse, models)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Table, "publish", publish_or_stop)
+        update_positions(warehouse, models.trading_days)
+
 
+@pytest.mark.parametrize("stop_before", ["daily_positions", "trades_current"])
+def test_an_increment_repairs_history_after_a_stop(spark, warehouse, monkeypatch, stop_before):
     update_and_compare(warehouse, models_on(spark, FIRST_ROWS, 2, 34, 35))
     january = warehouse.table("daily_positions").version().folders[0]
     later = models_on(spark, FIRST_ROWS + LATER_ROWS, 2, 34, 35, 62, 63)
-    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(KeyedTable, "publish", stop)
-        update_positions(warehouse, later.raw_trades, later.trading_days)
-
+    update_and_stop(warehouse, later, monkeypatch, stop_before)
     for _ in range(2):
         update_and_compare(warehouse, later)
         assert january in warehouse.table("daily_positions").version().folders
@@ -57,14 +77,28 @@ def test_an_increment_repairs_history_and_survives_a_stop(spark, warehouse, monk
 def test_a_trade_that_comes_and_goes_during_a_stop_leaves_nothing(spark, warehouse, monkeypatch):
     update_and_compare(warehouse, models_on(spark, FIRST_ROWS, 2, 34))
     booked = [*FIRST_ROWS, trade("brief", trader="Brief", _loaded_at=evening(40))]
-    with monkeypatch.context() as patched:
-        patched.setattr(KeyedTable, "publish", lambda table, version: None)
-        interrupted = models_on(spark, booked, 2, 34)
-        update_positions(warehouse, interrupted.raw_trades, interrupted.trading_days)
+    update_and_stop(warehouse, models_on(spark, booked, 2, 34), monkeypatch, "trades_current")
     cancelled = [*booked, trade("brief", 2, "CANCEL", _loaded_at=evening(41))]
     update_and_compare(warehouse, models_on(spark, cancelled, 2, 34))
 
 
+def test_one_amendment_reads_no_old_raw_rows_and_rewrites_one_bucket(spark, warehouse):
+    rows = [trade(f"T{n}", day=(2, 34)[n % 2], trader=f"Trader {n}") for n in range(20)]
+    update_and_compare(warehouse, models_on(spark, rows, 2, 34))
+    names = ("raw_trades", "trades_current", "daily_positions")
+    before = {name: set(warehouse.table(name).version().folders) for name in names}
+
+    amendment = trade("T0", 2, "AMEND", trader="Trader 0", quantity=7, _loaded_at=evening(40))
+    amended = models_on(spark, [*rows, amendment], 2, 34)
+    load(warehouse, amended)
+    with unreadable(before["raw_trades"]):
+        update_positions(warehouse, amended.trading_days)
+    rewritten = {name: before[name] - set(warehouse.table(name).version().folders) for name in names}
+    assert len(rewritten["trades_current"]) == 1 < len(before["trades_current"])
+    assert len({partition_of(own) % POSITION_BUCKETS for own in rewritten["daily_positions"]}) == 1
+    assert_same_rows(warehouse.read("daily_positions"), amended.daily_positions)
+
+
 def test_a_trade_dated_centuries_ago_reaches_back_to_the_first_day(spark, warehouse):
     update_and_compare(warehouse, models_on(spark, FIRST_ROWS, 2, 34))
     mistyped = trade("mistyped", day=40, trader="Typo", trade_date="0025-02-03")

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from daymark.models.graph import Models
 from daymark.models.positions import POSITION
 from daymark.settings import Settings
+from daymark.sources.landing import LandingFolder
+from daymark.sources.storage import scratch_folder
 from daymark.sources.tables import Table
 from daymark.streaming import aggregates, alerts, files, holdings
 from daymark.streaming.runtime import Sink, read_stream
@@ -20,12 +23,14 @@ from tests.comparison import assert_same_rows
 from tests.datasets import (
     awkward_inputs,
     clean_inputs,
+    evening,
     trade,
     trade_file,
     values,
     write_inputs,
     write_table,
 )
+from tests.storage import unreadable
 
 
 @pytest.fixture
@@ -125,6 +130,40 @@ def test_holdings(warehouse, replay, arrived, after_writes):
     assert values(warehouse.read("live_holdings")) == values(expected)
 
 
+@pytest.mark.parametrize(
+    "stream, name",
+    [
+        (aggregates.stream_trade_versions, "live_trade_versions"),
+        (aggregates.stream_trades_current, "live_trades"),
+        (holdings.stream_positions, "live_holdings_trades"),
+    ],
+)
+def test_a_batch_of_one_trade_touches_only_its_partition(spark, warehouse, tmp_path, stream, name):
+    folder, table = tmp_path / "arrivals", warehouse.table(name)
+
+    def run(batch: str, rows: list[dict]) -> None:
+        write_table(folder / f"{batch}.parquet", "raw_trades", rows)
+        sink = Sink(warehouse, partitions=2)
+        stream(read_stream(spark, folder, "raw_trades"), sink).awaitTermination()
+
+    run("first", [trade(f"T{day}", day=day) for day in (2, 3, 6)])
+    *others, own = table.version().folders
+    with unreadable(others):
+        run("second", [trade("T6", day=6, quantity=7, _loaded_at=evening(2))])
+    assert table.version().folders[:2] == others and own not in table.version().folders
+    assert values(table.read(), "trade_id", "quantity") == [("T2", 10), ("T3", 10), ("T6", 7)]
+
+
+def test_the_file_stream_leaves_no_scratch_data(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LandingFolder", partial(LandingFolder, whole_file_bytes=10))
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "trades_1.csv").write_text(trade_file(trade("T1")))
+    shared = Path(urlparse(scratch_folder(spark)).path).parent
+    before = set(shared.iterdir())
+    files.stream_trade_files(tmp_path / "landing", Sink(warehouse)).awaitTermination()
+    assert warehouse.read("raw_trades").count() == 1 and set(shared.iterdir()) == before
+
+
 def test_alerts(spark, warehouse, replay, tmp_path):
     known = Models(spark, write_inputs(tmp_path / "inputs", **clean_inputs()))
     rows = [
@@ -146,7 +185,7 @@ def test_alerts(spark, warehouse, replay, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("after_writes", [1, 2])
+@pytest.mark.parametrize("after_writes", [1, 2, 3])
 def test_landing_files(warehouse, tmp_path, crash_and_restart, after_writes):
     folder = tmp_path / "landing"
     folder.mkdir()

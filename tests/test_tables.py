@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark.operators.frames import small_frame
+from daymark.sources.partitions import REMOVED, stage_merge
 from daymark.sources.storage import materialize, scratch_folder
-from daymark.sources.tables import DELETED, ColumnsChangedError, KeyedTable, Table
+from daymark.sources.tables import PARTITION, ColumnsChangedError, Table, partition_of
 from tests.datasets import jan, values
 
 
@@ -53,7 +54,7 @@ def test_a_rewrite_leaves_other_months_alone_and_can_empty_its_own(dated):
 def test_folders_are_found_by_their_rows(spark, dated):
     keys = small_frame(spark, [(3,), (4,), (99,)], "value int")
     assert dated.folders_holding(keys) == dated.folders_since(jan(40))
-    assert values(dated.read_since(jan(45)), "value") == [(3,), (4,)]
+    assert values(dated.read_folders(dated.folders_since(jan(70))), "value") == [(4,)]
 
 
 def test_only_a_replacement_may_change_the_columns(dated):
@@ -86,26 +87,33 @@ def test_compaction_keeps_rows_and_notes(spark, tmp_path):
     assert values(table.read()) == values(spark.range(1, 10))
 
 
-def test_a_keyed_table_follows_a_dictionary_through_patches_and_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, ["key"], max_patches=2), {}
+def test_merges_follow_a_dictionary_and_leave_other_partitions_alone(spark, tmp_path):
+    table, expected = Table(spark, tmp_path), {}
+    partitions = {"a": 1, "b": 1, "c": -2, "gone": 3, None: 3}
+    schema = f"key string, value int, {PARTITION} int, {REMOVED} boolean"
     for batch in (
         {"a": 1, None: 1, "gone": None},
         {"a": None, "b": 2},
         {"a": 3, None: 3},
         {"b": None, "c": 4},
         {None: None},
+        {},
     ):
-        rows = [(key, value, value is None) for key, value in batch.items()]
-        table.upsert(small_frame(spark, rows, f"key string, value int, {DELETED} boolean"))
+        touched = {partitions[key] for key in batch}
+        before = table.version().folders if table.exists() else []
+        rows = [(key, value, partitions[key], value is None) for key, value in batch.items()]
+        table.publish(stage_merge(table, small_frame(spark, rows, schema), ["key"]))
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert sorted(values(table.read()), key=repr) == sorted(expected.items(), key=repr)
-        assert len(table.version().folders) <= 3
+        folders = table.version().folders
+        assert sorted(map(partition_of, folders)) == sorted({partitions[key] for key in expected})
+        assert all(own in folders for own in before if partition_of(own) not in touched)
 
 
-def test_published_tables_and_views_are_readable_in_sql(spark, warehouse):
+def test_published_tables_are_readable_in_sql(spark, warehouse):
     warehouse.table("numbers").replace(spark.range(3))
     warehouse.table("unpublished").stage(spark.range(3))
-    warehouse.publish_view("more_numbers", spark.range(5))
+    warehouse.table("more_numbers").replace(spark.range(5))
     warehouse.register_for_sql()
     assert warehouse.names() == ["more_numbers", "numbers"]
     assert spark.sql("SELECT * FROM more_numbers ANTI JOIN numbers USING (id)").count() == 2
