@@ -108,14 +108,15 @@ def realized_pnl_split(
         .groupBy(*POSITION)
         .agg(F.max_by(F.struct("shares_held", "average_cost"), order).alias("last"))
         .select(*POSITION, "last.*")
+        .withColumn("cost", F.col("shares_held") * F.col("average_cost"))
+        .withColumn("cost", fixed_point("cost", AMOUNT))
     )
-    cost = fixed_point(F.col("shares_held") * F.col("average_cost"), AMOUNT)
-    unrealized = F.col("market_value") - cost
+    unrealized = F.col("market_value") - F.col("cost")
     return latest_pnl.join(final, [*POSITION, "shares_held"], "left").select(
         *POSITION,
         "position_date",
         "shares_held",
-        cost.alias("cost"),
+        "cost",
         "market_value",
         (F.col("pnl") - unrealized).alias("realized_pnl"),
         unrealized.alias("unrealized_pnl"),

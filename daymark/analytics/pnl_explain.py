@@ -11,7 +11,7 @@ from daymark.models.fx import usd_rate
 from daymark.models.positions import POSITION, running_totals, valued, with_marks
 from daymark.models.trades import is_live, live_trade_columns
 from daymark.operators.days import Days, broadcast_daily
-from daymark.operators.frames import join_spread
+from daymark.operators.frames import join_spread, salted_copies
 
 _PROVENANCE = ("_source_file", "_source_row_number", "_load_run_id")
 
@@ -180,6 +180,7 @@ def trade_pnl_trace(
     day's local price, plus its cash. Without that price the contribution is null.
     """
     live = deciding.where(is_live()).select(*_PROVENANCE, *live_trade_columns())
+    live = live.drop("side", "quantity", "price", "booked_at_utc")
     counted = trading_days.flag(live.where(all_known(*POSITION)), "trade_date", "counts")
     last_closes = closes.groupBy(F.col("ticker").alias("instrument")).agg(
         F.max_by("close_price", "trade_date").alias("close_price_usd")
@@ -187,7 +188,7 @@ def trade_pnl_trace(
     last_rates = day_rates.where(F.col("trade_date") == trading_days.last_day)
     inputs = {"shares": or_zero("signed_quantity").cast(SHARES), "cash": or_zero("cash_flow")}
     marked = (
-        join_spread(counted.where("counts"), last_closes, "instrument", over="trade_id")
+        join_spread(counted.where("counts"), salted_copies(last_closes), "instrument", "trade_id")
         .join(broadcast_daily(last_rates.select("currency", "fx_rate")), "currency", "left")
         .withColumns({**inputs, "usd_fx_rate": usd_rate()})
     )

@@ -28,6 +28,26 @@ _SPARK_PLACES = 6
 _LOW_AMOUNT, _LOW_RATE, _LOW_SHARES = DecimalType(12, 6), DecimalType(14, 10), DecimalType(10, 0)
 # From here on a double is a whole number, which Java may print with more digits than it needs.
 _WHOLE_DOUBLES = 2**53
+# Of such a double's neighbours with 15, 16 and 17 digits, the nearest that reads back as it.
+_SHORTEST_FORM = f"""
+    whole -> transform(
+        array(
+            floor(whole / {_WHOLE_DOUBLES})::decimal(38) * {_WHOLE_DOUBLES}
+            + pmod(whole, {_WHOLE_DOUBLES})::bigint
+        ),
+        exact -> get(filter(flatten(transform(
+            transform(
+                array(15, 16, 17),
+                digits -> ('1' || repeat('0', length(abs(exact)::string) - digits))::decimal(38)
+            ),
+            step -> if(
+                2 * pmod(exact, step) < step,
+                array(exact - pmod(exact, step), exact - pmod(exact, step) + step),
+                array(exact - pmod(exact, step) + step, exact - pmod(exact, step))
+            )
+        )), neighbour -> neighbour::double = whole), 0)
+    )[0]
+"""
 
 
 def representable(value: Column, dtype: DecimalType) -> Column:
@@ -35,11 +55,13 @@ def representable(value: Column, dtype: DecimalType) -> Column:
     return F.when(F.abs(value) < float(_limit(dtype)), value)
 
 
-def fixed_point(value: Column, dtype: DecimalType) -> Column:
+def fixed_point(column: str, dtype: DecimalType) -> Column:
     """The shortest decimal that reads back as a double, or null if there is none of that type."""
-    shortest = F.transform(F.array(value), _shortest_whole_number)[0]
-    return F.when(F.abs(value) < _WHOLE_DOUBLES, value.cast(dtype)).when(
-        F.abs(value) < float(_limit(dtype)), shortest.cast(dtype)
+    value, kind = f"`{column}`", dtype.simpleString()
+    return F.expr(
+        f"""CASE WHEN abs({value}) < {_WHOLE_DOUBLES}D THEN {value}::{kind}
+            WHEN abs({value}) < {_limit(dtype)}D
+                THEN transform(array({value}), {_SHORTEST_FORM})[0]::{kind} END"""
     )
 
 
@@ -134,22 +156,3 @@ def _scaled_up(scaled: Column, places: int) -> Column:
     dtype = DecimalType(_MAX_DIGITS, places)
     usual = F.try_multiply(scaled, F.lit(10 ** (_SPARK_PLACES - places)))
     return F.coalesce(usual.cast(dtype), in_text.cast(dtype))
-
-
-def _shortest_whole_number(value: Column) -> Column:
-    """Of a large double's neighbours with 15, 16 and 17 digits, the first that reads back as it."""
-    high = F.floor(value / _WHOLE_DOUBLES)
-    low = (value - high * float(_WHOLE_DOUBLES)).cast("bigint")
-
-    def neighbours(exact: Column, digits: Column) -> Column:
-        zeros = F.length(F.abs(exact).cast("string")) - digits
-        step = F.concat(F.lit("1"), F.repeat(F.lit("0"), zeros)).cast(SHARES)
-        rest = F.pmod(exact, step)
-        both = F.array(exact - rest, exact - rest + step)
-        return F.when(rest + rest < step, both).otherwise(F.reverse(both))
-
-    def shortest(exact: Column) -> Column:
-        pairs = F.transform(F.lit([15, 16, 17]), lambda digits: neighbours(exact, digits))
-        return F.get(F.filter(F.flatten(pairs), lambda number: number.cast("double") == value), 0)
-
-    return F.transform(F.array(high.cast(SHARES) * _WHOLE_DOUBLES + low), shortest)[0]

@@ -30,7 +30,7 @@ def staged_fx_rates(fx_feed: DataFrame, start: date, currencies: Sequence[str])
         F.col("quote_currency_id").alias("quote_currency"),
         "quote_currency_name",
         F.col("date").alias("rate_date"),
-        fixed_point(F.col("value"), RATE).alias("fx_rate"),
+        fixed_point("value", RATE).alias("fx_rate"),
         provenance["source"].alias("rate_source"),
         provenance["rate_type"].alias("rate_type"),
     )

@@ -264,7 +264,9 @@ class Models:
 
     @cached_property
     def risk_exposure(self) -> DataFrame:
-        return reports.risk_exposure(self.open_values, self.book_values, self.security_dimension)
+        with JobPool(self.spark) as pool:
+            classes = pool.submit(reports.asset_classes, self.security_dimension)
+            return reports.risk_exposure(self.open_values, self.book_values, classes.result())
 
     @cached_property
     def treasury_cash(self) -> DataFrame:

@@ -128,7 +128,7 @@ def valued(
     rate: str = "usd_fx_rate",
     suffix: str = "",
 ) -> DataFrame:
-    """Mark holdings to market: add the local `close_price`, `market_value` and `pnl`, plus `suffix`.
+    """Mark to market: add the local `close_price`, `market_value` and `pnl`, named with `suffix`.
 
     The local price is kept to twelve decimals. PnL is market value plus cash, and each is rounded
     last. All three are null without a close or a rate, and exact at any size that an AMOUNT holds.

@@ -49,7 +49,7 @@ def _greatest_doubles(variables: dict[str, str]) -> list[Column]:
 
 
 def _as_amounts(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    amounts = {name: fixed_point(F.col(name), AMOUNT) for name in names}
+    amounts = {name: fixed_point(name, AMOUNT) for name in names}
     if "volume" in amounts:
         amounts["volume"] = amounts["volume"].cast(SHARES)
     return rows.withColumns(amounts)
@@ -57,7 +57,7 @@ def _as_amounts(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def staged_prices(price_feed: DataFrame, start: date) -> DataFrame:
     """The feed from the start date on, with fixed-point values."""
-    return feed_since(price_feed, start).withColumn("value", fixed_point(F.col("value"), AMOUNT))
+    return feed_since(price_feed, start).withColumn("value", fixed_point("value", AMOUNT))
 
 
 def prices_daily(price_feed: DataFrame, start: date) -> DataFrame:

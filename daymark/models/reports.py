@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.decimals import CENTS, divide
 from daymark.operators.days import in_day_order
-from daymark.operators.frames import join_spread
+from daymark.operators.frames import join_spread, salted_copies
 
 _BOOK_DAY = ["book", "position_date"]
 _SHARE_PLACES = 4
@@ -48,11 +48,15 @@ def with_share_of_book(rows: DataFrame, totals: DataFrame) -> DataFrame:
     return rows.join(totals, _BOOK_DAY, "left").withColumn("share_of_book", share)
 
 
-def risk_exposure(open_values: DataFrame, totals: DataFrame, securities: DataFrame) -> DataFrame:
+def asset_classes(securities: DataFrame) -> DataFrame:
+    """Each instrument's class, in the form that `risk_exposure` joins without a hot key."""
+    return salted_copies(securities.select(F.col("ticker").alias("instrument"), "asset_class"))
+
+
+def risk_exposure(open_values: DataFrame, totals: DataFrame, classes: DataFrame) -> DataFrame:
     """Each open position's value, its share of the book and the age of its price."""
-    asset_classes = securities.select(F.col("ticker").alias("instrument"), "asset_class")
     shares = with_share_of_book(open_values, totals)
-    return join_spread(shares, asset_classes, "instrument", over="position_date").select(
+    return join_spread(shares, classes, "instrument", over="position_date").select(
         "book",
         "trader",
         "instrument",

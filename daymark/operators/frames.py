@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from daymark.sources.storage import materialize
 
+_SALTS = 32
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `left.join(right, keys, how)`, except that null keys match each other."""
@@ -24,18 +26,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*right_keys.values())
 
 
-def join_spread(
-    rows: DataFrame, lookup: DataFrame, key: str, over: str, copies: int = 32
-) -> DataFrame:
-    """A left join in which the rows of a hot key are spread by the hash of the column `over`.
+def salted_copies(lookup: DataFrame) -> DataFrame:
+    """A lookup table prepared for `join_spread`.
 
-    The copies of `lookup` are written first. Spark then knows their true size, and broadcasts them
-    instead of shuffling `rows` if they are small.
+    Its copies are written, so Spark knows their true size and broadcasts them if they are small.
     """
-    salts = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(over), F.lit(copies)))
-    copied = materialize(lookup.withColumn("_salt", salts))
-    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+    return materialize(lookup.withColumn("_salt", F.explode(F.sequence(F.lit(1), F.lit(_SALTS)))))
+
+
+def join_spread(rows: DataFrame, copies: DataFrame, key: str, over: str) -> DataFrame:
+    """A left join to `salted_copies` that spreads a hot key by the hash of the column `over`."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(over), F.lit(_SALTS)) + 1)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

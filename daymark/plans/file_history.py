@@ -4,15 +4,12 @@ The table `file_history` has one row per file name. Each version of the raw tabl
 of the history that belongs to it, so the two change together, also when the raw table is restored.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.operators.frames import small_frame, upsert
 from daymark.quality.loads import logged_loads
 from daymark.sources.inputs import SCHEMAS
-from daymark.sources.tables import Version
 from daymark.sources.warehouse import Warehouse
 
 # A file's `state`: it has rows in the table, it had only a header, or it was purged for good.
@@ -49,8 +46,8 @@ def file_history(warehouse: Warehouse) -> DataFrame:
     return upsert(files_in(without_rows, HEADER_ONLY), stored, ["file_name"])
 
 
-def with_file_history(warehouse: Warehouse, staged: Version, history: DataFrame) -> Version:
-    """Attach a history to a staged version of the raw table; it counts once that is published."""
+def write_file_history(warehouse: Warehouse, history: DataFrame) -> dict:
+    """Store a history. It counts once the raw table is published with the notes returned."""
     table = warehouse.table(_HISTORY)
     table.replace(history)
-    return replace(staged, notes={**staged.notes, _HISTORY: table.current_number()})
+    return {_HISTORY: table.current_number()}

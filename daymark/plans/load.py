@@ -7,7 +7,7 @@ of step. A file resent under a new name does load again; the models count it onc
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -19,8 +19,9 @@ from daymark.plans.file_history import (
     STORED,
     file_history,
     has_file_history,
-    with_file_history,
+    write_file_history,
 )
+from daymark.session import JobPool
 from daymark.sources.inputs import LOAD_RUNS, SCHEMAS, input_path
 from daymark.sources.landing import LandingFolder
 from daymark.sources.storage import cached
@@ -139,17 +140,19 @@ def _stage_run(run: LoadRun, landing: LandingFolder, warehouse: Warehouse) -> Ve
     raw_table = warehouse.table("raw_trades")
     if not run.new_files and (has_file_history(warehouse) or not raw_table.exists()):
         return None
-    if run.rows or not raw_table.exists():
-        records = trade_records(landing.only(run.new_files).pieces())
-        provenance = {"_load_run_id": F.lit(run.run_id), "_loaded_at": F.lit(run.started_at)}
-        staged = raw_table.stage_append(records.withColumns(provenance))
-    else:
-        current = raw_table.version()
-        staged = current.followed_by(current.folders, {})
     states = [(name, STORED if rows else HEADER_ONLY) for name, rows in run.new_files.items()]
     added = small_frame(warehouse.spark, states, "file_name string, state string")
     history = upsert(file_history(warehouse), added, ["file_name"])
-    return with_file_history(warehouse, staged, history)
+    with JobPool(warehouse.spark) as pool:
+        notes = pool.submit(write_file_history, warehouse, history)
+        if run.rows or not raw_table.exists():
+            records = trade_records(landing.only(run.new_files).pieces())
+            provenance = {"_load_run_id": F.lit(run.run_id), "_loaded_at": F.lit(run.started_at)}
+            staged = raw_table.stage_append(records.withColumns(provenance))
+        else:
+            current = raw_table.version()
+            staged = current.followed_by(current.folders, {})
+    return replace(staged, notes=notes.result())
 
 
 def _log_run(

@@ -27,6 +27,7 @@ from daymark.models.trades import (
 from daymark.operators.days import Days
 from daymark.operators.diff import differing_rows
 from daymark.operators.frames import join_null_safe, union_all
+from daymark.session import JobPool
 from daymark.sources.partitions import REMOVED, day_partition, stage_merge, stored_rows
 from daymark.sources.storage import materialize
 from daymark.sources.tables import PARTITION, Table, Version, partition_of
@@ -54,24 +55,25 @@ def update_positions(warehouse: Warehouse, trading_days: Days) -> None:
     last_day, days_note = _carried_through(trading_days, positions_table.note("days", {}))
     is_in_step = _bring_in_step(ranks_table, trades_table, positions_table)
 
-    if is_in_step and last_day is not None and applied <= set(raw.folders):
-        new_rows = raw_table.read_folders([own for own in raw.folders if own not in applied])
-        winners = materialize(_outranking(_decided(new_rows), ranks_table.read()))
-        ranks = stage_merge(ranks_table, _ranks(winners), _TRADE)
-        changes = _trade_changes(winners)
-        trades = stage_merge(trades_table, changes, _TRADE)
-        moved = differing_rows(
-            stored_rows(trades_table, changes, _TRADE), _live(changes), names=("old", "new")
-        )
-        positions = _stage_positions(
-            positions_table, trades_table.read(trades), moved, trading_days, last_day
-        )
-    else:
-        decided = _decided(raw_table.read(raw))
-        ranks = ranks_table.stage(_ranks(decided))
-        trades = trades_table.stage(_live(_trade_changes(decided)))
-        net_trades = net_trades_daily(_live(_trade_changes(decided)))
-        positions = positions_table.stage(_partitioned(_positions(net_trades, trading_days)))
+    with JobPool(warehouse.spark) as pool:
+        if is_in_step and last_day is not None and applied <= set(raw.folders):
+            new_rows = raw_table.read_folders([own for own in raw.folders if own not in applied])
+            winners = materialize(_outranking(_decided(new_rows), ranks_table.read()))
+            changes = _trade_changes(winners)
+            ranks = pool.submit(stage_merge, ranks_table, _ranks(winners), _TRADE)
+            trades = pool.submit(stage_merge, trades_table, changes, _TRADE)
+            before = stored_rows(trades_table, changes, _TRADE)
+            moved = differing_rows(before, _live(changes), names=("old", "new"))
+            live = trades_table.read(trades.result())
+            positions = _stage_positions(positions_table, live, moved, trading_days, last_day)
+        else:
+            decided = _decided(raw_table.read(raw))
+            live = _live(_trade_changes(decided))
+            ranks = pool.submit(ranks_table.stage, _ranks(decided))
+            trades = pool.submit(trades_table.stage, live)
+            daily = _positions(net_trades_daily(live), trading_days)
+            positions = positions_table.stage(_partitioned(daily))
+    ranks, trades = ranks.result(), trades.result()
 
     notes = {"raw": raw.number, "days": days_note, "ranks": ranks.number, "trades": asdict(trades)}
     ranks_table.publish(ranks)

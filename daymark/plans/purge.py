@@ -5,11 +5,13 @@ a corrected one can land under the same name. With `keep_out` that name never lo
 bad file may stay in the landing folder.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.operators.frames import join_null_safe
-from daymark.plans.file_history import KEPT_OUT, file_history, files_in, with_file_history
+from daymark.plans.file_history import KEPT_OUT, file_history, files_in, write_file_history
 from daymark.quality.trades import is_malformed
 from daymark.sources.storage import materialize
 from daymark.sources.warehouse import Warehouse
@@ -31,7 +33,7 @@ def purge_deliveries(warehouse: Warehouse, deliveries: DataFrame, keep_out: bool
     history = file_history(warehouse).join(emptied, "file_name", "anti")
     if keep_out:
         history = history.unionByName(emptied.withColumn("state", F.lit(KEPT_OUT)))
-    raw_table.publish(with_file_history(warehouse, staged, history))
+    raw_table.publish(replace(staged, notes=write_file_history(warehouse, history)))
 
 
 def purge_malformed_deliveries(warehouse: Warehouse, keep_out: bool = False) -> DataFrame:

@@ -73,7 +73,7 @@ def adjustment_events(price_feed: DataFrame, start: date) -> DataFrame:
     )
     # Both days' factors, each multiplied by both closes to be rid of the division.
     factors = ("adjusted", "previous_close"), ("previous_adjusted", "close_price")
-    approximate = [F.col(one).cast("double") * F.col(other).cast("double") for one, other in factors]
+    approximate = [F.col(a).cast("double") * F.col(b).cast("double") for a, b in factors]
     return paired.where(_moved_too_far(*_comparable_products(*factors))).select(
         *PRICE_KEY,
         "previous_date",

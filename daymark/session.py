@@ -31,6 +31,8 @@ _CONFIG = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A build has many more stages than the default cache holds, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles a longer method, so such a stage is faster in several shorter ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for each column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -117,8 +117,8 @@ class LandingFolder:
     def _chunks(self, names: frozenset[str]) -> DataFrame:
         """Each file's chunks by the first separator with which none of its bytes is passed over."""
         found, limited = [], {_LINE_LIMIT: self._longest_line}
-        for separator, options in (("\n", limited), ("\r", limited), (",", {})):
-            lines = self.spark.read.options(**options).text(self._patterns(names), lineSep=separator)
+        for separator, limit in (("\n", limited), ("\r", limited), (",", {})):
+            lines = self.spark.read.options(**limit).text(self._patterns(names), lineSep=separator)
             chunks = self._scratch.materialize(_in_runs(lines, separator, self._piece_lines))
             unread = chunks.groupBy("file_name").agg(F.max("file_size") - F.sum("bytes")).collect()
             complete = {name for name, count in unread if count <= len(_BYTE_ORDER_MARK.encode())}

@@ -117,14 +117,14 @@ def test_large_doubles_convert_as_python_prints_them(spark):
     doubles += [sign * 2.0**power for power in range(50, 107) for sign in (1, -1)]
     doubles += [float(f"{10 ** chance.uniform(11, 31):.{n % 18}e}") for n in range(3000)]
     rows = small_frame(spark, [(value,) for value in doubles], "a double")
-    converted = [row[0] for row in rows.select(fixed_point(F.col(A), AMOUNT)).collect()]
+    converted = [row[0] for row in rows.select(fixed_point(A, AMOUNT)).collect()]
     assert converted == [Decimal(repr(value)) for value in doubles]
 
 
 def test_doubles_convert_by_their_shortest_form(spark):
     doubles = [1.0000005, -1.0000005, 0.1 + 0.2, 1e31, 1e32, math.nan, math.inf, None]
     converted = small_frame(spark, [(value,) for value in doubles], "a double")
-    assert [row[0] for row in converted.select(fixed_point(F.col(A), AMOUNT)).collect()] == [
+    assert [row[0] for row in converted.select(fixed_point(A, AMOUNT)).collect()] == [
         *map(Decimal, ["1.000001", "-1.000001", "0.3", "1e31"]),
         *[None] * 4,
     ]

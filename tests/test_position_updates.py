@@ -93,9 +93,9 @@ def test_one_amendment_reads_no_old_raw_rows_and_rewrites_one_bucket(spark, ware
     load(warehouse, amended)
     with unreadable(before["raw_trades"]):
         update_positions(warehouse, amended.trading_days)
-    rewritten = {name: before[name] - set(warehouse.table(name).version().folders) for name in names}
-    assert len(rewritten["trades_current"]) == 1 < len(before["trades_current"])
-    assert len({partition_of(own) % POSITION_BUCKETS for own in rewritten["daily_positions"]}) == 1
+    replaced = {name: before[name] - set(warehouse.table(name).version().folders) for name in names}
+    assert len(replaced["trades_current"]) == 1 < len(before["trades_current"])
+    assert len({partition_of(own) % POSITION_BUCKETS for own in replaced["daily_positions"]}) == 1
     assert_same_rows(warehouse.read("daily_positions"), amended.daily_positions)
 
 
