@@ -13,7 +13,7 @@ class BoostingSettings:
     learning_rate: float = 0.2
     bins: int = 64
     # Each tree sees a random share of the features, so that the model rests on more than one sign.
-    feature_share: float = 0.5
+    feature_share: float = 0.25
     seed: int = 0
     # The L2 penalty on leaf values, and what a split needs, keep wrong labels from being learnt.
     penalty: float = 1.0

@@ -25,16 +25,16 @@ def test_the_pipeline_packs_what_all_three_filters_keep(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_each_stage_handles_odd_rows_and_none(spark, sample_dir, name):
+def test_each_stage_handles_odd_rows_and_none(spark, corpus_dir, name):
     stage = dict(corpus_pipeline.STAGES)[name]
-    good = read_table(spark, sample_dir, "labels").where("quality = 1")
-    sample = read_table(spark, sample_dir, "documents").join(good, "doc_id").where("n_chars > 999")
+    good = read_table(spark, corpus_dir, "labels").where("quality = 1")
+    sample = read_table(spark, corpus_dir, "documents").join(good, "doc_id").where("n_chars > 999")
     clean = sample.agg(F.min("text")).first()[0]
     # Made-up junk: the clean text in capitals, with noise after every word.
     junk = clean.upper().replace(" ", "!! ")
     given = documents(spark, [*odd_rows(), (50, clean), (50, clean), (51, clean), (52, junk)])
 
-    result = materialize(stage(spark, given, sample_dir))
+    result = materialize(stage(spark, given, corpus_dir))
     ids = [doc_id for (doc_id,) in values(result, "doc_id")]
     dropped = {"language_id": {0, 1, 2}, "quality_classifier": {52}, "simhash_near_dedup": {1, 51}}
     if name == "packing":
@@ -42,4 +42,4 @@ def test_each_stage_handles_odd_rows_and_none(spark, sample_dir, name):
     else:
         assert result.dtypes == given.dtypes and dropped[name].isdisjoint(ids)
         assert ids.count(50) == (1 if name == "simhash_near_dedup" else 2)
-    assert stage(spark, given.limit(0), sample_dir).collect() == []
+    assert stage(spark, given.limit(0), corpus_dir).collect() == []
