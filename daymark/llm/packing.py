@@ -5,15 +5,17 @@ and is a sequence of its own. Sequences of equal length form a bucket, from whic
 batches with a constant number of tokens (Pouransari et al., 2024).
 """
 
+from array import array
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from daymark.llm.arrays import Tokens, binary_array, flat_bytes, offsets_of
 from daymark.llm.tasks import column_type, map_slices, valid_text
@@ -22,6 +24,8 @@ from daymark.sources.storage import materialize
 
 TOKEN_ID = np.dtype("<u4")
 
+# No word holds white space, so as a token of its own this shows where each word's ids end.
+_WORD_END = "\n"
 _WORDS_PER_CALL = 256
 _CACHED_WORDS = 1 << 20
 _LONGEST_CACHED_WORD = 32
@@ -49,6 +53,8 @@ class DocumentEncoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self.by_word:
+            tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
         return tokenizer
 
     @cached_property
@@ -59,7 +65,7 @@ class DocumentEncoder:
         """The ids of all texts, and each text's offsets in them."""
         if self.by_word:
             tokens = Tokens.of(texts)
-            spellings = self._encode_words(tokens.distinct[:-1].to_numpy(zero_copy_only=False))
+            spellings = self._encode_words(tokens.distinct[:-1])
             spellings.append(np.array(self.end_id, TOKEN_ID).tobytes())
             data, offsets = flat_bytes(pa.array(spellings, pa.large_binary()).take(tokens.codes))
             return data.view(TOKEN_ID), offsets[tokens.offsets] // TOKEN_ID.itemsize
@@ -67,25 +73,26 @@ class DocumentEncoder:
         ids = [np.array([*encoding.ids, self.end_id], TOKEN_ID) for encoding in encodings]
         return np.concatenate(ids), offsets_of([len(own) for own in ids])
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        known = self._known_words
-        spellings = list(map(known.get, words))
-        missing = [place for place, spelling in enumerate(spellings) if spelling is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            new_words = words[places].tolist()
-            encoding = self._tokenizer.encode(
-                new_words, is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))
-            bounds = (bounds * TOKEN_ID.itemsize).tolist()
-            has_room = len(known) < _CACHED_WORDS
-            for place, word, low, high in zip(places, new_words, bounds, bounds[1:]):
-                spellings[place] = ids[low:high]
-                if has_room and len(word) <= _LONGEST_CACHED_WORD:
-                    known[word] = spellings[place]
-        return spellings
+    def _encode_words(self, distinct: pa.Array) -> list[bytes]:
+        """The ids of each word. The first words that a worker meets, the common ones, are kept."""
+        words = distinct.to_numpy(zero_copy_only=False)
+        spellings = np.array(list(map(self._known_words.get, words)), object)
+        missing = np.flatnonzero(np.equal(spellings, None))
+        spellings[missing] = self._encode_new_words(words[missing].tolist())
+        is_short = pc.binary_length(distinct).to_numpy()[missing] <= _LONGEST_CACHED_WORD
+        kept = missing[is_short][: _CACHED_WORDS - len(self._known_words)]
+        self._known_words.update(zip(words[kept], spellings[kept]))
+        return spellings.tolist()
+
+    def _encode_new_words(self, words: list[str]) -> np.ndarray:
+        ids = array("I")
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            text = _WORD_END.join(words[start : start + _WORDS_PER_CALL]) + _WORD_END
+            ids.fromlist(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ids = np.array(ids, TOKEN_ID)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_WORD_END))
+        offsets = offsets_of(np.diff(ends, prepend=-1) - 1) * TOKEN_ID.itemsize
+        return binary_array(np.delete(ids, ends), offsets).to_numpy(zero_copy_only=False)
 
 
 def pack_documents(
