@@ -24,7 +24,7 @@ from daymark.llm.tasks import column_type, map_slices, valid_text
 from daymark.session import ship_library
 
 # The lattice and the paths through it take about a hundred times the bytes of their texts.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def sample_segmentations(
