@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.llm.skew import join_splitting_hot_keys
 from daymark.session import ship_library
 from daymark.sources.storage import materialize
 
@@ -48,8 +49,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has the columns of `LINKS`, in either direction. Large-star and small-star steps
     (Kiveris et al., 2014) alternate until every component is a star. The links never grow in
     number, and each pass is written to shared storage, so a lost executor costs at most one pass.
-    No step gathers the members of a component: the join on a large one's root is a plain skewed
-    join, which adaptive execution splits.
+    No step gathers the members of a component: links meet by their greater node, and the join on
+    a large component's root is split.
     """
     ship_library(links.sparkSession)
     links = links.select(
@@ -60,10 +61,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(by_node.mapInArrow(_merge_stars, LINKS))
         if _are_stars(links):
             return links.distinct()
-        above = materialize(
-            links.groupBy("node").agg(F.min("root").alias("above")).toDF("root", "above")
-        )
-        links = links.join(above, "root", "left").select(
+        above = links.groupBy("node").agg(F.min("root")).toDF("root", "above")
+        links = join_splitting_hot_keys(links, above, "root", "left").select(
             "node", F.coalesce("above", "root").alias("root")
         )
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from daymark.llm.arrays import offsets_of
 from daymark.llm.components import Forest, connected_components
+from daymark.llm.skew import join_splitting_hot_keys
 from daymark.llm.vectors import as_matrix, is_finite, one_vector_per_id
 from daymark.session import ship_library
 from daymark.sources.storage import materialize
@@ -67,13 +68,12 @@ def near_duplicate_vectors(
             F.coalesce("root", "node").alias("component_id"),
         )
     )
-    usable = rows.join(per_vector, "vector").select("id", "n_links", "component_id")
-    unusable = rows.where(F.isnull("vector")).select("id", F.lit(0), F.col("id").alias("own"))
-    return usable.union(unusable).select(
+    component_id = F.coalesce("component_id", "id")
+    return join_splitting_hot_keys(rows, per_vector, "vector", "left").select(
         F.col("id").alias(id_column),
-        "n_links",
-        "component_id",
-        (F.col("id") == F.col("component_id")).alias("kept"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component_id.alias("component_id"),
+        (F.col("id") == component_id).alias("kept"),
     )
 
 
@@ -219,13 +219,17 @@ def _compare_blocks(rows: pa.Table, axes: np.ndarray, threshold: float) -> pa.Ta
             if left.gap_to(right) > _largest_gap(threshold):
                 continue
             lefts, rights = _survivors(left, right, threshold)
+            if not len(lefts):
+                continue
             cosines = vectors[lefts] @ vectors[rights].T / np.outer(norms[lefts], norms[rights])
             is_linked = cosines >= threshold
             if left is right:
                 is_linked &= lefts[:, None] < rights
             links[lefts] += is_linked @ copies[rights]
             links[rights] += copies[lefts] @ is_linked
-            first, second = np.nonzero(is_linked)
+            # In a dense cluster nearly all pairs are connected already, and need no joining.
+            roots = forest.roots()
+            first, second = np.nonzero(is_linked & (roots[lefts, None] != roots[rights]))
             forest.join(lefts[first], rights[second])
     found = pa.table({"node": nodes, "links": links, "root": nodes[forest.roots()]})
     return found.filter(links > 0)

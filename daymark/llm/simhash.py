@@ -26,6 +26,7 @@ from xxhash import xxh64_intdigest
 from daymark.llm import tasks
 from daymark.llm.arrays import list_array, offsets_of, owners, ranges, split_words
 from daymark.llm.components import LINKS, Forest, connected_components
+from daymark.llm.skew import join_splitting_hot_keys
 from daymark.session import ship_library
 from daymark.sources.storage import materialize
 
@@ -64,7 +65,8 @@ def near_duplicate_texts(
     ids has a null `component_id`. Other columns are ignored.
     """
     rows = _fingerprinted(documents, F.col(id_column), text_column, shingle_words)
-    return rows.join(group_fingerprints(rows, max_distance).drop("id"), "fingerprint").select(
+    groups = group_fingerprints(rows, max_distance).drop("id")
+    return join_splitting_hot_keys(rows, groups, "fingerprint").select(
         F.col("id").alias(id_column),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
@@ -115,9 +117,8 @@ def group_fingerprints(rows: DataFrame, max_distance: int = 3, tile_rows: int =
             "fingerprint", "id", F.coalesce("root", "fingerprint").alias("root")
         )
     )
-    # Written, so that both sides of the join are plain shuffles, which Spark can split if skewed.
-    smallest = materialize(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
-    return rooted.join(smallest, "root").drop("root")
+    smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    return join_splitting_hot_keys(rooted, smallest, "root").drop("root")
 
 
 def _fingerprinted(documents: DataFrame, key: Column, text: str, shingle_words: int) -> DataFrame:

@@ -7,7 +7,7 @@ from tests.datasets import values
 from tests.llm.samples import smallest_reachable
 
 
-def test_chains_stars_and_random_links_across_partitions(spark, set_conf):
+def test_chains_stars_and_random_links_across_partitions(spark, set_conf, any_grouping):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chance = random.Random(1)
     nodes = chance.sample(range(-(10**12), 10**12), 900)

@@ -48,3 +48,11 @@ def test_odd_rows(spark):
         (key, 3, 10, key == 10) for key, _ in alike
     ]
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
+
+
+def test_a_third_are_copies_and_a_third_near_copies(spark, any_grouping):
+    vectors = [[[-0.0, 1.0], [1.0, key / 1000], None][key % 3] for key in range(90)]
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors)), block_values=20)
+    assert values(found, "vec_id", "n_links", "component_id") == [
+        (key, 29, key % 3) if key % 3 < 2 else (key, 0, key) for key in range(90)
+    ]

@@ -52,8 +52,8 @@ def test_groups_of_texts_equal_brute_force(spark, rows):
         ids = {doc_id for doc_id, other in fingerprints if roots[other] == roots[own]}
         return min(ids - {None}, default=None)
 
-    found = values(near_duplicate_texts(documents(spark, rows)))
-    assert Counter(found) == Counter((i, f"{own:016x}", smallest_id(own)) for i, own in fingerprints)
+    found = Counter(values(near_duplicate_texts(documents(spark, rows))))
+    assert found == Counter((key, f"{own:016x}", smallest_id(own)) for key, own in fingerprints)
     assert len(set(roots.values())) < len(roots)
 
 
@@ -103,6 +103,12 @@ def test_exactly_one_row_of_each_group_is_kept_with_all_its_columns(spark, rows)
     assert Counter(values(kept, "doc_id", "text")) == Counter(expected.values())
 
 
+def test_a_third_of_the_rows_are_copies_of_one_text(spark, any_grouping):
+    rows = [(key, prose(key if key % 3 else 0, 50)) for key in range(90)]
+    found = values(near_duplicate_texts(documents(spark, rows)), "doc_id", "component_id")
+    assert found == [(key, key if key % 3 else 0) for key in range(90)]
+
+
 def test_no_documents(spark):
     assert near_duplicate_texts(documents(spark, [])).collect() == []
     assert drop_near_duplicate_texts(documents(spark, [])).collect() == []
