@@ -172,6 +172,8 @@ def _fill_dictionaries(sample: DataFrame, dictionary_bytes: int) -> DataFrame:
     # Scripts without spaces have long runs of letters, which enter in parts.
     words = F.regexp_extract_all(plain, F.lit(f"[^ ]{{1,{_LONGEST_WORD}}}"), 0)
     texts = sample.groupBy("lang").agg(F.count("*").alias("texts"))
+    # One text alone, perhaps the only one with some wrong label, takes no word from a language.
+    confirmed_rate = (F.col("count") - 1) / F.col("texts")
     by_rank = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
     ranked = F.sort_array(F.collect_list(F.struct("filled", "word")), asc=False)
     return (
@@ -179,9 +181,8 @@ def _fill_dictionaries(sample: DataFrame, dictionary_bytes: int) -> DataFrame:
         .groupBy("lang", "word")
         .count()
         .join(F.broadcast(texts), "lang")
-        .withColumn("rate", F.col("count") / F.col("texts"))
-        .withColumn("top_rate", F.max("rate").over(Window.partitionBy("word")))
-        .where(F.col("rate") * _FOREIGN_RATIO >= F.col("top_rate"))
+        .withColumn("top_rate", F.max(confirmed_rate).over(Window.partitionBy("word")))
+        .where(F.col("count") / F.col("texts") * _FOREIGN_RATIO >= F.col("top_rate"))
         .withColumn("filled", F.sum(F.octet_length("word") + 1).over(by_rank))
         .where(F.col("filled") < dictionary_bytes)
         .groupBy("lang")

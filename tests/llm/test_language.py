@@ -77,3 +77,9 @@ def test_one_language_or_none(spark, training_rows):
     assert (own[0], own[2], other[0], other[2]) == ("aa", False, "aa", True)
     assert identified(spark, fit(spark, [("aa", "a")]), texts)[0][0] == "aa"
     assert identified(spark, fit(spark, []), texts) == [("und", 0.0, True)] * 2
+
+
+def test_a_stray_label_takes_no_words_from_a_language(spark, training_rows):
+    rows = training_rows[:30]
+    with_stray = fit(spark, [*rows, ("zz", prose(800, 500))])
+    assert with_stray.dictionaries["aa"] == fit(spark, rows).dictionaries["aa"]
