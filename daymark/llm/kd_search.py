@@ -103,7 +103,7 @@ def _prepared(rows: DataFrame, id_column: str, vector_column: str) -> tuple[Data
 
 @dataclass(frozen=True)
 class Box:
-    """A node of a KD-tree: some rows, and the low and high corner of the smallest box around them."""
+    """A node of a KD-tree: some rows, and the low and high corner of the tightest box on them."""
 
     rows: np.ndarray
     corners: np.ndarray

@@ -59,10 +59,11 @@ def derive_records(records: DataFrame, id_column: str, record_column: str = "rec
     be checked), `block_digest`, `content_length`, `problem`, and the `record` itself, ready for
     `write_warc`.
 
-    A response without readable text gives only its metadata record, whose `problem` says why. An
-    empty page gives an empty conversion. A record that is null or malformed gives one row with
-    only the id and a `problem`. Records of other types give no row. Repeated rows are each
-    converted, ids may be null, and other columns are ignored.
+    A response without readable text, such as an image or a body that would unpack to over 256 MB,
+    gives only its metadata record, whose `problem` says why. An empty page gives an empty
+    conversion. A record that is null or malformed gives one row with only the id and a `problem`.
+    Records of other types give no row. Repeated rows are each converted, ids may be null, and
+    other columns are ignored.
     """
 
     def derive(batch: pa.RecordBatch) -> list:

@@ -27,8 +27,8 @@ def scores(spark, classifier: QualityClassifier, rows: list[tuple]) -> list[tupl
 
 
 def test_statistics_of_a_text_counted_by_hand():
-    text = "Go go go on!\n\n 7 |\n7 |"
-    assert dict(zip(STATISTICS, text_statistics(pa.array([text]))[0], strict=True)) == pytest.approx(
+    (row,) = text_statistics(pa.array(["Go go go on!\n\n 7 |\n7 |"]))
+    assert dict(zip(STATISTICS, row, strict=True)) == pytest.approx(
         {
             "upper_case_share": 1 / 22,
             "digit_share": 2 / 22,
@@ -84,8 +84,8 @@ def test_unseen_texts_are_classified_despite_odd_training_rows(spark):
     labels = [(number, int(number % 2 == 0) ^ (number % 41 == 0)) for number, _ in rows[:300]]
     labels += [(None, 1), (3, None), (0, 0), (5, 0), (5, 1), (9999, 1), *labels[:5]]
     classifier = fit(spark, rows[:300] + odd_rows(), labels, sample_rows=250)
-    right = [(score >= 0.5) == (key % 2 == 0) for key, score in scores(spark, classifier, rows[300:])]
-    assert np.mean(right) >= 0.97
+    unseen = scores(spark, classifier, rows[300:])
+    assert np.mean([(score >= 0.5) == (key % 2 == 0) for key, score in unseen]) >= 0.97
 
     odd = scores(spark, classifier, odd_rows())
     assert len(odd) == len(odd_rows()) and all(0 <= score <= 1 for _, score in odd)

@@ -75,5 +75,5 @@ def test_every_token_lies_in_one_sequence(spark, corpus_dir, texts, tokenizer_di
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json"))
     packed = queries.packed_sequences(spark, corpus_dir).groupBy("doc_id").sum("length")
     assert dict(values(packed)) == {
-        key: len(tokenizer.encode(text, add_special_tokens=False)) + 1 for key, text in texts.items()
+        key: len(tokenizer.encode(own, add_special_tokens=False)) + 1 for key, own in texts.items()
     }
