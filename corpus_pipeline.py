@@ -5,11 +5,14 @@ columns, and judge a repeated row or one with a null id by its text like any oth
 give no rows out. The models are trained on the labelled documents of the corpus folder.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.llm import corpus
 from daymark.llm.packing import pack_documents
 from daymark.llm.simhash import drop_near_duplicate_texts
+from daymark.session import get_session
 from daymark.sources.storage import materialize
 
 
@@ -49,3 +52,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    run(get_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
