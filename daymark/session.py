@@ -2,16 +2,22 @@
 
 import io
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from importlib.util import find_spec
 from pathlib import Path
+from threading import Lock
+from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from daymark.sources.storage import Folder, scratch_folder
 
 _ARCHIVE = "daymark.zip"
+_shipping, _shipped_to = Lock(), WeakSet()
+
 _CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -45,17 +51,30 @@ def get_session(master: str | None = None, config: dict[str, str] | None = None)
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import this package, unless it was already sent with --py-files."""
-    context, package = spark.sparkContext, Path(__file__).parent
-    if not package.is_dir() or any(file.endswith(f"/{_ARCHIVE}") for file in context.listFiles):
-        return
+    """Let Python workers import this package, unless it is installed or was sent with the job."""
+    with _shipping:
+        if spark.sparkContext not in _shipped_to and not _workers_have_library(spark):
+            _send_library(spark)
+        _shipped_to.add(spark.sparkContext)
+
+
+def _workers_have_library(spark: SparkSession) -> bool:
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"found": [find_spec("daymark") is not None]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").collect()[0].found
+
+
+def _send_library(spark: SparkSession) -> None:
+    package = Path(__file__).parent
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
     folder = Folder(spark, scratch_folder(spark))
     folder.create_file(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
 
 class JobPool(ThreadPoolExecutor):

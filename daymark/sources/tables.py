@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from daymark.operators.frames import join_null_safe
 from daymark.sources.storage import Folder
 
-# Rows that have this whole-number column are stored in a folder per value. Readers don't see it.
+# Rows that have this int column are stored in a folder per value. Readers don't see it.
 PARTITION = "_partition"
 
 _FOLDER_KEY = "part"
@@ -176,7 +176,9 @@ class Table:
     def compact(self) -> None:
         """Write the table anew, to be rid of the many small folders that appends leave."""
         version = self.version()
-        self.replace(self.read(version), **version.notes)
+        is_partitioned = all(f"/{_FOLDER_KEY}=" in folder for folder in version.folders)
+        hidden = f", {PARTITION} int" if is_partitioned and not self.dated_by else ""
+        self.replace(self._read_folders(version.columns + hidden, version.folders), **version.notes)
 
     def restore(self, number: int | None = None) -> None:
         """Publish an earlier version again; by default the one before the current."""

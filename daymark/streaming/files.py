@@ -55,7 +55,7 @@ def load_arrivals(
     outcomes = warehouse.table("trade_file_outcomes")
     # An empty file starts a batch but gives it no row.
     empty = folder.empty_files()
-    if outcomes.exists():
+    if outcomes.exists() and not empty.isEmpty():
         empty = empty.join(outcomes.read(), "file_name", "anti")
     landing = folder.only([row.file_name for row in arrived.union(empty).collect()])
 

@@ -43,8 +43,9 @@ def test_live_trades_take_one_shuffle_that_a_hot_trade_cannot_swell(models, plan
 
 
 def test_the_pivot_reads_the_feed_once_and_sorts_only_combined_rows(spark, models, plan_of):
-    spark.sparkContext.setJobGroup("planning", "building the pivot must start no job")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
     plan = plan_of(models.prices_daily)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
     assert plan.count("FileScan") == 1 and "GreaterThanOrEqual(date,2025-01-01)" in plan
     assert "Sort" not in plan[plan.index("HashAggregate") :]

@@ -108,6 +108,7 @@ def test_merges_follow_a_dictionary_and_leave_other_partitions_alone(spark, tmp_
         folders = table.version().folders
         assert sorted(map(partition_of, folders)) == sorted({partitions[key] for key in expected})
         assert all(own in folders for own in before if partition_of(own) not in touched)
+        table.compact()
 
 
 def test_published_tables_are_readable_in_sql(spark, warehouse):

@@ -104,6 +104,7 @@ def test_only_trade_files_are_found_and_they_keep_their_names_and_times(spark, t
     assert provenance == [(odd_name, datetime(1970, 1, 2))]
     narrowed = LandingFolder(spark, tmp_path, whole_file_bytes=10).only([odd_name])
     assert values(trade_records(narrowed.pieces()), "_source_file") == [(odd_name,)]
+    assert trade_records(landing.only([]).pieces()).collect() == []
 
 
 @pytest.mark.parametrize(
