@@ -52,7 +52,8 @@ class BoostedTrees:
         binned = np.array([np.searchsorted(own, column) for own, column in zip(edges, rows.T)])
         log_odds, everyone = np.full(len(rows), model.base_log_odds), np.arange(len(rows))
         random = np.random.default_rng(settings.seed)
-        features_per_tree = math.ceil(settings.feature_share * len(edges))
+        # With fewer features than levels, a tree couldn't learn how they act together.
+        features_per_tree = max(math.ceil(settings.feature_share * len(edges)), settings.depth)
         for tree in range(settings.trees):
             offered = random.permutation(len(edges))[:features_per_tree]
             seen, chance = binned[offered], _sigmoid(log_odds)
