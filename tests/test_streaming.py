@@ -158,10 +158,16 @@ def test_the_file_stream_leaves_no_scratch_data(spark, warehouse, tmp_path, monk
     monkeypatch.setattr(files, "LandingFolder", partial(LandingFolder, whole_file_bytes=10))
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "trades_1.csv").write_text(trade_file(trade("T1")))
-    shared = Path(urlparse(scratch_folder(spark)).path).parent
-    before = set(shared.iterdir())
+    made = []
+
+    def new_scratch_folder(session) -> str:
+        made.append(scratch_folder(session))
+        return made[-1]
+
+    monkeypatch.setattr("daymark.sources.storage.scratch_folder", new_scratch_folder)
     files.stream_trade_files(tmp_path / "landing", Sink(warehouse)).awaitTermination()
-    assert warehouse.read("raw_trades").count() == 1 and set(shared.iterdir()) == before
+    assert warehouse.read("raw_trades").count() == 1
+    assert made and not any(Path(urlparse(folder).path).exists() for folder in made)
 
 
 def test_alerts(spark, warehouse, replay, tmp_path):
