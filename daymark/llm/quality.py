@@ -37,15 +37,17 @@ class QualityClassifier:
         are broadcast, and only their statistics are collected.
         """
         texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-        sample = (
+        labelled = (
             labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
             .dropna()
             .groupBy("id")
             .agg(F.avg(F.col("label").cast("double")).alias("label"))
             .join(texts.select("id").distinct(), "id")
-            .orderBy(F.xxhash64("id"), "id")
-            .limit(sample_rows)
         )
+        # Thinning out first spares the one task that takes the sample a full list from every other.
+        draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2**53
+        likely = labelled.where(draw * labelled.count() < 2 * sample_rows + 100)
+        sample = likely.orderBy(draw, "id").limit(sample_rows)
         statistics = tasks.text_column(_statistics_as_lists, "array<double>", "text")
         examples = (
             texts.join(F.broadcast(sample), "id")
