@@ -19,7 +19,6 @@ from tokenizers import AddedToken, Tokenizer
 
 from daymark.llm.arrays import Tokens, binary_array, flat_bytes, offsets_of
 from daymark.llm.tasks import column_type, map_slices, valid_text
-from daymark.operators.frames import small_frame
 from daymark.sources.storage import materialize
 
 TOKEN_ID = np.dtype("<u4")
@@ -163,12 +162,13 @@ def bucket_by_length(pieces: DataFrame, seed: int = 0, id_column: str = "doc_id"
         draw.alias("draw"),
         F.shiftright(draw, 64 - shard_bits).alias("shard"),
     )
-    shards = rows.groupBy("length", "shard").count().collect()
-    starts, bucket_starts, first = [], {}, 0
-    for length, shard, size in sorted(shards, key=lambda row: (-row.length, row.shard)):
-        starts.append((length, shard, first, bucket_starts.setdefault(length, first)))
-        first += size
-    starts = small_frame(spark, starts, "length long, shard long, first long, bucket_start long")
+    shards = rows.groupBy("length", "shard").count().toArrow()
+    shards = shards.sort_by([("length", "descending"), ("shard", "ascending")])
+    first, rising = offsets_of(shards["count"].to_numpy())[:-1], -shards["length"].to_numpy()
+    bucket_start = first[np.searchsorted(rising, rising)]
+    starts = spark.createDataFrame(
+        shards.append_column("first", [first]).append_column("bucket_start", [bucket_start])
+    )
 
     ties = [F.col("piece")[name] for name in identity]
     in_shard = Window.partitionBy("length", "shard").orderBy("draw", *ties)
