@@ -92,12 +92,14 @@ def drop_near_duplicate_texts(
     )
     rows = _fingerprinted(documents, key, text_column, shingle_words)
     kept = group_fingerprints(rows, max_distance).where(F.col("id") == F.col("component_id"))
+    whole_row = F.struct("*").alias("row")
     among_repeats = Window.partitionBy("id").orderBy(F.xxhash64(F.col("row").cast("string")))
+    # The window and the join share one shuffle only if the key has exactly its stored type.
     return (
-        documents.select(key.alias("id"), F.struct("*").alias("row"))
+        documents.select(key.cast(kept.schema["id"].dataType).alias("id"), whole_row)
         .withColumn("repeat", F.row_number().over(among_repeats))
         .where(F.col("repeat") == 1)
-        .join(kept, "id", "semi")
+        .join(kept.select("id"), "id")
         .select("row.*")
     )
 

@@ -14,8 +14,9 @@ from daymark.llm.simhash import (
     simhash,
 )
 from daymark.operators.frames import small_frame
+from daymark.sources.storage import materialize
 from tests.datasets import values
-from tests.llm.samples import documents, odd_rows, prose, smallest_reachable, words_of
+from tests.llm.samples import documents, odd_rows, plan_of, prose, smallest_reachable, words_of
 
 
 def fingerprint_of(text: str | None, size: int = 3) -> int:
@@ -109,6 +110,13 @@ def test_a_third_of_the_rows_are_copies_of_one_text(spark, any_grouping):
     assert found == [(key, key if key % 3 else 0) for key in range(90)]
 
 
+def test_dropping_shuffles_the_texts_once(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    given = materialize(documents(spark, [(1, "one text"), (2, "another text")]))
+    plan = plan_of(drop_near_duplicate_texts(given))
+    assert plan[: plan.index("FileScan parquet [doc_id")].count("Exchange") == 1
+
+
 def test_no_documents(spark):
     assert near_duplicate_texts(documents(spark, [])).collect() == []
     assert drop_near_duplicate_texts(documents(spark, [])).collect() == []
