@@ -53,23 +53,28 @@ def near_duplicate_vectors(
     ship_library(embeddings.sparkSession)
     is_usable = is_finite(vector_column) & F.exists(vector_column, lambda x: x != 0)
     vector = F.when(is_usable, F.col(vector_column))
-    rows = materialize(one_vector_per_id(embeddings, id_column, vector))
+    digest = F.unhex(F.sha2(F.col("vector").cast("string"), 256))
+    rows = one_vector_per_id(embeddings, id_column, vector)
+    rows = materialize(rows.withColumn("digest", digest))
     distinct = materialize(
-        rows.dropna().groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+        rows.dropna()
+        .groupBy("digest")
+        .agg(F.first("vector"), F.min("id"), F.count("*"))
+        .toDF("digest", "vector", "node", "copies")
     )
-    found = materialize(_compare_all(distinct, threshold, block_values))
+    found = materialize(_compare_all(distinct.drop("digest"), threshold, block_values))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     per_vector = (
         distinct.join(links, "node", "left")
         .join(connected_components(found), "node", "left")
         .select(
-            "vector",
+            "digest",
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
             F.coalesce("root", "node").alias("component_id"),
         )
     )
     component_id = F.coalesce("component_id", "id")
-    return join_splitting_hot_keys(rows, per_vector, "vector", "left").select(
+    return join_splitting_hot_keys(rows.drop("vector"), per_vector, "digest", "left").select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
