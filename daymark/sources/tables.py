@@ -178,7 +178,8 @@ class Table:
         version = self.version()
         is_partitioned = all(f"/{_FOLDER_KEY}=" in folder for folder in version.folders)
         hidden = f", {PARTITION} int" if is_partitioned and not self.dated_by else ""
-        self.replace(self._read_folders(version.columns + hidden, version.folders), **version.notes)
+        rows = self._read_folders(version.columns + hidden, version.folders)
+        self.replace(rows, **version.notes)
 
     def restore(self, number: int | None = None) -> None:
         """Publish an earlier version again; by default the one before the current."""
