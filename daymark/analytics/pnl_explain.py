@@ -180,7 +180,6 @@ def trade_pnl_trace(
     day's local price, plus its cash. Without that price the contribution is null.
     """
     live = deciding.where(is_live()).select(*_PROVENANCE, *live_trade_columns())
-    live = live.drop("side", "quantity", "price", "booked_at_utc")
     counted = trading_days.flag(live.where(all_known(*POSITION)), "trade_date", "counts")
     last_closes = closes.groupBy(F.col("ticker").alias("instrument")).agg(
         F.max_by("close_price", "trade_date").alias("close_price_usd")
@@ -192,5 +191,13 @@ def trade_pnl_trace(
         .join(broadcast_daily(last_rates.select("currency", "fx_rate")), "currency", "left")
         .withColumns({**inputs, "usd_fx_rate": usd_rate()})
     )
-    contribution = F.col("pnl").alias("pnl_contribution")
-    return valued(marked, "shares", "cash").select(*live.columns, contribution)
+    return valued(marked, "shares", "cash").select(
+        *_PROVENANCE,
+        "trade_id",
+        "current_version",
+        *POSITION,
+        "trade_date",
+        "signed_quantity",
+        "cash_flow",
+        F.col("pnl").alias("pnl_contribution"),
+    )
