@@ -1,9 +1,9 @@
 """Near-duplicate embeddings: every pair above a cosine, found in tiles without listing pairs.
 
-Unit vectors are rotated onto their principal axes, which keeps all cosines and moves most of each
-vector into its leading components. A tile adds up products over those first. What the remaining
-components can still add is at most the product of their norms, so a vector leaves the tile as
-soon as none of its pairs can reach the threshold.
+Unit vectors are rotated onto their principal axes, which keeps all cosines and moves most of what
+tells them apart into the leading components. A tile adds up products over those first. What the
+remaining components can still add is at most the product of their norms, so a vector leaves the
+tile as soon as none of its pairs can reach the threshold.
 """
 
 import json
@@ -26,7 +26,9 @@ from daymark.sources.storage import materialize
 
 _SLABS = 1024
 _TILE_ROWS = 512
-_STAGES = 4
+# The first stage spans enough variance for a usual pair to lose this many times what a link may.
+_FIRST_STAGE_LEAD = 5
+_LEAST_STAGE_WIDTH = 8
 # Bounds are computed in single precision, and this covers their rounding.
 _SLACK = 1e-3
 
@@ -50,7 +52,6 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    ship_library(embeddings.sparkSession)
     is_usable = is_finite(vector_column) & F.exists(vector_column, lambda x: x != 0)
     vector = F.when(is_usable, F.col(vector_column))
     digest = F.unhex(F.sha2(F.col("vector").cast("string"), 256))
@@ -94,22 +95,50 @@ def _unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix / norms[:, None]
 
 
-def _principal_axes(distinct: DataFrame, width: int) -> np.ndarray:
-    """Orthonormal columns, in falling order of how much of all unit vectors lies along them."""
+@dataclass(frozen=True)
+class PrincipalAxes:
+    """Orthonormal columns, in falling order of the unit vectors' variance along them.
+
+    Embeddings of one model tend to share a large mean. It tells no two of them apart, so the axes
+    are those of the spread around it.
+    """
 
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            units = _unit_vectors(batch["vector"], width)
-            total += units.T @ units
-        cells = np.flatnonzero(np.tril(total))
-        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
+    basis: np.ndarray
+    variances: np.ndarray
 
-    partial = distinct.select("vector").mapInArrow(moments, "cell long, value double")
-    sums = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(width * width)
-    total[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return np.linalg.eigh(total.reshape(width, width), UPLO="L")[1][:, ::-1].copy()
+    @classmethod
+    def fit(cls, rows: DataFrame, width: int) -> "PrincipalAxes":
+        """Learn from every `vector` of `rows`. Only one square of sums is collected."""
+        size = width + 1
+
+        def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((size, size))
+            for batch in batches:
+                # A last component of 1 puts the sums and the count into the last row.
+                units = np.insert(_unit_vectors(batch["vector"], width), width, 1, axis=1)
+                total += units.T @ units
+            cells = np.flatnonzero(np.tril(total))
+            yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
+
+        ship_library(rows.sparkSession)
+        partial = rows.select("vector").mapInArrow(moments, "cell long, value double")
+        sums = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+        total = np.zeros(size * size)
+        total[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+        means = total.reshape(size, size)[:, :-1] / max(total[-1], 1)
+        variances, basis = np.linalg.eigh(means[:-1] - np.outer(means[-1], means[-1]), UPLO="L")
+        return cls(basis[:, ::-1].copy(), variances[::-1].copy())
+
+    def stage_ends(self, threshold: float) -> list[int]:
+        """After how many components a tile looks at its bounds, apart from after the last.
+
+        A usual pair's bound lies below 1 by the variance covered so far, so an earlier look than
+        the first of these would rule out too little to pay.
+        """
+        width = len(self.variances)
+        needed = np.count_nonzero(np.cumsum(self.variances) < _FIRST_STAGE_LEAD * (1 - threshold))
+        first = min(max(int(needed) + 1, _LEAST_STAGE_WIDTH), math.ceil(width / 2))
+        return [first << n for n in range(width.bit_length()) if first << n < width]
 
 
 def _compare_all(distinct: DataFrame, threshold: float, block_values: int) -> DataFrame:
@@ -120,11 +149,12 @@ def _compare_all(distinct: DataFrame, threshold: float, block_values: int) -> Da
     anything else. A row meets only the blocks that lie near enough along the axis to hold a link.
     """
     width = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
-    axes = _principal_axes(distinct, width)
+    axes = PrincipalAxes.fit(distinct, width)
+    first_axis = axes.basis[:, 0].copy()
 
     @F.arrow_udf("int")
     def slab_of(vectors: pa.Array) -> pa.Array:
-        slabs = (_unit_vectors(vectors, width) @ axes[:, 0] + 1) * _SLABS / 2
+        slabs = (_unit_vectors(vectors, width) @ first_axis + 1) * _SLABS / 2
         return pa.array(np.clip(slabs, 0, _SLABS - 1).astype(np.int32))
 
     placed = materialize(distinct.withColumn("slab", slab_of("vector")))
@@ -167,53 +197,62 @@ def _largest_gap(threshold: float) -> float:
 
 @dataclass(frozen=True)
 class _Side:
-    """The vectors along one side of a tile, in order along the first axis."""
+    """The vectors along one side of a tile, in order along the first axis.
+
+    Each stage has its components, the norm of all later ones, and the norm that the stage before
+    had there, negated on the right side. One matrix product therefore adds a stage's products to
+    the bounds and replaces the old product of suffix norms by the new.
+    """
 
     rows: np.ndarray
-    # For each stage, its components and the norms of all later ones.
-    components: list[np.ndarray]
-    suffix_norms: list[np.ndarray]
+    as_left: list[np.ndarray]
+    as_right: list[np.ndarray]
 
     @classmethod
-    def all_of(cls, rotated: np.ndarray, rows: np.ndarray) -> Iterator["_Side"]:
+    def all_of(cls, rotated: np.ndarray, rows: np.ndarray, ends: list[int]) -> Iterator["_Side"]:
         rows = rows[np.argsort(rotated[rows, 0])]
         for start in range(0, len(rows), _TILE_ROWS):
             own = rows[start : start + _TILE_ROWS]
-            stages = np.array_split(rotated[own], min(_STAGES, rotated.shape[1]), axis=1)
-            squares = np.array([np.square(stage).sum(axis=1) for stage in stages])
-            later = [squares[done + 1 :].sum(axis=0) for done in range(len(stages))]
-            yield cls(own, [np.ascontiguousarray(stage) for stage in stages], list(np.sqrt(later)))
+            none = np.zeros(len(own), rotated.dtype)
+            suffix_norms = [np.linalg.norm(rotated[own, end:], axis=1) for end in ends]
+            parts = np.split(rotated[own], ends, axis=1)
+            stages = list(zip(parts, [*suffix_norms, none], [none, *suffix_norms]))
+            yield cls(
+                own,
+                [np.column_stack([part, new, old]) for part, new, old in stages],
+                [np.column_stack([part, new, -old]) for part, new, old in stages],
+            )
 
     def gap_to(self, other: "_Side") -> float:
-        mine, theirs = self.components[0][:, 0], other.components[0][:, 0]
+        mine, theirs = self.as_left[0][:, 0], other.as_left[0][:, 0]
         return max(mine[0] - theirs[-1], theirs[0] - mine[-1])
 
 
-def _survivors(left: _Side, right: _Side, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of either side that have a pair which no stage could rule out."""
-    lefts, rights, partial = np.arange(len(left.rows)), np.arange(len(right.rows)), 0
-    for stage, (own, other) in enumerate(zip(left.components, right.components)):
-        partial += own[lefts] @ other[rights].T
-        bound = np.outer(left.suffix_norms[stage][lefts], right.suffix_norms[stage][rights])
-        bound += partial
-        is_open = bound >= threshold - _SLACK
-        open_lefts, open_rights = is_open.any(axis=1), is_open.any(axis=0)
+def _survivors(left: _Side, right: _Side, threshold: float) -> tuple[np.ndarray, ...]:
+    """The rows of either side that no stage could rule out, and their cosines within `_SLACK`."""
+    lefts, rights, bounds = np.arange(len(left.rows)), np.arange(len(right.rows)), None
+    for own, other in zip(left.as_left, right.as_right):
+        step = own[lefts] @ other[rights].T
+        bounds = step if bounds is None else np.add(bounds, step, out=step)
+        is_open = bounds.max(axis=1) >= threshold - _SLACK
         # Copying the tile pays only if it shrinks much.
-        if 2 * open_lefts.sum() * open_rights.sum() < is_open.size:
-            lefts, rights = lefts[open_lefts], rights[open_rights]
-            partial = partial[open_lefts][:, open_rights]
+        if 2 * np.count_nonzero(is_open) < len(lefts):
+            lefts, bounds = lefts[is_open], bounds[is_open]
+            is_open = bounds.max(axis=0, initial=-1) >= threshold - _SLACK
+            rights, bounds = rights[is_open], bounds[:, is_open]
         if not len(lefts):
             break
-    return left.rows[lefts], right.rows[rights]
+    return left.rows[lefts], right.rows[rights], bounds
 
 
-def _compare_blocks(rows: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
+def _compare_blocks(rows: pa.Table, axes: PrincipalAxes, threshold: float) -> pa.Table:
     rows = rows.sort_by("node")
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    vectors, norms = _scaled(rows["vector"], len(axes))
-    rotated = (vectors @ axes / norms[:, None]).astype(np.float32)
+    vectors, norms = _scaled(rows["vector"], len(axes.basis))
+    rotated = (vectors @ axes.basis / norms[:, None]).astype(np.float32)
+    ends = axes.stage_ends(threshold)
     low, high = (
-        list(_Side.all_of(rotated, np.flatnonzero(pc.equal(rows["own"], rows[block]))))
+        list(_Side.all_of(rotated, np.flatnonzero(pc.equal(rows["own"], rows[block])), ends))
         for block in ("low", "high")
     )
     is_one_block = rows["low"][0] == rows["high"][0]
@@ -223,16 +262,23 @@ def _compare_blocks(rows: pa.Table, axes: np.ndarray, threshold: float) -> pa.Ta
         for right in low[number:] if is_one_block else high:
             if left.gap_to(right) > _largest_gap(threshold):
                 continue
-            lefts, rights = _survivors(left, right, threshold)
+            lefts, rights, rough = _survivors(left, right, threshold)
             if not len(lefts):
                 continue
+            if left is not right and rough.min() >= threshold + _SLACK:
+                # Within a dense cluster every pair is linked, whatever the rounding.
+                links[lefts] += copies[rights].sum()
+                links[rights] += copies[lefts].sum()
+                members = np.append(lefts, rights)
+                forest.join(members, np.full_like(members, members.min()))
+                continue
             cosines = vectors[lefts] @ vectors[rights].T / np.outer(norms[lefts], norms[rights])
             is_linked = cosines >= threshold
             if left is right:
                 is_linked &= lefts[:, None] < rights
             links[lefts] += is_linked @ copies[rights]
             links[rights] += copies[lefts] @ is_linked
-            # In a dense cluster nearly all pairs are connected already, and need no joining.
+            # Most pairs of a cluster are connected already, and need no joining.
             roots = forest.roots()
             first, second = np.nonzero(is_linked & (roots[lefts, None] != roots[rights]))
             forest.join(lefts[first], rights[second])

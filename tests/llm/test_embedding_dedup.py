@@ -3,11 +3,18 @@ import math
 import numpy as np
 import pytest
 
-from daymark.llm.embedding_dedup import near_duplicate_vectors
+from daymark.llm.embedding_dedup import PrincipalAxes, near_duplicate_vectors
 from tests.datasets import values
 from tests.llm.samples import embeddings, smallest_reachable
 
 
+def brute_force(matrix: np.ndarray, threshold: float) -> list[tuple]:
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    is_linked = (units @ units.T >= threshold) & ~np.eye(len(matrix), dtype=bool)
+    roots = smallest_reachable(range(len(matrix)), np.argwhere(is_linked).tolist())
+    return [(key, is_linked[key].sum(), roots[key], roots[key] == key) for key in roots]
+
+
 @pytest.mark.parametrize(
     "count, width, threshold, block_rows",
     [(3000, 32, 0.9, 10_000), (600, 32, 0.9, 50), (600, 3, 0.999, 20), (40, 1, 0.5, 7)],
@@ -20,13 +27,34 @@ def test_links_and_groups_equal_brute_force(spark, count, width, threshold, bloc
     matrix += 0.4 * chance.normal(size=matrix.shape)
     matrix[::30], matrix[1::50] = matrix[0], 3 * matrix[0]
 
-    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    is_linked = (units @ units.T >= threshold) & ~np.eye(count, dtype=bool)
-    roots = smallest_reachable(range(count), np.argwhere(is_linked).tolist())
     rows = embeddings(spark, enumerate(matrix.tolist()))
-    assert values(near_duplicate_vectors(rows, threshold, block_values=block_rows * width)) == [
-        (key, is_linked[key].sum(), roots[key], roots[key] == key) for key in range(count)
-    ]
+    found = near_duplicate_vectors(rows, threshold, block_values=block_rows * width)
+    assert values(found) == brute_force(matrix, threshold)
+
+
+def test_tiles_inside_a_dense_cluster_count_every_copy(spark):
+    chance = np.random.default_rng(5)
+    matrix = chance.normal(size=(600, 16))
+    matrix[::2] = matrix[0] + 0.02 * chance.normal(size=(300, 16))
+    matrix[::10] = matrix[0]
+    found = near_duplicate_vectors(embeddings(spark, enumerate(matrix.tolist())), block_values=640)
+    assert values(found) == brute_force(matrix, 0.9)
+
+
+def test_the_axes_follow_the_spread_and_not_a_shared_mean(spark):
+    matrix = np.random.default_rng(6).normal(size=(500, 4)) * [0.1, 0.1, 1, 0.1] + [3, 0, 0, 0]
+    rows = embeddings(spark, enumerate(matrix.tolist())).selectExpr("embedding AS vector")
+    axes = PrincipalAxes.fit(rows, width=4)
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert abs(axes.basis[2, 0]) > 0.99
+    assert axes.variances == pytest.approx((units @ axes.basis).var(axis=0))
+
+
+def test_bounds_are_taken_earlier_when_few_axes_hold_the_variance():
+    even, steep = np.full(64, 1 / 64), 0.5 ** np.arange(1, 65)
+    assert PrincipalAxes(np.eye(64), even).stage_ends(0.9) == [32]
+    assert PrincipalAxes(np.eye(64), steep).stage_ends(0.9) == [8, 16, 32]
+    assert PrincipalAxes(np.eye(1), np.ones(1)).stage_ends(0.9) == []
 
 
 def test_a_chain_is_one_group_and_the_threshold_itself_links(spark):
