@@ -6,6 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from daymark.functions.decimals import or_zero
 from daymark.functions.rows import row_hash
+from daymark.operators.frames import union_all
 from daymark.sources.inputs import TRADE_COLUMNS
 from daymark.sources.storage import materialize
 
@@ -69,7 +70,8 @@ def resent_files(raw_trades: DataFrame) -> DataFrame:
     """The files that were loaded again under a new name, each with the first of its copies.
 
     A sum of row hashes fingerprints a file without gathering its rows. Files are then compared
-    row by row, but only with the earliest file of the same fingerprint, never pair by pair.
+    row by row, but only with the earliest file of the same fingerprint, never pair by pair. Those
+    that turn out to differ from it are compared in the same way among themselves.
     """
     rows = raw_trades.withColumnRenamed("_source_file", "file")
     hashed = row_hash("_source_row_number", *TRADE_COLUMNS).cast(DecimalType(19, 0))
@@ -80,22 +82,31 @@ def resent_files(raw_trades: DataFrame) -> DataFrame:
             F.min("_loaded_at").alias("loaded_at"),
         )
     )
+    records = rows.select("file", "_source_row_number", F.struct(*TRADE_COLUMNS).alias("content"))
+    copies = []
+    while not copies or not files.isEmpty():
+        compared = materialize(_compared_with_earliest(files, records))
+        copies.append(compared.where("is_copy").select("file", "original_file", "row_count"))
+        files = compared.where("NOT is_copy").select(files.columns)
+    return union_all(copies)
+
+
+def _compared_with_earliest(files: DataFrame, records: DataFrame) -> DataFrame:
+    """All files but the earliest of each fingerprint, with that `original_file` and `is_copy`."""
     originals = files.groupBy("row_count", "fingerprint").agg(
         F.min_by("file", F.struct("loaded_at", "file")).alias("original_file")
     )
     suspects = materialize(
         files.join(originals, ["row_count", "fingerprint"]).where("file != original_file")
     )
-
-    records = rows.select("file", "_source_row_number", F.struct(*TRADE_COLUMNS).alias("content"))
     original_records = records.withColumnRenamed("file", "original_file").join(
         suspects.select("original_file").distinct(), "original_file", "semi"
     )
-    return (
+    equal_rows = (
         records.join(suspects, "file")
         .join(original_records, original_records.columns, "semi")
-        .groupBy("file", "original_file", "row_count")
+        .groupBy("file")
         .count()
-        .where(F.col("count") == F.col("row_count"))
-        .drop("count")
     )
+    is_copy = F.col("count").eqNullSafe(F.col("row_count"))
+    return suspects.join(equal_rows, "file", "left").withColumn("is_copy", is_copy).drop("count")

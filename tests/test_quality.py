@@ -3,6 +3,8 @@
 from datetime import timedelta
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from daymark.analytics.cross_rates import fx_cross_rates
 from daymark.analytics.trade_history import trade_version_history
 from daymark.models.graph import Models
@@ -38,6 +40,14 @@ def test_a_copy_has_the_same_rows_in_the_same_places(spark):
     assert values(copies) == [("b", "a", 2), ("late", "a", 2)]
 
 
+def test_files_whose_fingerprints_collide_hide_no_copy(spark, monkeypatch):
+    monkeypatch.setattr(loads, "row_hash", lambda *columns: F.lit(0))
+    files = {"a": "x", "b": "y", "c": "y", "d": "x", "e": "z"}
+    raw_trades = [trade(own, _source_file=n, _source_row_number=1) for n, own in files.items()]
+    copies = loads.resent_files(frame(spark, "raw_trades", raw_trades))
+    assert values(copies) == [("c", "b", 1), ("d", "a", 1)]
+
+
 def test_version_order_holds_across_the_blocks_of_a_hot_trade(spark, awkward_dir, any_grouping):
     versions = Models(spark, awkward_dir).trade_versions
     for check in (trades.version_sequence_breaks, trade_version_history):
