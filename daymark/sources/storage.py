@@ -39,15 +39,19 @@ class Folder:
 
     def create_file(self, name: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all; never replaces an existing one."""
-        draft = self._new_path(self._location, f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._new_path(self._location, draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        target = self._new_path(self._location, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        old, new = (self._new_path(self._location, own) for own in (name, new_name))
+        if self._files.exists(new) or not self._files.rename(old, new):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def new_temporary_folder(self) -> str:
         """Make a subfolder with a fresh name, which is removed when the application ends."""
