@@ -13,14 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.llm.tasks import SLICE_BYTES
+from daymark.llm.tasks import SLICE_BYTES, map_slices
 from daymark.session import ship_library
+from daymark.sources.storage import Folder
 
 RECORD_END = b"\r\n\r\n"
 
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\n[ \t]+")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+# A gzip member ends with the highest byte of its unpacked size, which is zero up to this size.
+_MEMBER_BYTES, _MEMBER_END = (1 << 24) - 1, b"\0"
 
 
 @dataclass(frozen=True)
@@ -103,11 +106,33 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def write_warc(
     records: DataFrame, path: str, record_column: str = "record", compression: str = "gzip"
 ) -> None:
-    """Write whole records to a new folder, one WARC file per partition. Nulls are skipped."""
-    record = F.col(record_column)
-    unterminated = F.substring(record, 1, F.length(record) - len(RECORD_END)).cast("string")
-    lines = records.where(record.isNotNull()).select(unterminated)
-    lines.write.text(path, compression=compression, lineSep=RECORD_END.decode())
+    """Write whole records to a new folder, one WARC file per partition. Nulls are skipped.
+
+    `compression` is "gzip" or "none". Every record is compressed on its own, as the standard
+    recommends, so that a reader can start at any record's offset.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError('compression must be "gzip" or "none"')
+    rows = records.select(F.col(record_column).cast("binary").alias("record")).dropna()
+    end, suffix = RECORD_END, ".warc"
+    if compression == "gzip":
+        rows = map_slices(rows, _compress_records, "record binary", "record")
+        end, suffix = _MEMBER_END, ".warc.gz"
+    # Spark's text writer passes bytes through, and puts the common end back after each row.
+    unterminated = F.substring("record", 1, F.length("record") - len(end)).cast("string")
+    rows.select(unterminated).write.text(path, compression="none", lineSep=end.decode())
+    folder = Folder(records.sparkSession, path)
+    for name in folder.names():
+        if name.endswith(".txt"):
+            folder.rename(name, name.removesuffix(".txt") + suffix)
+
+
+def _compress_records(batch: pa.RecordBatch) -> list:
+    def members(record: bytes) -> Iterator[bytes]:
+        for start in range(0, len(record) or 1, _MEMBER_BYTES):
+            yield gzip.compress(record[start : start + _MEMBER_BYTES], compresslevel=6, mtime=0)
+
+    return [[b"".join(members(record)) for record in batch["record"].to_pylist()]]
 
 
 def _split_records(content: pa.Buffer) -> Iterator[bytes | None]:

@@ -23,6 +23,8 @@ _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF16_LE: "utf-16",
     codecs.BOM_UTF16_BE: "utf-16",
 }
+# Pages that declare these use the quotes and dashes of Windows-1252, and browsers read them so.
+_READ_AS = {"ascii": "cp1252", "iso8859-1": "cp1252"}
 # A body that unpacks to more than this is reported instead of exhausting the task's memory.
 _MOST_UNPACKED_BYTES = 256 << 20
 
@@ -212,7 +214,8 @@ def _decoded(payload: bytes, *declarations: bytes) -> str:
             return payload.decode(charset, "replace")
     for declared in filter(None, map(_CHARSET.search, declarations)):
         try:
-            return payload.decode(declared[1].decode(), "replace")
+            charset = codecs.lookup(declared[1].decode()).name
+            return payload.decode(_READ_AS.get(charset, charset), "replace")
         except (LookupError, ValueError):
             continue
     return payload.decode(errors="replace")

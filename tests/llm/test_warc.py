@@ -110,6 +110,12 @@ def test_bodies_are_unchunked_unpacked_and_decoded(spark):
     assert all(row.source_digests_match for row in rows)
 
 
+def test_a_page_declared_as_latin_1_keeps_its_curly_quotes(spark):
+    source = response("“5 €”".encode("cp1252"), "Content-Type: text/html; charset=ISO-8859-1")
+    (row,) = derived(spark, [(1, source)]).where("warc_type = 'conversion'").collect()
+    assert split(row.record)[1].decode() == "“5 €”"
+
+
 def test_odd_records_have_defined_results(spark):
     both = [("conversion", True, None), ("metadata", True, None)]
     cases = [
@@ -153,6 +159,24 @@ def test_records_survive_the_round_trip_through_files(spark, tmp_path, compressi
     assert sorted(row.record for row in read_back) == sorted(records[:2])
 
 
+def test_each_written_record_starts_its_own_gzip_member(spark, tmp_path):
+    records = [response(b"first"), response(b"second"), response(b"x" * (1 << 24))]
+    rows = small_frame(spark, [(record,) for record in records], "record binary")
+    write_warc(rows.coalesce(1), str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("*.warc.gz")
+    rest, members = file.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(inflater.decompress(rest))
+        rest = inflater.unused_data
+    assert [*members[:2], b"".join(members[2:])] == records
+
+
+def test_no_records_give_a_folder_that_reads_back_empty(spark, tmp_path):
+    write_warc(small_frame(spark, [], "record binary"), str(tmp_path / "out"))
+    assert read_warc(spark, str(tmp_path / "out")).collect() == []
+
+
 def test_damage_in_a_file_is_marked_and_skipped(spark, tmp_path):
     first, second = response(b"first"), response(b"second")
     (tmp_path / "a.warc").write_bytes(first + b"two lines\nof noise\n" + second + first[:-20])
