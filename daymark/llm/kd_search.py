@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, with a KD-tree per shard of the candidates.
 
-The shards are searched in waves that grow in size. Each query carries the k-th best score of the
-earlier waves into the next, where it prunes boxes and keeps weaker hits out of the shuffle.
+The shards are searched in waves that grow in size. Each query carries the k-th best hit of the
+earlier waves into the next, where it prunes boxes and keeps weaker hits out of the shuffle. That
+hit's id prunes ties as well, so the copies of a common vector are not all compared and passed on.
 """
 
 import heapq
@@ -72,9 +73,9 @@ def top_inner_products(
     while blocks and searched < shards:
         wave_end = min(max(searched * _WAVE_GROWTH, 1), shards)
         best = materialize(best) if searched else best
-        floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+        floors = best.where(F.col("rank") == k).select("query_id", "score", "id")
         asking = (
-            queries.join(floors, "id", "left")
+            queries.join(floors.toDF("id", "floor", "floor_id"), "id", "left")
             .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
             .withColumn("shard", every(searched, wave_end))
         )
@@ -103,7 +104,7 @@ def _prepared(rows: DataFrame, id_column: str, vector_column: str) -> tuple[Data
 
 @dataclass(frozen=True)
 class Box:
-    """A node of a KD-tree: some rows, and the low and high corner of the tightest box on them."""
+    """A node of a KD-tree: rising rows, and the low and high corner of the tightest box on them."""
 
     rows: np.ndarray
     corners: np.ndarray
@@ -116,69 +117,89 @@ class Box:
         corners = np.array([own.min(axis=0), own.max(axis=0)])
         if len(rows) <= leaf_rows:
             return cls(rows, corners.ravel(), ())
-        middle = len(rows) // 2
-        order = np.argpartition(own[:, np.argmax(corners[1] - corners[0])], middle)
-        halves = (cls.around(points, half, leaf_rows) for half in np.split(rows[order], [middle]))
+        order = np.argsort(own[:, np.argmax(corners[1] - corners[0])], kind="stable")
+        halves = (cls.around(points, np.sort(h), leaf_rows) for h in np.array_split(rows[order], 2))
         return cls(rows, corners.ravel(), tuple(halves))
 
 
 class TreeSearch:
-    """A best-first walk of one tree by many queries, each with its own k-th score so far."""
+    """A best-first walk of one tree by many queries, each with its own k-th hit so far.
+
+    A row can still count if it scores above the query's `floors`, or ties with it and comes no
+    later than the query's `floor_rows`.
+    """
 
     def __init__(self, points: np.ndarray, queries: np.ndarray, own_rows: np.ndarray, k: int):
         self._points, self._queries, self._own_rows, self._k = points, queries, own_rows, k
         # A query scores highest at the low corner where it is negative, else at the high one.
         self._signed = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)])
         self.floors = np.full(len(queries), -np.inf, points.dtype)
+        self.floor_rows = np.full(len(queries), -1)
         self.scores = np.full((len(queries), k), -np.inf, points.dtype)
         self.rows = np.full((len(queries), k), -1)
         self.comparisons = 0
 
+    def raise_floors(self, asking: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> None:
+        """Note that each of these queries has k hits at least as good as this score at this row."""
+        better = np.flatnonzero(self._can_count(asking, scores, rows))
+        self.floors[asking[better]], self.floor_rows[asking[better]] = scores[better], rows[better]
+
     def run(self, root: Box) -> None:
         everyone = np.arange(len(self._queries))
-        self._raise_floors(root, everyone)
-        agenda, pushed = [(0, 0, root, everyone, self._signed @ root.corners)], 0
+        self._start_floors(root, everyone)
+        # Boxes on the agenda share no row, so their first rows settle every tie.
+        agenda = [(0, root.rows[0], root, everyone, self._signed @ root.corners)]
         while agenda:
-            _, _, box, asking, bounds = heapq.heappop(agenda)
-            asking = asking[bounds >= self.floors[asking]]
+            _, first_row, box, asking, bounds = heapq.heappop(agenda)
+            asking = asking[self._can_count(asking, bounds, first_row)]
             if len(asking) and not box.children:
                 self._keep_best(box, asking)
             elif len(asking):
                 for child, bounds in zip(box.children, self._child_bounds(box, asking)):
-                    pushed += 1
-                    heapq.heappush(agenda, (-bounds.max(), pushed, child, asking, bounds))
+                    heapq.heappush(agenda, (-bounds.max(), child.rows[0], child, asking, bounds))
+
+    def _can_count(self, asking: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        floors = self.floors[asking]
+        return (scores > floors) | ((scores == floors) & (rows <= self.floor_rows[asking]))
 
     def _child_bounds(self, box: Box, asking: np.ndarray) -> list[np.ndarray]:
         signed = self._signed[asking]
         return [signed @ child.corners for child in box.children]
 
-    def _raise_floors(self, box: Box, asking: np.ndarray) -> None:
+    def _start_floors(self, box: Box, asking: np.ndarray) -> None:
         """Start each query at the k-th score in its most promising leaf."""
         if box.children and len(box.rows) > 2 * self._k + 1:
             left, right = self._child_bounds(box, asking)
-            self._raise_floors(box.children[0], asking[left >= right])
-            self._raise_floors(box.children[1], asking[left < right])
+            self._start_floors(box.children[0], asking[left >= right])
+            self._start_floors(box.children[1], asking[left < right])
         elif len(box.rows) >= self._k:
             kth = np.partition(self._score(box, asking), -self._k, axis=1)[:, -self._k]
-            self.floors[asking] = np.maximum(self.floors[asking], kth)
+            self.raise_floors(asking, kth, np.full(len(asking), box.rows[-1]))
 
     def _score(self, box: Box, asking: np.ndarray) -> np.ndarray:
         scores = self._queries[asking] @ self._points[box.rows].T
-        scores[self._own_rows[asking, None] == box.rows] = -np.inf
+        own = self._own_rows[asking]
+        column = np.searchsorted(box.rows[:-1], own)
+        is_inside = box.rows[column] == own
+        scores[is_inside, column[is_inside]] = -np.inf
         self.comparisons += scores.size
         return scores
 
     def _keep_best(self, leaf: Box, asking: np.ndarray) -> None:
         scores = self._score(leaf, asking)
-        hit, column = np.nonzero((scores >= self.floors[asking, None]) & (scores > -np.inf))
-        changed = asking[np.unique(hit)]
-        query = np.append(np.repeat(changed, self._k), asking[hit])
-        scores = np.append(self.scores[changed], scores[hit, column])
-        rows = np.append(self.rows[changed], leaf.rows[column])
+        hopeful = np.flatnonzero(self._can_count(asking, scores.max(axis=1), leaf.rows[0]))
+        asking, scores = asking[hopeful], scores[hopeful]
+        hit, column = np.divmod(np.flatnonzero(scores >= self.floors[asking, None]), len(leaf.rows))
+        counts = self._can_count(asking[hit], scores[hit, column], leaf.rows[column])
+        hit, column = hit[counts], column[counts]
+
+        query = np.append(np.repeat(asking, self._k), asking[hit])
+        scores = np.append(self.scores[asking], scores[hit, column])
+        rows = np.append(self.rows[asking], leaf.rows[column])
         order = np.lexsort((rows, -scores, query))
-        kept = order[np.searchsorted(query[order], changed)[:, None] + np.arange(self._k)]
-        self.scores[changed], self.rows[changed] = scores[kept], rows[kept]
-        self.floors[changed] = np.maximum(self.floors[changed], self.scores[changed, -1])
+        kept = order[np.searchsorted(query[order], asking)[:, None] + np.arange(self._k)]
+        self.scores[asking], self.rows[asking] = scores[kept], rows[kept]
+        self.raise_floors(asking, self.scores[asking, -1], self.rows[asking, -1])
 
 
 def _search_shard(
@@ -190,16 +211,20 @@ def _search_shard(
     shard = shard.sort_by("id")
     ids, query_ids = shard["id"].to_numpy(), asking["id"].to_numpy()
     points, queries = as_matrix(shard["vector"], width), as_matrix(asking["vector"], width)
-    # Doubles are exact and fast while no sum reaches 2^53. Beyond that, Python's integers are.
+    # Floats are exact while every sum fits their mantissa. Beyond that, Python's integers are.
     largest = (np.abs(queries.astype(float)) @ np.abs(points.astype(float)).max(axis=0)).max()
-    number = float if largest < 2**52 else object
+    number = np.float32 if largest < 2**24 else float if largest < 2**52 else object
     points, queries = points.astype(number), queries.astype(number)
 
     own_rows = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
     own_rows[(ids[own_rows] != query_ids) | (not skip_own_id)] = -1
     search = TreeSearch(points, queries, own_rows, k)
-    floors = asking["floor"]
-    search.floors[floors.is_valid().to_numpy()] = floors.drop_null().to_numpy().astype(number)
+    floors = asking.select(["floor", "floor_id"]).drop_null()
+    search.raise_floors(
+        np.flatnonzero(asking["floor"].is_valid()),
+        floors["floor"].to_numpy().astype(number),
+        np.searchsorted(ids, floors["floor_id"]) - 1,
+    )
     search.run(Box.around(points, np.arange(len(points)), leaf_rows))
     query, place = np.nonzero(search.rows >= 0)
     return pa.table(

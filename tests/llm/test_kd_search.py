@@ -32,6 +32,7 @@ def search(spark, queries, candidates, **options) -> list[tuple]:
         (3, 2, {"shard_rows": 15, "block_rows": 10, "leaf_rows": 2}),
         (24, 1000, {"shard_rows": 150, "leaf_rows": 16, "skip_own_id": False}),
         (3, 10**9, {"shard_rows": 200, "leaf_rows": 16}),
+        (3, 10**5, {"shard_rows": 200, "leaf_rows": 16}),
     ],
 )
 def test_the_search_equals_brute_force(spark, width, largest, options):
@@ -51,6 +52,35 @@ def test_the_tree_prunes_most_comparisons_in_few_dimensions():
     assert walk.comparisons < 0.02 * 50 * len(points)
 
 
+def test_copies_of_a_common_vector_are_pruned_by_their_ids():
+    points = np.random.default_rng(3).integers(-100, 100, (30_000, 3)).astype(float)
+    points[::3] = 500
+    root = Box.around(points, np.arange(len(points)), leaf_rows=32)
+    walk = TreeSearch(points, points[:1], np.array([0]), k=5)
+    walk.run(root)
+    assert walk.rows.tolist() == [[3, 6, 9, 12, 15]] and walk.comparisons < 500
+
+    # Another shard has five copies already, and only two of this one's come before the last.
+    later = TreeSearch(points, points[:1], np.array([0]), k=5)
+    later.raise_floors(np.array([0]), walk.floors, np.array([7]))
+    later.run(root)
+    assert later.rows.tolist() == [[3, 6, -1, -1, -1]]
+
+
+@pytest.mark.parametrize("number", [np.float32, float, object])
+def test_ties_at_every_rank_go_to_the_earlier_row(number):
+    chance = np.random.default_rng(4)
+    for _ in range(100):
+        count, k, leaf_rows = chance.integers(1, [50, 12, 8]).tolist()
+        matrix = chance.integers(-1, 2, (count, 2))
+        points, vectors = matrix.astype(number), dict(enumerate(matrix.tolist()))
+        walk = TreeSearch(points, points, np.arange(count), k)
+        walk.run(Box.around(points, np.arange(count), leaf_rows))
+        places = np.argwhere(walk.rows >= 0)
+        found = [(query, n + 1, walk.rows[query, n], walk.scores[query, n]) for query, n in places]
+        assert found == brute_force(vectors, vectors, k)
+
+
 def test_odd_rows(spark):
     usable = {1: [1, 2], 2: [3], 3: [], 4: [0, 0, 5], 5: [1, 1]}
     odd = [(None, [9, 9]), (6, None), (7, [9, None]), (5, [2, 2]), (5, None), (1, [1, 2])]
