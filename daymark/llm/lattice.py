@@ -30,11 +30,11 @@ class Vocabulary:
     def from_file(cls, model_path: str) -> "Vocabulary":
         """Read a SentencePiece model. Its normalization rules, if any, are not applied to texts.
 
-        The scores of a unigram model are log probabilities and are only rescaled to sum to one.
-        Those of a BPE model are whole numbers that give the order of its merges, most frequent
-        first, so the piece of rank r gets a probability proportional to 1 / r (Zipf's law).
-        Byte pieces count as much as the rarest piece. In a model without them, each byte of an
-        unknown character becomes the unknown piece.
+        The scores of a unigram model are log probabilities and are used as they are. Those of a
+        BPE model are whole numbers that give the order of its merges, most frequent first, so the
+        piece of rank r gets a probability proportional to 1 / r (Zipf's law). Byte pieces count
+        as much as the rarest piece. In a model without them, each byte of an unknown character
+        becomes the unknown piece.
         """
         model = sentencepiece.SentencePieceProcessor(model_file=str(model_path))
         ids = range(model.get_piece_size())
@@ -52,11 +52,13 @@ class Vocabulary:
                 is_ordinary[piece_id] = True
 
         scores = np.array([model.get_score(piece_id) for piece_id in ids])[is_ordinary]
-        if np.all(scores == np.round(scores)):
+        are_ranks = np.all(scores == np.round(scores))
+        if are_ranks:
             scores = -np.log1p(np.argsort(np.argsort(-scores, kind="stable")))
         log_probs = np.full(len(ids), -np.inf)
         log_probs[is_ordinary], log_probs[byte_ids] = scores, scores.min()
-        log_probs -= np.logaddexp.reduce(log_probs)
+        if are_ranks:
+            log_probs -= np.logaddexp.reduce(log_probs)
         return cls(tuple(surfaces), log_probs, is_ordinary, byte_ids)
 
     @cached_property
@@ -170,12 +172,11 @@ class Lattice:
 
     def _forward_recursion(self) -> np.ndarray:
         """For each node, the log of the summed weights of the paths from its segment's start."""
-        forward = np.zeros(self.layers[-1])
-        for low, high in pairwise(self.layers[1:].tolist()):
-            first = self.first_edge[low:high]
-            edges = slice(first[0], self.first_edge[high])
-            arriving = forward.take(self.edge_start[edges]) + self.edge_weight[edges]
-            forward[low:high] = np.logaddexp.reduceat(arriving, first - first[0])
+        forward, edge_layers = np.zeros(self.layers[-1]), self.first_edge[self.layers]
+        first_in_layer = self.first_edge[:-1] - np.repeat(edge_layers[:-1], np.diff(self.layers))
+        for (low, first), (high, end) in pairwise(zip(self.layers[1:].data, edge_layers[1:].data)):
+            arriving = forward.take(self.edge_start[first:end]) + self.edge_weight[first:end]
+            forward[low:high] = np.logaddexp.reduceat(arriving, first_in_layer[low:high])
         return forward
 
     def log_marginals(self) -> np.ndarray:

@@ -25,6 +25,8 @@ from daymark.session import ship_library
 
 # The lattice and the paths through it take about a hundred times the bytes of their texts.
 _SLICE_BYTES = 1 << 20
+# With fewer segments left, a common step costs more than finishing each of them alone.
+_LEAST_SEGMENTS_PER_STEP = 32
 
 
 def sample_segmentations(
@@ -242,17 +244,38 @@ class _Sampler:
         depths = np.maximum(positions - lattice.segment_offsets[:-1], 0)
         nodes = lattice.layers[depths] + lattice.segment_lane
         taken = np.full(len(draws), -1, np.int32)
-        while len(unfinished := np.flatnonzero(nodes >= lattice.layers[1])):
-            positions = positions[unfinished]
-            edges = lattice.first_edge.take(nodes[unfinished])
-            left_over = draws[positions] - self._edge_share[edges]
-            undecided = np.flatnonzero(left_over >= 0)
-            left_over = left_over[undecided]
-            while len(undecided):
-                edges[undecided] = tried = edges[undecided] + 1
-                left_over -= self._edge_share[tried]
-                again = np.flatnonzero(left_over >= 0)
-                undecided, left_over = undecided[again], left_over[again]
-            taken[positions] = edges
+        while True:
+            unfinished = np.flatnonzero(nodes >= lattice.layers[1])
+            nodes, positions = nodes[unfinished], positions[unfinished]
+            if len(nodes) < _LEAST_SEGMENTS_PER_STEP:
+                break
+            taken[positions] = edges = self._draw_edges(nodes, draws[positions])
             nodes, positions = lattice.edge_start[edges], positions - lattice.edge_length[edges]
+        for node, position in zip(nodes.tolist(), positions.tolist()):
+            self._finish_segment(node, position, draws, taken)
         return taken
+
+    def _finish_segment(self, node: int, end: int, draws: np.ndarray, taken: np.ndarray) -> None:
+        """Draw an edge into every node up to this one, and take those that lead back from it."""
+        layers = self._lattice.layers
+        depth = int(layers.searchsorted(node, "right")) - 1
+        span = slice(end - depth + 1, end + 1)
+        edges = self._draw_edges(layers[1 : depth + 1] + node - layers[depth], draws[span])
+        lengths, on_path = self._lattice.edge_length[edges].tolist(), []
+        while depth:
+            on_path.append(depth - 1)
+            depth -= lengths[depth - 1]
+        taken[span][on_path] = edges[on_path]
+
+    def _draw_edges(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """The edge into each node whose share of the unit interval holds the node's draw."""
+        edges = self._lattice.first_edge.take(nodes)
+        left_over = draws - self._edge_share[edges]
+        undecided = np.flatnonzero(left_over >= 0)
+        left_over = left_over[undecided]
+        while len(undecided):
+            edges[undecided] = tried = edges[undecided] + 1
+            left_over -= self._edge_share[tried]
+            again = np.flatnonzero(left_over >= 0)
+            undecided, left_over = undecided[again], left_over[again]
+        return edges

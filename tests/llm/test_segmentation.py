@@ -1,4 +1,6 @@
 import math
+import random
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -6,6 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from daymark.llm.lattice import Vocabulary
 from daymark.llm.segmentation import decode_pieces, sample_segmentations
 from daymark.operators.frames import small_frame
 from tests.datasets import values
@@ -17,6 +20,39 @@ def probabilities(weights: dict[tuple, float], alpha: float) -> dict[tuple, floa
     return {pieces: math.exp(alpha * weight - total) for pieces, weight in weights.items()}
 
 
+def unigram_model(chances: dict[str, float]) -> bytes:
+    """A model file with made-up pieces after the unknown piece, in protocol buffer form."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    unknown_type, score_tag = b"\x18\x02", b"\x15"
+    pieces = [field(1, b"<unk>") + unknown_type] + [
+        field(1, piece.encode()) + score_tag + struct.pack("<f", math.log(chance))
+        for piece, chance in chances.items()
+    ]
+    return b"".join(field(1, piece) for piece in pieces)
+
+
+def test_a_unigram_model_gives_the_segmentations_and_chances_of_sentencepiece(spark, tmp_path):
+    chances = {"▁": 0.1, "a": 0.2, "b": 0.25, "ab": 0.2, "▁a": 0.14, "ba": 0.07, "▁abab": 0.04}
+    path, text, alpha = tmp_path / "unigram.model", "abab bab", 0.5
+    path.write_bytes(unigram_model(chances))
+    model, vocabulary = sentencepiece.SentencePieceProcessor(str(path)), Vocabulary.from_file(path)
+    rows = sample_segmentations(documents(spark, [(1, text)]), vocabulary, 100, alpha).collect()
+    assert sorted(row.ids for row in rows) == sorted(model.nbest_encode_as_ids(text, 100))
+    draws = model.encode([text] * 40_000, enable_sampling=True, alpha=alpha, nbest_size=-1)
+    shares = {ids: count / len(draws) for ids, count in Counter(map(tuple, draws)).items()}
+    ours = {tuple(row.ids): math.exp(row.log_prob) for row in rows}
+    assert ours == pytest.approx(shares, abs=0.012)
+
+
+def test_a_long_text_without_any_break_is_sampled_whole(spark, vocabulary):
+    text = "".join(random.Random(0).choices("acgt", k=200_000))
+    rows = sample_segmentations(documents(spark, [(1, text)]), vocabulary).collect()
+    assert len({tuple(row.ids) for row in rows}) == 3 and all(row.round_trip for row in rows)
+
+
 def test_enough_samples_list_every_segmentation_once(spark, vocabulary, segmentations):
     texts = [None, "", "a", "there", "on  it\n", "né 🦜▁"]
     rows = sample_segmentations(documents(spark, enumerate(texts)), vocabulary, 500).collect()
