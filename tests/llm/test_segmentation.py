@@ -34,7 +34,7 @@ def unigram_model(chances: dict[str, float]) -> bytes:
     return b"".join(field(1, piece) for piece in pieces)
 
 
-def test_a_unigram_model_gives_the_segmentations_and_chances_of_sentencepiece(spark, tmp_path):
+def test_a_unigram_model_gives_the_samples_and_chances_of_sentencepiece(spark, tmp_path):
     chances = {"▁": 0.1, "a": 0.2, "b": 0.25, "ab": 0.2, "▁a": 0.14, "ba": 0.07, "▁abab": 0.04}
     path, text, alpha = tmp_path / "unigram.model", "abab bab", 0.5
     path.write_bytes(unigram_model(chances))
