@@ -139,7 +139,11 @@ class Lattice:
         inner_nodes = np.arange(self.layers[1], self.layers[-1])
         self._index_edges(vocabulary.matcher.edges(inner_nodes, last_byte, previous))
         self.edge_length = vocabulary.matcher.lengths.take(self.edge_piece)
-        self.edge_weight = (alpha * vocabulary.log_probs).take(self.edge_piece)
+        self.weigh(alpha * vocabulary.log_probs)
+
+    def weigh(self, log_probs: np.ndarray) -> None:
+        """Weigh the same segmentations by other probabilities of the pieces."""
+        self.edge_weight = log_probs.take(self.edge_piece)
         self.forward = self._forward_recursion()
 
     def _number_nodes(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -179,10 +183,21 @@ class Lattice:
             forward[low:high] = np.logaddexp.reduceat(arriving, first_in_layer[low:high])
         return forward
 
+    def _last_nodes(self) -> np.ndarray:
+        return self.layers[np.diff(self.segment_offsets)] + self.segment_lane
+
     def log_marginals(self) -> np.ndarray:
         """For each text, the natural log of the summed weights of all its segmentations."""
-        last_nodes = self.layers[np.diff(self.segment_offsets)] + self.segment_lane
-        return row_sums(self.forward[last_nodes], self.text_segments)
+        return row_sums(self.forward[self._last_nodes()], self.text_segments)
+
+    def expected_uses(self) -> np.ndarray:
+        """By piece id, its uses in all texts, each segmentation counting by its share of weight."""
+        passing = np.bincount(self._last_nodes(), minlength=self.layers[-1]).astype(float)
+        uses, edge_end = np.exp(-self.edge_costs()), owners(self.first_edge)
+        for end, first in pairwise(self.first_edge[self.layers[:0:-1]].tolist()):
+            uses[first:end] *= passing.take(edge_end[first:end])
+            np.add.at(passing, self.edge_start[first:end], uses[first:end])
+        return np.bincount(self.edge_piece, uses)
 
     def edge_costs(self) -> np.ndarray:
         """For each edge, minus the log of its share of the weight that arrives at its end."""

@@ -1,5 +1,8 @@
 """How probable each document is under a subword unigram model, summed over all segmentations.
 
+The model is learned from the training text. Each training word becomes a piece of its own, and the
+vocabulary's pieces, which can spell any word, are fitted by expectation maximization.
+
 No piece reaches from one word into the next, so a document's probability is the product of its
 words' and the forward recursion runs once per distinct word of the corpus. The most frequent words
 are sent to every task, within a byte budget. Only the others are looked up by a shuffle, which is
@@ -12,16 +15,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.llm.arrays import Tokens, list_array, offsets_of, row_sums
 from daymark.llm.lattice import Lattice, Vocabulary
 from daymark.llm.tasks import column_type, map_slices, valid_text
-from daymark.sources.storage import materialize
+from daymark.sources.storage import Scratch, materialize
 
 # What each token adds to its document.
-_MEASURES = ("known", "log_count", "log_marginal")
+_MEASURES = ("known", "log_count", "log_marginal", "log_chance")
+_FITTING_STEPS = 2
+# The vocabulary's own probabilities count as this many uses, so no piece becomes impossible.
+_PRIOR_USES = 1_000
 _BYTES_PER_WORD = 32
 _COUNTING_SLICE_BYTES = 16 << 20
 _LATTICE_SLICE_BYTES = 512 << 10
@@ -45,8 +52,10 @@ def score_documents(
       A token seen c times has (c + 1) / (N + V + 1), for V distinct tokens.
     - `lattice_score`: log10 of the words' probability by the vocabulary's scores, summed over all
       segmentations.
-    - `score`: log10 probability of the document. It adds the chance of going on before each word
-      and of ending after the last, at the rate at which training documents end.
+    - `score`: log10 probability of the document under the learned model. A word seen c times among
+      W has (c + V * s) / (W + V), where s is the sum over all its segmentations into fitted pieces
+      (Witten-Bell). To that come the chances of going on before each word and of ending after the
+      last, at the rate at which training documents end.
 
     A null text is empty and has only its end token. A null `held_out` is false. Repeated rows are
     counted and scored each time, ids may be null, and other columns are ignored.
@@ -57,10 +66,17 @@ def score_documents(
         F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out"),
         valid_text(text_column).alias("text"),
     )
-    words = materialize(_with_marginals(_word_counts(rows), vocabulary))
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    with Scratch(documents.sparkSession) as scratch:
+        counts = scratch.materialize(_word_counts(rows))
+        words = materialize(_with_marginals(counts, shared, _fitted_pieces(counts, shared)))
     totals = _Totals.of(words, broadcast_bytes)
     words = words.withColumns(
-        {"known": (F.col("trained") > 0).cast("long"), "log_count": F.log10(F.col("trained") + 1)}
+        {
+            "known": (F.col("trained") > 0).cast("long"),
+            "log_count": F.log10(F.col("trained") + 1),
+            "log_chance": _log_chance(totals),
+        }
     )
     is_frequent = _frequency_band() >= totals.lowest_frequent_band
     frequent = words.where(is_frequent).select("word", *_MEASURES).toArrow()
@@ -74,7 +90,7 @@ def score_documents(
         .groupBy("row")
         .agg(*(F.sum(name).alias(f"rare_{name}") for name in _MEASURES))
     )
-    known, log_count, log_marginal = (
+    known, log_count, log_marginal, log_chance = (
         F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in _MEASURES
     )
     tokens, ending = F.col("n_tokens"), (totals.documents + 1) / (totals.tokens + 2)
@@ -85,7 +101,7 @@ def score_documents(
         known.alias("n_known"),
         F.lit(totals.tokens).cast("long").alias("train_tokens"),
         (log_count - tokens * math.log10(totals.tokens + totals.distinct + 1)).alias("base_score"),
-        (log_marginal + (tokens - 1) * math.log10(1 - ending) + math.log10(ending)).alias("score"),
+        (log_chance + (tokens - 1) * math.log10(1 - ending) + math.log10(ending)).alias("score"),
         log_marginal.alias("lattice_score"),
     )
 
@@ -108,16 +124,54 @@ def _word_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_marginals(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    shared = counts.sparkSession.sparkContext.broadcast(vocabulary)
+def _fitted_pieces(counts: DataFrame, shared: Broadcast) -> np.ndarray:
+    """The pieces' log probabilities, fitted to the training words.
+
+    Each distinct word counts once, as the pieces are there to spell the words not yet seen.
+    """
+    words = counts.where((F.col("trained") > 0) & (F.col("word") != "")).select("word")
+    log_probs = shared.value.log_probs
+    prior = _PRIOR_USES * np.exp(log_probs)
+    for _ in range(_FITTING_STEPS):
+        uses = prior + _expected_uses(words, shared, log_probs)
+        log_probs = np.log(uses / uses.sum(), out=np.full(len(uses), -np.inf), where=uses > 0)
+    return log_probs
+
+
+def _expected_uses(words: DataFrame, shared: Broadcast, log_probs: np.ndarray) -> np.ndarray:
+    def expect(batch: pa.RecordBatch) -> list:
+        lattice = Lattice(shared.value, batch["word"])
+        lattice.weigh(log_probs)
+        uses = lattice.expected_uses()
+        return [np.flatnonzero(uses), uses[uses != 0]]
+
+    partial = map_slices(words, expect, "piece long, uses double", "word", _LATTICE_SLICE_BYTES)
+    summed = partial.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+    return np.bincount(summed["piece"].to_numpy(), summed["uses"].to_numpy(), len(log_probs))
+
+
+def _with_marginals(counts: DataFrame, shared: Broadcast, fitted: np.ndarray) -> DataFrame:
+    """Add each word's sum over its segmentations, by the given and by the fitted probabilities."""
 
     def score(batch: pa.RecordBatch) -> list:
-        return [*batch.columns, Lattice(shared.value, batch["word"]).log_marginals() / math.log(10)]
+        lattice = Lattice(shared.value, batch["word"])
+        given = lattice.log_marginals()
+        lattice.weigh(fitted)
+        return [*batch.columns, given / math.log(10), lattice.log_marginals() / math.log(10)]
 
-    schema = "word string, uses long, trained long, log_marginal double"
+    schema = "word string, uses long, trained long, log_marginal double, log_fitted double"
     return map_slices(counts, score, schema, "word", _LATTICE_SLICE_BYTES)
 
 
+def _log_chance(totals: "_Totals") -> Column:
+    """A word's log10 probability: as its own piece, or spelled in any way. The end is no word."""
+    novel, trained = max(totals.distinct, 1), F.col("trained")
+    spelled = F.col("log_fitted") + math.log10(novel)
+    weight = F.when(trained > 0, F.log10(trained + F.pow(10.0, spelled))).otherwise(spelled)
+    chance = weight - math.log10(totals.tokens - totals.documents + novel)
+    return F.when(F.col("word") == "", 0.0).otherwise(chance)
+
+
 def _frequency_band() -> Column:
     """Four bands per doubling of a word's uses, so at most 256 in all."""
     return F.floor(4 * F.log2("uses"))
@@ -172,5 +226,5 @@ def _sum_frequent_words(rows: DataFrame, frequent: pa.Table) -> DataFrame:
         ]
 
     schema = f"""id {column_type(rows, "id")}, held_out boolean, n_tokens long, known long,
-        log_count double, log_marginal double, rare_words array<string>"""
+        log_count double, log_marginal double, log_chance double, rare_words array<string>"""
     return map_slices(rows, add_up, schema, slice_bytes=_COUNTING_SLICE_BYTES)
