@@ -130,6 +130,18 @@ def test_holdings(warehouse, replay, arrived, after_writes):
     assert values(warehouse.read("live_holdings")) == values(expected)
 
 
+def test_state_stays_off_the_heap_in_a_plain_session(spark, warehouse, tmp_path, set_conf):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    set_conf(provider, spark.conf.get(provider))
+    spark.conf.unset(provider)
+    write_table(tmp_path / "arrivals" / "0.parquet", "raw_trades", [trade("T1")])
+    arriving = read_stream(spark, tmp_path / "arrivals", "raw_trades")
+    stream = holdings.stream_positions(arriving, Sink(warehouse, partitions=1))
+    stream.awaitTermination()
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get(provider, None) is None
+
+
 @pytest.mark.parametrize(
     "stream, name",
     [
