@@ -6,6 +6,9 @@ import pytest
 
 from daymark.cli import QUERIES
 from daymark.models.graph import MODEL_NAMES, Models
+from daymark.operators.diff import change_counts
+from daymark.operators.frames import small_frame
+from tests.datasets import values
 
 
 @pytest.fixture
@@ -93,3 +96,14 @@ def test_converting_trades_does_not_shuffle_them_by_currency(spark, sample_dir,
 def test_top_exposures_are_cut_down_before_their_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["top_exposures"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit \[book.*, 5, Partial", plan)
+
+
+def test_a_series_is_compared_whole_and_grouped_only_after_its_shuffle(spark, plan_of):
+    schema = "name string, day int"
+    before = small_frame(spark, [("a", 1), ("a", 1), ("a", 2), (None, None), ("b", 1)], schema)
+    after = small_frame(spark, [("a", 2), ("a", 3), (None, None)], schema)
+    counts = change_counts(before, after, series=["name"])
+    plan = plan_of(counts)
+    assert shuffle_keys(plan) == ["name"]
+    assert "Aggregate" not in plan[plan.index("hashpartitioning") :]
+    assert values(counts) == [(5, 3, 2, 1)]
