@@ -95,6 +95,20 @@ def test_a_stream_has_its_own_number_of_partitions(spark, warehouse, replay):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def state_type(stream, warehouse, folder: Path) -> str:
+    """What a stream remembers of each key."""
+    write_table(folder / "0.parquet", "raw_trades", [trade("T1")])
+    arriving = read_stream(warehouse.spark, folder, "raw_trades")
+    stream(arriving, Sink(warehouse, partitions=1)).awaitTermination()
+    (progress,) = Path(warehouse.path, "_progress").iterdir()
+    return warehouse.spark.read.format("statestore").load(str(progress)).schema.simpleString()
+
+
+def test_a_version_remembers_its_arrival_once(warehouse, tmp_path):
+    state = state_type(aggregates.stream_trade_versions, warehouse, tmp_path / "arrivals")
+    assert state.count("_source_file") == 1
+
+
 def test_live_trades(warehouse, replay, arrived):
     replay(aggregates.stream_trades_current)
     assert_same_rows(warehouse.read("live_trades"), arrived("raw_trades").trades_current)
