@@ -109,6 +109,11 @@ def test_a_version_remembers_its_arrival_once(warehouse, tmp_path):
     assert state.count("_source_file") == 1
 
 
+def test_a_live_trade_remembers_only_its_values_and_rank(warehouse, tmp_path):
+    state = state_type(aggregates.stream_trades_current, warehouse, tmp_path / "arrivals")
+    assert state.count("_source_file") == 1 and "_load_run_id" not in state
+
+
 def test_live_trades(warehouse, replay, arrived):
     replay(aggregates.stream_trades_current)
     assert_same_rows(warehouse.read("live_trades"), arrived("raw_trades").trades_current)
