@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daymark.functions.decimals import CENTS, SHARES, at_rate, or_zero, sum_in_cents, times_shares
 from daymark.functions.rows import all_known
 from daymark.models.fx import usd_rate
-from daymark.models.positions import POSITION, running_totals, valued, with_marks
+from daymark.models.positions import POSITION, as_balances, running_totals, valued, with_marks
 from daymark.models.trades import is_live, live_trade_columns
 from daymark.operators.days import Days, broadcast_daily
 from daymark.operators.frames import join_spread, salted_copies
@@ -20,7 +20,7 @@ _LEVELS = {"currency": "currency", "desk": "desk_name", "book": "book", "trader"
 
 
 def pnl_attribution(
-    balances: DataFrame, marks: DataFrame, day_rates: DataFrame, trading_days: Days
+    spans: DataFrame, marks: DataFrame, day_rates: DataFrame, trading_days: Days
 ) -> DataFrame:
     """Split each book's daily PnL change into price moves, FX moves and the day's trading.
 
@@ -44,8 +44,8 @@ def pnl_attribution(
         "cash_before": F.col("cumulative_cash") - F.col("cash_flow"),
         "rate_before": usd_rate("rate_before"),
     }
-    rows = with_marks(balances, closes, rates).join(broadcast_daily(days), "position_date")
-    rows = valued(rows.withColumns(yesterday))
+    rows = as_balances(with_marks(spans, trading_days, closes, rates))
+    rows = valued(rows.join(broadcast_daily(days), "position_date").withColumns(yesterday))
     rows = valued(rows, "shares_before", "cash_before", "close_before", "rate_before", "_before")
 
     close, rate_before = F.col("close_price_usd"), F.col("rate_before")
@@ -160,8 +160,7 @@ def restatement_pnl_impact(
         [name + edition for name in ("shares_held", "cumulative_cash", "close")]
         for edition in ("_before", "_after")
     )
-    balances = days.carry(running, POSITION, "trade_date", "position_date")
-    rows = with_marks(balances, marks, day_rates)
+    rows = with_marks(days.spans(running, POSITION, "trade_date"), days, marks, day_rates)
     rows = rows.where(F.struct(*inputs_before) != F.struct(*inputs_after))
     rows = valued(valued(rows, *inputs_before, suffix="_before"), *inputs_after, suffix="_after")
     pnl_before, pnl_after = F.col("pnl_before"), F.col("pnl_after")

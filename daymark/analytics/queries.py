@@ -101,7 +101,7 @@ def pnl_attribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
     models = Models.of(spark, inputs)
     daily = models.using(report_days=models.trading_days)
     return pnl_explain.pnl_attribution(
-        daily.position_balances, daily.marks, daily.fx_rate_by_day, daily.trading_days
+        daily.position_spans, daily.marks, daily.fx_rate_by_day, daily.trading_days
     )
 
 

@@ -230,11 +230,14 @@ class Models:
     def net_trades_daily(self) -> DataFrame:
         return positions.net_trades_daily(self.trades_current)
 
+    @cached_property
+    def position_spans(self) -> DataFrame:
+        """These number the `report_days`, so if they are given, those days must stay the same."""
+        return positions.position_spans(self.net_trades_daily, self.trading_days, self.report_days)
+
     @cached_property
     def position_balances(self) -> DataFrame:
-        return positions.position_balances(
-            self.net_trades_daily, self.trading_days, self.report_days
-        )
+        return positions.as_balances(self.report_days.unfold(self.position_spans, "position_date"))
 
     @cached_property
     def daily_positions(self) -> DataFrame:
@@ -243,7 +246,9 @@ class Models:
 
     @cached_property
     def position_pnl(self) -> DataFrame:
-        return positions.position_pnl(self.position_balances, self.marks, self.fx_rate_by_day)
+        return positions.position_pnl(
+            self.position_spans, self.report_days, self.marks, self.fx_rate_by_day
+        )
 
     @cached_property
     def finance_book_pnl(self) -> DataFrame:

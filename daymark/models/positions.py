@@ -1,7 +1,8 @@
 """Daily positions and their mark-to-market profit and loss.
 
 Positions times days is the largest table of the build. It is never shuffled to be built: running
-totals are taken over the days with trades and only then carried over the calendar.
+totals are taken over the days with trades, meet their prices, and only then are carried over the
+calendar.
 """
 
 from collections.abc import Sequence
@@ -69,6 +70,12 @@ def _keys_of(net_trades: DataFrame) -> list[str]:
     return [column for column in POSITION if column in net_trades.columns]
 
 
+def position_spans(net_trades: DataFrame, trading_days: Days, report_days: Days) -> DataFrame:
+    """The running totals, each with the range of `report_days` on which it holds."""
+    running = running_totals(net_trades, trading_days)
+    return report_days.spans(running, _keys_of(net_trades), "trade_date")
+
+
 def position_balances(
     net_trades: DataFrame, trading_days: Days, report_days: Days | None = None
 ) -> DataFrame:
@@ -77,9 +84,13 @@ def position_balances(
     A position has a row on each trading day from its first trade on, or only on those among
     `report_days`.
     """
-    keys, running = _keys_of(net_trades), running_totals(net_trades, trading_days)
-    carried = (report_days or trading_days).carry(running, keys, "trade_date", "position_date")
+    days = report_days or trading_days
+    spans = position_spans(net_trades, trading_days, days)
+    return as_balances(days.unfold(spans, "position_date"))
+
 
+def as_balances(carried: DataFrame) -> DataFrame:
+    """Give unfolded spans their `action`, and their quantity and cash only on the day traded."""
     traded_today = F.col("trade_date") == F.col("position_date")
     quantity = F.when(traded_today, F.col("traded_quantity"))
     action = (
@@ -88,16 +99,12 @@ def position_balances(
         .when(quantity < 0, "SELL")
         .otherwise("MIXED")
     )
-    return carried.select(
-        *keys,
-        "position_date",
-        action.alias("action"),
-        or_zero(quantity).cast(SHARES).alias("traded_quantity"),
-        or_zero(F.when(traded_today, F.col("cash_flow"))).cast(AMOUNT).alias("cash_flow"),
-        "shares_held",
-        "cumulative_cash",
-        "opened_on",
-    )
+    today = {
+        "action": action,
+        "traded_quantity": or_zero(quantity).cast(SHARES),
+        "cash_flow": or_zero(F.when(traded_today, F.col("cash_flow"))).cast(AMOUNT),
+    }
+    return carried.withColumns(today).drop("trade_date")
 
 
 def daily_positions(balances: DataFrame) -> DataFrame:
@@ -105,8 +112,8 @@ def daily_positions(balances: DataFrame) -> DataFrame:
     return balances.select(*_DAILY_POSITION)
 
 
-def with_marks(balances: DataFrame, marks: DataFrame, day_rates: DataFrame) -> DataFrame:
-    """Add to each daily position the columns of its instrument's mark, and `usd_fx_rate`.
+def with_marks(spans: DataFrame, days: Days, marks: DataFrame, day_rates: DataFrame) -> DataFrame:
+    """Each position on the days of its spans, with its instrument's mark and `usd_fx_rate`.
 
     `marks` has one row per `instrument` and `calendar_date`. It grows with the tickers, so Spark
     decides by its size whether to broadcast it. Without a mark or a rate the row stays.
@@ -114,7 +121,7 @@ def with_marks(balances: DataFrame, marks: DataFrame, day_rates: DataFrame) -> D
     rates = day_rates.drop("rate_date").withColumnRenamed("trade_date", "position_date")
     marks = marks.withColumnRenamed("calendar_date", "position_date")
     return (
-        balances.join(marks, ["instrument", "position_date"], "left")
+        days.unfold_with(spans, "position_date", marks, "instrument")
         .join(broadcast_daily(rates), ["currency", "position_date"], "left")
         .withColumn("usd_fx_rate", usd_rate())
     )
@@ -147,9 +154,9 @@ def valued(
     )
 
 
-def position_pnl(balances: DataFrame, marks: DataFrame, day_rates: DataFrame) -> DataFrame:
+def position_pnl(spans: DataFrame, days: Days, marks: DataFrame, day_rates: DataFrame) -> DataFrame:
     """Each daily position marked to market in its own currency, with `marks` as `prices_filled`."""
-    return valued(with_marks(balances, marks, day_rates)).select(
+    return valued(as_balances(with_marks(spans, days, marks, day_rates))).select(
         *_DAILY_POSITION,
         "close_price_usd",
         "usd_fx_rate",

@@ -14,6 +14,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# How many consecutive days of a series share one row while they are shuffled.
+_BLOCK_DAYS = 32
+
 
 def broadcast_daily(daily: DataFrame) -> DataFrame:
     """Broadcast a table of one row per day, or per day and report currency."""
@@ -88,15 +91,16 @@ class Days:
         Only these sparse rows are shuffled. Each then unfolds in place into its own range of day
         numbers; the day is added as the column `name`.
         """
+        return self.unfold(self.spans(changes, keys, dated), name)
+
+    def spans(self, changes: DataFrame, keys: Sequence[str], dated: str) -> DataFrame:
+        """The first half of `carry`: each row that is in force on any day, with its day numbers."""
         day_after_previous = F.coalesce(F.date_add("previous.day", 1), F.lit(self.start))
         next_day_of_date = self.numbered.select(
             F.explode(F.sequence(day_after_previous, "day")).alias("_date"),
             F.col("day_number").alias("_from"),
             F.col("day_count").alias("_end"),
         )
-        day_of_number = self.numbered.select(
-            F.col("day_number").alias("_number"), F.col("day").alias(name)
-        )
         in_date_order = Window.partitionBy(*keys).orderBy(dated)
         return (
             changes.where(F.col(dated).isNotNull())
@@ -106,7 +110,53 @@ class Days:
             )
             .withColumn("_until", F.coalesce(F.lead("_from").over(in_date_order), "_end"))
             .where(F.col("_until") > F.col("_from"))
-            .withColumn("_number", F.explode(F.sequence("_from", F.col("_until") - 1)))
-            .join(broadcast_daily(day_of_number), "_number")
-            .select(*changes.columns, name)
+            .select(*changes.columns, "_from", "_until")
         )
+
+    def unfold(self, spans: DataFrame, name: str) -> DataFrame:
+        """Repeat each of these days' `spans` on its days, which are added as the column `name`."""
+        return (
+            spans.withColumn("_number", F.explode(F.sequence("_from", F.col("_until") - 1)))
+            .join(self._day_of_number(name), "_number")
+            .drop("_number", "_from", "_until")
+        )
+
+    def unfold_with(self, spans: DataFrame, name: str, series: DataFrame, key: str) -> DataFrame:
+        """`unfold`, left joined to `series`, which has at most one row per `key` and day `name`.
+
+        The join comes first, between spans and blocks of days, so no unfolded row is shuffled.
+        """
+        values, number = series.drop(key, name).columns, F.col("_number")
+        block_start = F.col("_block") * _BLOCK_DAYS
+        by_number = F.map_from_entries(F.collect_list(F.struct(number, F.struct(*values))))
+        numbers = F.sequence(block_start, block_start + _BLOCK_DAYS - 1)
+        blocks = (
+            series.join(self._day_of_number(name), name)
+            .groupBy(key, _block_of(number).alias("_block"))
+            .agg(by_number.alias("_known"))
+            .select(key, "_block", F.transform(numbers, lambda n: F.col("_known")[n]).alias("_all"))
+        )
+        reached = F.sequence(_block_of(F.col("_from")), _block_of(F.col("_until") - 1))
+        first = F.greatest("_from", block_start)
+        length = F.least("_until", block_start + _BLOCK_DAYS) - first
+        entries = F.coalesce(
+            F.slice("_all", first - block_start + 1, length), F.array_repeat(F.lit(None), length)
+        )
+        carried = spans.drop("_from", "_until").columns
+        return (
+            spans.withColumn("_block", F.explode(reached))
+            .join(blocks, [key, "_block"], "left")
+            .select(*carried, first.alias("_first"), F.posexplode(entries).alias("_step", "_entry"))
+            .withColumn("_number", F.col("_first") + F.col("_step"))
+            .join(self._day_of_number(name), "_number")
+            .select(*carried, name, "_entry.*")
+        )
+
+    def _day_of_number(self, name: str) -> DataFrame:
+        return broadcast_daily(
+            self.numbered.select(F.col("day_number").alias("_number"), F.col("day").alias(name))
+        )
+
+
+def _block_of(day_number: Column) -> Column:
+    return F.floor(day_number / _BLOCK_DAYS).cast("int")

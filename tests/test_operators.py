@@ -124,3 +124,19 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
     assert find_hot_keys(rows, ["id"]) is None
     blocks = OrderedGroups.of(rows, ["key"], ["id"]).blocks
     assert blocks.groupBy("key", "_block").count().agg(F.max("count")).first()[0] < 25_000
+
+
+def test_unfolding_with_a_series_equals_joining_it_afterwards(spark):
+    def dated(number: str):
+        return F.expr(f"date_add(DATE'2025-01-01', int({number}))")
+
+    days = Days(spark.range(0, 200, 2).select(dated("id").alias("day")), jan(1))
+    key = F.expr("nullif(id % 4, 3)").alias("key")
+    changes = spark.range(-23, 230, 23).select(key, dated("id").alias("since"))
+    with_gaps = spark.range(70, 400).where("id % 7 != 0")
+    series = with_gaps.select((F.col("id") % 2).alias("key"), dated("id / 2").alias("day"), "id")
+    spans = days.spans(changes, ["key"], "since")
+    joined = days.unfold(spans, "day").join(series, ["key", "day"], "left")
+    expected = values(joined, "key", "since", "day", "id")
+    assert values(days.unfold_with(spans, "day", series, "key")) == expected
+    assert sum(row[3] is not None for row in expected) > 64

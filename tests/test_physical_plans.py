@@ -107,3 +107,11 @@ def test_a_series_is_compared_whole_and_grouped_only_after_its_shuffle(spark, pl
     assert shuffle_keys(plan) == ["name"]
     assert "Aggregate" not in plan[plan.index("hashpartitioning") :]
     assert values(counts) == [(5, 3, 2, 1)]
+
+
+@pytest.mark.parametrize(
+    "name", ["finance_book_pnl", "pnl_revisions", "pnl_attribution", "restatement_pnl_impact"]
+)
+def test_daily_positions_are_not_shuffled_to_meet_their_prices(spark, sample_dir, plan_of, name):
+    keys = shuffle_keys(plan_of(QUERIES[name](spark, sample_dir)))
+    assert "instrument, _block" in keys and "instrument, position_date" not in keys
