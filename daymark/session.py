@@ -32,6 +32,15 @@ STATE_ON_DISK = {
 # Otherwise a finished job's shuffle files stay until the application collects its garbage.
 PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Trades and positions take twenty times their stored size and more once a task sorts or groups
+# them. At Spark's usual sizes, 128 and 64 MB, that outgrows the task's memory and spills.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    # At the usual 4 MB a file, such a task would take only four small files.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 _CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymark.session import TASK_SIZES, apply_defaults
 from daymark.sources.storage import Folder
 
 # The columns of a trade file, in the order that its header must have them.
@@ -57,7 +58,12 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
+    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema.
+
+    A session that hasn't chosen its task sizes gets TASK_SIZES. They stay, as Spark only looks at
+    them when the rows are computed.
+    """
+    apply_defaults(spark, TASK_SIZES)
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 

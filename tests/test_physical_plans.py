@@ -8,6 +8,7 @@ from daymark.cli import QUERIES
 from daymark.models.graph import MODEL_NAMES, Models
 from daymark.operators.diff import change_counts
 from daymark.operators.frames import small_frame
+from daymark.sources.inputs import read_input
 from tests.datasets import values
 
 
@@ -115,3 +116,13 @@ def test_a_series_is_compared_whole_and_grouped_only_after_its_shuffle(spark, pl
 def test_daily_positions_are_not_shuffled_to_meet_their_prices(spark, sample_dir, plan_of, name):
     keys = shuffle_keys(plan_of(QUERIES[name](spark, sample_dir)))
     assert "instrument, _block" in keys and "instrument, position_date" not in keys
+
+
+def test_more_trades_make_more_tasks_unless_the_session_sets_their_size(spark, tmp_path, set_conf):
+    rows = spark.range(600_000, numPartitions=4).selectExpr("sha2(string(id), 256) AS trade_id")
+    rows.write.parquet(str(tmp_path / "raw_trades.parquet"))
+    set_conf("spark.sql.files.minPartitionNum", "1")
+    set_conf("spark.sql.files.maxPartitionBytes", "128m")
+    assert read_input(spark, tmp_path, "raw_trades").rdd.getNumPartitions() == 1
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert read_input(spark, tmp_path, "raw_trades").rdd.getNumPartitions() == 4
