@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection
 from concurrent.futures import Future
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -11,12 +12,16 @@ from daymark.models.graph import MODEL_NAMES, Models, ancestors, with_dependents
 from daymark.plans.merges import MERGES
 from daymark.quality.summary import CheckResult, blocks, needed_by_checks, run_checks, summary_frame
 from daymark.session import JobPool
+from daymark.sources.storage import COMPACT, Scratch
 from daymark.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 PUBLISHED, FAILED, SKIPPED = "published", "failed", "skipped"
 
+# Both unfold the same running totals, which a build of both works out once.
+_UNFOLDED = {"daily_positions", "position_pnl"}
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -68,12 +73,21 @@ def build(
     outdated = {dependent for name in only for dependent in with_dependents(name)}
     models = as_stored(models, warehouse, set(MODEL_NAMES) - outdated)
     started: dict[str, Future[Outcome]] = {}
+    scratch, sharing, shared = Scratch(models.spark), Lock(), {}
+
+    def with_shared_spans(upstream: Models) -> Models:
+        with sharing:
+            if not shared:
+                shared["position_spans"] = scratch.materialize(upstream.position_spans, **COMPACT)
+        return upstream.using(**shared)
 
     def build_model(name: str) -> Outcome:
         earlier = {other: started[other].result() for other in _awaited(name, gated) & set(only)}
         if any(earlier[other].status != PUBLISHED for other in ancestors(name) & earlier.keys()):
             return Outcome(SKIPPED)
         upstream = _with_written(models, earlier)
+        if name in _UNFOLDED and _UNFOLDED <= set(only):
+            upstream = with_shared_spans(upstream)
 
         table = warehouse.table(name)
         merge = MERGES.get(name) if incremental and table.exists() else None
@@ -87,7 +101,7 @@ def build(
         table.publish(staged)
         return Outcome(PUBLISHED, rows, checks)
 
-    with JobPool(models.spark, len(MODEL_NAMES)) as pool:
+    with scratch, JobPool(models.spark, len(MODEL_NAMES)) as pool:
         for name in MODEL_NAMES:
             if name in only:
                 started[name] = pool.submit(build_model, name)

@@ -7,6 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet options for large tables of amounts: 38-digit decimals are mostly zero bytes, which
+# Zstandard packs far better than Snappy, and small row groups let a scan split any file.
+COMPACT = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+
 
 class Folder:
     """The few file operations that Spark's readers and writers don't offer."""
@@ -86,10 +90,10 @@ class Scratch:
     def __exit__(self, *error) -> None:
         self.release()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, **options: str) -> DataFrame:
         self._made.append(scratch_folder(self._spark))
         path = f"{self._made[-1]}/rows"
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def release(self) -> None:
@@ -100,13 +104,13 @@ class Scratch:
             files.cancelDeleteOnExit(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute rows once for several readers, in a table that outlives any executor.
 
     Unlike a cache or a checkpoint, Parquet lets each reader prune columns and tells the optimizer
     the true size, on which it bases its choice between a broadcast and a shuffle.
     """
-    return Scratch(rows.sparkSession).materialize(rows)
+    return Scratch(rows.sparkSession).materialize(rows, **options)
 
 
 @contextmanager

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daymark.operators.frames import join_null_safe
-from daymark.sources.storage import Folder
+from daymark.sources.storage import COMPACT, Folder
 
 # Rows that have this int column are stored in a folder per value. Readers don't see it.
 PARTITION = "_partition"
@@ -216,10 +216,11 @@ class Table:
         elif PARTITION in rows.columns:
             part = F.col(PARTITION)
         else:
-            rows.write.parquet(path)
+            rows.write.options(**COMPACT).parquet(path)
             return [path]
         if self._gather_days:
             rows = rows.hint("rebalance", self.dated_by)
-        rows.withColumn(_FOLDER_KEY, part).write.partitionBy(_FOLDER_KEY).parquet(path)
+        writer = rows.withColumn(_FOLDER_KEY, part).write.options(**COMPACT)
+        writer.partitionBy(_FOLDER_KEY).parquet(path)
         names = Folder(self.spark, path).names()
         return [f"{path}/{name}" for name in names if name.startswith(f"{_FOLDER_KEY}=")]

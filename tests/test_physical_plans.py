@@ -8,7 +8,9 @@ from daymark.cli import QUERIES
 from daymark.models.graph import MODEL_NAMES, Models
 from daymark.operators.diff import change_counts
 from daymark.operators.frames import small_frame
+from daymark.plans.build import build
 from daymark.sources.inputs import read_input
+from daymark.sources.tables import Table
 from tests.datasets import values
 
 
@@ -126,3 +128,17 @@ def test_more_trades_make_more_tasks_unless_the_session_sets_their_size(spark, t
     assert read_input(spark, tmp_path, "raw_trades").rdd.getNumPartitions() == 1
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert read_input(spark, tmp_path, "raw_trades").rdd.getNumPartitions() == 4
+
+
+def test_a_build_nets_the_trades_once_and_stores_compactly(models, warehouse, monkeypatch):
+    stage, read = Table.stage, []
+
+    def noting_inputs(table, rows):
+        read.extend(rows.inputFiles())
+        return stage(table, rows)
+
+    monkeypatch.setattr(Table, "stage", noting_inputs)
+    build(models, warehouse, only=["daily_positions", "position_pnl"])
+    assert read and not any("raw_trades" in file for file in read)
+    written = warehouse.read("position_pnl").inputFiles()
+    assert written and all(file.endswith(".zstd.parquet") for file in written)
