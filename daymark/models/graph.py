@@ -145,8 +145,9 @@ class Models:
 
     @cached_property
     def trades_current(self) -> DataFrame:
-        stored = "trade_versions" in self._given
-        return trades.trades_current(self.trade_versions if stored else self.typed_trades)
+        if "trade_versions" in self._given:
+            return trades.trades_current(self.trade_versions, with_replays=False)
+        return trades.trades_current(self.typed_trades)
 
     @cached_property
     def staged_prices(self) -> DataFrame:

@@ -77,13 +77,17 @@ def trade_versions(typed: DataFrame, **further: Column) -> DataFrame:
     )
 
 
+def _highest_version_first() -> list[Column]:
+    version = F.col("version")
+    return [version.isNull(), F.bitwise_not(version)]
+
+
 def precedence() -> list[Column]:
     """Ascending sort keys that put first the row which decides a trade.
 
     That is the first arrival of the highest version; a null version ranks below all others.
     """
-    version = F.col("version")
-    return [version.isNull(), F.bitwise_not(version), *map(F.col, ARRIVAL_ORDER)]
+    return [*_highest_version_first(), *map(F.col, ARRIVAL_ORDER)]
 
 
 def is_live() -> Column:
@@ -112,14 +116,16 @@ def live_trade_columns() -> list[Column | str]:
     ]
 
 
-def deciding_rows(versions: DataFrame) -> DataFrame:
+def deciding_rows(versions: DataFrame, with_replays: bool = True) -> DataFrame:
     """The row that decides each trade, a cancellation included.
 
-    `versions` may still hold replays, so passing the typed rows saves a shuffle.
+    `versions` may still hold replays, so passing the typed rows saves a shuffle. Without replays
+    the version alone decides, and the order of arrival need not be shuffled.
     """
-    return _first_per(versions, ["trade_id"], precedence())
+    order = precedence() if with_replays else _highest_version_first()
+    return _first_per(versions, ["trade_id"], order)
 
 
-def trades_current(versions: DataFrame) -> DataFrame:
+def trades_current(versions: DataFrame, with_replays: bool = True) -> DataFrame:
     """The live trades: amendments applied, cancelled trades removed."""
-    return deciding_rows(versions).where(is_live()).select(*live_trade_columns())
+    return deciding_rows(versions, with_replays).where(is_live()).select(*live_trade_columns())

@@ -142,3 +142,9 @@ def test_a_build_nets_the_trades_once_and_stores_compactly(models, warehouse, mo
     assert read and not any("raw_trades" in file for file in read)
     written = warehouse.read("position_pnl").inputFiles()
     assert written and all(file.endswith(".zstd.parquet") for file in written)
+
+
+def test_stored_versions_give_the_live_trades_without_their_provenance(models, plan_of):
+    live = models.materialized("trade_versions").trades_current
+    assert "_source_file" not in plan_of(live)
+    assert values(live) == values(models.trades_current)
