@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from daymark.operators.days import Days
 from daymark.session import JobPool
 from daymark.settings import Settings
 from daymark.sources.inputs import read_books, read_input
-from daymark.sources.storage import materialize
+from daymark.sources.storage import COMPACT, materialize
 
 # The published models and those that each is defined from, in an order they can be built in.
 UPSTREAM: dict[str, tuple[str, ...]] = {
@@ -92,7 +92,7 @@ class Models:
     def materialized(self, *names: str) -> Models:
         """The models with the named ones computed once, for work that reads them repeatedly."""
         with JobPool(self.spark) as pool:
-            tables = pool.map(materialize, [self[name] for name in names])
+            tables = pool.map(partial(materialize, **COMPACT), [self[name] for name in names])
             return self.using(**dict(zip(names, tables, strict=True)))
 
     def on_prior_feed(self) -> Models:

@@ -148,3 +148,8 @@ def test_stored_versions_give_the_live_trades_without_their_provenance(models, p
     live = models.materialized("trade_versions").trades_current
     assert "_source_file" not in plan_of(live)
     assert values(live) == values(models.trades_current)
+
+
+def test_the_fact_that_the_checks_share_is_stored_compactly(models):
+    written = models.materialized("position_pnl").position_pnl.inputFiles()
+    assert written and all(file.endswith(".zstd.parquet") for file in written)
