@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from daymark.functions.times import utc_clock
 from daymark.models.positions import POSITION, daily_positions, net_trades_daily, position_balances
 from daymark.models.trades import (
+    ARRIVAL_ORDER,
     deciding_rows,
     is_live,
     live_trade_columns,
@@ -29,7 +30,7 @@ from daymark.operators.diff import differing_rows
 from daymark.operators.frames import join_null_safe, union_all
 from daymark.session import JobPool
 from daymark.sources.partitions import REMOVED, day_partition, stage_merge, stored_rows
-from daymark.sources.storage import materialize
+from daymark.sources.storage import COMPACT, materialize
 from daymark.sources.tables import PARTITION, Table, Version, partition_of
 from daymark.sources.warehouse import Warehouse
 
@@ -58,7 +59,7 @@ def update_positions(warehouse: Warehouse, trading_days: Days) -> None:
     with JobPool(warehouse.spark) as pool:
         if is_in_step and last_day is not None and applied <= set(raw.folders):
             new_rows = raw_table.read_folders([own for own in raw.folders if own not in applied])
-            winners = materialize(_outranking(_decided(new_rows), ranks_table.read()))
+            winners = materialize(_outranking(_decided(new_rows), ranks_table.read()), **COMPACT)
             changes = _trade_changes(winners)
             ranks = pool.submit(stage_merge, ranks_table, _ranks(winners), _TRADE)
             trades = pool.submit(stage_merge, trades_table, changes, _TRADE)
@@ -112,7 +113,8 @@ def _decided(raw_trades: DataFrame) -> DataFrame:
     load_day = day_partition(utc_clock(F.col("_loaded_at")).cast("date"))
     rows = deciding_rows(typed_trades(raw_trades))
     ranked = rows.withColumns({"rank": F.struct(*precedence()), "first_seen": load_day})
-    return materialize(ranked.hint("rebalance", "first_seen"))
+    needed = ranked.drop(*ARRIVAL_ORDER, "_load_run_id")
+    return materialize(needed.hint("rebalance", "first_seen"), **COMPACT)
 
 
 def _outranking(arrived: DataFrame, ranks: DataFrame) -> DataFrame:

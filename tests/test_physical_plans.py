@@ -8,6 +8,7 @@ from daymark.cli import QUERIES
 from daymark.models.graph import MODEL_NAMES, Models
 from daymark.operators.diff import change_counts
 from daymark.operators.frames import small_frame
+from daymark.plans import position_updates
 from daymark.plans.build import build
 from daymark.sources.inputs import read_input
 from daymark.sources.tables import Table
@@ -153,3 +154,16 @@ def test_stored_versions_give_the_live_trades_without_their_provenance(models, p
 def test_the_fact_that_the_checks_share_is_stored_compactly(models):
     written = models.materialized("position_pnl").position_pnl.inputFiles()
     assert written and all(file.endswith(".zstd.parquet") for file in written)
+
+
+def test_position_updates_carry_provenance_only_in_the_rank(models, warehouse, monkeypatch):
+    materialize, written = position_updates.materialize, set()
+
+    def noting_columns(rows, **options):
+        written.update(rows.columns)
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(position_updates, "materialize", noting_columns)
+    warehouse.table("raw_trades").replace(models.raw_trades.limit(5))
+    position_updates.update_positions(warehouse, models.trading_days)
+    assert "rank" in written and not written & {"_source_file", "_load_run_id"}
