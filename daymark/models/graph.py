@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import datetime
 from functools import cached_property, partial
@@ -82,6 +83,18 @@ class Models:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def for_columns(self, name: str, columns: Collection[str]) -> DataFrame:
+        """All rows of a model, for a reader of only some columns; the others may be missing.
+
+        Spark prunes the other models by itself, but not the row that `trade_versions` aggregates.
+        """
+        if name != "trade_versions" or name in self._given:
+            return self[name]
+        unread = set(self.typed_trades.columns).difference(
+            columns, trades.VERSION_KEY, trades.ARRIVAL_ORDER
+        )
+        return trades.trade_versions(self.typed_trades.drop(*unread))
+
     def using(self, **given: DataFrame | Days) -> Models:
         """The models with some inputs or models replaced."""
         return Models(self.spark, self.data_dir, self.settings, **{**self._given, **given})

@@ -3,6 +3,7 @@
 The null and the rule checks each read a model once, however many columns or rules they cover.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -70,7 +71,8 @@ def on_every_model(check: DeclaredCheck, models: Models) -> DataFrame:
     """
 
     def run(name: str, subject: Sequence) -> DataFrame:
-        return materialize(check(models[name], subject).select(F.lit(name).alias("model"), "*"))
+        rows = models.for_columns(name, {word for test in subject for word in _names_in(test)})
+        return materialize(check(rows, subject).select(F.lit(name).alias("model"), "*"))
 
     with JobPool(models.spark) as pool:
         results = [
@@ -81,6 +83,13 @@ def on_every_model(check: DeclaredCheck, models: Models) -> DataFrame:
     return union_all(result.result() for result in results)
 
 
+def _names_in(test: str | Accepted | Rule) -> list[str]:
+    """Names among which are all the columns that a test reads."""
+    if isinstance(test, Rule):
+        return re.findall(r"\w+", test.condition.lower())
+    return [test.column if isinstance(test, Accepted) else test]
+
+
 def _count_failures(rows: DataFrame, label: str, tests: list[tuple[str, str, Column]]) -> DataFrame:
     """One row for each (name, severity, failing condition)."""
     results = [

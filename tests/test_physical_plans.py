@@ -167,3 +167,9 @@ def test_position_updates_carry_provenance_only_in_the_rank(models, warehouse, m
     warehouse.table("raw_trades").replace(models.raw_trades.limit(5))
     position_updates.update_positions(warehouse, models.trading_days)
     assert "rank" in written and not written & {"_source_file", "_load_run_id"}
+
+
+def test_versions_are_collapsed_with_only_the_columns_that_are_read(models, plan_of):
+    narrow, columns = models.for_columns("trade_versions", ["price"]), ["trade_id", "price"]
+    assert not re.search("booked_at|trader|_load_run_id", plan_of(narrow))
+    assert values(narrow, *columns) == values(models.trade_versions, *columns)
