@@ -8,6 +8,7 @@ from daymark.cli import QUERIES
 from daymark.models.graph import MODEL_NAMES, Models
 from daymark.operators.diff import change_counts
 from daymark.operators.frames import small_frame
+from daymark.quality.declared import unique_key_checks
 from daymark.plans import position_updates
 from daymark.plans.build import build
 from daymark.sources.inputs import read_input
@@ -173,3 +174,12 @@ def test_versions_are_collapsed_with_only_the_columns_that_are_read(models, plan
     narrow, columns = models.for_columns("trade_versions", ["price"]), ["trade_id", "price"]
     assert not re.search("booked_at|trader|_load_run_id", plan_of(narrow))
     assert values(narrow, *columns) == values(models.trade_versions, *columns)
+
+
+def test_repeated_position_days_are_found_without_shuffling_each_day(spark, plan_of):
+    days = [("a", day) for day in (*range(-40, 70), -1, 31, 32, 32, None, None)]
+    rows = small_frame(spark, [*days, (None, 0), (None, 0), ("b", None)], "name string, day int")
+    rows = rows.selectExpr("name AS instrument", "date_from_unix_date(day) AS position_date")
+    checked = unique_key_checks(rows, rows.columns)
+    assert shuffle_keys(plan_of(checked)) == ["instrument, _block"]
+    assert values(checked, "failures", "failing_rows") == [(5, 11)]
