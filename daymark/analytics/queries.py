@@ -89,10 +89,10 @@ def average_cost_basis(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def realized_pnl_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each position's latest PnL, split into realized and unrealized at average cost."""
-    models = Models.of(spark, inputs)
+    models = Models.of(spark, inputs).materialized("trades_current")
     latest = models.using(report_days=models.trading_days.only_last())
     return cost_basis.realized_pnl_split(
-        latest.position_pnl, models.trades_current, models.trading_days, models.typed_trades
+        latest.position_pnl, models.trades_current, models.trading_days
     )
 
 

@@ -183,3 +183,7 @@ def test_repeated_position_days_are_found_without_shuffling_each_day(spark, plan
     checked = unique_key_checks(rows, rows.columns)
     assert shuffle_keys(plan_of(checked)) == ["instrument, _block"]
     assert values(checked, "failures", "failing_rows") == [(5, 11)]
+
+
+def test_the_pnl_split_derives_the_live_trades_once(spark, models, plan_of):
+    assert "raw_trades" not in plan_of(QUERIES["realized_pnl_split"](spark, models))
