@@ -11,7 +11,7 @@ from daymark.models.fx import usd_rate
 from daymark.models.positions import POSITION, as_balances, running_totals, valued, with_marks
 from daymark.models.trades import is_live, live_trade_columns
 from daymark.operators.days import Days, broadcast_daily
-from daymark.operators.frames import join_spread, salted_copies
+from daymark.operators.frames import join_spread, spread_lookup
 
 _PROVENANCE = ("_source_file", "_source_row_number", "_load_run_id")
 
@@ -186,7 +186,7 @@ def trade_pnl_trace(
     last_rates = day_rates.where(F.col("trade_date") == trading_days.last_day)
     inputs = {"shares": or_zero("signed_quantity").cast(SHARES), "cash": or_zero("cash_flow")}
     marked = (
-        join_spread(counted.where("counts"), salted_copies(last_closes), "instrument", "trade_id")
+        join_spread(counted.where("counts"), spread_lookup(last_closes), "instrument", "trade_id")
         .join(broadcast_daily(last_rates.select("currency", "fx_rate")), "currency", "left")
         .withColumns({**inputs, "usd_fx_rate": usd_rate()})
     )

@@ -274,7 +274,7 @@ class Models:
         rows = positions.open_positions(self.position_pnl).select(
             *positions.POSITION, "position_date", "shares_held", "market_value", "price_age_days"
         )
-        return rows if "position_pnl" in self._given else materialize(rows)
+        return rows if "position_pnl" in self._given else materialize(rows, **COMPACT)
 
     @cached_property
     def book_values(self) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.decimals import CENTS, divide
 from daymark.operators.days import in_day_order
-from daymark.operators.frames import join_spread, salted_copies
+from daymark.operators.frames import join_spread, spread_lookup
 
 _BOOK_DAY = ["book", "position_date"]
 _SHARE_PLACES = 4
@@ -50,7 +50,7 @@ def with_share_of_book(rows: DataFrame, totals: DataFrame) -> DataFrame:
 
 def asset_classes(securities: DataFrame) -> DataFrame:
     """Each instrument's class, in the form that `risk_exposure` joins without a hot key."""
-    return salted_copies(securities.select(F.col("ticker").alias("instrument"), "asset_class"))
+    return spread_lookup(securities.select(F.col("ticker").alias("instrument"), "asset_class"))
 
 
 def risk_exposure(open_values: DataFrame, totals: DataFrame, classes: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from daymark.sources.storage import materialize
 
 _SALTS = 32
+# A lookup of a few short columns takes some tens of MB in memory at this size.
+_BROADCAST_ROWS = 500_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -26,16 +28,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*right_keys.values())
 
 
-def salted_copies(lookup: DataFrame) -> DataFrame:
-    """A lookup table prepared for `join_spread`.
+def spread_lookup(lookup: DataFrame, broadcast_rows: int = _BROADCAST_ROWS) -> DataFrame:
+    """A narrow lookup table prepared for `join_spread`.
 
-    Its copies are written, so Spark knows their true size and broadcasts them if they are small.
+    It is broadcast as it is for as long as it can be, and only beyond that copied once per salt.
     """
+    lookup = materialize(lookup)
+    if lookup.count() <= broadcast_rows:
+        return F.broadcast(lookup)
     return materialize(lookup.withColumn("_salt", F.explode(F.sequence(F.lit(1), F.lit(_SALTS)))))
 
 
 def join_spread(rows: DataFrame, copies: DataFrame, key: str, over: str) -> DataFrame:
-    """A left join to `salted_copies` that spreads a hot key by the hash of the column `over`."""
+    """A left join to `spread_lookup` that spreads a hot key by the hash of the column `over`."""
+    if "_salt" not in copies.columns:
+        return rows.join(copies, key, "left")
     salted = rows.withColumn("_salt", F.pmod(F.hash(over), F.lit(_SALTS)) + 1)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 

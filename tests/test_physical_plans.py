@@ -7,7 +7,7 @@ import pytest
 from daymark.cli import QUERIES
 from daymark.models.graph import MODEL_NAMES, Models
 from daymark.operators.diff import change_counts
-from daymark.operators.frames import small_frame
+from daymark.operators.frames import join_spread, small_frame, spread_lookup
 from daymark.quality.declared import unique_key_checks
 from daymark.plans import position_updates
 from daymark.plans.build import build
@@ -187,3 +187,16 @@ def test_repeated_position_days_are_found_without_shuffling_each_day(spark, plan
 
 def test_the_pnl_split_derives_the_live_trades_once(spark, models, plan_of):
     assert "raw_trades" not in plan_of(QUERIES["realized_pnl_split"](spark, models))
+
+
+def test_open_positions_are_not_shuffled_to_meet_their_asset_class(models, plan_of):
+    assert not any("instrument" in keys for keys in shuffle_keys(plan_of(models.risk_exposure)))
+
+
+@pytest.mark.parametrize("broadcast_rows, shuffles", [(2, set()), (1, {"name, _salt"})])
+def test_a_lookup_is_salted_only_if_it_is_large(spark, plan_of, broadcast_rows, shuffles):
+    rows = small_frame(spark, [("a", 1), ("a", 2), ("c", 3)], "name string, day int")
+    lookup = small_frame(spark, [("a", "x"), ("b", "y")], "name string, kind string")
+    joined = join_spread(rows, spread_lookup(lookup, broadcast_rows), "name", over="day")
+    assert set(shuffle_keys(plan_of(joined))) == shuffles
+    assert values(joined) == [("a", 1, "x"), ("a", 2, "x"), ("c", 3, None)]
