@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from daymark.models import dimensions, fx, positions, prices, reports, trades
 from daymark.operators.days import Days
+from daymark.operators.repeats import split_by_repeats
 from daymark.session import JobPool
 from daymark.settings import Settings
 from daymark.sources.inputs import read_books, read_input
@@ -95,6 +96,14 @@ class Models:
         )
         return trades.trade_versions(self.typed_trades.drop(*unread))
 
+    def typed_by_repeats(self, *key: str) -> tuple[DataFrame, DataFrame]:
+        """`split_by_repeats` of the typed trades. The split comes first, so each is parsed once."""
+        if "typed_trades" in self._given:
+            return split_by_repeats(self.typed_trades, *key)
+        values = trades.typed_values()
+        single, others = split_by_repeats(self.raw_trades, *(values[column] for column in key))
+        return trades.typed_trades(single), trades.typed_trades(others)
+
     def using(self, **given: DataFrame | Days) -> Models:
         """The models with some inputs or models replaced."""
         return Models(self.spark, self.data_dir, self.settings, **{**self._given, **given})
@@ -154,12 +163,14 @@ class Models:
 
     @cached_property
     def trade_versions(self) -> DataFrame:
-        return trades.trade_versions(self.typed_trades)
+        if self.typed_trades.isStreaming:
+            return trades.trade_versions(self.typed_trades)
+        return trades.versions_of_parts(*self.typed_by_repeats(*trades.VERSION_KEY))
 
     @cached_property
     def trades_current(self) -> DataFrame:
         if "trade_versions" in self._given:
-            return trades.trades_current(self.trade_versions, with_replays=False)
+            return trades.current_of_parts(*split_by_repeats(self.trade_versions, "trade_id"))
         return trades.trades_current(self.typed_trades)
 
     @cached_property

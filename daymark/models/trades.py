@@ -77,6 +77,12 @@ def trade_versions(typed: DataFrame, **further: Column) -> DataFrame:
     )
 
 
+def versions_of_parts(single: DataFrame, others: DataFrame) -> DataFrame:
+    """`trade_versions` of typed rows, of which the `single` ones are known to have no replay."""
+    loaded_once = single.withColumn("times_loaded", F.lit(1).cast("bigint"))
+    return trade_versions(others).unionByName(loaded_once)
+
+
 def _highest_version_first() -> list[Column]:
     version = F.col("version")
     return [version.isNull(), F.bitwise_not(version)]
@@ -129,3 +135,9 @@ def deciding_rows(versions: DataFrame, with_replays: bool = True) -> DataFrame:
 def trades_current(versions: DataFrame, with_replays: bool = True) -> DataFrame:
     """The live trades: amendments applied, cancelled trades removed."""
     return deciding_rows(versions, with_replays).where(is_live()).select(*live_trade_columns())
+
+
+def current_of_parts(single: DataFrame, others: DataFrame) -> DataFrame:
+    """`trades_current` of versions, of which the `single` ones are their trades' only ones."""
+    uncorrected = single.where(is_live()).select(*live_trade_columns())
+    return trades_current(others, with_replays=False).unionByName(uncorrected)
