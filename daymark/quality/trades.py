@@ -13,6 +13,7 @@ from daymark.models.trades import (
 from daymark.operators.days import Days
 from daymark.operators.frames import join_null_safe
 from daymark.operators.ordered import OrderedGroups
+from daymark.operators.repeats import split_by_repeats
 from daymark.sources.inputs import TRADE_COLUMNS
 from daymark.sources.storage import materialize
 
@@ -24,13 +25,12 @@ def replay_conflicts(raw_trades: DataFrame) -> DataFrame:
     """Trade versions that arrived more than once and didn't say the same thing every time.
 
     This looks at the raw text, since typing could hide a difference. Most versions arrive once,
-    so the repeated keys are found first and only their rows are compared.
+    and those are dropped in the scan, before any text is shuffled.
     """
     content = F.struct(*(column for column in TRADE_COLUMNS if column not in VERSION_KEY))
-    repeated = materialize(raw_trades.groupBy(*VERSION_KEY).count().where(F.col("count") > 1))
+    _, compared = split_by_repeats(raw_trades, *VERSION_KEY)
     return (
-        join_null_safe(raw_trades, repeated, VERSION_KEY, "semi")
-        .groupBy(*VERSION_KEY)
+        compared.groupBy(*VERSION_KEY)
         .agg(
             F.count_distinct(content).alias("distinct_contents"),
             F.sort_array(F.collect_set("_source_file")).alias("files"),

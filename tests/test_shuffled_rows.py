@@ -6,6 +6,7 @@ from daymark.models import trades
 from daymark.models.graph import Models
 from daymark.operators.frames import small_frame
 from daymark.operators.repeats import split_by_repeats
+from daymark.quality.trades import replay_conflicts
 from tests.datasets import book, price, rate, trade, values, write_inputs
 
 UNTOUCHED = 200
@@ -74,3 +75,9 @@ def test_only_replayed_versions_and_corrected_trades_are_shuffled(models, shuffl
     live = models.materialized("trade_versions").trades_current
     assert 0 < shuffled(live, "trader") < FEW
     assert values(live) == values(models.trades_current)
+
+
+def test_only_replays_are_shuffled_to_be_compared(models, shuffled):
+    conflicts = replay_conflicts(models.raw_trades)
+    assert 0 < shuffled(conflicts, "trader") < FEW
+    assert values(conflicts) == [("T1", "1", 2, ["trades_2025-01-02.csv", "trades_2025-01-03.csv"])]
