@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daymark.operators.frames import join_null_safe
+from daymark.session import TASK_SIZES, apply_defaults
 from daymark.sources.storage import COMPACT, Folder
 
 # Rows that have this int column are stored in a folder per value. Readers don't see it.
@@ -207,6 +208,7 @@ class Table:
         return sorted(folder for folder in expired if folder.startswith(f"{self.path}/"))
 
     def _read_folders(self, columns: str, folders: Sequence[str]) -> DataFrame:
+        apply_defaults(self.spark, TASK_SIZES)
         return self.spark.read.schema(columns).parquet(*folders)
 
     def _write(self, rows: DataFrame) -> list[str]:

@@ -132,6 +132,16 @@ def test_more_trades_make_more_tasks_unless_the_session_sets_their_size(spark, t
     assert read_input(spark, tmp_path, "raw_trades").rdd.getNumPartitions() == 4
 
 
+def test_stored_trades_get_as_many_tasks_as_an_input(spark, warehouse, set_conf):
+    rows = spark.range(1_200_000, numPartitions=4).selectExpr("sha2(string(id), 256) AS trade_id")
+    warehouse.table("raw_trades").replace(rows)
+    set_conf("spark.sql.files.minPartitionNum", "1")
+    set_conf("spark.sql.files.maxPartitionBytes", "128m")
+    assert warehouse.read("raw_trades").rdd.getNumPartitions() == 1
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert warehouse.read("raw_trades").rdd.getNumPartitions() == 4
+
+
 def test_a_build_nets_the_trades_once_and_stores_compactly(models, warehouse, monkeypatch):
     stage, read = Table.stage, []
 
