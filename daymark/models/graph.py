@@ -94,7 +94,8 @@ class Models:
         unread = set(self.typed_trades.columns).difference(
             columns, trades.VERSION_KEY, trades.ARRIVAL_ORDER
         )
-        return trades.trade_versions(self.typed_trades.drop(*unread))
+        parts = self.typed_by_repeats(*trades.VERSION_KEY)
+        return trades.versions_of_parts(*(part.drop(*unread) for part in parts))
 
     def typed_by_repeats(self, *key: str) -> tuple[DataFrame, DataFrame]:
         """`split_by_repeats` of the typed trades. The split comes first, so each is parsed once."""

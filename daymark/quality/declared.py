@@ -1,6 +1,6 @@
 """Measure the models against their expectations.
 
-The null and the rule checks each read a model once, however many columns or rules they cover.
+Each check reads a model once, however many columns or rules it covers.
 """
 
 import re
@@ -45,19 +45,28 @@ def unique_key_checks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def accepted_value_checks(rows: DataFrame, accepted: Sequence[Accepted]) -> DataFrame:
     """The values outside each accepted list, and the number of rows that hold them."""
-    return union_all(
-        rows.where(~F.col(column).isin(*values))
-        .groupBy(column)
+    outside = [F.when(~F.col(name).isin(*values), F.col(name)) for name, values, _ in accepted]
+    counts = (
+        rows.where(F.coalesce(*outside).isNotNull())
+        .select(F.posexplode(F.array(*outside)).alias("place", "value"))
+        .dropna()
+        .groupBy("place", "value")
         .count()
-        .agg(
-            F.lit(column).alias("column_name"),
-            F.lit(severity).alias("severity"),
-            *_group_failures(),
-            F.sort_array(F.collect_list(column)).alias("bad_values"),
-        )
-        for column, values, severity in accepted
     )
 
+    def result(place: int, test: Accepted) -> Column:
+        is_own = F.col("place") == place
+        return F.struct(
+            F.lit(test.column).alias("column_name"),
+            F.lit(test.severity).alias("severity"),
+            F.count_if(is_own).alias("failures"),
+            or_zero(F.sum(F.when(is_own, F.col("count")))).alias("failing_rows"),
+            F.sort_array(F.collect_list(F.when(is_own, F.col("value")))).alias("bad_values"),
+        )
+
+    results = [result(place, test) for place, test in enumerate(accepted)]
+    return counts.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
 
 def checks_for(expected: Expectations) -> dict[DeclaredCheck, Sequence]:
     """The checks that a model's expectations call for, each with what it is to test."""

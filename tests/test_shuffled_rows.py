@@ -6,6 +6,8 @@ from daymark.models import trades
 from daymark.models.graph import Models
 from daymark.operators.frames import small_frame
 from daymark.operators.repeats import split_by_repeats
+from daymark.quality.declared import accepted_value_checks
+from daymark.quality.expectations import Accepted
 from daymark.quality.trades import replay_conflicts
 from tests.datasets import book, price, rate, trade, values, write_inputs
 
@@ -81,3 +83,19 @@ def test_only_replays_are_shuffled_to_be_compared(models, shuffled):
     conflicts = replay_conflicts(models.raw_trades)
     assert 0 < shuffled(conflicts, "trader") < FEW
     assert values(conflicts) == [("T1", "1", 2, ["trades_2025-01-02.csv", "trades_2025-01-03.csv"])]
+
+
+def test_accepted_values_take_one_pass_that_shuffles_only_replays(models, shuffled):
+    accepted = [
+        Accepted("status", ("AMEND",)),
+        Accepted("side", ("BUY",), "warn"),
+        Accepted("currency", ("EUR",)),
+    ]
+    versions = models.for_columns("trade_versions", [test.column for test in accepted])
+    checked = accepted_value_checks(versions, accepted)
+    assert 0 < shuffled(checked, "trade_id") == shuffled(versions, "trade_id") < FEW
+    assert values(checked) == [
+        ("currency", "error", 0, 0, []),
+        ("side", "warn", 1, 1, ["SELL"]),
+        ("status", "error", 2, UNTOUCHED + 4, ["CANCEL", "NEW"]),
+    ]
