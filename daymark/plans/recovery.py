@@ -16,6 +16,8 @@ from daymark.sources.landing import LandingFolder
 from daymark.sources.warehouse import Warehouse
 
 _FILE = "_source_file"
+# Neither the checks of the trade versions nor their counts read these.
+_UNREAD = ("_source_row_number", "_load_run_id", "_loaded_at", "times_loaded")
 
 
 def recover_bad_deliveries(warehouse: Warehouse, landing_dir: str) -> DataFrame:
@@ -51,6 +53,7 @@ def _per_file(rows: DataFrame, name: str) -> DataFrame:
 def _checked_versions(warehouse: Warehouse, name: str) -> DataFrame:
     """Check the trade versions of the raw table as it stands, and count them by file."""
     models = Models(warehouse.spark, warehouse.path, raw_trades=warehouse.read("raw_trades"))
-    models = models.materialized("trade_versions")
+    versions = models.trade_versions.drop(*_UNREAD)
+    models = models.using(trade_versions=versions).materialized("trade_versions")
     record_checks(warehouse, run_checks(models, ["trade_versions"]))
     return _per_file(models.trade_versions, name)

@@ -3,6 +3,7 @@ import uuid
 import pytest
 
 from daymark.operators.frames import small_frame
+from daymark.plans import recovery
 from daymark.plans.load import FilesRefusedError, adopt_history, load_files
 from daymark.plans.purge import purge_deliveries, purge_malformed_deliveries
 from daymark.plans.recovery import recover_bad_deliveries
@@ -135,6 +136,21 @@ def test_restoring_the_raw_table_restores_its_file_history(warehouse, land_and_l
     assert land_and_load().new_files == {"trades_b.csv": 1}
 
 
+def test_recovery_stores_of_a_versions_provenance_only_its_file(
+    warehouse, land_and_load, tmp_path, monkeypatch
+):
+    stored = []
+
+    def noting_provenance(models, names):
+        stored.append([name for name in models.trade_versions.columns if name.startswith("_")])
+        return []
+
+    monkeypatch.setattr(recovery, "run_checks", noting_provenance)
+    land_and_load(a=trade_file(trade("T1")))
+    recover_bad_deliveries(warehouse, tmp_path / "landing")
+    assert stored == [["_source_file"], ["_source_file"]]
+
+
 def test_recovery_keeps_the_bad_file_out_and_lets_its_resend_take_over(
     warehouse, land_and_load, tmp_path
 ):
