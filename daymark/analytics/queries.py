@@ -126,9 +126,8 @@ def pnl_revisions(
 ) -> DataFrame:
     """How trades loaded after the cut-off changed book PnL for the days before it."""
     models = Models.of(spark, inputs)
-    reported = models.trading_days.where(F.col("day") < cutoff.astimezone(UTC).date())
-    now = models.using(report_days=reported)
-    then = now.as_loaded_by(cutoff)
+    day = cutoff.astimezone(UTC).date()
+    then, now = models.as_loaded_by(cutoff).valued_before(day), models.valued_before(day)
     return pnl_explain.pnl_revisions(then.finance_book_pnl, now.finance_book_pnl, models.books)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,6 +126,16 @@ class Models:
         """The models on the trade rows that had been loaded at the cut-off."""
         return self.using(raw_trades=self.raw_trades.where(F.col("_loaded_at") <= cutoff))
 
+    def valued_before(self, day: date) -> Models:
+        """The models with positions on the days before `day`, which no later trade can move.
+
+        Trades are left out once their versions are settled, as an amendment may change the date.
+        """
+        return self.using(
+            report_days=self.trading_days.where(F.col("day") < day),
+            net_trades_daily=self.net_trades_daily.where(F.col("trade_date") < day),
+        )
+
     @cached_property
     def raw_trades(self) -> DataFrame:
         return read_input(self.spark, self.data_dir, "raw_trades")

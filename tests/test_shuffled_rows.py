@@ -2,6 +2,7 @@
 
 import pytest
 
+from daymark.analytics import queries
 from daymark.models import trades
 from daymark.models.graph import Models
 from daymark.operators.frames import small_frame
@@ -9,7 +10,7 @@ from daymark.operators.repeats import split_by_repeats
 from daymark.quality.declared import accepted_value_checks
 from daymark.quality.expectations import Accepted
 from daymark.quality.trades import replay_conflicts
-from tests.datasets import book, price, rate, trade, values, write_inputs
+from tests.datasets import book, evening, jan, price, rate, trade, values, write_inputs
 
 UNTOUCHED = 200
 FEW = 30
@@ -99,3 +100,9 @@ def test_accepted_values_take_one_pass_that_shuffles_only_replays(models, shuffl
         ("side", "warn", 1, 1, ["SELL"]),
         ("status", "error", 2, UNTOUCHED + 4, ["CANCEL", "NEW"]),
     ]
+
+
+def test_revisions_do_not_net_trades_dated_after_the_reported_days(spark, models, shuffled):
+    revisions = queries.pnl_revisions(spark, models, cutoff=evening(3))
+    assert UNTOUCHED < shuffled(revisions, "trader") < UNTOUCHED + FEW
+    assert values(revisions, "position_date", "pnl_then", "pnl_now") == [(jan(2), 10, 0)]
