@@ -12,6 +12,7 @@ from daymark.models.positions import POSITION, as_balances, running_totals, valu
 from daymark.models.trades import is_live, live_trade_columns
 from daymark.operators.days import Days, broadcast_daily
 from daymark.operators.frames import join_spread, spread_lookup
+from daymark.sources.storage import COMPACT, materialize
 
 _PROVENANCE = ("_source_file", "_source_row_number", "_load_run_id")
 
@@ -137,7 +138,8 @@ def restatement_pnl_impact(
     """The position-days whose PnL differs between two editions of the closes, with both closes.
 
     Each edition has its own calendar, which decides what trades count, and so its own running
-    totals. The positions are then unfolded once, over the days that both calendars have.
+    totals. The positions are then unfolded once, over the days that both calendars have. Totals
+    that are the same in both, and hold only while the closes are too, are dropped before that.
     """
     days_before = Days.of(closes_before, "trade_date", start)
     days_after = Days.of(closes_after, "trade_date", start)
@@ -154,13 +156,15 @@ def restatement_pnl_impact(
     both = before.join(after, ["instrument", "trade_date"], "full").withColumns(
         {name: F.last(name, ignorenulls=True).over(so_far) for name in names}
     )
-    marks = days.carry(both, ["instrument"], "trade_date", "calendar_date").drop("trade_date")
+    close_spans = materialize(days.spans(both, ["instrument"], "trade_date"), **COMPACT)
+    marks = days.unfold(close_spans, "calendar_date").drop("trade_date")
 
     inputs_before, inputs_after = (
         [name + edition for name in ("shares_held", "cumulative_cash", "close")]
         for edition in ("_before", "_after")
     )
-    rows = with_marks(days.spans(running, POSITION, "trade_date"), days, marks, day_rates)
+    spans = _possibly_restated(days.spans(running, POSITION, "trade_date"), close_spans)
+    rows = with_marks(spans, days, marks, day_rates)
     rows = rows.where(F.struct(*inputs_before) != F.struct(*inputs_after))
     rows = valued(valued(rows, *inputs_before, suffix="_before"), *inputs_after, suffix="_after")
     pnl_before, pnl_after = F.col("pnl_before"), F.col("pnl_after")
@@ -170,6 +174,25 @@ def restatement_pnl_impact(
     )
 
 
+def _possibly_restated(spans: DataFrame, close_spans: DataFrame) -> DataFrame:
+    """The spans whose totals differ, or that reach into their instrument's restated period."""
+
+    def differs(name: str) -> Column:
+        return ~F.col(f"{name}_before").eqNullSafe(F.col(f"{name}_after"))
+
+    periods = (
+        close_spans.where(differs("close"))
+        .groupBy("instrument")
+        .agg(F.min("_from").alias("_begins"), F.max("_until").alias("_ends"))
+    )
+    overlaps = (F.col("_from") < F.col("_ends")) & (F.col("_until") > F.col("_begins"))
+    return (
+        join_spread(spans, spread_lookup(periods), "instrument", over="trade_date")
+        .where(overlaps | differs("shares_held") | differs("cumulative_cash"))
+        .drop("_begins", "_ends")
+    )
+
+
 def trade_pnl_trace(
     deciding: DataFrame, closes: DataFrame, day_rates: DataFrame, trading_days: Days
 ) -> DataFrame:

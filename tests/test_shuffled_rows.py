@@ -106,3 +106,9 @@ def test_revisions_do_not_net_trades_dated_after_the_reported_days(spark, models
     revisions = queries.pnl_revisions(spark, models, cutoff=evening(3))
     assert UNTOUCHED < shuffled(revisions, "trader") < UNTOUCHED + FEW
     assert values(revisions, "position_date", "pnl_then", "pnl_now") == [(jan(2), 10, 0)]
+
+
+def test_only_restated_positions_are_shuffled_to_meet_their_prices(spark, models, shuffled):
+    impact = queries.restatement_pnl_impact(spark, models)
+    assert shuffled(impact, "shares_held_before") == 1
+    assert values(impact, "instrument", "position_date", "pnl_change") == [("BOLT", jan(3), -10)]
