@@ -101,10 +101,17 @@ def is_live() -> Column:
     return F.coalesce(F.col("status") != "CANCEL", F.lit(False))
 
 
+def _signed_quantity() -> Column:
+    quantity = F.col("quantity")
+    return F.when(F.col("side") == "SELL", -quantity).otherwise(quantity)
+
+
 def live_trade_columns() -> list[Column | str]:
     """The columns of a live trade, from its deciding row. Buying spends cash, selling earns it."""
-    quantity = F.col("quantity")
-    signed_quantity = F.when(F.col("side") == "SELL", -quantity).otherwise(quantity)
+    return _trade_columns(_signed_quantity())
+
+
+def _trade_columns(signed_quantity: Column) -> list[Column | str]:
     return [
         "trade_id",
         F.col("version").alias("current_version"),
@@ -133,8 +140,13 @@ def deciding_rows(versions: DataFrame, with_replays: bool = True) -> DataFrame:
 
 
 def trades_current(versions: DataFrame, with_replays: bool = True) -> DataFrame:
-    """The live trades: amendments applied, cancelled trades removed."""
-    return deciding_rows(versions, with_replays).where(is_live()).select(*live_trade_columns())
+    """The live trades: amendments applied, cancelled trades removed.
+
+    Status and side are read before the rows are sorted, where a text takes twice a number's room.
+    """
+    candidates = versions.withColumns({"_live": is_live(), "_signed": _signed_quantity()})
+    live = deciding_rows(candidates, with_replays).where("_live")
+    return live.select(*_trade_columns(F.col("_signed")))
 
 
 def current_of_parts(single: DataFrame, others: DataFrame) -> DataFrame:

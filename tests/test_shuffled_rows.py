@@ -112,3 +112,10 @@ def test_only_restated_positions_are_shuffled_to_meet_their_prices(spark, models
     impact = queries.restatement_pnl_impact(spark, models)
     assert shuffled(impact, "shares_held_before") == 1
     assert values(impact, "instrument", "position_date", "pnl_change") == [("BOLT", jan(3), -10)]
+
+
+def test_trades_are_sorted_without_the_text_of_their_status_and_side(spark, models, shuffled):
+    cash = queries.trade_cash_in_usd(spark, models)
+    assert shuffled(cash, "trade_id") > UNTOUCHED
+    assert shuffled(cash, "status") == shuffled(cash, "side") == 0
+    assert values(cash, "trade_id", "cash_flow")[:3] == [("T1", -1000), ("T2", 1000), ("U0", -1000)]
