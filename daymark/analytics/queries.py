@@ -99,7 +99,7 @@ def realized_pnl_split(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def pnl_attribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each book's daily PnL change, split into price moves, FX moves and trading."""
     models = Models.of(spark, inputs)
-    daily = models.using(report_days=models.trading_days)
+    daily = models.netted_by_position().using(report_days=models.trading_days)
     return pnl_explain.pnl_attribution(
         daily.position_spans, daily.marks, daily.fx_rate_by_day, daily.trading_days
     )
@@ -135,7 +135,7 @@ def restatement_pnl_impact(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The positions whose PnL the provider's price restatements have changed, and by how much."""
     models = Models.of(spark, inputs)
     return pnl_explain.restatement_pnl_impact(
-        models.net_trades_daily,
+        models.netted_by_position().net_trades_daily,
         models.on_prior_feed().closes,
         models.closes,
         models.fx_rate_by_day,

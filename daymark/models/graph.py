@@ -126,6 +126,15 @@ class Models:
         """The models on the trade rows that had been loaded at the cut-off."""
         return self.using(raw_trades=self.raw_trades.where(F.col("_loaded_at") <= cutoff))
 
+    def netted_by_position(self) -> Models:
+        """The same models with one shuffle less, at the cost of a scan for hot positions."""
+        if "net_trades_daily" in self._given:
+            return self
+        stored = [name for name in ("trades_current", "trade_versions") if name in self._given]
+        drawn_from = self[stored[0]] if stored else self.typed_trades
+        gathered = positions.gathered_by_position(self.trades_current, drawn_from)
+        return self.using(net_trades_daily=positions.net_trades_daily(gathered))
+
     def valued_before(self, day: date) -> Models:
         """The models with positions on the days before `day`, which no later trade can move.
 

@@ -14,6 +14,7 @@ from daymark.functions.decimals import AMOUNT, SHARES, as_amount, at_rate, or_ze
 from daymark.functions.rows import all_known
 from daymark.models.fx import usd_rate
 from daymark.operators.days import Days, broadcast_daily
+from daymark.operators.ordered import find_hot_keys
 
 POSITION = ("book", "trader", "instrument", "currency")
 
@@ -43,6 +44,24 @@ def net_trades_daily(trades: DataFrame, by: Sequence[str] = POSITION) -> DataFra
     )
 
 
+def gathered_by_position(trades: DataFrame, drawn_from: DataFrame) -> DataFrame:
+    """The trades with each position in one task, so netting and running totals share a shuffle.
+
+    Positions too large for a task, which are sought in `drawn_from`, are netted by day beforehand.
+    """
+    rows = trades.where(all_known(*POSITION, "trade_date")).select(
+        *POSITION, "trade_date", "signed_quantity", "cash_flow"
+    )
+    hot_keys = find_hot_keys(drawn_from, POSITION)
+    if hot_keys is not None:
+        hot, others = (
+            rows.join(F.broadcast(hot_keys), list(POSITION), how) for how in ("semi", "anti")
+        )
+        netted = net_trades_daily(hot).withColumnRenamed("traded_quantity", "signed_quantity")
+        rows = others.unionByName(netted)
+    return rows.repartition(*POSITION)
+
+
 def running_totals(net_trades: DataFrame, trading_days: Days, suffix: str = "") -> DataFrame:
     """Add `shares_held` and `cumulative_cash`, named with `suffix`, and the date `opened_on`.
 

@@ -10,7 +10,7 @@ from daymark.operators.repeats import split_by_repeats
 from daymark.quality.declared import accepted_value_checks
 from daymark.quality.expectations import Accepted
 from daymark.quality.trades import replay_conflicts
-from tests.datasets import book, evening, jan, price, rate, trade, values, write_inputs
+from tests.datasets import book, evening, jan, models_of, price, rate, trade, values, write_inputs
 
 UNTOUCHED = 200
 FEW = 30
@@ -119,3 +119,18 @@ def test_trades_are_sorted_without_the_text_of_their_status_and_side(spark, mode
     assert shuffled(cash, "trade_id") > UNTOUCHED
     assert shuffled(cash, "status") == shuffled(cash, "side") == 0
     assert values(cash, "trade_id", "cash_flow")[:3] == [("T1", -1000), ("T2", 1000), ("U0", -1000)]
+
+
+def test_attribution_nets_and_totals_the_positions_in_one_shuffle(spark, models, shuffled):
+    attribution = queries.pnl_attribution(spark, models)
+    assert 2 * UNTOUCHED < shuffled(attribution, "trader") < 2 * UNTOUCHED + FEW
+
+
+def test_a_hot_position_is_netted_before_it_is_gathered(spark, shuffled, any_grouping):
+    log = [trade(f"H{number}", day=2 + number % 2) for number in range(UNTOUCHED)]
+    log += [trade("T1", trader="Bo"), trade("T2", trader=None), trade("T3", day=6, quantity=None)]
+    models = models_of(spark, raw_trades=log).materialized("trades_current")
+    netted = models.netted_by_position().net_trades_daily
+    assert (shuffled(netted, "trader") < FEW) == any_grouping
+    assert netted.dtypes == models.net_trades_daily.dtypes
+    assert values(netted) == values(models.net_trades_daily)
