@@ -16,7 +16,7 @@ from daymark.analytics import (
     trade_values,
 )
 from daymark.models.graph import Inputs, Models
-from daymark.models.trades import deciding_rows
+from daymark.models.trades import deciding_rows, first_arrivals
 
 # The first run after the end of the first quarter.
 DEFAULT_CUTOFF = datetime(2025, 4, 1, 7, tzinfo=UTC)
@@ -25,8 +25,8 @@ DEFAULT_TRAINING_END = datetime(2025, 5, 1, tzinfo=UTC)
 
 def trade_version_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """When each trade version was in force and which fields it changed."""
-    models = Models.of(spark, inputs)
-    return trade_history.trade_version_history(models.first_arrivals, models.typed_trades)
+    single, others = Models.of(spark, inputs).typed_by_repeats("trade_id")
+    return trade_history.trade_version_history(first_arrivals(others), others, single)
 
 
 def trades_as_known(

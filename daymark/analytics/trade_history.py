@@ -20,19 +20,30 @@ _AUDITED_FIELDS = (
 )
 
 
-def trade_version_history(versions: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
-    """When each version of a trade was in force, and which fields it changed."""
-    audited = versions.where(all_known(*VERSION_KEY)).select(
-        *VERSION_KEY, "status", "booked_at_utc", *_AUDITED_FIELDS
-    )
-    in_order = OrderedGroups.of(audited, ["trade_id"], ["version"], drawn_from)
+def trade_version_history(
+    versions: DataFrame, drawn_from: DataFrame | None = None, single: DataFrame | None = None
+) -> DataFrame:
+    """When each version of a trade was in force, and which fields it changed.
+
+    Versions that are known to be their trade's only one can be passed apart, as `single`. They
+    have no neighbours, so they are not shuffled.
+    """
+
+    def audited(rows: DataFrame) -> DataFrame:
+        known = rows.where(all_known(*VERSION_KEY))
+        return known.select(*VERSION_KEY, "status", "booked_at_utc", *_AUDITED_FIELDS)
+
+    in_order = OrderedGroups.of(audited(versions), ["trade_id"], ["version"], drawn_from)
     linked = in_order.previous_row("previous", *_AUDITED_FIELDS).next_row("next", "booked_at_utc")
+    rows = linked.rows
+    if single is not None:
+        rows = rows.unionByName(audited(single), allowMissingColumns=True)
     previous = F.col("previous")
     changed = [
         F.when(previous.isNotNull() & ~previous[field].eqNullSafe(F.col(field)), field)
         for field in _AUDITED_FIELDS
     ]
-    return linked.rows.select(
+    return rows.select(
         *VERSION_KEY,
         "status",
         F.col("booked_at_utc").alias("valid_from"),

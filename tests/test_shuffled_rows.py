@@ -134,3 +134,11 @@ def test_a_hot_position_is_netted_before_it_is_gathered(spark, shuffled, any_gro
     assert (shuffled(netted, "trader") < FEW) == any_grouping
     assert netted.dtypes == models.net_trades_daily.dtypes
     assert values(netted) == values(models.net_trades_daily)
+
+
+def test_the_history_shuffles_only_trades_with_several_rows(spark, models, shuffled):
+    history = queries.trade_version_history(spark, models)
+    assert 0 < shuffled(history, "trader") < FEW
+    rows = values(history, "trade_id", "version", "is_latest", "changed_fields")
+    assert len(rows) == UNTOUCHED + 5 and rows[-1] == ("U99", 1, True, [])
+    assert rows[1:3] == [("T2", 1, False, []), ("T2", 2, True, ["side", "trade_date"])]
